@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import settings, write_tables
 from viewledger.operators.groups import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from viewledger.session import build_session
 
@@ -27,6 +28,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths that large tables take: groups are hot and nothing fits a broadcast."""

@@ -5,7 +5,9 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings, write_tables
+from viewledger.operators.validation import InvalidInput
+from viewledger.plans import loads
 from viewledger.plans.catalog import JOBS
 
 
@@ -24,3 +26,21 @@ def check(spark, name, folder):
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, data_dir, name):
     check(spark, name, data_dir / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, awkward_dir, at_any_size, name):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, tmp_path, name):
+    folder = write_tables(tmp_path)
+    if JOBS[name].__module__ == loads.__name__:
+        with pytest.raises(InvalidInput, match="no rows"):
+            JOBS[name](spark, folder)
+    elif name in STATED:
+        check(spark, name, folder)
+    else:
+        assert len(JOBS[name](spark, folder).collect()) == (4 if name == "engagement_drivers" else 0)

@@ -146,7 +146,8 @@ class _Slices:
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Join a table with one row per hot slice: at most MAX_SLICES + MAX_HOT_GROUPS rows."""
-        return rows.join(F.broadcast(materialize(per_slice)), self.keys, "left").drop(_SLICE)
+        joined = rows.join(F.broadcast(materialize(per_slice)), self.keys, "left")
+        return joined.select(*rows.columns, *per_slice.columns[len(self.keys) :]).drop(_SLICE)
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators import quota, responses, runs
 from viewledger.plans.defaults import AS_OF
-from viewledger.sources.store import VideoStore
-from viewledger.sources.tables import (
-    read_history,
-    read_responses,
-    read_runs,
-    read_snapshot,
-    read_table,
-)
+from viewledger.sources.store import VideoStore, read_history, read_snapshot
+from viewledger.sources.tables import read_responses, read_runs, read_table
 
 
 def run_log(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Log every finished run of the history that is not logged yet, and return the whole log."""
     log = VideoStore(spark, store_dir).run_log
-    history, calls = read_history(spark, tables_dir), _costed_calls(spark, tables_dir)
+    history, calls = read_history(spark, tables_dir, store_dir), _costed_calls(spark, tables_dir)
     log.append_new(runs.run_log_entries(read_runs(spark, tables_dir), history, calls))
     return log.read()
 
@@ -44,10 +38,12 @@ def daily_quota_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quota.daily_quota_by_key(_costed_calls(spark, tables_dir))
 
 
-def refresh_plan(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_plan(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """The channels not collected for six months, and the quota that they will take."""
     tracked = read_table(spark, tables_dir, "tracked_channels")
-    videos = read_snapshot(spark, tables_dir)
+    videos = read_snapshot(spark, tables_dir, store_dir)
     return quota.refresh_plan(tracked, read_runs(spark, tables_dir), videos, as_of)
 
 

@@ -3,52 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators import dashboards, periods, publishing, tiers
-from viewledger.sources.store import VideoStore
-from viewledger.sources.tables import read_snapshot
+from viewledger.sources.store import VideoStore, read_snapshot
 
 
 def curated_videos(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish every video with its band, engagement, pace and ranks."""
-    curated = dashboards.curated_videos(read_snapshot(spark, tables_dir))
+    curated = dashboards.curated_videos(read_snapshot(spark, tables_dir, store_dir))
     return VideoStore(spark, store_dir).publish("curated_videos", curated)
 
 
 def dashboard_cube(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish ready totals for any setting of the channel, year and length filters."""
-    cube = dashboards.dashboard_cube(read_snapshot(spark, tables_dir))
+    cube = dashboards.dashboard_cube(read_snapshot(spark, tables_dir, store_dir))
     return VideoStore(spark, store_dir).publish("dashboard_cube", cube)
 
 
-def period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def period_comparison(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each channel's uploads year on year and half-year on half-year."""
-    return periods.period_comparison(read_snapshot(spark, tables_dir))
+    return periods.period_comparison(read_snapshot(spark, tables_dir, store_dir))
 
 
-def metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_correlation(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How closely views, likes and comments move together, per channel and overall."""
-    return dashboards.metric_correlation(read_snapshot(spark, tables_dir))
+    return dashboards.metric_correlation(read_snapshot(spark, tables_dir, store_dir))
 
 
-def scatter_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scatter_sample(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """A weighted sample small enough to plot, in which rare large videos still show."""
-    return dashboards.scatter_sample(read_snapshot(spark, tables_dir))
+    return dashboards.scatter_sample(read_snapshot(spark, tables_dir, store_dir))
 
 
-def upload_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upload_cadence(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """How steadily each channel uploads."""
-    return publishing.upload_cadence(read_snapshot(spark, tables_dir))
+    return publishing.upload_cadence(read_snapshot(spark, tables_dir, store_dir))
 
 
-def publish_slot_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_slot_performance(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How videos do by the weekday and hour at which they went out."""
-    return publishing.publish_slot_performance(read_snapshot(spark, tables_dir))
+    return publishing.publish_slot_performance(read_snapshot(spark, tables_dir, store_dir))
 
 
-def title_term_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_term_performance(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How videos do by the words in their titles."""
-    return publishing.title_term_performance(read_snapshot(spark, tables_dir))
+    return publishing.title_term_performance(read_snapshot(spark, tables_dir, store_dir))
 
 
-def viral_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def viral_tiers(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """How many times over each video stands out within its channel."""
-    return tiers.viral_tiers(read_snapshot(spark, tables_dir))
+    return tiers.viral_tiers(read_snapshot(spark, tables_dir, store_dir))

@@ -23,7 +23,7 @@ SELECT channel_id, year, band, count(*) AS video_count, count(DISTINCT channel_i
 FROM (SELECT *, coalesce(strftime(published_at, '%Y'), 'unknown') AS year,
              coalesce({BAND}, 'unknown') AS band
       FROM videos_current)
-GROUP BY CUBE (channel_id, year, band)
+GROUP BY CUBE (channel_id, year, band) HAVING video_count > 0
 """
 
 PERIOD_COMPARISON = f"""

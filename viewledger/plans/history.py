@@ -6,67 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators import catalogues, growth, sketches
 from viewledger.plans.defaults import PAST_SNAPSHOT_AT
-from viewledger.sources.store import VideoStore
-from viewledger.sources.tables import read_history
+from viewledger.sources.store import VideoStore, read_history
 
 
-def view_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def view_gains(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The views, likes and comments that each video gained from one reading to the next."""
-    return growth.view_gains(read_history(spark, tables_dir))
+    return growth.view_gains(read_history(spark, tables_dir, store_dir))
 
 
-def half_year_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def half_year_gains(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The views that each channel gained in each half-year, whenever it was collected."""
-    return growth.half_year_gains(read_history(spark, tables_dir))
+    return growth.half_year_gains(read_history(spark, tables_dir, store_dir))
 
 
-def trending_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trending_videos(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each month's 50 fastest-growing videos."""
-    return growth.trending_videos(read_history(spark, tables_dir))
+    return growth.trending_videos(read_history(spark, tables_dir, store_dir))
 
 
-def views_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+def views_by_age(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each video's views after 30, 90 and 365 days, which puts old and new videos on a par."""
-    return growth.views_by_age(read_history(spark, tables_dir))
+    return growth.views_by_age(read_history(spark, tables_dir, store_dir))
 
 
 def video_versions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish every title and thumbnail that a video has had, and from when to when."""
-    versions = growth.video_versions(read_history(spark, tables_dir))
+    versions = growth.video_versions(read_history(spark, tables_dir, store_dir))
     return VideoStore(spark, store_dir).publish("video_versions", versions)
 
 
-def channel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_growth(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """How much of each channel's growth came from old videos, new videos and removals."""
-    return catalogues.channel_growth(read_history(spark, tables_dir))
+    return catalogues.channel_growth(read_history(spark, tables_dir, store_dir))
 
 
-def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_changes(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The videos that appeared, vanished, came back or lost views between collections."""
-    return catalogues.snapshot_changes(read_history(spark, tables_dir))
+    return catalogues.snapshot_changes(read_history(spark, tables_dir, store_dir))
 
 
 def snapshot_as_of(
-    spark: SparkSession, tables_dir: str, as_of: datetime = PAST_SNAPSHOT_AT
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = PAST_SNAPSHOT_AT,
 ) -> DataFrame:
     """The snapshot of an earlier time, rebuilt from the history."""
-    return catalogues.snapshot_as_of(read_history(spark, tables_dir), as_of)
+    return catalogues.snapshot_as_of(read_history(spark, tables_dir, store_dir), as_of)
 
 
-def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_movement(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Who rose, fell, entered and left each channel's top 50 in its latest collection."""
-    return catalogues.rank_movement(read_history(spark, tables_dir))
+    return catalogues.rank_movement(read_history(spark, tables_dir, store_dir))
 
 
-def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_metric_quantiles(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Monthly medians and upper percentiles of the counters: yardsticks that hits cannot skew."""
-    return sketches.metric_quantiles(read_history(spark, tables_dir))
+    return sketches.metric_quantiles(read_history(spark, tables_dir, store_dir))
 
 
 def approx_distinct_videos(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish a sketch per month, and estimate from them the videos and channels per period."""
-    monthly = sketches.monthly_sketches(read_history(spark, tables_dir))
+    monthly = sketches.monthly_sketches(read_history(spark, tables_dir, store_dir))
     stored = VideoStore(spark, store_dir).publish("monthly_sketches", monthly)
     return sketches.distinct_by_period(stored)

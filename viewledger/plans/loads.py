@@ -30,7 +30,7 @@ def refresh_video_store(
 
     Responses come from the JSON lines in `landing_dir` if it is given, else from the tables.
     """
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     refresh(_landed(spark, tables_dir, landing_dir), store)
     return store.snapshot.read()
 
@@ -64,7 +64,7 @@ def snapshot_replace(
 ) -> DataFrame:
     """Let each channel's latest supplied extract replace its rows, and return the snapshot."""
     extracts = materialize(_cleaned(spark, tables_dir))
-    snapshot = VideoStore.continuing(spark, tables_dir, store_dir).snapshot
+    snapshot = VideoStore(spark, store_dir, tables_dir).snapshot
     snapshot.replace(replace_channels(snapshot.read(), extracts))
     return snapshot.read()
 
@@ -74,7 +74,7 @@ def snapshot_upsert(
 ) -> DataFrame:
     """Merge newer supplied rows into the snapshot, deleting none; return it with each action."""
     extracts = _cleaned(spark, tables_dir)
-    snapshot = VideoStore.continuing(spark, tables_dir, store_dir).snapshot
+    snapshot = VideoStore(spark, store_dir, tables_dir).snapshot
     return snapshot.replace(upsert_videos(snapshot.read(), extracts))
 
 
@@ -85,7 +85,7 @@ def history_append(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """
     extracts = materialize(_cleaned(spark, tables_dir))
     dates = collection_dates(extracts)
-    history = VideoStore.continuing(spark, tables_dir, store_dir).history
+    history = VideoStore(spark, store_dir, tables_dir).history
     history.append_new(extracts, dates)
     history.append_new(extracts, dates)
     return (

@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.models import anomalies, engagement, forecast, segments, virality, year_effects
 from viewledger.plans.defaults import CLASSIFIER_CUTOFF, FORECAST_CUTOFF
-from viewledger.sources.store import VideoStore
-from viewledger.sources.tables import read_history, read_snapshot
+from viewledger.sources.store import VideoStore, read_history, read_snapshot
 
 logger = logging.getLogger(__name__)
 
 
-def engagement_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_drivers(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How engagement changes with a video's views, length and age."""
-    return engagement.engagement_drivers(read_snapshot(spark, tables_dir))
+    return engagement.engagement_drivers(read_snapshot(spark, tables_dir, store_dir))
 
 
-def channel_year_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_year_effects(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each channel's good and bad years, once the years' own ups and downs are taken out."""
-    return year_effects.channel_year_effects(read_snapshot(spark, tables_dir))
+    return year_effects.channel_year_effects(read_snapshot(spark, tables_dir, store_dir))
 
 
-def growth_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def growth_anomalies(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Counters that jumped, stalled or dropped unlike those of other videos of the same age."""
-    return anomalies.growth_anomalies(read_history(spark, tables_dir))
+    return anomalies.growth_anomalies(read_history(spark, tables_dir, store_dir))
 
 
 def view_forecast(
@@ -36,7 +41,7 @@ def view_forecast(
 ) -> DataFrame:
     """Views forecast from the readings before the cutoff, beside those really seen after it."""
     store = VideoStore(spark, store_dir)
-    backtest = forecast.backtest_forecast(read_history(spark, tables_dir), cutoff)
+    backtest = forecast.backtest_forecast(read_history(spark, tables_dir, store_dir), cutoff)
     predictions = store.publish("view_forecast", backtest)
     _report(store, "view_forecast_errors", forecast.forecast_errors(predictions))
     return predictions
@@ -50,7 +55,7 @@ def viral_classifier(
 ) -> DataFrame:
     """Each recent video's chance of going viral as judged at publication, and whether it did."""
     store = VideoStore(spark, store_dir)
-    scored = virality.score_new_videos(read_snapshot(spark, tables_dir), cutoff)
+    scored = virality.score_new_videos(read_snapshot(spark, tables_dir, store_dir), cutoff)
     scores = store.publish("viral_scores", scored)
     _report(store, "viral_classifier_quality", virality.classifier_quality(scores))
     return scores
@@ -58,7 +63,7 @@ def viral_classifier(
 
 def video_segments(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The segment of each video, out of five. Their centres and sizes are published."""
-    members, centres = segments.segment_videos(read_snapshot(spark, tables_dir))
+    members, centres = segments.segment_videos(read_snapshot(spark, tables_dir, store_dir))
     VideoStore(spark, store_dir).publish("segment_centres", centres)
     return members
 

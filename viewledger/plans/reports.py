@@ -7,106 +7,122 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.operators import rankings, trends
 from viewledger.plans.defaults import AS_OF
 from viewledger.publication import publish_standard_reports
-from viewledger.sources.store import VideoStore
-from viewledger.sources.tables import read_snapshot
+from viewledger.sources.store import VideoStore, read_snapshot
 
 _PER_CHANNEL = ("channel_id",)
 
 
-def top_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_viewed(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 50 most viewed videos, with their lengths and rates."""
-    return rankings.top_viewed(read_snapshot(spark, tables_dir))
+    return rankings.top_viewed(read_snapshot(spark, tables_dir, store_dir))
 
 
-def top_liked(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_liked(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 50 most liked videos."""
-    return rankings.top_liked(read_snapshot(spark, tables_dir))
+    return rankings.top_liked(read_snapshot(spark, tables_dir, store_dir))
 
 
-def top_commented(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_commented(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 50 most commented videos."""
-    return rankings.top_commented(read_snapshot(spark, tables_dir))
+    return rankings.top_commented(read_snapshot(spark, tables_dir, store_dir))
 
 
-def top_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_overlap(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Which of the three top-100 lists each leading video is on."""
-    return rankings.top_overlap(read_snapshot(spark, tables_dir))
+    return rankings.top_overlap(read_snapshot(spark, tables_dir, store_dir))
 
 
-def top_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_engagement(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 50 videos above 10,000 views whose viewers react most."""
-    return rankings.top_engagement(read_snapshot(spark, tables_dir))
+    return rankings.top_engagement(read_snapshot(spark, tables_dir, store_dir))
 
 
-def viral_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def viral_outliers(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 50 biggest videos among those above twice the mean views or likes."""
-    return rankings.viral_outliers(read_snapshot(spark, tables_dir))
+    return rankings.viral_outliers(read_snapshot(spark, tables_dir, store_dir))
 
 
-def metric_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metric_scatter(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Counters and rates of every video above 1,000 views, for scatter plots."""
-    return rankings.metric_scatter(read_snapshot(spark, tables_dir))
+    return rankings.metric_scatter(read_snapshot(spark, tables_dir, store_dir))
 
 
-def yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_trend(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """How each year's uploads have performed."""
-    return trends.yearly_trend(read_snapshot(spark, tables_dir))
+    return trends.yearly_trend(read_snapshot(spark, tables_dir, store_dir))
 
 
-def monthly_trend(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """How each month's uploads of the last two years have performed."""
-    return trends.monthly_trend(read_snapshot(spark, tables_dir), as_of)
+    return trends.monthly_trend(read_snapshot(spark, tables_dir, store_dir), as_of)
 
 
-def duration_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duration_bands(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """How videos over an hour, under half an hour and in between perform."""
-    return trends.duration_bands(read_snapshot(spark, tables_dir))
+    return trends.duration_bands(read_snapshot(spark, tables_dir, store_dir))
 
 
-def first_vs_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_vs_last(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """How the ten newest videos perform against the ten oldest."""
-    return trends.first_vs_last(read_snapshot(spark, tables_dir))
+    return trends.first_vs_last(read_snapshot(spark, tables_dir, store_dir))
 
 
-def channel_kpis(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def channel_kpis(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """One row of headline figures for the whole snapshot."""
-    return trends.channel_kpis(read_snapshot(spark, tables_dir), as_of)
+    return trends.channel_kpis(read_snapshot(spark, tables_dir, store_dir), as_of)
 
 
-def publishing_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publishing_growth(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Month-on-month change in the number of uploads, over the latest 24 active months."""
-    return trends.publishing_growth(read_snapshot(spark, tables_dir))
+    return trends.publishing_growth(read_snapshot(spark, tables_dir, store_dir))
 
 
-def rankings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rankings_by_channel(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Four top-50 lists per channel: views, likes, comments and engagement."""
-    return rankings.rankings_by_channel(read_snapshot(spark, tables_dir))
+    return rankings.rankings_by_channel(read_snapshot(spark, tables_dir, store_dir))
 
 
-def viral_outliers_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def viral_outliers_by_channel(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each channel's hits by its own standards, which large channels would otherwise drown."""
-    viral = rankings.viral_outliers(read_snapshot(spark, tables_dir), by=_PER_CHANNEL)
+    viral = rankings.viral_outliers(read_snapshot(spark, tables_dir, store_dir), by=_PER_CHANNEL)
     return viral.drop("title", "published_at", "comments", "thumbnail_url")
 
 
-def kpis_by_channel(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def kpis_by_channel(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """One row of headline figures per channel."""
-    return trends.channel_kpis(read_snapshot(spark, tables_dir), as_of, by=_PER_CHANNEL)
+    videos = read_snapshot(spark, tables_dir, store_dir)
+    return trends.channel_kpis(videos, as_of, by=_PER_CHANNEL)
 
 
-def first_vs_last_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_vs_last_by_channel(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How each channel's ten newest videos perform against its ten oldest."""
-    return trends.first_vs_last(read_snapshot(spark, tables_dir), by=_PER_CHANNEL)
+    return trends.first_vs_last(read_snapshot(spark, tables_dir, store_dir), by=_PER_CHANNEL)
 
 
-def publishing_growth_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publishing_growth_by_channel(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each channel's month-on-month change in the number of uploads."""
-    return trends.publishing_growth(read_snapshot(spark, tables_dir), by=_PER_CHANNEL)
+    return trends.publishing_growth(read_snapshot(spark, tables_dir, store_dir), by=_PER_CHANNEL)
 
 
 def publish_reports(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the thirteen reports on the store's snapshot and return a manifest of the tables."""
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     return publish_standard_reports(store.snapshot.read(), as_of, store)

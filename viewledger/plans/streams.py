@@ -1,66 +1,60 @@
 """Jobs that backfill a live table from a stored one, through its stream, and return the result."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.sources.tables import read_history, read_responses, read_runs, read_table
-from viewledger.streaming import monitoring, videos
+from viewledger.sources.store import read_history
+from viewledger.sources.tables import read_responses, read_table
 from viewledger.streaming.replay import replay
 
 
 def stream_ingest_videos(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each run's video records, loaded response by response."""
-    job = partial(videos.ingested_videos, runs=read_runs(spark, tables_dir))
-    return replay(read_responses(spark, tables_dir), "raw_responses", job, stream_dir)
+    return replay(read_responses(spark, tables_dir), "ingested_videos", tables_dir, store_dir)
 
 
 def stream_current_videos(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The latest known row of each video, from extracts that arrive out of order."""
     staged = read_table(spark, tables_dir, "staged_videos")
-    return replay(staged, "staged_videos", videos.current_videos, stream_dir)
+    return replay(staged, "current_videos", tables_dir, store_dir)
 
 
 def stream_view_gains(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each video's most recent rate of growth."""
-    history = read_history(spark, tables_dir)
-    gains = replay(history, "videos_history", videos.latest_view_gains, stream_dir)
-    return gains.drop("prev_views")
+    history = read_history(spark, tables_dir, store_dir)
+    return replay(history, "latest_view_gains", tables_dir, store_dir).drop("prev_views")
 
 
 def stream_channel_totals(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each channel's totals as of its newest collection."""
-    history = read_history(spark, tables_dir)
-    return replay(history, "videos_history", videos.channel_totals, stream_dir)
+    history = read_history(spark, tables_dir, store_dir)
+    return replay(history, "channel_totals", tables_dir, store_dir)
 
 
 def stream_quota_alerts(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each API key's spending and alert level per day, entry by entry."""
-    job = partial(monitoring.quota_alerts, prices=read_table(spark, tables_dir, "endpoint_costs"))
-    return replay(read_table(spark, tables_dir, "api_calls"), "api_calls", job, stream_dir)
+    return replay(read_table(spark, tables_dir, "api_calls"), "quota_alerts", tables_dir, store_dir)
 
 
 def stream_run_progress(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """How far each run has got with fetching the videos that it listed."""
-    responses = read_responses(spark, tables_dir)
-    return replay(responses, "raw_responses", monitoring.run_progress, stream_dir)
+    return replay(read_responses(spark, tables_dir), "run_progress", tables_dir, store_dir)
 
 
 def stream_error_windows(
-    spark: SparkSession, tables_dir: str, stream_dir: str | None = None
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each endpoint's failure rate over the hour from every quarter hour."""
-    responses = read_table(spark, tables_dir, "raw_responses")
-    return replay(responses, "raw_responses", monitoring.error_windows, stream_dir)
+    responses = read_table(spark, tables_dir, "raw_responses").drop("body")
+    return replay(responses, "error_windows", tables_dir, store_dir)

@@ -10,13 +10,13 @@ from viewledger.operators.backups import parse_backups, refused_records, restore
 from viewledger.schemas import COLLECTION_KEY
 from viewledger.sources.files import materialize
 from viewledger.sources.history import HistoryTable, collected_on, collection_dates
-from viewledger.sources.store import VideoStore
+from viewledger.sources.store import VideoStore, read_snapshot
 from viewledger.sources.tables import read_for_parsing
 
 
 def csv_export(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the CSV export of the snapshot, and return it as read back from the files."""
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     store.export.replace(store.snapshot.read())
     return store.export.read()
 
@@ -26,7 +26,7 @@ def csv_backup(spark: SparkSession, tables_dir: str, store_dir: str | None = Non
 
     The latest date is written once more at the end, as rows may have joined it meanwhile.
     """
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     store.backups.write(store.history.read())
     history = store.history.read()
     store.backups.write(collected_on(history, collection_dates(history)[-1:]))
@@ -41,7 +41,7 @@ def restore_csv_backups(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Add to the history what only old CSV backups still hold, and return the added rows."""
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     records = materialize(parse_backups(read_for_parsing(spark, tables_dir, "backup_files")))
     store.refused_backups.append_new(refused_records(records))
     restored = materialize(store.history.lacking(restored_videos(records), collection_dates(records)))
@@ -56,7 +56,7 @@ def compact_history(
 
     The original stays in place. Raises RuntimeError if the copy lacks any distinct row.
     """
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     history = store.history.read()
     compacted = HistoryTable(spark, f"{store.folder}/compacted_history")
     compacted.append_new(history.distinct())
@@ -68,7 +68,7 @@ def compact_history(
 
 def store_audit(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whether snapshot and history agree on each channel. A stopped load makes them differ."""
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
+    store = VideoStore(spark, store_dir, tables_dir)
     return audits.store_audit(store.snapshot.read(), store.history.read())
 
 
@@ -76,5 +76,4 @@ def snapshot_quality(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """How many of each channel's videos have values that would skew the reports."""
-    store = VideoStore.continuing(spark, tables_dir, store_dir)
-    return audits.snapshot_quality(store.snapshot.read())
+    return audits.snapshot_quality(read_snapshot(spark, tables_dir, store_dir))

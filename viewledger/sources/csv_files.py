@@ -36,7 +36,7 @@ class CsvExport:
             F.to_date("published_at").alias("published_date"),
             duration_text("duration_s").alias("duration_text"),
         )
-        _writer(readable).mode("overwrite").csv(self.folder)
+        csv_writer(readable).mode("overwrite").csv(self.folder)
 
     def read(self) -> DataFrame:
         return _read(self._spark, self.folder, f"{VIDEO}, published_date date, duration_text string")
@@ -59,14 +59,14 @@ class CsvBackups:
             # Rebalancing gathers a small date into one file and splits a large one over tasks.
             .hint("rebalance", "backup")
         )
-        writer = _writer(labelled).partitionBy("backup").option("partitionOverwriteMode", "dynamic")
+        writer = csv_writer(labelled).partitionBy("backup").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").csv(self.folder)
 
     def read(self) -> DataFrame:
         return _read(self._spark, self.folder, f"{VIDEO}, backup string")
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
 
 

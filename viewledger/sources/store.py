@@ -1,10 +1,12 @@
 """The video store: every table that the jobs write, under one folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger import schemas
 from viewledger.sources.csv_files import CsvBackups, CsvExport
-from viewledger.sources.files import scratch_folder
+from viewledger.sources.files import Location, scratch_folder
 from viewledger.sources.history import HistoryTable
 from viewledger.sources.sinks import AppendOnlyTable, VersionedTable
 from viewledger.sources.tables import has_table, read_table
@@ -13,49 +15,36 @@ from viewledger.sources.tables import has_table, read_table
 class VideoStore:
     """The tables of a store. Nothing is created until it is first written.
 
-    Without a `folder` the store lives in scratch space. It starts empty, or from an opening
-    snapshot and history, which it never modifies.
+    Without a `folder` the store lives in scratch space. It starts empty, or from the
+    `videos_current` and `videos_history` that `tables_dir` holds, which it never modifies.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        opening_snapshot: DataFrame | None = None,
-        opening_history: DataFrame | None = None,
+        self, spark: SparkSession, folder: str | None = None, tables_dir: str | None = None
     ):
         self.spark = spark
         self.folder = folder = folder or scratch_folder(spark, "store")
+        self._tables_dir = tables_dir
 
-        def log(name: str, schema: str, *keys: str) -> AppendOnlyTable:
-            return AppendOnlyTable(spark, f"{folder}/{name}", schema, keys)
+        def quarantine(name: str, schema: str, *keys: str) -> AppendOnlyTable:
+            return AppendOnlyTable(spark, f"{folder}/quarantine/{name}", schema, keys)
 
-        self.snapshot = VersionedTable(spark, f"{folder}/snapshot", schemas.VIDEO, opening_snapshot)
-        self.history = HistoryTable(spark, f"{folder}/history", opening_history)
         self.export = CsvExport(spark, folder)
         self.backups = CsvBackups(spark, folder)
-        self.run_log = log("run_log", schemas.RUN_LOG, "run_id")
-        self.corrupt_responses = log(
-            "quarantine/responses", schemas.CORRUPT_RESPONSE, "response_id"
-        )
-        self.rejected_items = log(
-            "quarantine/items", schemas.REJECTED_ITEM, "response_id", "item_pos"
-        )
-        self.refused_runs = log("quarantine/runs", schemas.REFUSED_RUN, "run_id", "reason")
-        self.refused_backups = log(
-            "quarantine/backups", schemas.REFUSED_BACKUP, "file_id", "record_no"
-        )
-
-    @classmethod
-    def continuing(
-        cls, spark: SparkSession, tables_dir: str, folder: str | None = None
-    ) -> "VideoStore":
-        """A store that opens with the snapshot and the history among the input tables, if any."""
-        snapshot, history = (
-            read_table(spark, tables_dir, name) if has_table(spark, tables_dir, name) else None
-            for name in ("videos_current", "videos_history")
-        )
-        return cls(spark, folder, snapshot, history)
+        self.run_log = AppendOnlyTable(spark, f"{folder}/run_log", schemas.RUN_LOG, ["run_id"])
+        self.corrupt_responses = quarantine("responses", schemas.CORRUPT_RESPONSE, "response_id")
+        self.rejected_items = quarantine("items", schemas.REJECTED_ITEM, "response_id", "item_pos")
+        self.refused_runs = quarantine("runs", schemas.REFUSED_RUN, "run_id", "reason")
+        self.refused_backups = quarantine("backups", schemas.REFUSED_BACKUP, "file_id", "record_no")
+
+    @cached_property
+    def snapshot(self) -> VersionedTable:
+        opening = self._opening("videos_current")
+        return VersionedTable(self.spark, f"{self.folder}/snapshot", schemas.VIDEO, opening)
+
+    @cached_property
+    def history(self) -> HistoryTable:
+        return HistoryTable(self.spark, f"{self.folder}/history", self._opening("videos_history"))
 
     def published(self, name: str) -> VersionedTable:
         """A result table for dashboards."""
@@ -66,3 +55,39 @@ class VideoStore:
         written = self.published(name).replace(rows)
         written.createOrReplaceTempView(name)
         return written
+
+    def create_views(self) -> None:
+        """Offer the snapshot, the history, the run log and every published table to SQL."""
+        tables = {
+            "videos_current": self.snapshot,
+            "videos_history": self.history,
+            "run_log": self.run_log,
+        }
+        for name in Location(self.spark, f"{self.folder}/published").child_names():
+            if self.published(name).live_versions():
+                tables[name] = self.published(name)
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
+
+    def _opening(self, table: str) -> DataFrame | None:
+        if self._tables_dir is None:
+            return None
+        if has_table(self.spark, self._tables_dir, table):
+            return read_table(self.spark, self._tables_dir, table)
+        if not Location(self.spark, self._tables_dir).exists():
+            raise FileNotFoundError(f"there is no folder {self._tables_dir}")
+        return None
+
+
+def read_snapshot(spark: SparkSession, tables_dir: str, store_dir: str | None) -> DataFrame:
+    """The current snapshot: the store's if one is named, else the input table."""
+    if store_dir:
+        return VideoStore(spark, store_dir, tables_dir).snapshot.read()
+    return read_table(spark, tables_dir, "videos_current")
+
+
+def read_history(spark: SparkSession, tables_dir: str, store_dir: str | None) -> DataFrame:
+    """The history: the store's if one is named, else the input table."""
+    if store_dir:
+        return VideoStore(spark, store_dir, tables_dir).history.read()
+    return read_table(spark, tables_dir, "videos_history")

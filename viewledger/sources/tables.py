@@ -23,14 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "videos_current")
-
-
-def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "videos_history")
-
-
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "collection_runs")
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.selection import last_per_key
 from viewledger.schemas import INPUT_TABLES
+from viewledger.sources.files import Location
 from viewledger.sources.sinks import UpsertTable
 from viewledger.sources.tables import schema_of
 
@@ -23,6 +24,7 @@ def read_stream(
 
     A backlog is worked off in batches of about `batch_bytes`.
     """
+    Location(spark, folder).create_folder()
     reader = spark.readStream.schema(INPUT_TABLES[table]).format(file_format)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder)
 

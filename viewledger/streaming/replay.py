@@ -1,37 +1,34 @@
 """Backfilling a live table from rows that are already stored."""
 
-from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.sources.files import Location, scratch_folder
-from viewledger.streaming.live import LiveTable, read_stream
+from viewledger.streaming.catalog import inbox_of, open_live_table
 
 
 def replay(
-    rows: DataFrame,
-    table: str,
-    job: Callable[[DataFrame, str], LiveTable],
-    folder: str | None = None,
-    deliveries: int = 3,
+    rows: DataFrame, name: str, tables_dir: str, store_dir: str | None, deliveries: int = 3
 ) -> DataFrame:
-    """Feed all rows of an input table, unchanged, through a streaming job and return its table.
+    """Stream all the rows, unchanged, into the named live table and return that table.
 
-    The rows land in the job's `inbox` in several deliveries and in no order of time. The job is
-    started for each and resumes from its checkpoint, as it does when it runs on a schedule.
+    The rows land in the table's inbox in several deliveries and in no order of time. The stream
+    is started for each and resumes from its checkpoint, as it does when it runs on a schedule.
     Afterwards it can go on with whatever else lands there.
     """
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "stream")
-    backlog, inbox = f"{folder}/backlog", f"{folder}/inbox"
+    store_dir = store_dir or scratch_folder(spark, "store")
+    inbox, backfill = inbox_of(name, store_dir), f"backfill-{uuid4().hex}"
+    outbox = f"{inbox}-{backfill}"
     delivery = F.floor(F.rand(seed=0) * deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(backlog)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
 
-    Location(spark, inbox).create_folder()
-    live = job(read_stream(spark, inbox, table), folder)
-    for name in Location(spark, backlog).child_names():
-        if name.startswith("delivery="):
-            Location(spark, f"{backlog}/{name}").move_to(Location(spark, f"{inbox}/{name}"))
+    live = open_live_table(spark, name, tables_dir, store_dir)
+    for number in range(deliveries):
+        files = Location(spark, f"{outbox}/delivery={number}")
+        if files.exists():
+            files.move_to(Location(spark, f"{inbox}/{backfill}-{number}"))
             live.catch_up()
     return live.read()
