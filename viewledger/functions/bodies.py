@@ -28,11 +28,17 @@ def parse_body(body: ColumnOrName, fields: str) -> Column:
 
 
 def items_of(body: ColumnOrName) -> Column:
-    """The JSON text of each item; null for an unreadable body or one without an items array.
+    """The JSON text of each item; null for an unreadable body or one without an items array."""
+    return parse_body(body, "items: array<string>")["items"]
+
 
-    Items are parsed one by one afterwards, so that a flawed one cannot spoil its page.
+def typed_items(body: ColumnOrName, fields: str) -> Column:
+    """`items_of` as structs of the given fields. A field of the wrong shape counts as absent.
+
+    One misshapen item fails the parse of a whole page, so such a page is parsed item by item.
     """
-    return parse_body(body, "items: array<string>")["items"]
+    at_once = parse_body(body, f"items: array<struct<{fields}>>")["items"]
+    return F.coalesce(at_once, F.transform(items_of(body), lambda item: F.from_json(item, fields)))
 
 
 def paging_of(body: ColumnOrName) -> Column:

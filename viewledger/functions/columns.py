@@ -15,11 +15,11 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Pin a costly expression to one evaluation per row.
+def evaluated_once(**columns: Column) -> Column:
+    """Add costly columns, each pinned to one evaluation per row.
 
     Catalyst copies a projected expression into every filter that it pushes below the
-    projection, which would parse the same JSON once per field tested. It cannot push a filter
-    below the generator that makes the column. Use at most one per `select`.
+    projection, which would parse the same text once per test. It cannot push a filter below the
+    generator that makes the column. Use this at most once per `select`.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))

@@ -26,7 +26,7 @@ def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
     comes from the quartiles, so the anomalies themselves do not distort it. `kind` is 'jump' for
     too large a gain, 'stall' for too small a one and 'drop' for a counter that fell.
     """
-    moves = materialize(_counter_moves(history))
+    moves = _counter_moves(history)
     norms = materialize(_norms(moves))
     # Ages span fewer than 30 bands, so there are fewer than 100 norms.
     of_band = F.broadcast(norms.where(F.col("intervals") >= _MIN_BAND_SIZE))
@@ -49,7 +49,7 @@ def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
         .select(
             "video_id",
             "channel_id",
-            "prev_collected_at",
+            F.col("previous.collected_at").alias("prev_collected_at"),
             "collected_at",
             "metric",
             kind.alias("kind"),
@@ -62,7 +62,14 @@ def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def _counter_moves(history: DataFrame) -> DataFrame:
+    """One row per interval and counter that is known at both of its ends."""
     age, length = log_ages("previous.collected_at", "collected_at")
+    intervals = materialize(
+        consecutive_readings(history, COUNTERS, ["channel_id", "published_at"])
+        .where(F.col("previous").isNotNull())
+        .withColumns({"band": F.floor(age / F.ln(F.lit(2))), "length": length})
+        .drop("next", "published_at")
+    )
     counters = [
         F.struct(
             F.lit(counter).alias("metric"),
@@ -71,19 +78,8 @@ def _counter_moves(history: DataFrame) -> DataFrame:
         )
         for counter in COUNTERS
     ]
-    return (
-        consecutive_readings(history, COUNTERS, ["channel_id", "published_at"])
-        .select(
-            "video_id",
-            "channel_id",
-            F.col("previous.collected_at").alias("prev_collected_at"),
-            "collected_at",
-            F.floor(age / F.ln(F.lit(2))).alias("band"),
-            length.alias("length"),
-            F.inline(F.array(*counters)),
-        )
-        .dropna(subset=["prev_value", "value"])
-    )
+    moves = intervals.select("*", F.inline(F.array(*counters)))
+    return moves.dropna(subset=["prev_value", "value"])
 
 
 def _norms(moves: DataFrame) -> DataFrame:

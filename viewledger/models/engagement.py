@@ -9,12 +9,16 @@ from viewledger.models.least_squares import least_squares
 
 
 def engagement_drivers(videos: DataFrame, min_views: int = PLOT_MIN_VIEWS) -> DataFrame:
-    """The coefficients of log engagement on log views, length and age; null without a unique fit."""
+    """Coefficients of log engagement on log views, length and age; null without a unique fit."""
     age = days_between("published_at", "collected_at")
     usable = videos.where(
         (F.col("views") > min_views) & (engagement() > 0) & (F.col("duration_s") > 0) & (age >= 0)
     )
-    inputs = {"log_views": F.ln("views"), "log_duration": F.ln("duration_s"), "log_age": F.log1p(age)}
+    inputs = {
+        "log_views": F.ln("views"),
+        "log_duration": F.ln("duration_s"),
+        "log_age": F.log1p(age),
+    }
     fit = least_squares(usable, inputs, F.ln(engagement()))
 
     def if_unique(value: float | None) -> Column:

@@ -50,7 +50,7 @@ def backtest_forecast(history: DataFrame, cutoff: datetime) -> DataFrame:
     origins = past.where(F.col("next").isNull()).drop("next")
     elasticity = F.least(F.greatest(fit.predict(inputs), F.lit(0)), F.lit(_MAX_ORDINARY_ELASTICITY))
     return (
-        lookup(targets, origins, ["video_id"])
+        lookup(targets, origins, ["video_id"], stored=True)
         .distinct()
         .withColumns(measures)
         .select(

@@ -70,13 +70,18 @@ def snapshot_quality(videos: DataFrame) -> DataFrame:
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month, a history against its rewritten copy. `rows_lost` counts distinct rows it lacks."""
-    tagged = before.withColumn("rewritten", F.lit(False)).unionByName(
-        after.withColumn("rewritten", F.lit(True))
-    )
+    """Per month, a history against its rewritten copy. `rows_lost` counts the rows the copy lacks.
+
+    Rows are compared by key and checksum, which keeps their texts out of the shuffle.
+    """
+    # The hash skips nulls, so it is also told which columns are null.
+    checksum = F.xxhash64(*VIDEO_COLUMNS, *map(F.isnull, VIDEO_COLUMNS))
     rewritten = F.col("rewritten")
-    rows = tagged.groupBy(*VIDEO_COLUMNS).agg(
-        F.count_if(~rewritten).alias("before"), F.count_if(rewritten).alias("after")
+    rows = (
+        before.withColumn("rewritten", F.lit(False))
+        .unionByName(after.withColumn("rewritten", F.lit(True)))
+        .groupBy(*COLLECTION_KEY, "video_id", "views", checksum)
+        .agg(F.count_if(~rewritten).alias("before"), F.count_if(rewritten).alias("after"))
     )
     survived = F.col("after") > 0
     return (

@@ -32,7 +32,7 @@ def parse_backups(files: DataFrame) -> DataFrame:
     `reason` tells why a file was refused or a record rejected, and `text` then holds the record.
     """
     records = _split_files(files).repartition("file_id", "record_no")
-    split = records.select("*", evaluated_once(_fields("text")).alias("fields"))
+    split = records.select("*", evaluated_once(fields=_fields("text")))
     texts = {name: _unquoted(F.get("fields", F.col(f"at.{name}"))) for name in _FILE_COLUMNS}
     named = split.withColumn("raw", F.struct(*[text.alias(name) for name, text in texts.items()]))
     typed = named.withColumns(

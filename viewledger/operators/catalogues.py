@@ -75,9 +75,8 @@ def snapshot_changes(history: DataFrame) -> DataFrame:
         F.col("previous.collected_at").alias("before"),
         F.col("next.collected_at").alias("after"),
     )
-    readings = consecutive_readings(
-        lookup(history, calendar, COLLECTION_KEY), carried=["before", "after"], keys=_VIDEO_OF_CHANNEL
-    )
+    scheduled = lookup(history, calendar, COLLECTION_KEY)
+    readings = consecutive_readings(scheduled, carried=["before", "after"], keys=_VIDEO_OF_CHANNEL)
     before, after, views = F.col("before"), F.col("after"), F.col("views")
     stayed = F.col("previous.collected_at") == before
     arrival = F.struct(
@@ -114,12 +113,12 @@ def rank_movement(history: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         .where(F.size("times") == 2)
         .select("channel_id", F.posexplode("times").alias("is_latest", "collected_at"))
     )
-    readings = lookup(
-        history.select(*COLLECTION_KEY, "video_id", "views"), materialize(last_two), COLLECTION_KEY
-    )
-    groups = Groups(readings, COLLECTION_KEY)
+    narrow = history.select(*COLLECTION_KEY, "video_id", "views")
+    readings = lookup(narrow, last_two, COLLECTION_KEY)
+    groups = Groups(history, COLLECTION_KEY)
     order = [highest_first("views"), "video_id"]
-    ranked = with_position(groups.distinct(readings), groups, order, "rank")
+    videos = groups.reusable(groups.distinct(readings, *order))
+    ranked = with_position(videos, groups, order, "rank")
     positions = ranked.groupBy(*_VIDEO_OF_CHANNEL).agg(
         F.max(F.when(F.col("is_latest") == 1, F.col("rank"))).alias("position"),
         F.max(F.when(F.col("is_latest") == 0, F.col("rank"))).alias("prev_position"),

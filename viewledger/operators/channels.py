@@ -44,6 +44,7 @@ def subscriber_growth(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Each readable subscriber count against the same channel's previous one."""
     counts = channel_lookups(responses).where(F.col("subscribers").isNotNull()).join(runs, "run_id")
     channels = Groups(runs, ["channel_id"])
+    counts = channels.reusable(counts)
     gained = F.try_subtract("subscribers", "previous.subscribers")
     return with_neighbours(counts, channels, ["collected_at", "run_id"], ["subscribers"]).select(
         "channel_id",

@@ -9,14 +9,14 @@ from viewledger.functions.durations import duration_band
 from viewledger.functions.metrics import PLOT_MIN_VIEWS, counter_totals, engagement, video_count
 from viewledger.functions.numbers import as_double, highest_first, percent, total
 from viewledger.functions.times import days_between, year_label
-from viewledger.operators.groups import Groups, lookup
+from viewledger.operators.groups import Groups
 from viewledger.operators.selection import top_k
 from viewledger.operators.sequences import with_rank
 from viewledger.schemas import COUNTERS
 
 
 def curated_videos(videos: DataFrame) -> DataFrame:
-    """Each video with its length band, engagement, pace, and standing in its channel and overall."""
+    """Each video with its length band, engagement, pace, and rank in its channel and overall."""
     age = days_between("published_at", "collected_at")
     pace = F.when(age.isNotNull(), F.col("views") / F.greatest(age, F.lit(1)))
     described = videos.select(
@@ -27,13 +27,13 @@ def curated_videos(videos: DataFrame) -> DataFrame:
         engagement().alias("engagement_rate"),
         pace.alias("views_per_day"),
     )
-    channel_views = videos.groupBy("channel_id").agg(F.sum(as_double("views")).alias("all_views"))
-    shared = lookup(described, channel_views, ["channel_id"]).select(
-        *described.columns, percent("views", "all_views").alias("channel_share_pct")
+    channels, everything = Groups(videos, ["channel_id"]), Groups(videos, [])
+    shared = channels.with_figures(described, channel_views=F.sum(as_double("views"))).select(
+        *described.columns, percent("views", "channel_views").alias("channel_share_pct")
     )
     most_viewed = highest_first("views")
-    ranked = with_rank(shared, Groups(videos, ["channel_id"]), most_viewed, "video_id", "channel_rank")
-    return with_rank(ranked, Groups(videos, []), most_viewed, "video_id", "overall_rank")
+    ranked = with_rank(shared, channels, most_viewed, "video_id", "channel_rank")
+    return with_rank(ranked, everything, most_viewed, "video_id", "overall_rank")
 
 
 def dashboard_cube(videos: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ Sampling is used here only to decide where rows are processed. It never changes
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.columns import ColumnOrName, as_column
-
-HOT_ROWS_SETTING = "spark.viewledger.hotGroupRows"
-BROADCAST_ROWS_SETTING = "spark.viewledger.broadcastRows"
-DEFAULT_HOT_ROWS = 100_000
-DEFAULT_BROADCAST_ROWS = 500_000
+from viewledger.sizes import fits_broadcast, hot_rows_limit, is_tiny
+from viewledger.sources.files import materialize
 
 # These two bound all that is collected or broadcast about hot groups. A group that is not
 # among the largest MAX_HOT_GROUPS holds less than a thousandth of its table.
@@ -38,6 +37,7 @@ class Groups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], row_weight: int = 1):
+        self.table = rows
         self.keys = list(keys)
         self._fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
         self._limit = max(hot_rows_limit(rows.sparkSession) // row_weight, 1)
@@ -51,13 +51,30 @@ class Groups:
     def is_hot(self) -> Column:
         return self._fingerprint.isin(list(self._hot_sizes))
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """The rows without their copies, ready for windows over the groups.
+    def distinct(self, rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+        """The rows without their copies, which are the rows of a group that are equal in `order`.
 
-        Without hot groups, one shuffle serves both. With them, copies are combined in each
-        task first, since they may be what makes a group hot.
+        Without hot groups, this shares its shuffle and sort with a following window in the same
+        order. With them, copies are combined in each task first, since they may be what makes a
+        group hot.
         """
-        return rows.distinct() if self.any_hot else rows.repartition(*self.keys).distinct()
+        if self.any_hot:
+            return rows.distinct()
+        in_order = Window.partitionBy(*self.keys).orderBy(*order)
+        same = [F.lag(value).over(in_order).eqNullSafe(as_column(value)) for value in order]
+        return rows.withColumn("_copy", reduce(and_, same)).where(~F.col("_copy")).drop("_copy")
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Prepare costly rows for a window, which reads hot groups more than once."""
+        return materialize(rows) if self.any_hot else rows
+
+    def with_figures(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add to each row some aggregates of its whole group."""
+        if not self.any_hot:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: each.over(group) for name, each in aggregates.items()})
+        figures = rows.groupBy(*self.keys).agg(*aggregates.values()).toDF(*self.keys, *aggregates)
+        return lookup(rows, figures, self.keys).select(*rows.columns, *aggregates)
 
     def slice_number(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> Column:
         """Cut each hot group into slices of consecutive rows. Other groups stay in slice 0.
@@ -81,6 +98,8 @@ class Groups:
         return F.when(self.is_hot, _count_up_to(cuts, count, place)).otherwise(0)
 
     def _estimate_hot_sizes(self, rows: DataFrame) -> dict[int, float]:
+        if is_tiny(rows):
+            return {}
         fraction = min(_SAMPLED_ROWS_PER_HOT_GROUP / self._limit, 1.0)
         largest = (
             rows.select(*self.keys)
@@ -94,25 +113,17 @@ class Groups:
         return dict(largest.collect())
 
 
-def hot_rows_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is asked to handle."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of ids and numbers has few enough rows to send to every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return table.count() <= int(limit)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Join rows to a narrow table with one row per key, however many rows share a key.
 
     A small table is broadcast whole. Of a large one, only the entries of the hot keys are, and
-    the remaining rows are joined by shuffle. The table is read more than once, so materialize
-    it first if it is costly.
+    the remaining rows are joined by shuffle. The table is read more than once, so it is
+    materialized unless it is tiny or `stored` already.
     """
     keys = list(keys)
+    table = table if stored or is_tiny(table) else materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     groups = Groups(rows, keys)

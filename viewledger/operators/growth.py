@@ -15,7 +15,7 @@ from viewledger.functions.times import (
     month_of,
     seconds_between,
 )
-from viewledger.operators.groups import Groups, lookup
+from viewledger.operators.groups import Groups
 from viewledger.operators.periods import in_period_before
 from viewledger.operators.rankings import LIST_LENGTH, best_first
 from viewledger.operators.selection import numbered_top_k
@@ -34,7 +34,8 @@ def consecutive_readings(
     Only the named columns are read and shuffled.
     """
     videos = Groups(history, keys)
-    readings = videos.distinct(history.select(*keys, "collected_at", *compared, *carried))
+    narrow = history.select(*keys, "collected_at", *compared, *carried)
+    readings = videos.distinct(narrow, "collected_at")
     return with_neighbours(readings, videos, ["collected_at"], ["collected_at", *compared])
 
 
@@ -117,7 +118,7 @@ def video_versions(history: DataFrame) -> DataFrame:
     """Each stretch of readings in which a video kept its title and thumbnail."""
     looks = ["title", "thumbnail_url"]
     videos = Groups(history, ["video_id"])
-    readings = videos.distinct(history.select(*READING_KEY, *looks))
+    readings = videos.distinct(history.select(*READING_KEY, *looks), "collected_at")
     changed = ~F.struct(*looks).eqNullSafe(F.col("previous"))
     marked = with_neighbours(readings, videos, ["collected_at"], looks).select(
         *readings.columns, changed.cast("int").alias("changed")
@@ -138,23 +139,26 @@ def video_versions(history: DataFrame) -> DataFrame:
 
 
 def views_by_age(history: DataFrame, ages: Sequence[int] = (30, 90, 365)) -> DataFrame:
-    """Each video's views at the given ages in days, interpolated between its nearest readings."""
-    latest = history.groupBy("video_id").agg(
-        F.max_by(F.struct("channel_id", "published_at"), "collected_at").alias("latest")
-    )
-    readings = lookup(
-        history.select(*READING_KEY, "views"), latest.select("video_id", "latest.*"), ["video_id"]
-    )
+    """Each video's views at the given ages in days, interpolated between its nearest readings.
+
+    Channel and time of publication are those of the video's latest reading.
+    """
+    videos = Groups(history, ["video_id"])
+    origin = F.struct("channel_id", "published_at").alias("origin")
+    readings = videos.distinct(history.select(*READING_KEY, "views", origin), "collected_at")
+    latest = F.max_by("origin", "collected_at")
+    dated = videos.with_figures(videos.reusable(readings), latest=latest)
+
     start, end = F.col("previous.collected_at"), F.col("collected_at")
-    target = F.col("published_at") + F.make_dt_interval("age_days")
+    target = F.col("latest.published_at") + F.make_dt_interval("age_days")
     progress = seconds_between(start, target) / seconds_between(start, end)
     before = as_double("previous.views")
     estimate = F.when(target == end, as_double("views")).otherwise(
         before + (F.col("views") - before) * progress
     )
     return (
-        consecutive_readings(readings, carried=["channel_id", "published_at"])
+        with_neighbours(dated, videos, ["collected_at"], ["collected_at", "views"])
         .withColumn("age_days", F.explode(F.lit(list(ages))))
         .where((target == end) | ((start < target) & (target < end)))
-        .select("video_id", "age_days", "channel_id", estimate.alias("views_at_age"))
+        .select("video_id", "age_days", "latest.channel_id", estimate.alias("views_at_age"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.bodies import items_of
+from viewledger.functions.bodies import items_of, typed_items
 from viewledger.functions.columns import ColumnOrName, evaluated_once, non_empty
 from viewledger.functions.durations import duration_seconds, duration_text
 from viewledger.functions.numbers import parse_integer
@@ -24,48 +24,48 @@ COUNTER_FIELDS = {"views": "viewCount", "likes": "likeCount", "comments": "comme
 ARRIVAL_ORDER = ("response_id", "item_pos")
 
 
-def returned_id(item: ColumnOrName) -> Column:
-    """The id of a video item; null if it is absent or empty."""
-    return non_empty(F.from_json(item, "id string")["id"])
+def returned_ids(body: ColumnOrName) -> Column:
+    """The id of each item in a detail response; null where it is absent or empty."""
+    return F.transform(typed_items(body, "id string"), lambda item: non_empty(item["id"]))
 
 
-def parse_items(responses: DataFrame) -> DataFrame:
+def parse_items(responses: DataFrame, keep_rejected_json: bool = False) -> DataFrame:
     """One row per delivered video item, with its record fields and any `reason` to reject it.
 
-    Only rejected items keep their JSON, as `item`. Nothing is shuffled, so redelivered
-    responses are still repeated, and a stream is as good an input as a table.
+    With `keep_rejected_json`, which costs a second pass over the text, `item` holds the JSON of
+    rejected items. Nothing is shuffled, so redelivered responses are still repeated, and a stream
+    is as good an input as a table.
     """
-    origin = ["run_id", *ARRIVAL_ORDER]
-    parsed = (
-        successful(responses, VIDEOS)
-        .select("run_id", "response_id", F.posexplode(items_of("body")).alias("item_pos", "item"))
-        .select("*", evaluated_once(F.from_json("item", VIDEO_ITEM)).alias("video"))
-    )
-    counter_texts = {
-        counter: F.col(f"video.statistics.{field}") for counter, field in COUNTER_FIELDS.items()
+    counters = {
+        counter: parse_integer(F.coalesce(f"video.statistics.{field}", F.lit("0")))
+        for counter, field in COUNTER_FIELDS.items()
     }
-    typed = parsed.withColumns(
-        {
-            "video_id": non_empty("video.id"),
-            "published_at": parse_rfc3339("video.snippet.publishedAt"),
-            "duration_iso": F.coalesce("video.contentDetails.duration", F.lit(DEFAULT_DURATION)),
-            **{
-                counter: parse_integer(F.coalesce(text, F.lit("0")))
-                for counter, text in counter_texts.items()
-            },
-        }
-    )
-    return typed.withColumn("reason", _reject_reason()).select(
-        *origin,
-        "video_id",
-        F.coalesce("video.snippet.title", F.lit(DEFAULT_TITLE)).alias("title"),
-        "published_at",
-        *COUNTERS,
-        "duration_iso",
-        duration_seconds("duration_iso").alias("duration_s"),
-        _best_thumbnail().alias("thumbnail_url"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("item")).alias("item"),
+    fields = {
+        "video_id": non_empty("video.id"),
+        "title": F.coalesce("video.snippet.title", F.lit(DEFAULT_TITLE)),
+        "dated": F.isnotnull("video.snippet.publishedAt"),
+        "published_at": parse_rfc3339("video.snippet.publishedAt"),
+        **counters,
+        "duration_iso": F.coalesce("video.contentDetails.duration", F.lit(DEFAULT_DURATION)),
+        "thumbnail_url": _best_thumbnail(),
+    }
+    origin = ["run_id", *ARRIVAL_ORDER]
+    return (
+        _video_items(responses, keep_rejected_json)
+        .select(*origin, "item", evaluated_once(**fields))
+        .withColumn("reason", _reject_reason())
+        .select(
+            *origin,
+            "video_id",
+            "title",
+            "published_at",
+            *COUNTERS,
+            "duration_iso",
+            duration_seconds("duration_iso").alias("duration_s"),
+            "thumbnail_url",
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("item")).alias("item"),
+        )
     )
 
 
@@ -106,16 +106,24 @@ def first_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["run_id", "video_id"], ARRIVAL_ORDER)
 
 
+def _video_items(responses: DataFrame, with_json: bool) -> DataFrame:
+    pages = successful(responses, VIDEOS)
+    if with_json:
+        texts = pages.select("*", F.posexplode(items_of("body")).alias("item_pos", "item"))
+        return texts.withColumn("video", F.from_json("item", VIDEO_ITEM))
+    videos = F.posexplode(typed_items("body", VIDEO_ITEM)).alias("item_pos", "video")
+    return pages.select("*", videos, F.lit(None).cast("string").alias("item"))
+
+
 def _reject_reason() -> Column:
     views, likes, comments = (F.isnull(counter) for counter in COUNTERS)
-    dated = F.isnotnull("video.snippet.publishedAt")
     return (
         F.when(F.isnull("video_id"), "missing_id")
         .when(views | likes | comments, "bad_counter")
-        .when(dated & F.isnull("published_at"), "bad_published_at")
+        .when(F.col("dated") & F.isnull("published_at"), "bad_published_at")
     )
 
 
 def _best_thumbnail() -> Column:
     offered = [non_empty(f"video.snippet.thumbnails.{size}.url") for size in THUMBNAIL_SIZES]
-    return F.coalesce(*offered, F.format_string(DEFAULT_THUMBNAIL, "video_id"))
+    return F.coalesce(*offered, F.format_string(DEFAULT_THUMBNAIL, "video.id"))

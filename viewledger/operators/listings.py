@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.bodies import items_of
+from viewledger.functions.bodies import typed_items
 from viewledger.functions.columns import ColumnOrName, non_empty
 from viewledger.operators.groups import Groups
 from viewledger.operators.responses import PLAYLIST_ITEMS, successful
@@ -14,14 +14,15 @@ from viewledger.schemas import PLAYLIST_ITEM
 PAGE_SIZE = 50
 
 
-def listed_id(item: ColumnOrName) -> Column:
-    """The video id of a playlist item; null if it is absent or empty."""
-    return non_empty(F.from_json(item, PLAYLIST_ITEM)["contentDetails"]["videoId"])
+def listed_ids(body: ColumnOrName) -> Column:
+    """The video id of each item on a playlist page; null where it is absent or empty."""
+    items = typed_items(body, PLAYLIST_ITEM)
+    return F.transform(items, lambda item: non_empty(item["contentDetails"]["videoId"]))
 
 
 def playlist_pages(responses: DataFrame) -> DataFrame:
     """Every delivery of a playlist page with its `ids`, one per item and null where it has none."""
-    ids = F.transform(items_of("body"), listed_id)
+    ids = listed_ids("body")
     return successful(responses, PLAYLIST_ITEMS).select("run_id", "response_id", ids.alias("ids"))
 
 
@@ -31,8 +32,10 @@ def playlist_ids(responses: DataFrame) -> DataFrame:
     Positions come from a running total over pages, so the ids themselves are never sorted.
     """
     runs = Groups(successful(responses, PLAYLIST_ITEMS), ["run_id"], row_weight=PAGE_SIZE)
-    placed = F.transform("ids", lambda id_, at: F.struct(at.alias("item_pos"), id_.alias("video_id")))
-    pages = runs.distinct(playlist_pages(responses)).select(
+    placed = F.transform(
+        "ids", lambda video_id, at: F.struct(at.alias("item_pos"), video_id.alias("video_id"))
+    )
+    pages = runs.reusable(runs.distinct(playlist_pages(responses), "response_id")).select(
         "run_id",
         "response_id",
         F.filter(placed, lambda entry: entry["video_id"].isNotNull()).alias("entries"),

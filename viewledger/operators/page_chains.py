@@ -10,6 +10,9 @@ meet are left.
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,14 +20,16 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.bodies import paging_of
 from viewledger.functions.columns import evaluated_once, non_empty
-from viewledger.operators.groups import hot_rows_limit, lookup
+from viewledger.operators.groups import lookup
 from viewledger.operators.responses import PLAYLIST_ITEMS, successful
+from viewledger.sizes import hot_rows_limit
 from viewledger.sources.files import materialize
 
 # Every real token gets a prefix, which leaves the empty text free to name the start.
 _START = ""
 _PREFIX = ">"
 _DISTANCES = "run_id bigint, token string, distance bigint"
+_ROWS_PER_BATCH = 10_000
 
 
 def walk_page_chains(responses: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def walk_page_chains(responses: DataFrame) -> DataFrame:
     distances = _distances(edges.withColumn("length", F.lit(1).cast("bigint")), collapse=True)
     landed = pages.select("run_id", F.col("token").alias("target"), F.lit(True).alias("followed"))
 
-    numbered = lookup(pages, materialize(distances), ["run_id", "token"], "left")
+    numbered = lookup(pages, distances, ["run_id", "token"], "left")
     linked = lookup(numbered, landed.distinct(), ["run_id", "target"], "left")
     page_no = F.when(F.col("token") == _START, 1).otherwise(F.col("distance") + 1)
     link = (
@@ -53,7 +58,7 @@ def _pages(responses: DataFrame) -> DataFrame:
     prefix = F.lit(_PREFIX)
     return (
         successful(responses, PLAYLIST_ITEMS)
-        .select("*", evaluated_once(paging_of("body")).alias("paging"))
+        .select("*", evaluated_once(paging=paging_of("body")))
         .select(
             "run_id",
             "response_id",
@@ -68,7 +73,7 @@ def _pages(responses: DataFrame) -> DataFrame:
 def _distances(edges: DataFrame, collapse: bool) -> DataFrame:
     """The distance of every token that can be reached, the start itself left out."""
     sizes = edges.groupBy("run_id").count()
-    large_runs = sizes.where(F.col("count") > hot_rows_limit(edges.sparkSession)).select("run_id")
+    large_runs = sizes.where(F.col("count") > hot_rows_limit(edges.sparkSession))
     if large_runs.isEmpty():
         return _search_each_run(edges)
     small = _search_each_run(lookup(edges, large_runs, ["run_id"], "left_anti"))
@@ -77,27 +82,37 @@ def _distances(edges: DataFrame, collapse: bool) -> DataFrame:
 
 
 def _search_each_run(edges: DataFrame) -> DataFrame:
-    def search(run: pa.Table) -> pa.Table:
-        leads_to = defaultdict(list)
-        for edge in run.select(["token", "target", "length"]).to_pylist():
-            leads_to[edge["token"]].append((edge["length"], edge["target"]))
-        settled, queue = {}, [(0, _START)]
+    """Search runs that are known to be small, holding one at a time in a task's memory.
+
+    The functions are nested so that they travel with the task: executors need not import them.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (edge for batch in batches for edge in batch.to_pylist())
+        found = (
+            {"run_id": run_id, "token": token, "distance": distance}
+            for run_id, run in groupby(rows, itemgetter("run_id"))
+            for token, distance in shortest_paths(run)
+        )
+        while chunk := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)
+
+    def shortest_paths(run: Iterable[dict]) -> Iterator[tuple[str, int]]:
+        leaving = defaultdict(list)
+        for edge in run:
+            leaving[edge["token"]].append(edge)
+        settled, queue = set(), [(0, _START)]
         while queue:
             distance, token = heapq.heappop(queue)
-            if token not in settled:
-                settled[token] = distance
-                for length, target in leads_to[token]:
-                    heapq.heappush(queue, (distance + length, target))
-        del settled[_START]
-        return pa.table(
-            {
-                "run_id": pa.repeat(run["run_id"][0], len(settled)),
-                "token": pa.array(settled, pa.string()),
-                "distance": pa.array(settled.values(), pa.int64()),
-            }
-        )
+            if token in settled:
+                continue
+            settled.add(token)
+            if token != _START:
+                yield token, distance
+            for edge in leaving[token]:
+                heapq.heappush(queue, (distance + edge["length"], edge["target"]))
 
-    return edges.groupBy("run_id").applyInArrow(search, _DISTANCES)
+    return edges.repartition("run_id").sortWithinPartitions("run_id").mapInArrow(search, _DISTANCES)
 
 
 def _search_collapsed(edges: DataFrame) -> DataFrame:
@@ -105,14 +120,14 @@ def _search_collapsed(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("target") != _START)
     anchored = _anchor_tokens(edges)
     junctions = anchored.where(F.col("hops") == 0).select("run_id", F.col("token").alias("target"))
-    arriving = lookup(edges, junctions, ["run_id", "target"], "left_semi")
+    arriving = lookup(edges, junctions, ["run_id", "target"], "left_semi", stored=True)
     shortcuts = (
-        lookup(arriving, anchored, ["run_id", "token"])
+        lookup(arriving, anchored, ["run_id", "token"], stored=True)
         .groupBy("run_id", F.col("anchor").alias("token"), "target")
         .agg((F.min("hops") + 1).alias("length"))
     )
     of_junctions = _distances(materialize(shortcuts), collapse=False)
-    of_anchors = materialize(of_junctions.withColumnRenamed("token", "anchor"))
+    of_anchors = of_junctions.withColumnRenamed("token", "anchor")
     distance = F.col("hops") + F.when(F.col("anchor") == _START, 0).otherwise(F.col("distance"))
     return (
         lookup(anchored.where(F.col("token") != _START), of_anchors, ["run_id", "anchor"], "left")
@@ -148,7 +163,8 @@ def _anchor_tokens(edges: DataFrame) -> DataFrame:
             F.col("token").alias("anchor"),
             F.struct("anchor", "hops", "anchored").alias("upstream"),
         )
-        jumped = lookup(pointers.where(~F.col("anchored")), upstream, ["run_id", "anchor"]).select(
+        adrift = pointers.where(~F.col("anchored"))
+        jumped = lookup(adrift, upstream, ["run_id", "anchor"], stored=True).select(
             "run_id",
             "token",
             "upstream.anchor",
@@ -164,7 +180,7 @@ def _relax(edges: DataFrame) -> DataFrame:
     start = [F.lit(_START).alias("token"), F.lit(0).cast("bigint").alias("distance")]
     known = frontier = materialize(edges.select("run_id", *start).distinct())
     while not frontier.isEmpty():
-        offers = lookup(edges, frontier, token_of_run).select(
+        offers = lookup(edges, frontier, token_of_run, stored=True).select(
             "run_id",
             F.col("target").alias("token"),
             (F.col("distance") + F.col("length")).alias("offer"),

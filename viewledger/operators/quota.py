@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from viewledger.functions.metrics import video_count
 from viewledger.functions.numbers import percent
 from viewledger.functions.times import months_before, time_literal
-from viewledger.operators.groups import Groups, fits_broadcast, lookup
+from viewledger.operators.groups import Groups, lookup
 from viewledger.operators.listings import PAGE_SIZE
 from viewledger.operators.sequences import with_running_total
+from viewledger.sizes import fits_broadcast
 from viewledger.sources.files import materialize
 
 # Units that an API key may spend per day, and the percentages at which alerts start.
@@ -26,7 +27,9 @@ COLLECTION_INTERVAL_MONTHS = 6
 
 def costed_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """The ledger, as a table or a stream, with each entry's `cost` and `call_date`."""
-    priced = calls.join(F.broadcast(prices) if fits_broadcast(prices) else prices, "endpoint", "left")
+    if fits_broadcast(prices):
+        prices = F.broadcast(prices)
+    priced = calls.join(prices, "endpoint", "left")
     cost = F.coalesce("unit_cost", F.lit(DEFAULT_UNIT_COST)) * F.coalesce("quantity", F.lit(1))
     return priced.select(
         *calls.columns, F.to_date("called_at").alias("call_date"), cost.alias("cost")
@@ -61,14 +64,15 @@ def quota_usage(
 def daily_quota_by_key(costed: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
     """What all runs on a key spent per UTC day, and the time at which each level was reached."""
     days = Groups(costed, ["key_id", "call_date"])
-    entries = days.distinct(costed.select(*days.keys, "called_at", "call_id", "run_id", "cost"))
+    order = ["called_at", "call_id"]
+    entries = days.distinct(costed.select(*days.keys, *order, "run_id", "cost"), *order)
     levels = {"warning_at": WARNING_PCT, "critical_at": CRITICAL_PCT, "exhausted_at": 100}
     reached = [
         F.min(F.when(_reaches(F.col("running_total"), pct, quota), F.col("called_at"))).alias(name)
         for name, pct in levels.items()
     ]
     return (
-        with_running_total(entries, days, ["called_at", "call_id"], "cost")
+        with_running_total(entries, days, order, "cost")
         .groupBy(*days.keys)
         .agg(
             F.count_distinct("run_id").alias("run_count"),
@@ -91,6 +95,7 @@ def refresh_plan(
     finished = runs.where(F.col("finished_at").isNotNull())
     last_runs = finished.groupBy("channel_id").agg(F.max("collected_at").alias("last_collected_at"))
     last = F.col("last_collected_at")
+    due = last.isNull() | (last < time_literal(months_before(as_of, interval_months)))
     count = F.coalesce("video_count", F.lit(0))
     batches = F.ceil(count / PAGE_SIZE)
     plan = materialize(
@@ -100,9 +105,7 @@ def refresh_plan(
             "channel_id",
             "key_id",
             last,
-            (last.isNull() | (last < time_literal(months_before(as_of, interval_months)))).alias(
-                "due"
-            ),
+            due.alias("due"),
             count.alias("video_count"),
             # One channel lookup, at least one playlist page, and one detail call per batch.
             (1 + F.greatest(batches, F.lit(1)) + batches).alias("expected_units"),

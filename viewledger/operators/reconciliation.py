@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.bodies import items_of
-from viewledger.operators.items import first_records, parse_items, returned_id, valid_records
-from viewledger.operators.listings import listed_id
+from viewledger.operators.items import first_records, parse_items, returned_ids, valid_records
+from viewledger.operators.listings import listed_ids
 from viewledger.operators.responses import PLAYLIST_ITEMS, VIDEOS, successful
 
 _VIDEO_OF_RUN = ["run_id", "video_id"]
@@ -14,9 +13,7 @@ _VIDEO_OF_RUN = ["run_id", "video_id"]
 def id_sightings(responses: DataFrame, *endpoints: str) -> DataFrame:
     """One row per delivered item that has an id: `listed` on a playlist page, else returned."""
     listed = F.col("endpoint") == PLAYLIST_ITEMS
-    ids = F.transform(
-        items_of("body"), lambda item: F.when(listed, listed_id(item)).otherwise(returned_id(item))
-    )
+    ids = F.when(listed, listed_ids("body")).otherwise(returned_ids("body"))
     return (
         successful(responses, *endpoints)
         .select(

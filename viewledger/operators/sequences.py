@@ -38,10 +38,13 @@ def with_neighbours(
         F.lead(F.min_by(values, place)).over(slices.across).alias("_after"),
     )
     window = slices.within.orderBy(*order)
-    inner = slices.rows.withColumns(
+    inner = slices.cut(rows).withColumns(
         {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
     )
-    completed = {"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}
+    completed = {
+        "previous": F.coalesce("previous", "_before"),
+        "next": F.coalesce("next", "_after"),
+    }
     return slices.attach(inner, borders).withColumns(completed).drop("_before", "_after")
 
 
@@ -69,7 +72,7 @@ def with_running_total(
         "running_total": F.col("running_total") + F.coalesce("_before", F.lit(0)),
         "group_total": F.coalesce("_all", "group_total"),
     }
-    inner = slices.rows.withColumns(totals(slices.within))
+    inner = slices.cut(rows).withColumns(totals(slices.within))
     return slices.attach(inner, offsets).withColumns(completed).drop("_before", "_all")
 
 
@@ -86,14 +89,15 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows with a smaller value, so that ties share a rank.
 
-    `row_id` lets a cut fall inside a long run of equal values.
+    `row_id` lets a cut fall inside a long run of equal values. The slices are measured on the
+    table that `groups` was created from, so `rows` must have one row for each of that table's.
     """
     value = as_column(value)
     if not groups.any_hot:
         window = Window.partitionBy(*groups.keys).orderBy(value)
         return rows.withColumn(name, F.rank().over(window).cast("bigint"))
 
-    slices = _Slices(rows, groups, [value, row_id])
+    slices = _Slices(groups.table, groups, [value, row_id])
     ties = slices.hot_rows.groupBy(*slices.keys, value.alias("_value")).count()
     ends = ties.groupBy(*slices.keys).agg(
         F.max("_value").alias("_value"),
@@ -106,7 +110,7 @@ def with_rank(
     end = F.struct("_value", "_rank", "_through")
     borders = ends.select(*slices.keys, F.lag(end).over(slices.across).alias("_before"))
 
-    inner = slices.rows.withColumn(name, F.rank().over(slices.within.orderBy(value)))
+    inner = slices.cut(rows).withColumn(name, F.rank().over(slices.within.orderBy(value)))
     rank = F.when(value == F.col("_before._value"), F.col("_before._rank")).otherwise(
         F.coalesce("_before._through", F.lit(0)) + F.col(name)
     )
@@ -122,9 +126,7 @@ def exact_medians(
     counts each value and finds the middle from the running count. Any further `figures` are
     aggregated over the distinct values.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups.keys, value).count()
-    if groups.any_hot:
-        counts = materialize(counts)
+    counts = groups.reusable(rows.dropna(subset=value).groupBy(*groups.keys, value).count())
     through, size = F.col("running_total"), F.col("group_total")
     in_the_middle = (through * 2 >= size) & ((through - F.col("count")) * 2 <= size)
     return (
@@ -135,15 +137,18 @@ def exact_medians(
 
 
 class _Slices:
-    """Rows with their slice number, and the windows within a slice and across a group's slices."""
+    """The slices of some rows, with the windows within a slice and across a group's slices."""
 
     def __init__(self, rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName]):
         self.keys = [*groups.keys, _SLICE]
-        self.rows = rows.withColumn(_SLICE, groups.slice_number(rows, order))
-        self.hot_rows = self.rows.where(groups.is_hot)
+        self._number = groups.slice_number(rows, order)
+        self.hot_rows = self.cut(rows.where(groups.is_hot))
         self.within = Window.partitionBy(*self.keys)
         self.across = Window.partitionBy(*groups.keys).orderBy(_SLICE)
 
+    def cut(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, self._number)
+
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Join a table with one row per hot slice: at most MAX_SLICES + MAX_HOT_GROUPS rows."""
         joined = rows.join(F.broadcast(materialize(per_slice)), self.keys, "left")

@@ -26,8 +26,8 @@ def replace_channels(snapshot: DataFrame, extracts: DataFrame) -> DataFrame:
         .where(F.col("collected_at") == F.col("latest"))
         .select(*collection)
     )
-    kept = lookup(snapshot, winners.select("channel_id"), ["channel_id"], "left_anti")
-    loaded = lookup(extracts, winners, collection, "left_semi")
+    kept = lookup(snapshot, winners.select("channel_id"), ["channel_id"], "left_anti", stored=True)
+    loaded = lookup(extracts, winners, collection, "left_semi", stored=True)
     return kept.select(*VIDEO_COLUMNS).unionByName(loaded.select(*VIDEO_COLUMNS))
 
 

@@ -33,7 +33,8 @@ def viral_tiers(videos: DataFrame) -> DataFrame:
         bars = level.where("continues").select("channel_id", "bar")
         if bars.isEmpty():
             break
-        members = lookup(videos, bars, ["channel_id"]).where(F.col("views") > F.col("bar"))
+        tested = lookup(videos, bars, ["channel_id"], stored=True)
+        members = tested.where(F.col("views") > F.col("bar"))
 
     step = F.struct("tier", "tier_mean_views", "bar")
     ladders = (

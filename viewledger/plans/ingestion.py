@@ -58,7 +58,7 @@ def normalize_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_items(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the video items that are beyond repair, and return them with their reasons."""
     quarantine = VideoStore(spark, store_dir).rejected_items
-    parsed = items.parse_items(read_responses(spark, tables_dir))
+    parsed = items.parse_items(read_responses(spark, tables_dir), keep_rejected_json=True)
     quarantine.append_new(items.rejected_items(parsed))
     return quarantine.read().drop("item")
 

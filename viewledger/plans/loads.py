@@ -38,7 +38,7 @@ def refresh_video_store(
 def refresh_restart(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop a first refresh halfway, restart it, replay it, and audit the store."""
+    """A recovery drill: stop a first refresh halfway, restart and replay it, then audit it."""
     landed = _landed(spark, tables_dir)
     store = VideoStore(spark, store_dir)
     for stage in refresh_in_stages(landed, store):

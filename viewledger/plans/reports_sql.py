@@ -105,7 +105,8 @@ WITH entries AS (
     UNION ALL SELECT *, 'likes', likes FROM videos_current
     UNION ALL SELECT *, 'comments', comments FROM videos_current
     UNION ALL SELECT *, 'engagement', {_ENGAGEMENT_RATE} FROM videos_current WHERE views > 10000)
-SELECT channel_id, metric, row_number() OVER list::INTEGER AS position, video_id, title, metric_value
+SELECT channel_id, metric, row_number() OVER list::INTEGER AS position, video_id, title,
+       metric_value
 FROM entries
 WINDOW list AS (PARTITION BY channel_id, metric ORDER BY metric_value DESC NULLS LAST, video_id)
 QUALIFY position <= 50

@@ -8,10 +8,11 @@ from viewledger.functions.numbers import total_or_zero
 from viewledger.operators import audits
 from viewledger.operators.backups import parse_backups, refused_records, restored_videos
 from viewledger.schemas import COLLECTION_KEY
+from viewledger.sizes import spread_for_parsing
 from viewledger.sources.files import materialize
 from viewledger.sources.history import HistoryTable, collected_on, collection_dates
 from viewledger.sources.store import VideoStore, read_snapshot
-from viewledger.sources.tables import read_for_parsing
+from viewledger.sources.tables import read_table
 
 
 def csv_export(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -30,10 +31,11 @@ def csv_backup(spark: SparkSession, tables_dir: str, store_dir: str | None = Non
     store.backups.write(store.history.read())
     history = store.history.read()
     store.backups.write(collected_on(history, collection_dates(history)[-1:]))
+    title_chars = total_or_zero(F.length("title")).alias("title_chars")
     return (
         store.backups.read()
         .groupBy("backup", *COLLECTION_KEY)
-        .agg(video_count(), *control_totals(), total_or_zero(F.length("title")).alias("title_chars"))
+        .agg(video_count(), *control_totals(), title_chars)
     )
 
 
@@ -42,9 +44,11 @@ def restore_csv_backups(
 ) -> DataFrame:
     """Add to the history what only old CSV backups still hold, and return the added rows."""
     store = VideoStore(spark, store_dir, tables_dir)
-    records = materialize(parse_backups(read_for_parsing(spark, tables_dir, "backup_files")))
+    files = spread_for_parsing(read_table(spark, tables_dir, "backup_files"))
+    records = materialize(parse_backups(files))
     store.refused_backups.append_new(refused_records(records))
-    restored = materialize(store.history.lacking(restored_videos(records), collection_dates(records)))
+    dates = collection_dates(records)
+    restored = materialize(store.history.lacking(restored_videos(records), dates))
     store.history.append(restored)
     return restored
 

@@ -21,6 +21,7 @@ from viewledger.operators.runs import run_log_entries, run_verdicts
 from viewledger.operators.snapshots import replace_channels
 from viewledger.operators.validation import checked
 from viewledger.schemas import VIDEO_COLUMNS
+from viewledger.sizes import spread_for_parsing
 from viewledger.sources.files import materialize
 from viewledger.sources.history import collection_dates
 from viewledger.sources.store import VideoStore
@@ -47,12 +48,14 @@ def refresh(landed: Landed, store: VideoStore) -> None:
 def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     """Do a refresh, yielding after each stage of writes. It is safe to stop at any point."""
     spark = store.spark
-    responses = _pending(checked(landed.responses, "raw_responses"), store)
     runs = checked(landed.runs, "collection_runs")
     calls = checked(landed.calls, "api_calls", may_be_empty=True)
     prices = checked(landed.prices, "endpoint_costs", may_be_empty=True)
+    responses = _pending(spread_for_parsing(checked(landed.responses, "raw_responses")), store)
+    if responses is None:
+        return
 
-    items = materialize(parse_items(responses).drop("duration_iso"))
+    items = materialize(parse_items(responses, keep_rejected_json=True).drop("duration_iso"))
     videos = materialize(listed_videos(items, responses))
     verdicts = materialize(run_verdicts(runs, responses, videos))
     loading = verdicts.where(F.col("reason").isNull()).drop("reason")
@@ -67,7 +70,7 @@ def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     if not dates:
         return
 
-    readings = lookup(videos, loading, ["run_id"]).select(*VIDEO_COLUMNS)
+    readings = lookup(videos, loading, ["run_id"], stored=True).select(*VIDEO_COLUMNS)
     store.history.append_new(readings, dates)
     yield "history"
 
@@ -84,8 +87,12 @@ def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     yield "run log"
 
 
-def _pending(responses: DataFrame, store: VideoStore) -> DataFrame:
+def _pending(responses: DataFrame, store: VideoStore) -> DataFrame | None:
+    """The responses of the runs that have no log row yet, or None if there are none."""
     if not store.run_log.exists():
         return responses
-    unlogged = responses.select("run_id").subtract(store.run_log.read().select("run_id"))
-    return lookup(responses, materialize(unlogged), ["run_id"], "left_semi")
+    landed_runs = responses.select("run_id").distinct()
+    unlogged = materialize(landed_runs.join(store.run_log.read(), "run_id", "left_anti"))
+    if unlogged.isEmpty():
+        return None
+    return lookup(responses, unlogged, ["run_id"], "left_semi", stored=True)

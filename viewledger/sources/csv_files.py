@@ -14,6 +14,7 @@ from viewledger.sources.tables import empty_table
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -39,7 +40,8 @@ class CsvExport:
         csv_writer(readable).mode("overwrite").csv(self.folder)
 
     def read(self) -> DataFrame:
-        return _read(self._spark, self.folder, f"{VIDEO}, published_date date, duration_text string")
+        schema = f"{VIDEO}, published_date date, duration_text string"
+        return _read(self._spark, self.folder, schema)
 
 
 class CsvBackups:
@@ -59,8 +61,8 @@ class CsvBackups:
             # Rebalancing gathers a small date into one file and splits a large one over tasks.
             .hint("rebalance", "backup")
         )
-        writer = csv_writer(labelled).partitionBy("backup").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").csv(self.folder)
+        writer = csv_writer(labelled).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("backup").mode("overwrite").csv(self.folder)
 
     def read(self) -> DataFrame:
         return _read(self._spark, self.folder, f"{VIDEO}, backup string")
@@ -73,4 +75,4 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not Location(spark, folder).exists():
         return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, schema)

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.schemas import INPUT_TABLES, column_types
+from viewledger.sizes import spread_for_parsing
 from viewledger.sources.files import Location
 
-# Spark gives no scan task less than this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parquet"
@@ -28,7 +26,7 @@ def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_for_parsing(spark, tables_dir, "raw_responses")
+    return spread_for_parsing(read_table(spark, tables_dir, "raw_responses"))
 
 
 def read_as_delivered(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,19 +37,6 @@ def read_as_delivered(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table of texts, spread over all cores if its scan is too small to be.
-
-    The texts compress so well that a few megabytes keep a core busy for seconds. Larger
-    tables are never shuffled before they are parsed.
-    """
-    rows = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(tables_dir, name)).size() < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     nulls = [F.lit(None).cast(kind).alias(name) for name, kind in column_types(schema).items()]
     return spark.range(1).select(*nulls).where(F.lit(False))

@@ -71,16 +71,18 @@ def aggregate_table(
 ) -> LiveTable:
     """Keep the rows of a streaming aggregation, writing only those that a batch changed.
 
-    Of the rows with the same `keys`, the one highest in `newest_by` and then written last holds.
+    The aggregation is grouped by `keys` and `newest_by`. Of the rows with the same `keys`, the
+    table keeps the one that is highest in `newest_by`.
     """
-    table = UpsertTable(
-        aggregate.sparkSession,
-        f"{folder}/table",
-        f"{schema_of(aggregate)}, batch_id bigint",
-        lambda rows: last_per_key(rows, keys, [*newest_by, "batch_id"]),
-    )
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, keys, [*newest_by, "batch_id"])
+
+    schema = f"{schema_of(aggregate)}, batch_id bigint"
+    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", schema, newest)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        table.upsert(newest(stamped) if newest_by else stamped)
 
     return LiveTable(aggregate, folder, apply_batch, lambda: table.read().drop("batch_id"))

@@ -17,9 +17,9 @@ from viewledger.streaming.live import LiveTable, aggregate_table
 def quota_alerts(calls: DataFrame, folder: str, prices: DataFrame) -> LiveTable:
     """Each API key's usage and alert level per UTC day."""
     day = ["key_id", "call_date"]
-    entries = costed_calls(calls, prices).select("call_id", *day, "cost").dropDuplicates(["call_id"])
-    usage = entries.groupBy(*day).agg(*usage_figures()).drop("quota_left")
-    return aggregate_table(usage, folder, day)
+    entries = costed_calls(calls, prices).select("call_id", *day, "cost")
+    usage = entries.dropDuplicates(["call_id"]).groupBy(*day).agg(*usage_figures())
+    return aggregate_table(usage.drop("quota_left"), folder, day)
 
 
 def run_progress(responses: DataFrame, folder: str) -> LiveTable:

@@ -26,7 +26,7 @@ def ingested_videos(responses: DataFrame, folder: str, runs: DataFrame) -> LiveT
     have landed still stamps them.
     """
     spark = responses.sparkSession
-    parsed = items.parse_items(responses).drop("duration_iso")
+    parsed = items.parse_items(responses, keep_rejected_json=True).drop("duration_iso")
     schema = schema_of(items.valid_records(parsed))
     records = UpsertTable(spark, f"{folder}/table", schema, items.first_records)
     quarantine = quarantined_items(spark, folder)
@@ -41,7 +41,8 @@ def ingested_videos(responses: DataFrame, folder: str, runs: DataFrame) -> LiveT
 
     def read() -> DataFrame:
         stamps = runs.select("run_id", *COLLECTION_KEY)
-        return lookup(records.read(), stamps, ["run_id"], "left").select("run_id", *VIDEO_COLUMNS)
+        stamped = lookup(records.read(), stamps, ["run_id"], "left", stored=True)
+        return stamped.select("run_id", *VIDEO_COLUMNS)
 
     return LiveTable(parsed, folder, apply_batch, read)
 
