@@ -72,7 +72,8 @@ TIME_TEXTS = [
     "2023-12-31t23:45:00-00:30",
     "2024-02-29T10:00:00+23:59",
 ] * 4
-TIME_TEXTS += ["2023-02-29T10:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01", "2024-01-01T10:00:00", ""]
+TIME_TEXTS += ["2023-02-29T10:00:00Z", "2024-01-01T24:00:00Z"]
+TIME_TEXTS += ["2024-01-01", "2024-01-01T10:00:00", ""]
 DURATION_TEXTS = [None, "PT1H2M3S", "P1W2DT3,5S", "PT1.5H", "P1M", "pt5m", "P", "", 5, "PT5S\n"]
 DURATION_TEXTS += ["P99999999999999999W", "PT9223372036854775807S"]
 
@@ -95,10 +96,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for number in range(170)
         for time in random.sample(COLLECTED, random.choice([1, 2, 7, 8, 9, 9]))
     ]
+    quirks = [{}, {}, {}, {"video_id": None}, {"views": None}, {"channel_id": "new"}]
     staged = [
         {
             **_video(random, random.randrange(270, 330), random.choice(COLLECTED[-3:])),
-            **random.choice([{}, {}, {}, {"video_id": None}, {"views": None}, {"channel_id": "new"}]),
+            **random.choice(quirks),
             "row_id": row_id,
         }
         for row_id in random.sample(range(-500, 500), 200)

@@ -5,8 +5,8 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
-from viewledger.operators.groups import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from viewledger.session import build_session
+from viewledger.sizes import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")

@@ -43,4 +43,5 @@ def test_on_empty_tables(spark, tmp_path, name):
     elif name in STATED:
         check(spark, name, folder)
     else:
-        assert len(JOBS[name](spark, folder).collect()) == (4 if name == "engagement_drivers" else 0)
+        fixed_rows = 4 if name == "engagement_drivers" else 0
+        assert len(JOBS[name](spark, folder).collect()) == fixed_rows
