@@ -62,7 +62,8 @@ def _standardised_points(videos: DataFrame) -> DataFrame:
 
 def _assign_clusters(points: DataFrame, k: int, starts: int) -> DataFrame:
     """Add `cluster` from the best of several starts, since one may end in a poor optimum."""
-    distinct = points.select("point").distinct().limit(k + 1).count()
+    # The sketch needs no shuffle of the points, and is exact for counts as small as `k`.
+    (distinct,) = points.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("point")))).first()
     if distinct <= k:
         return points.withColumn("cluster", F.col("point"))
     featured = points.withColumn("features", array_to_vector("point"))

@@ -117,8 +117,7 @@ def rank_movement(history: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     readings = lookup(narrow, last_two, COLLECTION_KEY)
     groups = Groups(history, COLLECTION_KEY)
     order = [highest_first("views"), "video_id"]
-    videos = groups.reusable(groups.distinct(readings, *order))
-    ranked = with_position(videos, groups, order, "rank")
+    ranked = with_position(groups.distinct(readings, *order), groups, order, "rank")
     positions = ranked.groupBy(*_VIDEO_OF_CHANNEL).agg(
         F.max(F.when(F.col("is_latest") == 1, F.col("rank"))).alias("position"),
         F.max(F.when(F.col("is_latest") == 0, F.col("rank"))).alias("prev_position"),

@@ -59,7 +59,7 @@ class Groups:
         group hot.
         """
         if self.any_hot:
-            return rows.distinct()
+            return self.reusable(rows.distinct())
         in_order = Window.partitionBy(*self.keys).orderBy(*order)
         same = [F.lag(value).over(in_order).eqNullSafe(as_column(value)) for value in order]
         return rows.withColumn("_copy", reduce(and_, same)).where(~F.col("_copy")).drop("_copy")

@@ -124,11 +124,11 @@ def video_versions(history: DataFrame) -> DataFrame:
         *readings.columns, changed.cast("int").alias("changed")
     )
     versions = (
-        with_running_total(marked, videos, ["collected_at"], "changed")
+        with_running_total(videos.reusable(marked), videos, ["collected_at"], "changed")
         .groupBy("video_id", F.col("running_total").cast("int").alias("version"), *looks)
         .agg(F.min("collected_at").alias("valid_from"), F.count("*").alias("observations"))
     )
-    return with_neighbours(versions, videos, ["version"], ["valid_from"]).select(
+    return with_neighbours(videos.reusable(versions), videos, ["version"], ["valid_from"]).select(
         "video_id",
         "version",
         *looks,
@@ -146,8 +146,7 @@ def views_by_age(history: DataFrame, ages: Sequence[int] = (30, 90, 365)) -> Dat
     videos = Groups(history, ["video_id"])
     origin = F.struct("channel_id", "published_at").alias("origin")
     readings = videos.distinct(history.select(*READING_KEY, "views", origin), "collected_at")
-    latest = F.max_by("origin", "collected_at")
-    dated = videos.with_figures(videos.reusable(readings), latest=latest)
+    dated = videos.with_figures(readings, latest=F.max_by("origin", "collected_at"))
 
     start, end = F.col("previous.collected_at"), F.col("collected_at")
     target = F.col("latest.published_at") + F.make_dt_interval("age_days")

@@ -35,7 +35,7 @@ def playlist_ids(responses: DataFrame) -> DataFrame:
     placed = F.transform(
         "ids", lambda video_id, at: F.struct(at.alias("item_pos"), video_id.alias("video_id"))
     )
-    pages = runs.reusable(runs.distinct(playlist_pages(responses), "response_id")).select(
+    pages = runs.distinct(playlist_pages(responses), "response_id").select(
         "run_id",
         "response_id",
         F.filter(placed, lambda entry: entry["video_id"].isNotNull()).alias("entries"),

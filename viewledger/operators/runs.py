@@ -8,7 +8,7 @@ from viewledger.functions.times import seconds_between
 from viewledger.operators.channels import channel_lookups
 from viewledger.operators.listings import listed_counts
 from viewledger.operators.quota import quota_usage
-from viewledger.schemas import COUNTERS, RUN_LOG, column_types
+from viewledger.schemas import COLLECTION_KEY, RUN_LOG, column_types
 
 
 def finished_runs(runs: DataFrame) -> DataFrame:
@@ -17,18 +17,14 @@ def finished_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("finished_at").isNotNull()).withColumn("elapsed_s", elapsed)
 
 
-def run_log_entries(runs: DataFrame, history: DataFrame, costed: DataFrame) -> DataFrame:
-    """A log row for every finished run that has history rows: its totals, calls and time."""
-    collection = ["channel_id", "collected_at"]
-    totals = (
-        history.select(*collection, "video_id", *COUNTERS)
-        .distinct()
-        .groupBy(*collection)
-        .agg(F.count("*").alias("videos_collected"), *control_totals())
+def run_log_entries(runs: DataFrame, readings: DataFrame, costed: DataFrame) -> DataFrame:
+    """A log row for every finished run that has distinct `readings`: its totals, calls and time."""
+    totals = readings.groupBy(*COLLECTION_KEY).agg(
+        F.count("*").alias("videos_collected"), *control_totals()
     )
     return (
         finished_runs(runs)
-        .join(totals, collection)
+        .join(totals, list(COLLECTION_KEY))
         .join(quota_usage(costed), "run_id", "left")
         .fillna(0, ["api_calls", "quota_used", "quota_pct"])
         .select(*column_types(RUN_LOG))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.groups import lookup
 from viewledger.operators.selection import last_per_key
-from viewledger.schemas import VIDEO_COLUMNS
+from viewledger.schemas import COLLECTION_KEY, VIDEO_COLUMNS
 from viewledger.sources.files import materialize
 
 
@@ -15,19 +15,18 @@ def replace_channels(snapshot: DataFrame, extracts: DataFrame) -> DataFrame:
     An extract older than a stored row of its channel changes nothing; on equal times it wins.
     The winners are found from two columns, so that the wide rows need only be filtered.
     """
-    collection = ["channel_id", "collected_at"]
-    times = snapshot.select(*collection, F.lit(False).alias("incoming")).unionByName(
-        extracts.select(*collection, F.lit(True).alias("incoming"))
+    times = snapshot.select(*COLLECTION_KEY, F.lit(False).alias("incoming")).unionByName(
+        extracts.select(*COLLECTION_KEY, F.lit(True).alias("incoming"))
     )
     latest_incoming = F.max(F.when(F.col("incoming"), F.col("collected_at")))
     winners = materialize(
         times.groupBy("channel_id")
         .agg(latest_incoming.alias("collected_at"), F.max("collected_at").alias("latest"))
         .where(F.col("collected_at") == F.col("latest"))
-        .select(*collection)
+        .select(*COLLECTION_KEY)
     )
     kept = lookup(snapshot, winners.select("channel_id"), ["channel_id"], "left_anti", stored=True)
-    loaded = lookup(extracts, winners, collection, "left_semi", stored=True)
+    loaded = lookup(extracts, winners, COLLECTION_KEY, "left_semi", stored=True)
     return kept.select(*VIDEO_COLUMNS).unionByName(loaded.select(*VIDEO_COLUMNS))
 
 

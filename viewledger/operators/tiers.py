@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.metrics import VIRAL_FACTOR
 from viewledger.operators.groups import lookup
+from viewledger.sizes import is_tiny
 from viewledger.sources.files import materialize
 
 
@@ -17,7 +18,7 @@ def viral_tiers(videos: DataFrame) -> DataFrame:
     level before. The mean more than doubles every time, so a channel has at most 64 levels.
     """
     videos = videos.select("video_id", "channel_id", "views")
-    members = videos.drop("video_id")
+    members = candidates = videos.drop("video_id")
     levels = []
     while True:
         bar = F.greatest(F.avg("views") * VIRAL_FACTOR, F.lit(0))
@@ -33,8 +34,11 @@ def viral_tiers(videos: DataFrame) -> DataFrame:
         bars = level.where("continues").select("channel_id", "bar")
         if bars.isEmpty():
             break
-        tested = lookup(videos, bars, ["channel_id"], stored=True)
-        members = tested.where(F.col("views") > F.col("bar"))
+        tested = lookup(candidates, bars, ["channel_id"], stored=True)
+        members = tested.where(F.col("views") > F.col("bar")).drop("bar")
+        if not is_tiny(candidates):
+            # Each level is a fraction of the last, so all of them cost about one pass together.
+            members = candidates = materialize(members)
 
     step = F.struct("tier", "tier_mean_views", "bar")
     ladders = (

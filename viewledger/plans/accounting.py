@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators import quota, responses, runs
 from viewledger.plans.defaults import AS_OF
+from viewledger.schemas import COLLECTION_KEY, COUNTERS
 from viewledger.sources.store import VideoStore, read_history, read_snapshot
 from viewledger.sources.tables import read_responses, read_runs, read_table
 
@@ -14,7 +15,8 @@ def run_log(spark: SparkSession, tables_dir: str, store_dir: str | None = None)
     """Log every finished run of the history that is not logged yet, and return the whole log."""
     log = VideoStore(spark, store_dir).run_log
     history, calls = read_history(spark, tables_dir, store_dir), _costed_calls(spark, tables_dir)
-    log.append_new(runs.run_log_entries(read_runs(spark, tables_dir), history, calls))
+    readings = history.select(*COLLECTION_KEY, "video_id", *COUNTERS).distinct()
+    log.append_new(runs.run_log_entries(read_runs(spark, tables_dir), readings, calls))
     return log.read()
 
 
@@ -28,6 +30,11 @@ def retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.retry_report(read_table(spark, tables_dir, "raw_responses"))
 
 
+def call_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger entry once, with the quota units that it cost."""
+    return _costed_calls(spark, tables_dir).distinct()
+
+
 def quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of a day's quota that each run spent, with its alert level."""
     return quota.quota_usage(_costed_calls(spark, tables_dir))

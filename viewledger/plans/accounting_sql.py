@@ -9,6 +9,12 @@ from viewledger.plans.shared_sql import (
     seconds,
 )
 
+CALL_COSTS = f"""
+WITH {COSTED_CALLS}
+SELECT call_id, run_id, key_id, endpoint, quantity, called_at, called_at::DATE AS call_date, cost
+FROM costed
+"""
+
 QUOTA_USAGE = f"""
 WITH {COSTED_CALLS}
 SELECT run_id, count(*) AS api_calls, sum(cost)::BIGINT AS quota_used,

@@ -63,7 +63,7 @@ def compact_history(
     store = VideoStore(spark, store_dir, tables_dir)
     history = store.history.read()
     compacted = HistoryTable(spark, f"{store.folder}/compacted_history")
-    compacted.append_new(history.distinct())
+    compacted.append(compacted.lacking(history), drop_copies=True)
     report = materialize(audits.compaction_report(history, compacted.read()))
     if not report.where(F.col("rows_lost") > 0).isEmpty():
         raise RuntimeError(f"{compacted.folder} lacks rows of the history")

@@ -82,8 +82,10 @@ def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     run_together(spark, write_snapshot, lambda: store.backups.write(store.history.read(dates)))
     yield "snapshot and CSV copies"
 
-    loaded = runs.join(loading, "run_id", "left_semi")
-    store.run_log.append_new(run_log_entries(loaded, readings, costed_calls(calls, prices)))
+    runs, calls = (
+        lookup(table, loading, ["run_id"], "left_semi", stored=True) for table in (runs, calls)
+    )
+    store.run_log.append_new(run_log_entries(runs, readings, costed_calls(calls, prices)))
     yield "run log"
 
 

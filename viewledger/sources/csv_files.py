@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.durations import duration_text
 from viewledger.schemas import VIDEO, VIDEO_COLUMNS
 from viewledger.sources.files import Location
+from viewledger.sources.layout import in_ranges
 from viewledger.sources.tables import empty_table
 
 _DIALECT = {
@@ -53,15 +54,9 @@ class CsvBackups:
 
     def write(self, history: DataFrame) -> None:
         """Write each date in `history` anew, from its distinct rows. Other dates are untouched."""
-        day = F.date_format(F.to_date("collected_at"), "yyyyMMdd")
-        labelled = (
-            history.select(*VIDEO_COLUMNS)
-            .distinct()
-            .withColumn("backup", F.concat(F.lit("snapshot_"), day))
-            # Rebalancing gathers a small date into one file and splits a large one over tasks.
-            .hint("rebalance", "backup")
-        )
-        writer = csv_writer(labelled).option("partitionOverwriteMode", "dynamic")
+        backup = F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")
+        rows = in_ranges(history.select(*VIDEO_COLUMNS, backup), "backup", drop_copies=True)
+        writer = csv_writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("backup").mode("overwrite").csv(self.folder)
 
     def read(self) -> DataFrame:

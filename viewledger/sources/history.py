@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.times import month_label, time_literal
 from viewledger.schemas import READING_KEY, VIDEO, VIDEO_COLUMNS
 from viewledger.sources.files import Location
+from viewledger.sources.layout import in_ranges
 from viewledger.sources.tables import empty_table
 
 
@@ -30,7 +31,7 @@ class HistoryTable:
         if Location(self._spark, self.folder).exists():
             written = self._spark.read.schema(f"{VIDEO}, month string").parquet(self.folder)
             if dates is not None:
-                written = written.where(F.col("month").isin([d.isoformat()[:7] for d in dates]))
+                written = written.where(F.col("month").isin({d.isoformat()[:7] for d in dates}))
             rows = rows.unionByName(written.drop("month"))
         return rows if dates is None else collected_on(rows, dates)
 
@@ -39,18 +40,12 @@ class HistoryTable:
         stored = self.read(dates).select(*READING_KEY).distinct()
         return rows.join(stored, list(READING_KEY), "left_anti").select(*VIDEO_COLUMNS)
 
-    def append(self, rows: DataFrame) -> None:
-        (
-            rows.select(*VIDEO_COLUMNS, month_label("collected_at").alias("month"))
-            # Rebalancing gathers a small month into one file and splits a large one over tasks.
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", *READING_KEY)
-            .write.partitionBy("month")
-            .mode("append")
-            .parquet(self.folder)
-        )
+    def append(self, rows: DataFrame, drop_copies: bool = False) -> None:
+        labelled = rows.select(*VIDEO_COLUMNS, month_label("collected_at").alias("month"))
+        writer = in_ranges(labelled, "month", drop_copies).write
+        writer.partitionBy("month").mode("append").parquet(self.folder)
 
-    def append_new(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
+    def append_new(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Append what is `lacking`, so that late and replayed rows land exactly once."""
         self.append(self.lacking(rows, dates))
 
@@ -67,8 +62,5 @@ def collected_on(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     # The range is implied by the dates, but only a range reaches the Parquet reader.
     start = time_literal(datetime.combine(min(dates), time.min))
     end = time_literal(datetime.combine(max(dates), time.max))
-    listed = F.split(F.lit(",".join(day.isoformat() for day in dates)), ",").cast("array<date>")
     collected_at = F.col("collected_at")
-    return rows.where(
-        collected_at.between(start, end) & F.array_contains(listed, F.to_date(collected_at))
-    )
+    return rows.where(collected_at.between(start, end) & F.to_date(collected_at).isin(*dates))

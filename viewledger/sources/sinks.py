@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.schemas import column_types
-from viewledger.sources.files import Location
+from viewledger.sources.files import Location, materialize
 from viewledger.sources.tables import empty_table
 
 _COMMITTED = "_COMMITTED"
@@ -36,10 +36,15 @@ class AppendOnlyTable:
         return self._spark.read.schema(self._schema).parquet(self.folder)
 
     def append_new(self, rows: DataFrame) -> None:
-        # Keys are compared as one struct, in which null equals null.
-        key = F.struct(*self._keys).alias("key")
-        new = rows.select("*", key).join(self.read().select(key), "key", "left_anti")
-        new.select(*column_types(self._schema)).write.mode("append").parquet(self.folder)
+        new = rows.select(*column_types(self._schema))
+        if self.exists():
+            # Keys are compared as one struct, in which null equals null.
+            key = F.struct(*self._keys).alias("key")
+            unknown = new.select("*", key).join(self.read().select(key), "key", "left_anti")
+            new = materialize(unknown.drop("key"))
+            if new.isEmpty():
+                return
+        new.write.mode("append").parquet(self.folder)
 
 
 class VersionedTable:

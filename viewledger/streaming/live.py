@@ -1,17 +1,27 @@
 """Running a stream into a written table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.selection import last_per_key
 from viewledger.schemas import INPUT_TABLES
+from viewledger.session import session_defaults
 from viewledger.sources.files import Location
 from viewledger.sources.sinks import UpsertTable
 from viewledger.sources.tables import schema_of
 
+# State grows with the input, so it is kept on disk and not on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession,
@@ -29,6 +39,22 @@ def read_stream(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder)
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, however late its copies come. Rows equal in `keys` must be equal throughout.
+
+    The price is one state entry per distinct row. Unlike its batch form, Spark's streaming
+    deduplication sends every copy to the task that owns the key, so copies are first combined
+    where they are read.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(combine, stream.schema).dropDuplicates(list(keys))
+
+
 class LiveTable:
     """A stream, what to do with each of its batches, and how to read the result.
 
@@ -51,7 +77,8 @@ class LiveTable:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
         writer = self._stream.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with session_defaults(self._stream.sparkSession, _STATE_DEFAULTS):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last time, then stop."""

@@ -1,7 +1,6 @@
 """Live tables that watch the collector.
 
-No job here sets a watermark: a redelivery is recognised however late it comes. The price is one
-state entry per distinct row, spread evenly by its key, so use the RocksDB state store.
+No job here sets a watermark: rows count, and redeliveries are recognised, however late they come.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,14 @@ from viewledger.functions.numbers import percent
 from viewledger.operators.quota import costed_calls, usage_figures
 from viewledger.operators.reconciliation import id_sightings
 from viewledger.operators.responses import HTTP_OK, HTTP_QUOTA_EXCEEDED, PLAYLIST_ITEMS, VIDEOS
-from viewledger.streaming.live import LiveTable, aggregate_table
+from viewledger.streaming.live import LiveTable, aggregate_table, without_copies
 
 
 def quota_alerts(calls: DataFrame, folder: str, prices: DataFrame) -> LiveTable:
     """Each API key's usage and alert level per UTC day."""
     day = ["key_id", "call_date"]
     entries = costed_calls(calls, prices).select("call_id", *day, "cost")
-    usage = entries.dropDuplicates(["call_id"]).groupBy(*day).agg(*usage_figures())
+    usage = without_copies(entries, ["call_id"]).groupBy(*day).agg(*usage_figures())
     return aggregate_table(usage.drop("quota_left"), folder, day)
 
 
@@ -29,11 +28,10 @@ def run_progress(responses: DataFrame, folder: str) -> LiveTable:
     follow by inclusion and exclusion, without a join between streams.
     """
     own_side = F.when(F.col("listed"), "listed").otherwise("returned")
-    distinct_ids = (
-        id_sightings(responses, PLAYLIST_ITEMS, VIDEOS)
-        .select("run_id", "video_id", F.explode(F.array(own_side, F.lit("either"))).alias("side"))
-        .dropDuplicates()
+    ids = id_sightings(responses, PLAYLIST_ITEMS, VIDEOS).select(
+        "run_id", "video_id", F.explode(F.array(own_side, F.lit("either"))).alias("side")
     )
+    distinct_ids = without_copies(ids, ids.columns)
     listed, returned, either = (
         F.count_if(F.col("side") == side) for side in ("listed", "returned", "either")
     )
@@ -54,9 +52,9 @@ def error_windows(
     """Responses, failures and quota refusals per endpoint over a sliding window."""
     status = F.col("http_status")
     failures = F.count_if(status != HTTP_OK)
+    outcomes = responses.select("response_id", "endpoint", "http_status", "received_at")
     windows = (
-        responses.select("response_id", "endpoint", "http_status", "received_at")
-        .dropDuplicates(["response_id"])
+        without_copies(outcomes, ["response_id"])
         .withColumn("window_start", F.window("received_at", length, slide)["start"])
         .groupBy("window_start", "endpoint")
         .agg(

@@ -16,7 +16,7 @@ from viewledger.operators.selection import last_per_key, numbered_top_k
 from viewledger.schemas import COLLECTION_KEY, COUNTERS, READING_KEY, REJECTED_ITEM, VIDEO_COLUMNS
 from viewledger.sources.sinks import UpsertTable
 from viewledger.sources.tables import schema_of
-from viewledger.streaming.live import LiveTable, aggregate_table, merged_table
+from viewledger.streaming.live import LiveTable, aggregate_table, merged_table, without_copies
 
 
 def ingested_videos(responses: DataFrame, folder: str, runs: DataFrame) -> LiveTable:
@@ -71,8 +71,7 @@ def latest_view_gains(history: DataFrame, folder: str) -> LiveTable:
 def channel_totals(history: DataFrame, folder: str) -> LiveTable:
     """The totals of each channel's latest collection, which may arrive over many batches."""
     totals = (
-        history.select("channel_id", *READING_KEY, *COUNTERS)
-        .dropDuplicates(list(READING_KEY))
+        without_copies(history.select("channel_id", *READING_KEY, *COUNTERS), READING_KEY)
         .groupBy(*COLLECTION_KEY)
         .agg(video_count(), *counter_totals(), mean_engagement())
     )
