@@ -20,7 +20,7 @@ TITLES = [
     ' a,"b" \\ c ',
     "line\nbreak\r\nand\rreturn",
     "#Guest guest GUEST 42",
-    "café café 😀 ΟΔΟΣ İz",
+    "cafe\u0301 café 😀 ΟΔΟΣ İz",
 ]
 COUNTS = [0, 0, 1, 201, 1000, 1001, 10000, 10001, 20000, 20000, 5_000_000_000, -3]
 LENGTHS = [None, -1, 0, 45, 1799, 1800, 3600, 3601, 86400, 172803]

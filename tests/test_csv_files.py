@@ -1,4 +1,5 @@
 import csv
+from datetime import date
 from itertools import product
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from tests.support import assert_same_rows, frame, values, video
 from viewledger.schemas import VIDEO, VIDEO_COLUMNS
 from viewledger.sources.store import VideoStore
 
-TRICKY = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\x00", "﻿", "😀", "null"]
+TRICKY = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\x00", "\ufeff", "😀", "null"]
 
 
 def assert_round_trip(spark, texts):
@@ -40,7 +41,8 @@ def test_other_tools_can_read_the_export(spark, tmp_path):
     export.replace(frame(spark, VIDEO, [video(id_, title=title) for id_, title in titles.items()]))
 
     found = {}
-    for part in Path(export.folder).glob("*.csv"):
+    (current,) = export.live_versions()
+    for part in Path(current).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             found |= {record["video_id"]: record["title"] for record in csv.DictReader(lines)}
     assert found == titles | {"c": ""}
@@ -50,9 +52,10 @@ def test_other_tools_can_read_the_export(spark, tmp_path):
 def test_backing_up_a_date_again_leaves_other_dates_alone(spark, tmp_path):
     backups = VideoStore(spark, str(tmp_path)).backups
     first, second = video("a", collected_at="2025-01-31"), video("a", collected_at="2025-02-01")
-    backups.write(frame(spark, VIDEO, [first, first, second]))
+    dates = [date(2025, 1, 31), date(2025, 2, 1)]
+    backups.write(frame(spark, VIDEO, [first, first, second]), dates)
     untouched = sorted(tmp_path.rglob("*snapshot_20250131/*.csv"))
-    backups.write(frame(spark, VIDEO, [second, second | {"video_id": "b"}]))
+    backups.write(frame(spark, VIDEO, [second, second | {"video_id": "b"}]), dates[1:])
 
     assert untouched and sorted(tmp_path.rglob("*snapshot_20250131/*.csv")) == untouched
     assert sorted(values(backups.read(), "backup", "video_id")) == [

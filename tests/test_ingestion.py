@@ -13,6 +13,7 @@ from tests.support import (
 from viewledger.operators import items, listings
 from viewledger.operators.channels import channel_lookups
 from viewledger.operators.reconciliation import ingest_funnel, listed_videos
+from viewledger.operators.responses import triage_responses
 from viewledger.plans import ingestion
 from viewledger.sources.landing import land_responses, read_landing
 from viewledger.sources.store import VideoStore
@@ -106,7 +107,7 @@ def test_only_the_first_successful_lookup_counts(spark):
 
 
 def test_responses_survive_the_landing_folder_unchanged(spark, tmp_path):
-    bodies = [None, "", "null", 'quote " slash \\ line\r\n\x00  😀']
+    bodies = [None, "", "null", 'quote " slash \\ line\r\n\x00\u2028 😀']
     times = ["2026-01-05 00:02:51.552146", "2026-01-05", "1969-12-31 23:59:59.000001", "2026-01-06"]
     responses = landed(
         spark, *[response(n, "x", body, received_at=times[n]) for n, body in enumerate(bodies)]
@@ -115,6 +116,14 @@ def test_responses_survive_the_landing_folder_unchanged(spark, tmp_path):
     assert values(read_landing(spark, str(tmp_path)).sort("response_id")) == values(responses)
 
 
+def test_a_torn_line_is_corrupt_rather_than_lost(spark, tmp_path):
+    # The half-written line is made up for the test.
+    torn = '{"response_id": 2, "run_id": 1, "bo'
+    (tmp_path / "responses.json").write_text(f"{json.dumps(channel_response(1))}\n{torn}")
+    triaged = triage_responses(read_landing(spark, str(tmp_path))).sort("state")
+    assert values(triaged, "state", "corrupt_body") == [("corrupt", torn), ("ok", None)]
+
+
 def test_corrupt_responses_are_quarantined_with_their_text(spark, tmp_path):
     # The cut-off body is made up for the test.
     cut_off = response(1, "videos.list", '{"items": [{"id"')

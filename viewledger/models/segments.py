@@ -14,7 +14,7 @@ from viewledger.sources.files import materialize
 MEASURES = ("views", "likes", "comments", "duration_s")
 
 
-def segment_videos(videos: DataFrame, k: int = 5, starts: int = 3) -> tuple[DataFrame, DataFrame]:
+def segment_videos(videos: DataFrame, k: int = 5, starts: int = 2) -> tuple[DataFrame, DataFrame]:
     """Cluster videos by k-means on the standardised logarithms of MEASURES.
 
     Returns each video's segment and distance from its centre, and each segment's size, centre

@@ -43,7 +43,7 @@ def score_new_videos(videos: DataFrame, cutoff: datetime) -> DataFrame:
     examples, viral = training.agg(F.count("*"), F.count_if("is_viral")).first()
     if 0 < viral < examples:
         learner = LogisticRegression(
-            regParam=_PRIOR_PRECISION / examples, standardization=False, tol=1e-4
+            regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=25
         )
         new, score = learner.fit(training).transform(new), vector_to_array("probability")[1]
     else:

@@ -31,7 +31,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     state = (
         F.when(~succeeded, "http_error")
         .when(F.col("items") > 0, "ok")
-        .when(paging_of("body").isNull(), "corrupt")
+        .when(succeeded.isNull() | paging_of("body").isNull(), "corrupt")
         .otherwise("empty")
     )
     identity = ["response_id", "run_id", "endpoint", "received_at"]

@@ -1,6 +1,7 @@
 """Ready-to-run jobs. Each takes a session and the folder of input tables and returns a DataFrame.
 
-Jobs that write also take the folder to write to; without one they use a scratch folder that
-lasts as long as the Spark application. The `*_sql` module beside each job module restates its
-jobs as plain DuckDB statements, which the tests compare them with.
+Jobs that read the snapshot or the history, or that write, also take `store_dir`. Without it they
+read the input tables as they are and write to scratch space that lasts as long as the Spark
+application. The `*_sql` module beside each job module restates its jobs as plain DuckDB
+statements, which the tests compare them with.
 """

@@ -10,7 +10,8 @@ from viewledger.operators.backups import parse_backups, refused_records, restore
 from viewledger.schemas import COLLECTION_KEY
 from viewledger.sizes import spread_for_parsing
 from viewledger.sources.files import materialize
-from viewledger.sources.history import HistoryTable, collected_on, collection_dates
+from viewledger.sources.history import HistoryTable, collection_dates
+from viewledger.sources.layout import without_hot_copies
 from viewledger.sources.store import VideoStore, read_snapshot
 from viewledger.sources.tables import read_table
 
@@ -18,8 +19,7 @@ from viewledger.sources.tables import read_table
 def csv_export(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the CSV export of the snapshot, and return it as read back from the files."""
     store = VideoStore(spark, store_dir, tables_dir)
-    store.export.replace(store.snapshot.read())
-    return store.export.read()
+    return store.export.replace(store.snapshot.read())
 
 
 def csv_backup(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -28,9 +28,9 @@ def csv_backup(spark: SparkSession, tables_dir: str, store_dir: str | None = Non
     The latest date is written once more at the end, as rows may have joined it meanwhile.
     """
     store = VideoStore(spark, store_dir, tables_dir)
-    store.backups.write(store.history.read())
-    history = store.history.read()
-    store.backups.write(collected_on(history, collection_dates(history)[-1:]))
+    dates = collection_dates(store.history.read())
+    store.backups.write(store.history.read(), dates)
+    store.backups.write(store.history.read(), dates[-1:])
     title_chars = total_or_zero(F.length("title")).alias("title_chars")
     return (
         store.backups.read()
@@ -63,7 +63,7 @@ def compact_history(
     store = VideoStore(spark, store_dir, tables_dir)
     history = store.history.read()
     compacted = HistoryTable(spark, f"{store.folder}/compacted_history")
-    compacted.append(compacted.lacking(history), drop_copies=True)
+    compacted.append(compacted.lacking(without_hot_copies(history)))
     report = materialize(audits.compaction_report(history, compacted.read()))
     if not report.where(F.col("rows_lost") > 0).isEmpty():
         raise RuntimeError(f"{compacted.folder} lacks rows of the history")

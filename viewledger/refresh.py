@@ -75,11 +75,10 @@ def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     yield "history"
 
     def write_snapshot() -> None:
-        store.snapshot.replace(replace_channels(store.snapshot.read(), readings))
-        store.export.replace(store.snapshot.read())
+        written = store.snapshot.replace(replace_channels(store.snapshot.read(), readings))
+        store.export.replace(written)
 
-    # Backups come from the history, so a date keeps the runs that earlier refreshes loaded.
-    run_together(spark, write_snapshot, lambda: store.backups.write(store.history.read(dates)))
+    run_together(spark, write_snapshot, lambda: store.backups.write(readings, dates))
     yield "snapshot and CSV copies"
 
     runs, calls = (

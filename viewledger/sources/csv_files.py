@@ -3,13 +3,18 @@
 Every value survives, except that empty text comes back as null.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.durations import duration_text
-from viewledger.schemas import VIDEO, VIDEO_COLUMNS
+from viewledger.schemas import READING_KEY, VIDEO, VIDEO_COLUMNS
 from viewledger.sources.files import Location
-from viewledger.sources.layout import in_ranges
+from viewledger.sources.history import collected_on
+from viewledger.sources.layout import in_ranges, without_hot_copies
+from viewledger.sources.sinks import VersionedTable
 from viewledger.sources.tables import empty_table
 
 _DIALECT = {
@@ -25,49 +30,60 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-class CsvExport:
-    """The latest snapshot at a fixed place, for dashboard tools."""
+class CsvExport(VersionedTable):
+    """The snapshot for dashboard tools, with readable dates and lengths."""
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        self._spark = spark
-        self.folder = f"{store_dir}/csv_export"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, f"{VIDEO}, published_date date, duration_text string")
 
-    def replace(self, videos: DataFrame) -> None:
-        readable = videos.select(
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the videos the export, in place of any earlier one, and return them as read back."""
+        readable = rows.select(
             *VIDEO_COLUMNS,
             F.to_date("published_at").alias("published_date"),
             duration_text("duration_s").alias("duration_text"),
         )
-        csv_writer(readable).mode("overwrite").csv(self.folder)
+        return super().replace(readable)
 
-    def read(self) -> DataFrame:
-        schema = f"{VIDEO}, published_date date, duration_text string"
-        return _read(self._spark, self.folder, schema)
+    def _write_files(self, rows: DataFrame, version: str) -> None:
+        csv_writer(rows).csv(version)
+
+    def _read_files(self, versions: list[str], schema: str | None) -> DataFrame:
+        return _csv_reader(self._spark).csv(versions, schema)
 
 
 class CsvBackups:
-    """One folder per date of collection, named `backup=snapshot_yyyyMMdd`."""
+    """One folder per date of collection, named `backup=snapshot_yyyyMMdd`.
+
+    A backup only grows: writing a date again adds the readings that its folder lacks, and
+    never puts those that it has at risk.
+    """
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.folder = f"{store_dir}/csv_backups"
+        self.folder = folder
 
-    def write(self, history: DataFrame) -> None:
-        """Write each date in `history` anew, from its distinct rows. Other dates are untouched."""
+    def write(self, readings: DataFrame, dates: Sequence[date]) -> None:
+        """Back up the distinct readings that were collected on the given dates."""
+        key = [F.coalesce("video_id", F.lit("")).alias("video_id"), "collected_at"]
+        folders = [f"snapshot_{day.isoformat().replace('-', '')}" for day in dates]
+        saved = self.read().where(F.col("backup").isin(folders)).select(*key)
         backup = F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")
-        rows = in_ranges(history.select(*VIDEO_COLUMNS, backup), "backup", drop_copies=True)
-        writer = csv_writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("backup").mode("overwrite").csv(self.folder)
+        wanted = without_hot_copies(collected_on(readings, dates))
+        unsaved = wanted.join(saved, list(READING_KEY), "left_anti")
+        rows = in_ranges(unsaved.select(*VIDEO_COLUMNS, backup), "backup")
+        csv_writer(rows).partitionBy("backup").mode("append").csv(self.folder)
 
     def read(self) -> DataFrame:
-        return _read(self._spark, self.folder, f"{VIDEO}, backup string")
+        schema = f"{VIDEO}, backup string"
+        if not Location(self._spark, self.folder).exists():
+            return empty_table(self._spark, schema)
+        return _csv_reader(self._spark).csv(self.folder, schema)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
 
 
-def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not Location(spark, folder).exists():
-        return empty_table(spark, schema)
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, schema)
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")

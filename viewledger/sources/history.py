@@ -40,9 +40,10 @@ class HistoryTable:
         stored = self.read(dates).select(*READING_KEY).distinct()
         return rows.join(stored, list(READING_KEY), "left_anti").select(*VIDEO_COLUMNS)
 
-    def append(self, rows: DataFrame, drop_copies: bool = False) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Append each distinct row."""
         labelled = rows.select(*VIDEO_COLUMNS, month_label("collected_at").alias("month"))
-        writer = in_ranges(labelled, "month", drop_copies).write
+        writer = in_ranges(labelled, "month").write
         writer.partitionBy("month").mode("append").parquet(self.folder)
 
     def append_new(self, rows: DataFrame, dates: Sequence[date]) -> None:

@@ -1,6 +1,7 @@
 """The landing folder, where a collector leaves its API responses as JSON lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger.schemas import INPUT_TABLES
 
@@ -14,5 +15,13 @@ def land_responses(responses: DataFrame, folder: str) -> None:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses of a landing folder, redeliveries included."""
-    return spark.read.schema(INPUT_TABLES["raw_responses"]).json(folder)
+    """The responses of a landing folder, redeliveries included.
+
+    A line that cannot be read becomes the body of a row without a status, so that it is
+    quarantined as corrupt rather than lost.
+    """
+    lines = spark.read.json(
+        folder, f"{INPUT_TABLES['raw_responses']}, torn string", columnNameOfCorruptRecord="torn"
+    )
+    status, body = F.when(F.isnull("torn"), F.col("http_status")), F.coalesce("torn", "body")
+    return lines.withColumns({"http_status": status, "body": body}).drop("torn")

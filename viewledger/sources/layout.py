@@ -6,17 +6,17 @@ from viewledger.operators.groups import Groups
 from viewledger.schemas import READING_KEY
 
 
-def in_ranges(readings: DataFrame, partition: str, drop_copies: bool) -> DataFrame:
-    """The readings sorted by a partition column and video, in ranges of equal size.
+def in_ranges(readings: DataFrame, partition: str) -> DataFrame:
+    """The distinct readings, sorted by a partition column and video, in ranges of equal size.
 
     A small partition ends up in one or two files, a large one is split over many tasks, and each
-    file covers its own range of videos. Dropping copies needs no shuffle of its own, unless one
-    reading has so many that they must first be combined in each task.
+    file covers its own range of videos. The same shuffle and sort serve to drop the copies.
     """
     order = [partition, *READING_KEY]
-    if drop_copies and Groups(readings, READING_KEY).any_hot:
-        readings = readings.distinct()
-    ranges = readings.repartitionByRange(*order)
-    if drop_copies:
-        ranges = ranges.dropDuplicates([*order, "channel_id"])
+    ranges = readings.repartitionByRange(*order).dropDuplicates([*order, "channel_id"])
     return ranges.sortWithinPartitions(*order)
+
+
+def without_hot_copies(readings: DataFrame) -> DataFrame:
+    """The readings, deduplicated ahead of other shuffles if one has too many copies for a task."""
+    return readings.distinct() if Groups(readings, READING_KEY).any_hot else readings

@@ -1,9 +1,9 @@
 """Appending to, replacing and upserting plain Parquet tables so that a repeat does no harm.
 
-Each table assumes one writer at a time, and none ever deletes a file. A table may be given
-`opening` rows, which it starts from and reads where they lie instead of copying them.
+Each table assumes one writer at a time, and none ever deletes or overwrites a file.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from viewledger.schemas import column_types
 from viewledger.sources.files import Location, materialize
-from viewledger.sources.tables import empty_table
+from viewledger.sources.tables import empty_table, schema_of
+
+logger = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
 _WHOLE = "whole"
@@ -52,6 +54,7 @@ class VersionedTable:
 
     Every write goes to a new numbered folder and counts once its marker exists. So readers never
     see half a table, a failed write leaves the old one, and the new rows may derive from the old.
+    Until the first write, the table holds its `opening` rows.
     """
 
     def __init__(
@@ -67,11 +70,17 @@ class VersionedTable:
         self._opening = opening
 
     def read(self) -> DataFrame:
-        return self._read_versions(self.live_versions())
+        if versions := self.live_versions():
+            return self._read_files(versions, self._schema)
+        if self._opening is not None:
+            return self._opening
+        if self._schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        return empty_table(self._spark, self._schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as written, extra columns included."""
-        return self._spark.read.schema(rows.schema).parquet(self._commit(rows, _WHOLE))
+        return self._read_files([self._commit(rows, _WHOLE)], schema_of(rows))
 
     def live_versions(self) -> list[str]:
         """The folders that make up the table now, newest first. Older ones may be expired."""
@@ -91,19 +100,16 @@ class VersionedTable:
         names = self._version_names()
         number = int(names[-1].split("-")[0]) + 1 if names else 1
         version = f"{self.folder}/{number:010d}-{kind}"
-        rows.write.parquet(version)
+        self._write_files(rows, version)
         Location(self._spark, f"{version}/{_COMMITTED}").create_file()
+        logger.info("committed %s", version)
         return version
 
-    def _read_versions(self, versions: list[str]) -> DataFrame:
-        if versions:
-            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(*versions)
-        if self._opening is not None:
-            return self._opening
-        if self._schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return empty_table(self._spark, self._schema)
+    def _write_files(self, rows: DataFrame, version: str) -> None:
+        rows.write.parquet(version)
+
+    def _read_files(self, versions: list[str], schema: str | None) -> DataFrame:
+        return self._spark.read.load(versions, "parquet", schema)
 
 
 class UpsertTable(VersionedTable):
@@ -126,13 +132,12 @@ class UpsertTable(VersionedTable):
         self._merge = merge
         self._fold_every = fold_every
 
-    def read(self) -> DataFrame:
-        versions = self.live_versions()
-        rows = self._read_versions(versions)
-        return self._merge(rows) if len(versions) > 1 else rows
-
     def upsert(self, changes: DataFrame) -> None:
         """Apply rows that hold each key at most once."""
         self._commit(changes, _CHANGES)
         if len(self.live_versions()) > self._fold_every:
             self.replace(self.read())
+
+    def _read_files(self, versions: list[str], schema: str | None) -> DataFrame:
+        rows = super()._read_files(versions, schema)
+        return self._merge(rows) if len(versions) > 1 else rows

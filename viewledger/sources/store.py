@@ -29,10 +29,12 @@ class VideoStore:
         def quarantine(name: str, schema: str, *keys: str) -> AppendOnlyTable:
             return AppendOnlyTable(spark, f"{folder}/quarantine/{name}", schema, keys)
 
-        self.export = CsvExport(spark, folder)
-        self.backups = CsvBackups(spark, folder)
+        self.export = CsvExport(spark, f"{folder}/csv_export")
+        self.backups = CsvBackups(spark, f"{folder}/csv_backups")
         self.run_log = AppendOnlyTable(spark, f"{folder}/run_log", schemas.RUN_LOG, ["run_id"])
-        self.corrupt_responses = quarantine("responses", schemas.CORRUPT_RESPONSE, "response_id")
+        self.corrupt_responses = quarantine(
+            "responses", schemas.CORRUPT_RESPONSE, "response_id", "body"
+        )
         self.rejected_items = quarantine("items", schemas.REJECTED_ITEM, "response_id", "item_pos")
         self.refused_runs = quarantine("runs", schemas.REFUSED_RUN, "run_id", "reason")
         self.refused_backups = quarantine("backups", schemas.REFUSED_BACKUP, "file_id", "record_no")
