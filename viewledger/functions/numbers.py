@@ -45,6 +45,18 @@ def total_or_zero(value: ColumnOrName) -> Column:
     return total(F.coalesce(value, F.lit(0)))
 
 
+def subtotal(value: ColumnOrName) -> Column:
+    """Aggregate: a `total` that can be added to others by `grand_total`."""
+    return F.struct(total(value).alias("sum"), F.count(value).alias("count"))
+
+
+def grand_total(subtotals: ColumnOrName) -> Column:
+    """Aggregate: the `total` of subtotals, which is null if any of them overflowed."""
+    part = as_column(subtotals)
+    overflowed = part["sum"].isNull() & (part["count"] > 0)
+    return F.when(~F.bool_or(overflowed), total(part["sum"]))
+
+
 def highest_first(counter: ColumnOrName) -> Column:
     """A key whose ascending order is the counter's descending order. It cannot overflow."""
     return F.bitwise_not(counter)

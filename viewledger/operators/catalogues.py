@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.metrics import video_count
-from viewledger.functions.numbers import highest_first, total
+from viewledger.functions.numbers import grand_total, highest_first, subtotal, total
 from viewledger.functions.times import time_literal
 from viewledger.operators.groups import Groups, lookup
 from viewledger.operators.growth import consecutive_readings
@@ -40,13 +40,13 @@ def channel_growth(history: DataFrame) -> DataFrame:
     by_last_sighting = (
         consecutive_readings(history, keys=_VIDEO_OF_CHANNEL)
         .groupBy(*COLLECTION_KEY, F.col("previous.collected_at").alias("seen_at"))
-        .agg(video_count(), total("views").alias("now"), total("previous.views").alias("then"))
+        .agg(video_count(), subtotal("views").alias("now"), total("previous.views").alias("then"))
     )
     collections = by_last_sighting.groupBy(*COLLECTION_KEY).agg(
         F.sum("video_count").alias("video_count"),
-        total("now").alias("total_views"),
+        grand_total("now").alias("total_views"),
         F.max("seen_at").alias("seen_at"),
-        F.max_by("now", "seen_at").alias("now"),
+        F.max_by("now.sum", "seen_at").alias("now"),
         F.max_by("then", "seen_at").alias("then"),
     )
     compared = _with_adjacent(collections, "total_views")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.durations import duration_band
-from viewledger.functions.metrics import PLOT_MIN_VIEWS, counter_totals, engagement, video_count
-from viewledger.functions.numbers import as_double, highest_first, percent, total
+from viewledger.functions.metrics import PLOT_MIN_VIEWS, engagement, video_count
+from viewledger.functions.numbers import as_double, grand_total, highest_first, percent, subtotal
 from viewledger.functions.times import days_between, year_label
 from viewledger.operators.groups import Groups
 from viewledger.operators.selection import top_k
@@ -49,14 +49,14 @@ def dashboard_cube(videos: DataFrame) -> DataFrame:
         F.coalesce(duration_band("duration_s"), unknown).alias("band"),
     ).agg(
         video_count(),
-        *[total(counter).alias(counter) for counter in COUNTERS],
+        *[subtotal(counter).alias(counter) for counter in COUNTERS],
         F.sum(engagement()).alias("rate_sum"),
         F.count(engagement()).alias("rate_count"),
     )
     return cells.cube(*dimensions).agg(
         F.sum("video_count").alias("video_count"),
         F.count_distinct("channel_id").alias("channel_count"),
-        *counter_totals(),
+        *[grand_total(counter).alias(f"total_{counter}") for counter in COUNTERS],
         F.try_divide(F.sum("rate_sum"), F.sum("rate_count")).alias("avg_engagement_rate"),
     )
 
