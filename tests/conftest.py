@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 from viewledger.session import build_session
-from viewledger.sizes import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -33,20 +32,8 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Take the paths that large tables take: groups are hot and nothing fits a broadcast."""
-    forced = {
-        HOT_ROWS_SETTING: "4",
-        BROADCAST_ROWS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, forced):
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def at_any_size(spark, request):
+    """Run a test once as it is and once on the paths that large tables take."""
+    with settings(spark, request.param):
         yield
-
-
-@pytest.fixture(params=["small", "as_if_large"])
-def at_any_size(request):
-    """Run a test once as it is and once `as_if_large`."""
-    if request.param == "as_if_large":
-        request.getfixturevalue("as_if_large")

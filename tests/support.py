@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from viewledger.schemas import INPUT_TABLES, column_types
+from viewledger.sizes import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -30,6 +31,13 @@ DUCKDB_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+# Settings under which small tables take the paths of large ones: hot groups and no broadcasts.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: "4",
+    BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 at = datetime.fromisoformat
 
 

@@ -1,15 +1,24 @@
 """Every job that SQL can state returns what its DuckDB statement does, types included."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql, settings, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_tables
 from viewledger.operators.validation import InvalidInput
 from viewledger.plans import loads
 from viewledger.plans.catalog import JOBS
 
+WITH_DAYLIGHT_SAVING = {"spark.sql.session.timeZone": "America/New_York"}
+SCENARIOS = {
+    "sample": {},
+    "awkward": WITH_DAYLIGHT_SAVING,
+    "awkward_as_if_large": WITH_DAYLIGHT_SAVING | AS_IF_LARGE,
+    "empty": {},
+}
+
 
 def statement_of(name):
     module = f"{JOBS[name].__module__}_sql"
@@ -19,29 +28,40 @@ def statement_of(name):
 STATED = [name for name in JOBS if statement_of(name)]
 
 
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, str(folder)), statement_of(name), folder)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request) -> str:
+    return request.param
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.01")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, scenario, data_dir, awkward_dir, empty_dir) -> dict[str, Future]:
+    """The selected jobs, compared several at a time: on small tables one leaves most cores idle."""
+    folder = {"sample": str(data_dir / "sf0.01"), "empty": empty_dir}.get(scenario, awkward_dir)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), statement_of(name), folder)
+
+    with settings(spark, SCENARIOS[scenario]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, awkward_dir, at_any_size, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, awkward_dir)
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    folder = write_tables(tmp_path)
-    if JOBS[name].__module__ == loads.__name__:
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(comparisons, scenario, name):
+    if scenario == "empty" and JOBS[name].__module__ == loads.__name__:
         with pytest.raises(InvalidInput, match="no rows"):
-            JOBS[name](spark, folder)
-    elif name in STATED:
-        check(spark, name, folder)
+            comparisons[name].result()
     else:
-        fixed_rows = 4 if name == "engagement_drivers" else 0
-        assert len(JOBS[name](spark, folder).collect()) == fixed_rows
+        comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
+    fixed_rows = 4 if name == "engagement_drivers" else 0
+    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows

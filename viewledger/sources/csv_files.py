@@ -65,9 +65,8 @@ class CsvBackups:
 
     def write(self, readings: DataFrame, dates: Sequence[date]) -> None:
         """Back up the distinct readings that were collected on the given dates."""
-        key = [F.coalesce("video_id", F.lit("")).alias("video_id"), "collected_at"]
         folders = [f"snapshot_{day.isoformat().replace('-', '')}" for day in dates]
-        saved = self.read().where(F.col("backup").isin(folders)).select(*key)
+        saved = self.read().where(F.col("backup").isin(folders)).select(*READING_KEY)
         backup = F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")
         wanted = without_hot_copies(collected_on(readings, dates))
         unsaved = wanted.join(saved, list(READING_KEY), "left_anti")
@@ -78,7 +77,9 @@ class CsvBackups:
         schema = f"{VIDEO}, backup string"
         if not Location(self._spark, self.folder).exists():
             return empty_table(self._spark, schema)
-        return _csv_reader(self._spark).csv(self.folder, schema)
+        # Ids are never null, so an empty field can only have been an empty id.
+        saved = _csv_reader(self._spark).csv(self.folder, schema)
+        return saved.fillna("", ["video_id", "channel_id"])
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -37,8 +37,11 @@ class HistoryTable:
 
     def lacking(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
         """The rows whose video and time are not stored yet. Their `dates` narrow the search."""
-        stored = self.read(dates).select(*READING_KEY).distinct()
-        return rows.join(stored, list(READING_KEY), "left_anti").select(*VIDEO_COLUMNS)
+        stored = self.read(dates).select(*READING_KEY)
+        # Most loads bring dates that are new, and then their rows need not be shuffled here.
+        if not stored.isEmpty():
+            rows = rows.join(stored.distinct(), list(READING_KEY), "left_anti")
+        return rows.select(*VIDEO_COLUMNS)
 
     def append(self, rows: DataFrame) -> None:
         """Append each distinct row."""
