@@ -63,6 +63,7 @@ BROKEN_BODIES = [
     "{'items': [{'id': 'v1'}]}",
     '[{"items": [{"id": "v1"}]}]',
 ]
+NOT_OBJECTS = [None, 5, "x", [{"id": "v1"}], '{"id": "v1", "contentDetails": {"videoId": "v1"}}']
 COUNTER_TEXTS = ["12", "007", "-1", "+5", 34, None, "3000000000"] * 4
 COUNTER_TEXTS += ["", "1.5", 1.0, " 5", "5\n", "n/a", "9223372036854775808", True, {"n": 1}, "٣"]
 TIME_TEXTS = [
@@ -200,7 +201,7 @@ def _responses(random: Random) -> list[dict]:
     for response_id in random.sample(range(-(10**12), 10**12), 400):
         endpoint = random.choice(list(makers))
         items = [
-            makers[endpoint]() if random.random() < 0.9 else random.choice([None, 5, "x", [{}]])
+            makers[endpoint]() if random.random() < 0.9 else random.choice(NOT_OBJECTS)
             for _ in range(random.randrange(1, 9))
         ]
         body = {"items": items, "nextPageToken": random.choice(tokens)}

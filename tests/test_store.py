@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,7 +13,7 @@ from viewledger.operators.audits import compaction_report
 from viewledger.operators.selection import last_per_key
 from viewledger.operators.validation import InvalidInput, checked_extracts, cleaning_report
 from viewledger.plans import accounting, loads, reports, upkeep
-from viewledger.schemas import VIDEO
+from viewledger.schemas import RUN_LOG, VIDEO
 from viewledger.sources.files import CHECKPOINT_SETTING, scratch_folder
 from viewledger.sources.history import HistoryTable
 from viewledger.sources.sinks import UpsertTable
@@ -73,6 +74,32 @@ def test_a_failed_replace_leaves_the_old_snapshot(spark, tmp_path):
     assert values(snapshot.read(), "video_id") == ["A"]
 
 
+@pytest.mark.parametrize("name", ["history", "backups", "run_log"])
+def test_task_output_left_by_a_killed_append_is_not_picked_up(spark, tmp_path, name):
+    def append(store):
+        videos, dates = frame(spark, VIDEO, [video("a")]), [date(2026, 1, 1)]
+        store.history.append_new(videos, dates)
+        store.backups.write(videos, dates)
+        store.run_log.append_new(frame(spark, RUN_LOG, [{"run_id": 1}]))
+
+    finished, killed = (VideoStore(spark, str(tmp_path / each)) for each in ("finished", "killed"))
+    append(finished)
+    # This is where the files of a finished task wait for their job to commit.
+    waiting = Path(getattr(killed, name).folder, "_temporary/0/task_20260101_0000_m_000000")
+    shutil.copytree(getattr(finished, name).folder, waiting)
+    append(killed)
+    assert getattr(killed, name).read().count() == 1
+
+
+def test_a_compacted_history_can_open_a_new_store(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", videos_history=[video("a"), video("a"), video("b")])
+    upkeep.compact_history(spark, tables, str(tmp_path / "old"))
+    shutil.copytree(tmp_path / "old/compacted_history", tmp_path / "next/videos_history.parquet")
+    history = VideoStore(spark, str(tmp_path / "new"), str(tmp_path / "next")).history
+    history.append_new(frame(spark, VIDEO, [video("b"), video("c")]), [date(2026, 1, 1)])
+    assert sorted(values(history.read(), "video_id")) == ["a", "b", "c"]
+
+
 def test_upserts_are_folded_into_the_table(spark, tmp_path):
     schema = "key string, version int"
     table = UpsertTable(

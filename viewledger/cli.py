@@ -65,11 +65,6 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.write.parquet(options.output)
 
 
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC) if moment.tzinfo else moment
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("viewledger", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
@@ -78,21 +73,22 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         option = command.add_argument
         option("--tables", dest="tables_dir", required=True, help="folder of the input tables")
-        option("--store", dest="store_dir", required=needs_store, help="folder of the store")
+        store_help = "folder of the store; without it, nothing that the job writes is kept"
+        option("--store", dest="store_dir", required=needs_store, help=store_help)
         option("--output", help="new folder for the whole result, instead of showing its start")
         option("--format", choices=["parquet", "csv"], default="parquet", help="format of --output")
         option("--show", type=int, default=50, help="rows to show without --output")
         return command
 
+    time, now = datetime.fromisoformat, datetime.now(UTC)
     for name, job in JOBS.items():
         command = add(name, inspect.getdoc(job))
         command.set_defaults(command=_run_job)
         accepted = inspect.signature(job).parameters
         if "as_of" in accepted:
-            now = datetime.now(UTC)
-            command.add_argument("--as-of", type=_utc_time, default=now, help="default: now")
+            command.add_argument("--as-of", type=time, default=now, help="ISO time; default: now")
         if "cutoff" in accepted:
-            command.add_argument("--cutoff", type=_utc_time, help="end of the training period")
+            command.add_argument("--cutoff", type=time, help="end of the training period")
         if "landing_dir" in accepted:
             command.add_argument("--landing", dest="landing_dir", help="folder of JSON lines")
 

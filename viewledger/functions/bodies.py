@@ -28,17 +28,23 @@ def parse_body(body: ColumnOrName, fields: str) -> Column:
 
 
 def items_of(body: ColumnOrName) -> Column:
-    """The JSON text of each item; null for an unreadable body or one without an items array."""
+    """The text of each item; null for an unreadable body or one without an items array."""
     return parse_body(body, "items: array<string>")["items"]
 
 
 def typed_items(body: ColumnOrName, fields: str) -> Column:
-    """`items_of` as structs of the given fields. A field of the wrong shape counts as absent.
+    """The items as structs of the given fields. Anything of the wrong shape counts as absent.
 
     One misshapen item fails the parse of a whole page, so such a page is parsed item by item.
     """
+
+    def parse_one(text: Column, value: Column) -> Column:
+        # A string is no object, even if its text reads like one.
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), F.from_json(text, fields))
+
     at_once = parse_body(body, f"items: array<struct<{fields}>>")["items"]
-    return F.coalesce(at_once, F.transform(items_of(body), lambda item: F.from_json(item, fields)))
+    values = F.coalesce(parse_body(body, "items: array<variant>")["items"], F.array())
+    return F.coalesce(at_once, F.zip_with(items_of(body), values, parse_one))
 
 
 def paging_of(body: ColumnOrName) -> Column:

@@ -3,9 +3,10 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.metrics import VIRAL_FACTOR, title_terms
@@ -16,7 +17,6 @@ from viewledger.sources.files import materialize
 _HASHED_FEATURES = 1 << 16
 # The precision of the prior on each weight. Its pull fades as the training set grows.
 _PRIOR_PRECISION = 4.0
-_ROC_STEPS = 10_000
 
 
 def score_new_videos(videos: DataFrame, cutoff: datetime) -> DataFrame:
@@ -52,19 +52,14 @@ def score_new_videos(videos: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def classifier_quality(scored: DataFrame) -> DataFrame:
-    """One row: the size of both classes and the area under the ROC curve, null without both.
-
-    Scores are counted in steps of 0.0001, which bounds the window below.
-    """
-    steps = scored.groupBy(F.floor(F.col("score") * _ROC_STEPS).alias("step")).agg(
-        F.count_if("is_viral").alias("viral"), F.count_if(~F.col("is_viral")).alias("ordinary")
-    )
-    outscored = F.sum("ordinary").over(Window.orderBy("step")) - F.col("ordinary") / 2
-    viral, ordinary = F.sum("viral"), F.sum("ordinary")
-    return steps.withColumn("wins", F.col("viral") * outscored).agg(
+    """One row: the size of both classes and the area under the ROC curve, null without both."""
+    labelled = scored.select("score", F.col("is_viral").cast("double").alias("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    viral, ordinary = F.count_if("is_viral"), F.count_if(~F.col("is_viral"))
+    return scored.agg(
         viral.alias("viral_videos"),
         ordinary.alias("ordinary_videos"),
-        F.try_divide(F.try_divide(F.sum("wins"), viral), ordinary).alias("area_under_roc"),
+        F.when(F.least(viral, ordinary) > 0, area).alias("area_under_roc"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.bodies import items_of
+from viewledger.functions.bodies import typed_items
 from viewledger.functions.numbers import parse_integer, percent
 from viewledger.operators.groups import Groups
 from viewledger.operators.responses import CHANNELS, successful
@@ -14,19 +14,14 @@ from viewledger.schemas import CHANNEL_ITEM
 
 def channel_lookups(responses: DataFrame) -> DataFrame:
     """The first item of each run's first successful lookup, and whether there was one."""
-    bodies = successful(responses, CHANNELS).withColumn("items", items_of("body"))
-    channels = bodies.select(
+    bodies = successful(responses, CHANNELS).withColumn("items", typed_items("body", CHANNEL_ITEM))
+    channels = bodies.withColumn("first", F.get("items", 0)).select(
         "run_id",
         "response_id",
         F.coalesce(F.array_size("items") > 0, F.lit(False)).alias("found"),
-        F.inline(F.array(F.from_json(F.get("items", 0), CHANNEL_ITEM))),
-    ).select(
-        "run_id",
-        "response_id",
-        "found",
-        F.col("snippet.title").alias("channel_name"),
-        F.col("contentDetails.relatedPlaylists.uploads").alias("uploads_id"),
-        parse_integer("statistics.subscriberCount").alias("subscribers"),
+        F.col("first.snippet.title").alias("channel_name"),
+        F.col("first.contentDetails.relatedPlaylists.uploads").alias("uploads_id"),
+        parse_integer("first.statistics.subscriberCount").alias("subscribers"),
     )
     return first_per_key(channels, ["run_id"], ["response_id"]).drop("response_id")
 

@@ -107,12 +107,13 @@ def first_records(records: DataFrame) -> DataFrame:
 
 
 def _video_items(responses: DataFrame, with_json: bool) -> DataFrame:
-    pages = successful(responses, VIDEOS)
-    if with_json:
-        texts = pages.select("*", F.posexplode(items_of("body")).alias("item_pos", "item"))
-        return texts.withColumn("video", F.from_json("item", VIDEO_ITEM))
-    videos = F.posexplode(typed_items("body", VIDEO_ITEM)).alias("item_pos", "video")
-    return pages.select("*", videos, F.lit(None).cast("string").alias("item"))
+    texts = items_of("body") if with_json else F.array().cast("array<string>")
+    entries = F.arrays_zip(typed_items("body", VIDEO_ITEM).alias("video"), texts.alias("item"))
+    return (
+        successful(responses, VIDEOS)
+        .select("run_id", "response_id", F.posexplode(entries).alias("item_pos", "entry"))
+        .select("*", "entry.*")
+    )
 
 
 def _reject_reason() -> Column:

@@ -80,17 +80,18 @@ def top_overlap(videos: DataFrame, k: int = 100, by: Sequence[str] = ()) -> Data
 
     The lists are drawn from ids and counters alone; titles are then read once for all three.
     """
+    key = [*by, "video_id"]
     lists = [
-        top_k(videos, best_first(counter), k, by).select("video_id", F.lit(counter).alias("list"))
+        top_k(videos, best_first(counter), k, by).select(*key, F.lit(counter).alias("list"))
         for counter in COUNTERS
     ]
     flags = [F.bool_or(F.col("list") == name).alias(f"in_top_{name}") for name in COUNTERS]
-    members = reduce(DataFrame.unionByName, lists).groupBy("video_id").agg(*flags)
-    columns = [*by, "video_id", "title", *COUNTERS, "thumbnail_url", *members.columns[1:]]
+    members = reduce(DataFrame.unionByName, lists).groupBy(*key).agg(*flags)
+    columns = [*key, "title", *COUNTERS, "thumbnail_url", *members.columns[len(key) :]]
     if by:
-        return videos.join(members, "video_id").select(*columns).orderBy(*by, *best_first("views"))
+        return videos.join(members, key).select(*columns).orderBy(*by, *best_first("views"))
     # There are at most 3 * k members, so they can be broadcast, and sorted without a shuffle.
-    described = videos.join(F.broadcast(members), "video_id").select(*columns)
+    described = videos.join(F.broadcast(members), key).select(*columns)
     return top_k(described, best_first("views"), len(lists) * k)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.durations import duration_text
 from viewledger.schemas import READING_KEY, VIDEO, VIDEO_COLUMNS
-from viewledger.sources.files import Location
+from viewledger.sources.files import Location, appending
 from viewledger.sources.history import collected_on
 from viewledger.sources.layout import in_ranges, without_hot_copies
 from viewledger.sources.sinks import VersionedTable
@@ -71,7 +71,7 @@ class CsvBackups:
         wanted = without_hot_copies(collected_on(readings, dates))
         unsaved = wanted.join(saved, list(READING_KEY), "left_anti")
         rows = in_ranges(unsaved.select(*VIDEO_COLUMNS, backup), "backup")
-        csv_writer(rows).partitionBy("backup").mode("append").csv(self.folder)
+        appending(csv_writer(rows)).partitionBy("backup").csv(self.folder)
 
     def read(self) -> DataFrame:
         schema = f"{VIDEO}, backup string"

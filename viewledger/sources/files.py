@@ -2,9 +2,10 @@
 
 import tempfile
 from functools import cache
+from secrets import randbits
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer append, without adopting what a killed append left behind.
+
+    Hadoop's committer publishes all finished task output that it finds under the job's attempt
+    number, which is always 0. A number of its own keeps a restart from doubling rows.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", randbits(31))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.times import month_label, time_literal
 from viewledger.schemas import READING_KEY, VIDEO, VIDEO_COLUMNS
-from viewledger.sources.files import Location
+from viewledger.sources.files import Location, appending
 from viewledger.sources.layout import in_ranges
 from viewledger.sources.tables import empty_table
 
@@ -46,8 +46,7 @@ class HistoryTable:
     def append(self, rows: DataFrame) -> None:
         """Append each distinct row."""
         labelled = rows.select(*VIDEO_COLUMNS, month_label("collected_at").alias("month"))
-        writer = in_ranges(labelled, "month").write
-        writer.partitionBy("month").mode("append").parquet(self.folder)
+        appending(in_ranges(labelled, "month").write).partitionBy("month").parquet(self.folder)
 
     def append_new(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Append what is `lacking`, so that late and replayed rows land exactly once."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.schemas import INPUT_TABLES
+from viewledger.sources.files import appending
 
 # Spark's default format would cut times to the millisecond.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -11,7 +12,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder, one per line."""
-    responses.write.mode("append").option("timestampNTZFormat", _TIME_FORMAT).json(folder)
+    appending(responses.write).option("timestampNTZFormat", _TIME_FORMAT).json(folder)
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.schemas import column_types
-from viewledger.sources.files import Location, materialize
+from viewledger.sources.files import Location, appending, materialize
 from viewledger.sources.tables import empty_table, schema_of
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ class AppendOnlyTable:
             new = materialize(unknown.drop("key"))
             if new.isEmpty():
                 return
-        new.write.mode("append").parquet(self.folder)
+        appending(new.write).parquet(self.folder)
 
 
 class VersionedTable:

@@ -17,8 +17,10 @@ def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema. It may be one file or a folder of files."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
+    """An input table with its declared schema. It may be a file or a folder, partitioned or not."""
+    schema = INPUT_TABLES[name]
+    rows = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return rows.selectExpr(*column_types(schema))
 
 
 def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
