@@ -31,9 +31,10 @@ _SEED = 17
 class Groups:
     """The groups of a table by some non-null keys, with the hot ones known.
 
-    Creating it scans the key columns once. It then describes any DataFrame derived from that
-    table, so create it on the stored table rather than on a costly result. Without keys, the
-    whole table is one hot group. `row_weight` is the number of records that a row stands for.
+    Creating it scans the key columns once, unless the whole table is tiny. It then describes any
+    DataFrame derived from that table, so create it on the stored table rather than on a costly
+    result. Without keys, the whole table is one hot group. `row_weight` is the number of records
+    that a row stands for.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], row_weight: int = 1):

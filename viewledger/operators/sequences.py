@@ -25,11 +25,13 @@ def with_neighbours(
 ) -> DataFrame:
     """Add `previous` and `next`: the `columns` of the adjacent rows, null at a group's ends."""
     values = F.struct(*columns)
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        in_order = window.orderBy(*order)
+        return {"previous": F.lag(values).over(in_order), "next": F.lead(values).over(in_order)}
+
     if not groups.any_hot:
-        window = Window.partitionBy(*groups.keys).orderBy(*order)
-        return rows.withColumns(
-            {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
-        )
+        return rows.withColumns(neighbours(Window.partitionBy(*groups.keys)))
 
     slices = _Slices(rows, groups, order)
     place = F.struct(*order)
@@ -37,14 +39,11 @@ def with_neighbours(
         F.lag(F.max_by(values, place)).over(slices.across).alias("_before"),
         F.lead(F.min_by(values, place)).over(slices.across).alias("_after"),
     )
-    window = slices.within.orderBy(*order)
-    inner = slices.cut(rows).withColumns(
-        {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
-    )
     completed = {
         "previous": F.coalesce("previous", "_before"),
         "next": F.coalesce("next", "_after"),
     }
+    inner = slices.cut(rows).withColumns(neighbours(slices.within))
     return slices.attach(inner, borders).withColumns(completed).drop("_before", "_after")
 
 

@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The application has a single user, so its sessions can share one class loader and that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
