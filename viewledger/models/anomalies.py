@@ -31,7 +31,7 @@ def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
     # Ages span fewer than 30 bands, so there are fewer than 100 norms.
     of_band = F.broadcast(norms.where(F.col("intervals") >= _MIN_BAND_SIZE))
     of_all = F.broadcast(norms.where(F.col("band").isNull()))
-    judged = moves.join(of_band, ["metric", "band"], "left").join(
+    with_norms = moves.join(of_band, ["metric", "band"], "left").join(
         of_all.select("metric", F.col("norm").alias("overall")), "metric", "left"
     )
 
@@ -44,7 +44,7 @@ def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
     score = (_signed_log(gain) - F.log1p(expected)) / deviation
     kind = F.when(F.col("score") > 0, "jump").when(gain < 0, "drop").otherwise("stall")
     return (
-        judged.withColumns({"expected_gain": expected, "score": score})
+        with_norms.withColumns({"expected_gain": expected, "score": score})
         .where(F.abs("score") >= threshold)
         .select(
             "video_id",

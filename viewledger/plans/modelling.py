@@ -53,7 +53,7 @@ def viral_classifier(
     store_dir: str | None = None,
     cutoff: datetime = CLASSIFIER_CUTOFF,
 ) -> DataFrame:
-    """Each recent video's chance of going viral as judged at publication, and whether it did."""
+    """Each recent video's chance of going viral as seen at publication, and whether it did."""
     store = VideoStore(spark, store_dir)
     scored = virality.score_new_videos(read_snapshot(spark, tables_dir, store_dir), cutoff)
     scores = store.publish("viral_scores", scored)
