@@ -68,6 +68,11 @@ def test_readings_are_shuffled_once_and_without_their_texts(plan_of, job):
     assert plan.count("Exchange") == 1 and "title" not in plan
 
 
+def test_gains_take_one_sort_and_one_window(plan_of):
+    plan = plan_of(history.view_gains, "simple")
+    assert (plan.count("Sort ["), plan.count("Window [")) == (1, 1)
+
+
 def test_filters_do_not_parse_the_json_again(plan_of):
     filters = re.findall(r"Condition : .*", plan_of(ingestion.normalize_videos))
     assert filters and not any("from_json" in condition for condition in filters)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.columns import evaluated_once
 from viewledger.functions.numbers import as_double
 from viewledger.models.intervals import log_ages, log_count
 from viewledger.operators.growth import consecutive_readings
@@ -30,21 +31,21 @@ def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
     norms = materialize(_norms(moves))
     # Ages span fewer than 30 bands, so there are fewer than 100 norms.
     of_band = F.broadcast(norms.where(F.col("intervals") >= _MIN_BAND_SIZE))
-    of_all = F.broadcast(norms.where(F.col("band").isNull()))
-    with_norms = moves.join(of_band, ["metric", "band"], "left").join(
-        of_all.select("metric", F.col("norm").alias("overall")), "metric", "left"
-    )
+    of_all = F.broadcast(_overall_norms(norms))
+    with_norms = moves.join(of_band, ["metric", "band"], "left").join(of_all, "metric", "left")
 
     norm = F.coalesce("norm", "overall")
     elasticity = F.coalesce(F.exp(norm["median"]), F.lit(0))
     expected = F.exp(log_count("prev_value")) * F.expm1(elasticity * F.col("length"))
     gain = as_double("value") - F.col("prev_value")
     # Small counts are also subject to chance, whose variance on the log scale is 1 / count.
-    deviation = F.sqrt(F.greatest(norm["spread"], F.lit(_MIN_SPREAD)) ** 2 + 1 / (1 + expected))
-    score = (_signed_log(gain) - F.log1p(expected)) / deviation
+    chance = 1 / (1 + F.col("expected_gain"))
+    deviation = F.sqrt(F.greatest(norm["spread"], F.lit(_MIN_SPREAD)) ** 2 + chance)
+    score = (_signed_log(gain) - F.log1p("expected_gain")) / deviation
     kind = F.when(F.col("score") > 0, "jump").when(gain < 0, "drop").otherwise("stall")
     return (
-        with_norms.withColumns({"expected_gain": expected, "score": score})
+        with_norms.select("*", evaluated_once(expected_gain=expected))
+        .withColumn("score", score)
         .where(F.abs("score") >= threshold)
         .select(
             "video_id",
@@ -83,20 +84,31 @@ def _counter_moves(history: DataFrame) -> DataFrame:
 
 
 def _norms(moves: DataFrame) -> DataFrame:
-    """The log elasticity of growing counters per metric and band, and under a null band overall."""
+    """The median and spread of the log elasticity of growing counters, per metric and band."""
     before = F.col("prev_value")
     log_elasticity = F.ln((log_count("value") - log_count(before)) / F.col("length"))
-    quartiles = F.percentile_approx(log_elasticity, [0.25, 0.5, 0.75], 1000)
+    quartiles = F.percentile_approx("log_elasticity", [0.25, 0.5, 0.75], 200)
     norm = F.struct(
         quartiles[1].alias("median"),
         ((quartiles[2] - quartiles[0]) / _IQR_IN_SIGMAS).alias("spread"),
     )
     return (
         moves.where((before >= _MIN_TRAINING_COUNT) & (F.col("value") > before))
-        .groupingSets([["metric", "band"], ["metric"]], "metric", "band")
+        .withColumn("log_elasticity", log_elasticity)
+        .groupBy("metric", "band")
         .agg(F.count("*").alias("intervals"), norm.alias("norm"))
     )
 
 
+def _overall_norms(norms: DataFrame) -> DataFrame:
+    """Per metric, the weighted mean of its bands' norms, for bands too small to have their own."""
+    weight = F.col("intervals")
+    means = [
+        (F.sum(F.col(f"norm.{part}") * weight) / F.sum(weight)).alias(part)
+        for part in ("median", "spread")
+    ]
+    return norms.groupBy("metric").agg(F.struct(*means).alias("overall"))
+
+
 def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))

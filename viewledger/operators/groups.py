@@ -138,8 +138,12 @@ def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many elements of a sorted array are at most `value`, by binary search."""
     strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(size.bit_length(), 1)))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(ascending, further - 1) <= sought, further).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # As a lambda's argument, the value is computed once per row instead of once per step.
+    return F.transform(F.array(value), search)[0]

@@ -19,7 +19,11 @@ from viewledger.operators.groups import Groups
 from viewledger.operators.periods import in_period_before
 from viewledger.operators.rankings import LIST_LENGTH, best_first
 from viewledger.operators.selection import numbered_top_k
-from viewledger.operators.sequences import with_neighbours, with_running_total
+from viewledger.operators.sequences import (
+    distinct_with_neighbours,
+    with_neighbours,
+    with_running_total,
+)
 from viewledger.schemas import COUNTERS, READING_KEY
 
 
@@ -35,8 +39,7 @@ def consecutive_readings(
     """
     videos = Groups(history, keys)
     narrow = history.select(*keys, "collected_at", *compared, *carried)
-    readings = videos.distinct(narrow, "collected_at")
-    return with_neighbours(readings, videos, ["collected_at"], ["collected_at", *compared])
+    return distinct_with_neighbours(narrow, videos, ["collected_at"], ["collected_at", *compared])
 
 
 def gained(counter: str) -> Column:
@@ -118,9 +121,9 @@ def video_versions(history: DataFrame) -> DataFrame:
     """Each stretch of readings in which a video kept its title and thumbnail."""
     looks = ["title", "thumbnail_url"]
     videos = Groups(history, ["video_id"])
-    readings = videos.distinct(history.select(*READING_KEY, *looks), "collected_at")
+    readings = history.select(*READING_KEY, *looks)
     changed = ~F.struct(*looks).eqNullSafe(F.col("previous"))
-    marked = with_neighbours(readings, videos, ["collected_at"], looks).select(
+    marked = distinct_with_neighbours(readings, videos, ["collected_at"], looks).select(
         *readings.columns, changed.cast("int").alias("changed")
     )
     versions = (

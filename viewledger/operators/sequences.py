@@ -47,6 +47,19 @@ def with_neighbours(
     return slices.attach(inner, borders).withColumns(completed).drop("_before", "_after")
 
 
+def distinct_with_neighbours(
+    rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName], columns: Sequence[str]
+) -> DataFrame:
+    """`with_neighbours` of the distinct rows. Rows that are equal in `order` must be copies."""
+    if groups.any_hot:
+        return with_neighbours(groups.distinct(rows, *order), groups, order, columns)
+    # The copy that is kept is the first, whose previous row is already right. So one pass does
+    # both, and Spark prunes the second unless `next` is used.
+    values, in_order = F.struct(*columns), Window.partitionBy(*groups.keys).orderBy(*order)
+    preceded = groups.distinct(rows.withColumn("previous", F.lag(values).over(in_order)), *order)
+    return preceded.withColumn("next", F.lead(values).over(in_order))
+
+
 def with_running_total(
     rows: DataFrame, groups: Groups, order: Sequence[ColumnOrName], amount: ColumnOrName
 ) -> DataFrame:

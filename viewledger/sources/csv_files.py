@@ -23,11 +23,14 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "lineSep": "\n",
 }
-# A file whose fields may hold line breaks is read by a single task, so files are kept small.
-_RECORDS_PER_FILE = 1_000_000
+_WRITING = {
+    "emptyValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file whose fields may hold line breaks is read by a single task, so files are kept small.
+    "maxRecordsPerFile": 1_000_000,
+}
 
 
 class CsvExport(VersionedTable):
@@ -83,7 +86,7 @@ class CsvBackups:
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
+    return rows.write.options(**_DIALECT, **_WRITING)
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
