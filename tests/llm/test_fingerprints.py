@@ -32,7 +32,8 @@ def test_unrelated_tiny_texts_do_not_match_through_their_borrowed_bins(spark):
 
 def test_what_counts_as_the_same_text(spark):
     long = prose(30_000, 1)
-    pairs = [("A b\tc", "a  B\nc "), (None, " "), ("", "word"), (long, f"{long} {prose(30_000, 2)}")]
+    doubled = f"{long} {prose(30_000, 2)}"
+    pairs = [("A b\tc", "a  B\nc "), (None, " "), ("", "word"), (long, doubled)]
     same, both_empty, one_empty, extended = estimates(spark, pairs)
     assert (same, both_empty) == (1, 1) and one_empty < 0.1 and 0.4 < extended < 0.6
 

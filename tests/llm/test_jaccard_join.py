@@ -37,7 +37,8 @@ def all_pairs_join(rows, percent=75, width=5) -> list[tuple]:
 def crowded_corpus() -> list[tuple]:
     """Large groups of copies and of near copies, a drifting chain and a passage in many texts."""
     draw = random.Random(3)
-    texts = [prose(60, 1)] * 60 + [edited(prose(120, 2), draw.randint(1, 5), draw) for _ in range(120)]
+    texts = [prose(60, 1)] * 60
+    texts += [edited(prose(120, 2), draw.randint(1, 5), draw) for _ in range(120)]
     stream = prose(400, 3).split()
     texts += [" ".join(stream[at : at + 80]) for at in range(0, 320, 8)]
     texts += [f"{prose(70, 4)} {prose(draw.randint(2, 30), 100 + n)}" for n in range(80)]
@@ -49,7 +50,9 @@ def crowded_corpus() -> list[tuple]:
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(
-        st.tuples(st.sets(st.integers(0, 11), min_size=1), st.integers(0, 1), st.booleans(), st.booleans()),
+        st.tuples(
+            st.sets(st.integers(0, 11), min_size=1), st.integers(0, 1), st.booleans(), st.booleans()
+        ),
         min_size=1,
         max_size=25,
     ),
@@ -62,7 +65,7 @@ def test_skipping_loses_no_answer(entries, percent):
     tokens = Ragged.from_lengths(np.concatenate(list(map(sorted, shared))), list(map(len, shared)))
     tile = Tile(tokens, np.array(list(map(len, whole))), np.array(indexed), Threshold(percent))
     assert sorted((at, found.tolist()) for at, found in tile.answers(np.array(probing))) == [
-        (at, [other for other in range(at) if indexed[other] and similar(own, whole[other], percent)])
+        (at, [each for each in range(at) if indexed[each] and similar(own, whole[each], percent)])
         for at, own in enumerate(whole)
         if probing[at]
     ]

@@ -58,7 +58,8 @@ def test_all_notices_of_a_long_text_are_found_with_their_offsets(spark):
 
 def test_scattered_words_and_other_names_are_no_match(spark):
     scattered = f" {prose(10, 1)} ".join("Released under the MIT License".split())
-    texts = [scattered, "Released under the Acme License.", "reserved rights all", "All rights", "reserved"]
+    other_name = "Released under the Acme License."
+    texts = [scattered, other_name, "reserved rights all", "All rights", "reserved"]
     assert [found.matches for found in scan(spark, texts)] == [[]] * len(texts)
 
 

@@ -43,7 +43,8 @@ def assert_exact_mix(rows):
 
 def test_the_job_meets_every_budget_to_the_word(spark, sample_dir):
     rows = jobs.source_mix(spark, sample_dir).collect()
-    sizes = {each["doc_id"]: len(words_of(each["text"])) for each in read_rows(sample_dir, "documents")}
+    stored = read_rows(sample_dir, "documents")
+    sizes = {each["doc_id"]: len(words_of(each["text"])) for each in stored}
     assert {each.doc_id: each["size"] for each in rows} == sizes
     assert_exact_mix(rows)
 
@@ -59,7 +60,8 @@ def test_small_sources_fill_up_one_after_another(spark):
 
     # Within a source, the documents of the last epoch are the first in hash order.
     key = dict(table.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect())
-    hot = sorted((each for each in allotted if each.source == "hot"), key=lambda each: key[each.doc_id])
+    hot = [each for each in allotted if each.source == "hot"]
+    hot.sort(key=lambda each: key[each.doc_id])
     shares = [each.taken / each["size"] for each in hot]
     assert shares == sorted(shares, reverse=True) and shares[0] > shares[-1]
 

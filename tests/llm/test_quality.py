@@ -7,7 +7,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import LABELS, ODD_ROWS, documents, plan_of, prose, row, with_extras, words_of
+from tests.llm.support import (
+    LABELS,
+    ODD_ROWS,
+    documents,
+    plan_of,
+    prose,
+    row,
+    with_extras,
+    words_of,
+)
 from tests.support import assert_same_rows, frame, read_rows, values
 from viewledger.llm import jobs
 from viewledger.llm.decision_lists import Condition, Rule, learn_rules
@@ -30,7 +39,8 @@ def base_counts(text) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(5)}
+    starts = [at for at, each in enumerate(windows) if times[each] > 1]
+    repeated = {at + step for at in starts for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -76,7 +86,8 @@ def test_covering_recovers_hidden_rules_from_noisy_labels():
 
 def test_the_first_rule_that_applies_gives_the_reason(spark):
     twice = "a b c d e " * 2
-    texts = [prose(9, 1).upper(), prose(10, 1), prose(10, 1).upper(), twice + prose(40, 1), twice + prose(39, 1)]
+    texts = [prose(9, 1).upper(), prose(10, 1), prose(10, 1).upper()]
+    texts += [twice + prose(40, 1), twice + prose(39, 1)]
     judged = with_verdicts(documents(spark, [row(1, text) for text in texts]), [SHOUTING])
     assert values(judged, "base_failed", "kept", "rejected_by") == [
         (True, False, "n_words < 10"),
@@ -139,7 +150,10 @@ def test_isotonic_means_follow_the_max_min_formula(bins):
         return totals[first : last + 1].sum() / counts[first : last + 1].sum()
 
     places = range(len(bins))
-    expected = [max(min(mean(a, b) for b in places[at:]) for a in places[: at + 1]) for at in places]
+    expected = [
+        max(min(mean(first, last) for last in places[at:]) for first in places[: at + 1])
+        for at in places
+    ]
     assert np.allclose(isotonic_means(totals, counts), expected)
 
 
@@ -147,7 +161,8 @@ def test_the_jobs(spark, sample_dir):
     truth = {each["doc_id"]: each["quality"] for each in read_rows(sample_dir, "labels")}
     texts = {each["doc_id"]: each["text"] for each in read_rows(sample_dir, "documents")}
     verdicts = jobs.quality_verdicts(spark, sample_dir).collect()
-    assert {each.doc_id: each[1:6] for each in verdicts} == {k: base_counts(v) for k, v in texts.items()}
+    expected = {doc_id: base_counts(text) for doc_id, text in texts.items()}
+    assert {each.doc_id: each[1:6] for each in verdicts} == expected
     judged = [each for each in verdicts if each.doc_id in truth and not each.base_failed]
     assert np.mean([each.kept == truth[each.doc_id] for each in judged]) > 0.98
 

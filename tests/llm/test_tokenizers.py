@@ -20,17 +20,24 @@ from viewledger.llm.tree_encoding import decode_ids, encode_texts, with_decoded,
 from viewledger.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
 
 FRAGMENTS = [*" \n\t'stdmaS1.=é漢🙂² 　\x1c\x85", "re", "ll", "ve", "<|endoftext|>", "<|end"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=8)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=8
+)
 
 
 def hard_texts() -> list[str]:
     """Runs whose merges shift over long distances, and characters from all over Unicode."""
     draw = random.Random(1)
     points = [point for point in range(0x33500) if not 0xD800 <= point < 0xE000]
-    runs = [start + unit * times for unit in ("a", "=", " ", "ab", "0", "漢", "\n") for start in ("", "b")
-            for times in (3, 31, 64, 257, 5001)]
+    runs = [
+        start + unit * times
+        for unit in ("a", "=", " ", "ab", "0", "漢", "\n")
+        for start in ("", "b")
+        for times in (3, 31, 64, 257, 5001)
+    ]
     unbroken = ["".join(draw.choices(letters, k=3000)) for letters in ("ab", "ethan", "-=_*", "01")]
-    return [*runs, *unbroken, "".join(f" a{chr(point)}'s1" for point in draw.sample(points, 30_000))]
+    scripts = "".join(f" a{chr(point)}'s1" for point in draw.sample(points, 30_000))
+    return [*runs, *unbroken, scripts]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +73,8 @@ def test_pretokens_are_the_matches_of_the_pattern(texts):
 @given(TEXTS)
 def test_counts_and_ids_equal_the_libraries(ranks, merges, library_count, texts):
     assert count_tokens(batch(texts), merges).tolist() == list(map(library_count, texts))
-    assert [ids.tolist() for ids in encode_texts(batch(texts), ranks)] == list(map(library_ids, texts))
+    encoded = encode_texts(batch(texts), ranks)
+    assert [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
 
 
 def test_hard_texts(ranks, merges, library_count):
@@ -79,7 +87,8 @@ def test_hard_texts(ranks, merges, library_count):
 
 def test_counting_odd_rows(odd_documents, no_documents, merges, library_count):
     result = with_token_counts(with_extras(odd_documents, "n_tokens", "other"), merges)
-    expected = [(len((text or "").encode()), library_count(text), "extra") for _, text, *_ in ODD_ROWS]
+    texts = [text or "" for _, text, *_ in ODD_ROWS]
+    expected = [(len(text.encode()), library_count(text), "extra") for text in texts]
     assert values(result, "n_bytes", "n_tokens", "other") == expected
     assert plan_of(result).count("evaluate(") == 1 and "Exchange" not in plan_of(result)
     assert with_token_counts(no_documents, merges).collect() == []
@@ -97,7 +106,8 @@ def test_round_trip_of_odd_rows(odd_documents, no_documents, ranks):
 
 def test_damaged_input(spark, ranks):
     # The ids and the text are corrupted on purpose.
-    stored = [(None,), (b"\x01\x00\x00",), (b"\xff" * 4,), (np.array(library_ids("ok"), "<u4").tobytes(),)]
+    sound = np.array(library_ids("ok"), "<u4").tobytes()
+    stored = [(None,), (b"\x01\x00\x00",), (b"\xff" * 4,), (sound,)]
     decoded = with_decoded(spark.createDataFrame(stored, "token_ids binary").coalesce(1), ranks)
     assert values(decoded, "decoded") == [b"", None, None, b"ok"]
     invalid = spark.sql("SELECT cast(x'61ffe262' AS string) AS text")
@@ -117,7 +127,7 @@ def test_other_kinds_of_vocabulary_are_refused(tmp_path):
 def test_the_jobs(spark, sample_dir, library_count):
     texts = {each["doc_id"]: each["text"] for each in read_rows(sample_dir, "documents")}
     counts = {key: library_count(text) for key, text in texts.items()}
-    expected = [(key, len(texts[key].encode()), count, count > 512) for key, count in counts.items()]
+    expected = [(key, len(texts[key].encode()), n, n > 512) for key, n in counts.items()]
     assert_same_rows(jobs.token_counts(spark, sample_dir), expected)
 
     def digests(text):

@@ -28,7 +28,7 @@ def insulting(seed: int) -> str:
 def model(spark):
     rows = [row(100 + n, prose(80, n) if n % 8 else insulting(n)) for n in range(320)]
     labels = [(100 + n, None, int(n % 8 == 0)) for n in range(320)]
-    odd_labels = [(1, 0, 0), (2, 0, 1), (4, 0, None), (None, 0, 1), (7, 0, 0), (7, 0, 0), (99, 0, 1)]
+    odd_labels = [(1, 0, 0), (2, 0, 1), (4, 0, None), (None, 0, 1), *[(7, 0, 0)] * 2, (99, 0, 1)]
     table = with_extras(documents(spark, rows + ODD_ROWS), "label", "toxic", "draw")
     return train_toxicity(table, frame(spark, LABELS, labels + odd_labels))
 
@@ -47,15 +47,18 @@ def test_marginals_equal_the_sum_over_all_taggings(chains, coupling):
 
 
 def test_insults_are_located_also_at_the_end_of_a_long_text(spark, model):
-    texts = [f"{prose(words, 900)} 🙂 ZLÖRP, {prose(9, 901)} Grobnik! ba wuxbag" for words in (20, 30_000)]
+    ending = f"🙂 ZLÖRP, {prose(9, 901)} Grobnik! ba wuxbag"
+    texts = [f"{prose(words, 900)} {ending}" for words in (20, 30_000)]
     for found in with_toxicity(documents(spark, [row(1, text) for text in texts]), model).collect():
-        assert [found.text[each.start : each.end] for each in found.spans] == ["ZLÖRP", "Grobnik", "wuxbag"]
+        passages = [found.text[each.start : each.end] for each in found.spans]
+        assert passages == ["ZLÖRP", "Grobnik", "wuxbag"]
         assert found.score > 0.5
 
 
 def test_unseen_documents_are_filtered(spark, model):
     rows = [row(n, insulting(n) if n % 2 else prose(80, n)) for n in range(1000, 1100)]
-    assert values(keep_harmless(documents(spark, rows), model), "doc_id") == list(range(1000, 1100, 2))
+    kept = keep_harmless(documents(spark, rows), model)
+    assert values(kept, "doc_id") == list(range(1000, 1100, 2))
 
 
 def test_annotated_spans_teach_phrases_whose_words_are_harmless_alone(spark):

@@ -24,7 +24,8 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 
 def test_every_byte_and_its_place_count_in_a_long_word():
     blocks = ["abcdefgh", "ijklmnop", "qrstuvwx"]
-    words = [a + b + c + end for a in blocks for b in blocks for c in blocks for end in ("", "\x00")]
+    words = [a + b + c for a in blocks for b in blocks for c in blocks]
+    words += [word + "\x00" for word in words]
     assert len(set(split_words(batch(words)).hashes.values)) == len(words)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,7 +43,10 @@ class Output:
 
 
 def computed_columns(
-    source: Column, compute: Callable[[Ragged], Columns], columns: str, slice_bytes: int = SLICE_BYTES
+    source: Column,
+    compute: Callable[[Ragged], Columns],
+    columns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> dict[str, Column]:
     """Columns that `compute` derives, one value per row, from a non-null column of bytes.
 

@@ -55,13 +55,13 @@ def lower_unicode(texts: Ragged) -> Ragged:
 
 @cache
 def _flags_by_code_point() -> np.ndarray:
-    """Ask the tokenizer library's own regex engine, since each engine knows another Unicode version."""
+    """Ask the tokenizer's own regex engine, since engines differ in their Unicode version."""
     points = np.arange(_CODE_POINTS, dtype="<u4")
     everything = points[(points < 0xD800) | (points > 0xDFFF)].tobytes().decode("utf-32-le")
     plain = {bytes([value]): value for value in range(256)}
     table = np.zeros(_CODE_POINTS, np.uint8)
     for flag, pattern in _PATTERNS.items():
-        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=plain, special_tokens={})
+        probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=plain, special_tokens={})
         matching = bytes(probe.encode_ordinary(everything)).decode()
         table[np.frombuffer(matching.encode("utf-32-le"), "<u4")] |= flag
     return table

@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     at most. Hubs are reduced by partial aggregation, and since both sides of each join are stored
     tables, adaptive execution can split them there.
     """
-    ends = edges.select(F.greatest(*edges.columns).alias("child"), F.least(*edges.columns).alias("parent"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("child", "parent")
     links = _stored(ends)
     while not _are_stars(links):
         links = _stored(_large_star(_stored(_small_star(links))))

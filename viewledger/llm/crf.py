@@ -53,7 +53,8 @@ class Tagger:
     def marginals(self, terms: Terms) -> Ragged:
         """The probability that each term is tagged, given its whole text."""
         scores = self.bias + np.append(self.weights, 0)[_places(self.features, terms)].sum(axis=1)
-        tagged, _ = forward_backward(terms.numbers.with_values(scores[terms.numbers.values]), self.coupling)
+        chains = terms.numbers.with_values(scores[terms.numbers.values])
+        tagged, _ = forward_backward(chains, self.coupling)
         return terms.numbers.with_values(tagged)
 
 
@@ -84,7 +85,8 @@ def train_tagger(terms: Terms, tagged: np.ndarray) -> Tagger:
     places = _places(features, terms)
     featured = (places < len(features)).any(axis=1)
     batches = zip(
-        terms.numbers.slices(_TERMS_PER_STEP), terms.numbers.with_values(tagged).slices(_TERMS_PER_STEP)
+        terms.numbers.slices(_TERMS_PER_STEP),
+        terms.numbers.with_values(tagged).slices(_TERMS_PER_STEP),
     )
     batches = [(numbers, tags.values, _tagged_neighbours(tags)) for numbers, tags in batches]
 

@@ -46,7 +46,7 @@ class Rule:
 
 
 def learn_rules(features: Mapping[str, np.ndarray], positive: np.ndarray) -> list[Rule]:
-    """Rules that cover the positive rows, those for the most rows first. None without both classes."""
+    """Rules that cover the positive rows, in the order learned. None without both classes."""
     rules, failures = [], 0
     left = np.ones(len(positive), bool)
     while failures < _FOLDS and (left & positive).any():
@@ -76,11 +76,13 @@ def _every_third(rows: np.ndarray, shift: int) -> np.ndarray:
     return rows & (np.cumsum(rows) % _FOLDS == shift)
 
 
-def _grow(features: Mapping[str, np.ndarray], positive: np.ndarray, rows: np.ndarray) -> list[Condition]:
+def _grow(
+    features: Mapping[str, np.ndarray], positive: np.ndarray, rows: np.ndarray
+) -> list[Condition]:
     """Add the most informative condition until no negative row is covered or none helps."""
     conditions = []
     while (rows & positive).any() and (rows & ~positive).any():
-        splits = [_best_split(name, values[rows], positive[rows]) for name, values in features.items()]
+        splits = [_best_split(name, features[name][rows], positive[rows]) for name in features]
         gain, _, condition = max(splits, key=lambda split: split[:2])
         if gain <= 0:
             break
@@ -112,7 +114,10 @@ def _best_split(
 
 
 def _prune(
-    conditions: list[Condition], features: Mapping[str, np.ndarray], positive: np.ndarray, rows: np.ndarray
+    conditions: list[Condition],
+    features: Mapping[str, np.ndarray],
+    positive: np.ndarray,
+    rows: np.ndarray,
 ) -> Rule:
     """The shortest beginning of the rule that is best on rows that it was not grown on."""
 

@@ -60,7 +60,7 @@ class MinHash:
 
     def _compute(self, texts: Ragged) -> Columns:
         minima = _densified(self._bin_minima(shingles(texts, self.shingle_words)))
-        # Bins that borrow the same hash must not share their low bits, or they would match together.
+        # Bins that borrow the same hash get different low bits, or they would all match at once.
         low_bits = scramble(minima, np.arange(1, self.bins + 1)) & np.uint64((1 << self.bits) - 1)
         shifts = np.arange(0, 64, self.bits, dtype=np.uint64)
         packed = np.bitwise_or.reduce(low_bits.reshape(-1, len(shifts)) << shifts, axis=1)
@@ -76,7 +76,7 @@ class MinHash:
 
 
 def with_fingerprints(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Add `fingerprint` to every row, without a shuffle. See `MinHash.fingerprint` for odd texts."""
+    """Add `fingerprint`, as `MinHash.fingerprint` defines it, to every row, without a shuffle."""
     return documents.withColumn("fingerprint", minhash.fingerprint("text"))
 
 
@@ -105,6 +105,6 @@ def _densified(minima: np.ndarray) -> np.ndarray:
 
 @cache
 def _probe_sequences(bins: int) -> np.ndarray:
-    """Row `i` is the hashed order in which bin `i` tries all bins. It is the same for every text."""
+    """Row `i` is the hashed order in which bin `i` tries all bins, the same for every text."""
     draws = scramble(np.arange(bins * bins, dtype=np.uint64), 1)
     return np.argsort(draws.reshape(bins, bins), axis=1)

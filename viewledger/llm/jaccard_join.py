@@ -35,7 +35,7 @@ def link_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     task_shingles: int = 500_000,
 ) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` and `n_links` for every row; other columns are ignored.
+    """`doc_id`, `n_shingles`, `component_id` and `n_links` of every row, and no other column.
 
     A document's set holds its different shingles, with A-Z lower-cased. A text with fewer words
     than a shingle is one shingle. Two rows are linked if their intersection is at least
@@ -53,10 +53,12 @@ def link_near_duplicates(
     copies = materialize(
         members.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
+        .agg(F.min("doc_id"), F.count("*"), F.max("n_shingles"))
+        .toDF("set_key", "first_id", "copies", "size")
     )
     weight = copies.agg(F.sum(F.col("size") + _SET_OVERHEAD)).first()[0] or 0
-    chunks = max(math.ceil(weight / task_shingles), documents.sparkSession.sparkContext.defaultParallelism)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    chunks = max(math.ceil(weight / task_shingles), cores)
     sets = materialize(joinable_sets(documents, shingle_words, threshold, chunks))
     forests = materialize(_search_tiles(_tiles(sets, threshold, task_shingles), threshold))
 
@@ -116,7 +118,8 @@ def _tiles(sets: DataFrame, threshold: Threshold, task_shingles: int) -> DataFra
         .agg(
             F.least(F.ceil(F.sum(weight) / task_shingles), F.count("*")).alias("columns"),
             F.least(
-                F.ceil(F.sum(F.when(F.col("indexed"), weight)) / task_shingles), F.count_if("indexed")
+                F.ceil(F.sum(F.when(F.col("indexed"), weight)) / task_shingles),
+                F.count_if("indexed"),
             ).alias("rows"),
         )
     )
@@ -157,7 +160,7 @@ def _search_tiles(tiles: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _search_tile(table: pa.Table, threshold: Threshold) -> Columns:
-    """For each linked set, the lowest set that it reaches here and the rows it gains as partners."""
+    """For each linked set, the lowest set that it reaches here and the partner rows it gains."""
     table = table.sort_by([("size", "ascending"), ("set_id", "ascending")])
     ids, sizes, copies, probing, indexed = (
         table[name].to_numpy() for name in ("set_id", "size", "copies", "probing", "indexed")
@@ -168,7 +171,8 @@ def _search_tile(table: pa.Table, threshold: Threshold) -> Columns:
         for under in map(Ragged.from_lists, (table["probes_under"], table["indexed_under"]))
     )
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
-    for row, found in Tile(Ragged.from_lists(table["tokens"]), sizes, indexed, threshold).answers(probing):
+    tile = Tile(Ragged.from_lists(table["tokens"]), sizes, indexed, threshold)
+    for row, found in tile.answers(probing):
         if (roots[found] != roots[row]).any():
             reached = np.append(roots[found], roots[row])
             roots[np.isin(roots, reached)] = reached.min()
@@ -189,7 +193,7 @@ def _linked_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
         .agg(F.sum("links").alias("links"))
         .join(sets.select("set_id", "set_key", "first_id"), "set_id")
         .join(components, "set_id", "left")
-        .select("set_key", "first_id", "links", F.coalesce("component", "set_id").alias("component"))
+        .selectExpr("set_key", "first_id", "links", "coalesce(component, set_id) AS component")
     )
     names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
     return linked.join(names, "component").select("set_key", "component_id", "links")

@@ -17,7 +17,12 @@ from viewledger.llm.statistics import COUNTS, with_statistics
 from viewledger.llm.token_counts import with_token_counts
 from viewledger.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity, with_toxicity
 from viewledger.llm.tree_encoding import with_token_ids
-from viewledger.llm.vocabulary import Vocabulary, read_rank_file, read_tokenizer_json, tokenizer_file
+from viewledger.llm.vocabulary import (
+    Vocabulary,
+    read_rank_file,
+    read_tokenizer_json,
+    tokenizer_file,
+)
 from viewledger.sizes import spread_for_parsing
 from viewledger.sources.files import materialize, scratch_folder
 from viewledger.sources.tables import read_as_delivered
@@ -52,14 +57,18 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as sequences of 2,048 token ids, and return them as read back.
 
     Without `output_dir` they go to a shared scratch folder that lasts as long as the application.
     """
     packer = Packer(training_vocabulary(tokenizer_dir))
-    return packer.write(read_documents(spark, tables_dir), output_dir or scratch_folder(spark, "packed"))
+    output_dir = output_dir or scratch_folder(spark, "packed")
+    return packer.write(read_documents(spark, tables_dir), output_dir)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +86,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document passes the base rules and the learned ones, and if not, why."""
     documents = read_documents(spark, tables_dir)
-    judged = with_verdicts(documents, learn_quality_rules(documents, read_labels(spark, tables_dir)))
+    rules = learn_quality_rules(documents, read_labels(spark, tables_dir))
+    judged = with_verdicts(documents, rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
@@ -88,12 +98,14 @@ def token_counts(
     """Each document's bytes and tokens, and whether it overflows a context of `limit` tokens."""
     vocabulary = read_tokenizer_json(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     counted = with_token_counts(read_documents(spark, tables_dir), vocabulary)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely each document is of good quality. A third of the labels is held out of training."""
-    statistics = materialize(with_statistics(read_documents(spark, tables_dir)).select("doc_id", *COUNTS))
+    """How likely each document is of good quality. A third of the labels is held out."""
+    documents = read_documents(spark, tables_dir)
+    statistics = materialize(with_statistics(documents).select("doc_id", *COUNTS))
     held_out = _fold(3) == 1
     model = train_quality_classifier(statistics, read_labels(spark, tables_dir).where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -106,7 +118,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_near_duplicates(read_documents(spark, tables_dir))
 
 
-def encoding_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encoding_digests(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Checksums of each document's token ids and of the bytes that they decode to."""
     vocabulary = training_vocabulary(tokenizer_dir)
     return with_token_ids(read_documents(spark, tables_dir), vocabulary, decode=True).select(

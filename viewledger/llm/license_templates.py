@@ -48,9 +48,9 @@ the MPL was not distributed with this file, You can obtain one at
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 _GNU = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your
-option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License, or
+(at your option) any later version.
 """
 _GNU_SHORT = "This work is licensed under the {name}, version {version}."
 
@@ -82,7 +82,9 @@ TEMPLATES = (
     Template("BSD-3-Clause", PERMISSIVE, _BSD + _BSD_THIRD_CLAUSE, "endorse"),
     Template("BSD-3-Clause", PERMISSIVE, "Licensed under the BSD 3-Clause License.", "BSD 3"),
     Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache"),
-    Template("Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0.", "Apache 2"),
+    Template(
+        "Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0.", "Apache 2"
+    ),
     Template("Unlicense", PERMISSIVE, _UNLICENSE, "unencumbered"),
     Template("CC0-1.0", PERMISSIVE, "This work is marked with CC0 1.0 Universal.", "CC0"),
     Template("MPL-2.0", COPYLEFT, _MOZILLA, "Mozilla"),

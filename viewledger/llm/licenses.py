@@ -104,8 +104,10 @@ class _Scanner:
         best = [{"license": None, "category": None, "coverage": 0.0}] * len(texts)
         for row, candidates in found.items():
             described = self._describe(_without_overlaps(candidates), terms, row)
-            matches[row], best[row] = sorted(described, key=lambda each: each["start"]), described[0]
-        summary = {name: [each[name] for each in best] for name in ("license", "category", "coverage")}
+            matches[row] = sorted(described, key=lambda each: each["start"])
+            best[row] = described[0]
+        names = ("license", "category", "coverage")
+        summary = {name: [each[name] for each in best] for name in names}
         return {**summary, "matches": matches}
 
     def _numbered(self, terms: Spans) -> Ragged:
@@ -127,9 +129,10 @@ class _Scanner:
                 aligned = {pattern.words[there] for _, there in pairs}
                 if len(pairs) >= pattern.needed and pattern.keys <= aligned:
                     first, last = start + pairs[0][0], start + pairs[-1][0]
-                    missing, inserted = len(pattern.words) - len(pairs), last + 1 - first - len(pairs)
-                    coverage = len(pairs) / len(pattern.words)
-                    yield row, _Match(missing + inserted - len(pairs), number, first, last, coverage)
+                    missing = len(pattern.words) - len(pairs)
+                    inserted = last + 1 - first - len(pairs)
+                    penalty = missing + inserted - len(pairs)
+                    yield row, _Match(penalty, number, first, last, len(pairs) / len(pattern.words))
                     matched_until = last + 1
 
     def _describe(self, matches: list[_Match], terms: Spans, row: int) -> list[dict]:

@@ -31,7 +31,7 @@ def fixed_weights(weights: Mapping[str | None, float]) -> Weights:
     """The given weight for each source, and 0 for those that are not named."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights cannot be negative")
-    named = [F.when(F.col("source").eqNullSafe(name), float(each)) for name, each in weights.items()]
+    named = [F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights]
     return lambda sources: sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
 
 
@@ -50,7 +50,11 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 
 
 def allot_words(
-    documents: DataFrame, weights: Weights, total: int | None = None, max_epochs: int = 3, seed: int = 0
+    documents: DataFrame,
+    weights: Weights,
+    total: int | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
     """How many words the mix takes from each row, repeats counted.
 
@@ -67,9 +71,13 @@ def allot_words(
 
 
 def mix_documents(
-    documents: DataFrame, weights: Weights, total: int | None = None, max_epochs: int = 3, seed: int = 0
+    documents: DataFrame,
+    weights: Weights,
+    total: int | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
-    """The mix that `allot_words` describes: each row, with all its columns, as often as it is taken.
+    """The mix that `allot_words` describes: each whole row as often as it is taken.
 
     The copy on which a source's budget runs out has its `text` cut after the last word taken.
     """
@@ -98,7 +106,8 @@ def _measures(seed: int) -> list[Column]:
 
 def _words_in_last_epoch() -> Column:
     before_cut = F.when(F.col("key") < F.col("cut_key"), F.col("size"))
-    return before_cut.when(F.col("key") == F.col("cut_key"), F.least("size", "cut_words")).otherwise(0)
+    at_cut = F.col("key") == F.col("cut_key")
+    return before_cut.when(at_cut, F.least("size", "cut_words")).otherwise(0)
 
 
 def _plan(sized: DataFrame, weights: Weights, total: int | None, max_epochs: int) -> DataFrame:
@@ -108,7 +117,8 @@ def _plan(sized: DataFrame, weights: Weights, total: int | None, max_epochs: int
     figures = F.sum("size").alias("source_size"), F.count("*").alias("rows")
     sources = materialize(sized.groupBy("source_key", "source").agg(*figures))
     all_words, most_rows = sources.agg(F.sum("source_size"), F.max("rows")).first()
-    targets = _with_targets(weights(sources), (all_words or 0) if total is None else total, max_epochs)
+    total = (all_words or 0) if total is None else total
+    targets = _with_targets(weights(sources), total, max_epochs)
     budgets = targets.withColumn("budget", F.floor(F.col("target") + 0.5)).select(
         "source_key",
         "source_size",
@@ -122,7 +132,7 @@ def _plan(sized: DataFrame, weights: Weights, total: int | None, max_epochs: int
 
 
 def _with_targets(sources: DataFrame, total: int, max_epochs: int) -> DataFrame:
-    """Share the total by weight, and share again what full sources cannot take, until none fills."""
+    """Share the total by weight, and again what full sources cannot take, until no more fill."""
     weight, cap = F.col("weight"), F.col("source_size") * max_epochs
     share, full_before = F.lit(0.0), -1
     while True:

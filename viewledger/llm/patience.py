@@ -53,7 +53,7 @@ def _align(text: Sequence, template: Sequence, ours: range, theirs: range) -> li
 
 
 def _anchors(text: Sequence, template: Sequence, ours: range, theirs: range) -> list[Pair]:
-    """The unique shared words that are in order, or else the first place of the rarest shared one."""
+    """The unique shared words that are in order, or else the first of the rarest shared word."""
     counts = Counter(text[at] for at in ours) + Counter(template[at] for at in theirs)
     first_place = {template[at]: at for at in reversed(theirs)}
     shared = [(at, first_place[text[at]]) for at in ours if text[at] in first_place]

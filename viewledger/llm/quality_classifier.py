@@ -91,7 +91,8 @@ def train_quality_classifier(
     weights = inverse @ moments
 
     def fit_and_leverage(mapped: np.ndarray) -> dict[str, np.ndarray]:
-        return {"fit": mean + mapped @ weights, "leverage": ((mapped @ inverse) * mapped).sum(axis=1)}
+        leverage = ((mapped @ inverse) * mapped).sum(axis=1)
+        return {"fit": mean + mapped @ weights, "leverage": leverage}
 
     own = _of_mapped(F.col("vector"), mapping, fit_and_leverage, "fit double, leverage double")
     left_out = (own["fit"] - own["leverage"] * F.col("label")) / (1 - own["leverage"])

@@ -31,7 +31,8 @@ def learn_quality_rules(
     named = features()
     columns = [value.alias(name) for name, value in named.items()]
     table = with_statistics(sample).select("draw", "label", *columns).toArrow().sort_by("draw")
-    return learn_rules({name: table[name].to_numpy() for name in named}, table["label"].to_numpy() == 0)
+    bad = table["label"].to_numpy() == 0
+    return learn_rules({name: table[name].to_numpy() for name in named}, bad)
 
 
 def rejection_reason(rules: Sequence[Rule]) -> Column:

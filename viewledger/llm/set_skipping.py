@@ -49,7 +49,9 @@ class Tile:
     set has may be left out, as long as they come first in that order and count in `sizes`.
     """
 
-    def __init__(self, tokens: Ragged, sizes: np.ndarray, indexed: np.ndarray, threshold: Threshold):
+    def __init__(
+        self, tokens: Ragged, sizes: np.ndarray, indexed: np.ndarray, threshold: Threshold
+    ):
         universe, numbers = np.unique(tokens.values, return_inverse=True)
         self._sets, self._sizes, self._indexed = tokens.with_values(numbers), sizes, indexed
         self._threshold = threshold
@@ -76,7 +78,8 @@ class Tile:
             return candidates
         theirs = self._sets.take(candidates)
         overlaps = theirs.sums(self._members(row)[theirs.values])
-        return candidates[self._threshold.is_met(overlaps, self._sizes[row], self._sizes[candidates])]
+        similar = self._threshold.is_met(overlaps, self._sizes[row], self._sizes[candidates])
+        return candidates[similar]
 
     def _derive(self, answered: int, followers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         base, in_base = self._sets[answered], self._members(answered)
@@ -132,7 +135,8 @@ class _BlockIndex:
 
         sizes = self._blocks[blocks] % self._radix
         needed = -(-(size + sizes) * percent // (100 + percent))
-        entries = _between(self._entries, blocks * self._radix, blocks * self._radix + sizes - needed)
+        firsts = blocks * self._radix
+        entries = _between(self._entries, firsts, firsts + sizes - needed)
         return np.flatnonzero(np.bincount(self._owners[entries]))
 
 

@@ -7,7 +7,7 @@ largest step of a similarity join, so it is done on packed arrays instead of a r
    smaller than their hashes.
 2. Each chunk counts its own shingles and sends a 32-bit mark and a count for each to the bucket
    that owns that range of hashes. A shingle in a third of all sets costs one entry per chunk.
-3. Each bucket adds up the counts and replies with one byte per entry, the shingle's frequency class.
+3. Each bucket adds up the counts and replies with one byte per entry, its frequency class.
 
 Marks that collide make a shingle look more frequent, to every chunk alike. That affects only the
 order, and any one order gives the same join.
@@ -50,7 +50,8 @@ def joinable_sets(documents: DataFrame, width: int, threshold: Threshold, chunks
     requests = Output("bucket bigint, chunk bigint, marks binary, counts binary")
     replies = Output("chunk bigint, bucket bigint, classes binary")
     sets = Output(
-        "set_id bigint, set_key binary, size bigint, copies bigint, first_id bigint, tokens array<bigint>"
+        "set_id bigint, set_key binary, size bigint, copies bigint, first_id bigint, "
+        "tokens array<bigint>"
     )
 
     def count_chunk(chunk: pa.Table) -> pa.Table:
@@ -70,7 +71,8 @@ def joinable_sets(documents: DataFrame, width: int, threshold: Threshold, chunks
 
 def _sets(texts: Ragged, width: int) -> Ragged:
     hashed = (shingles(part, width) for part in texts.slices(SLICE_BYTES))
-    return Ragged.stack([each.with_values(each.values >> 64 - _HASH_BITS).as_sets() for each in hashed])
+    shortened = (each.with_values(each.values >> (64 - _HASH_BITS)) for each in hashed)
+    return Ragged.stack([each.as_sets() for each in shortened])
 
 
 def _summaries(texts: Ragged, width: int) -> Columns:
@@ -100,13 +102,19 @@ def _chunked_texts(documents: DataFrame, width: int, chunks: int) -> DataFrame:
         .withColumn("chunk", F.pmod(F.xxhash64("set_key"), F.lit(chunks)))
         .repartition("chunk")
         .groupBy("chunk", "set_key")
-        .agg(F.sum("copies").alias("copies"), F.min("first_id").alias("first_id"), F.first("text").alias("text"))
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.min("first_id").alias("first_id"),
+            F.first("text").alias("text"),
+        )
     )
 
 
 def _count_chunk(chunk: pa.Table, width: int, buckets: int) -> Columns:
-    hashes, counts = np.unique(_sets(Ragged.from_binary(chunk["text"]), width).values, return_counts=True)
-    owners, lengths = np.unique((hashes >> _HASH_BITS - 32) * np.uint64(buckets) >> 32, return_counts=True)
+    sets = _sets(Ragged.from_binary(chunk["text"]), width)
+    hashes, counts = np.unique(sets.values, return_counts=True)
+    top_bits = hashes >> (_HASH_BITS - 32)
+    owners, lengths = np.unique((top_bits * np.uint64(buckets)) >> 32, return_counts=True)
     return {
         "bucket": owners,
         "chunk": np.full(len(owners), chunk["chunk"][0].as_py()),
@@ -133,7 +141,8 @@ def _order_chunk(chunk: pa.Table, answers: pa.Table, width: int, threshold: Thre
     classes = Ragged.from_binary(answers.sort_by("bucket")["classes"]).values[places]
     tokens = sets.with_values(sets.values.view(np.int64) | classes.astype(np.int64) << _HASH_BITS)
     shared = tokens.where(classes > 0)
-    rows = np.flatnonzero(threshold.in_probe_prefix(shared.lengths, sets.lengths) & (sets.lengths > 0))
+    shares_enough = threshold.in_probe_prefix(shared.lengths, sets.lengths)
+    rows = np.flatnonzero(shares_enough & (sets.lengths > 0))
     return {
         "set_id": chunk["chunk"][0].as_py() << 32 | rows,
         "size": sets.lengths[rows],

@@ -46,7 +46,8 @@ class ToxicityModel:
     def assess(self, texts: Ragged) -> Columns:
         terms = split_terms(texts)
         marginals = self.tagger.marginals(Terms.of(terms))
-        return {"score": _logistic(_summary(marginals) @ self.curve), "spans": _spans(terms, marginals)}
+        scores = _logistic(_summary(marginals) @ self.curve)
+        return {"score": scores, "spans": _spans(terms, marginals)}
 
 
 def train_toxicity(
@@ -83,7 +84,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumns(_assessment(model))
 
 
-def keep_harmless(documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+def keep_harmless(
+    documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM
+) -> DataFrame:
     """The rows that score below `toxic_from`, with all their columns as they were."""
     return documents.where(_assessment(model)["score"] < toxic_from)
 
@@ -117,7 +120,8 @@ def _inside_passages(terms: Spans, passages: list[list[dict] | None]) -> np.ndar
     tagged = terms.hashes.with_values(np.zeros(len(starts), bool))
     for own_tags, own_starts, own in zip(tagged, tagged.with_values(starts), passages):
         for passage in filter(None, own or []):
-            own_tags |= (own_starts >= (passage["start"] or 0)) & (own_starts < (passage["end"] or 0))
+            start, end = passage["start"] or 0, passage["end"] or 0
+            own_tags[(own_starts >= start) & (own_starts < end)] = True
     return tagged.values
 
 
@@ -130,7 +134,8 @@ def _with_cues(terms: Terms, toxic: np.ndarray) -> np.ndarray:
     """
     numbers, lengths = terms.numbers.values, terms.numbers.lengths
     in_toxic = np.repeat(toxic, lengths)
-    contexts = scramble(scramble(numbers.view(np.uint64), np.roll(numbers, 1)), np.roll(numbers, -1))
+    contexts = scramble(numbers.view(np.uint64), np.roll(numbers, 1))
+    contexts = scramble(contexts, np.roll(numbers, -1))
     fresh = ~pd.Index(contexts ^ in_toxic).duplicated()
     places, features = pd.factorize(terms.features.ravel())
 
@@ -140,7 +145,8 @@ def _with_cues(terms: Terms, toxic: np.ndarray) -> np.ndarray:
 
     clean, tagged = fresh & ~in_toxic, np.zeros_like(in_toxic)
     for _ in range(_CUE_PASSES):
-        suspect = fresh & np.repeat(toxic & (terms.numbers.sums(tagged) < _EXPLAINING_TERMS), lengths)
+        unexplained = toxic & (terms.numbers.sums(tagged) < _EXPLAINING_TERMS)
+        suspect = fresh & np.repeat(unexplained, lengths)
         if not (suspect.any() and clean.any()):
             break
         evidence = _cue_evidence(uses(suspect), uses(clean), suspect.sum() / clean.sum())
@@ -157,7 +163,8 @@ def _cue_evidence(suspect: np.ndarray, clean: np.ndarray, usual_odds: float) ->
 
 def _summary(marginals: Ragged) -> np.ndarray:
     evidence = np.log1p(marginals.sums(marginals.values**2))
-    return np.column_stack([np.ones(len(marginals)), evidence, np.log1p(marginals.lengths / _TYPICAL_TERMS)])
+    length = np.log1p(marginals.lengths / _TYPICAL_TERMS)
+    return np.column_stack([np.ones(len(marginals)), evidence, length])
 
 
 def _fit_curve(summaries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -183,5 +190,6 @@ def _spans(terms: Spans, marginals: Ragged) -> pa.Array:
     bounds = np.stack([terms.starts[runs.starts], terms.ends[runs.ends - 1]])
     starts, ends = character_offsets(terms.texts, rows, bounds)
     probabilities = inside.sums(inside.values) / inside.lengths
-    spans = pa.StructArray.from_arrays([starts, ends, probabilities], ["start", "end", "probability"])
+    names = ["start", "end", "probability"]
+    spans = pa.StructArray.from_arrays([starts, ends, probabilities], names)
     return pa.LargeListArray.from_arrays(np.searchsorted(runs.starts, marginals.offsets), spans)

@@ -35,10 +35,13 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary, decode: bool =
     def compute(texts: Ragged) -> Columns:
         ids = encode_texts(texts, vocabulary)
         columns = {"n_tokens": ids.lengths, "token_ids": ids.to_binary()}
-        return {**columns, "decoded": decode_ids(ids, vocabulary).to_binary()} if decode else columns
+        if decode:
+            columns["decoded"] = decode_ids(ids, vocabulary).to_binary()
+        return columns
 
     schema = "n_tokens bigint, token_ids binary" + (", decoded binary" if decode else "")
-    return documents.withColumns(computed_columns(utf8("text"), compute, schema, ENCODING_SLICE_BYTES))
+    columns = computed_columns(utf8("text"), compute, schema, ENCODING_SLICE_BYTES)
+    return documents.withColumns(columns)
 
 
 def with_decoded(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

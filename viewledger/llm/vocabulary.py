@@ -37,7 +37,8 @@ class Vocabulary:
         In each step every sequence merges its own lowest-ranked pair, and those without a pair
         leave the arrays. A sequence takes one step for each different merge in it.
         """
-        symbols, lengths, rows = self.byte_ids[pieces.values], pieces.lengths, np.arange(len(pieces))
+        symbols, lengths = self.byte_ids[pieces.values], pieces.lengths
+        rows = np.arange(len(pieces))
         ranks, changed = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
         finished, finished_rows = [Ragged.from_lengths(symbols[:0], lengths[:0])], [rows[:0]]
         while len(rows):
@@ -146,7 +147,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition["normalizer"]
         and not any(model.get(option) for option in model_options)
-        and not any(token[option] for token in definition["added_tokens"] for option in token_options)
+        and not any(token[name] for token in definition["added_tokens"] for name in token_options)
     )
 
 

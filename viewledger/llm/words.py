@@ -98,7 +98,7 @@ def split_terms(texts: Ragged) -> Spans:
 
 
 def window_hashes(words: Ragged, width: int) -> Ragged:
-    """A hash of every `width` consecutive words. A shorter text is one window, an empty one none."""
+    """A hash of every `width` consecutive words. Fewer words are one window, and none are none."""
     padded = np.insert(words.values, np.repeat(words.offsets[1:], width - 1), 0)
     count = max(len(padded) - width + 1, 0)
     combined = padded[:count].copy()
