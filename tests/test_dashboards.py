@@ -48,3 +48,8 @@ def test_tiers_go_on_until_no_video_stands_out(spark, at_any_size):
     views = [4**tier for tier in range(6) for _ in range(8 ** (5 - tier))]
     tiers = viral_tiers(videos_with(spark, views=views)).select("views", "tier").distinct()
     assert dict(values(tiers)) == {4**tier: tier for tier in range(6)}
+
+
+def test_tiers_compare_with_the_exact_mean(spark):
+    tiers = viral_tiers(videos_with(spark, views=[0, 0, 2**54 - 1, 2**54 + 1]))
+    assert values(tiers.sort("video_id"), "tier") == [0, 0, 0, 1]

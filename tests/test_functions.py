@@ -6,7 +6,12 @@ import pytest
 
 from tests.support import at, frame, settings
 from viewledger.functions.bodies import items_of, paging_of
-from viewledger.functions.durations import duration_band, duration_seconds, duration_text
+from viewledger.functions.durations import (
+    duration_band,
+    duration_iso,
+    duration_seconds,
+    duration_text,
+)
 from viewledger.functions.metrics import like_rate
 from viewledger.functions.numbers import parse_integer, rounded_mean, total
 from viewledger.functions.times import days_between, months_before, parse_rfc3339, time_literal
@@ -52,6 +57,11 @@ def test_duration_text(spark):
     assert_maps(spark, duration_text, "bigint", cases)
 
 
+def test_duration_iso(spark):
+    cases = {93784: "P1DT2H3M4S", 604800: "P7D", 0: "PT0S", 3601: "PT1H1S", -1: None, None: None}
+    assert_maps(spark, duration_iso, "bigint", cases)
+
+
 def test_duration_band_counts_both_bounds_as_medium(spark):
     cases = {0: "short", 1799: "short", 1800: "medium", 3600: "medium", 3601: "long", None: None}
     assert_maps(spark, duration_band, "bigint", cases)
@@ -62,8 +72,11 @@ def test_parse_rfc3339(spark):
         "2018-11-04T00:30:00Z": at("2018-11-04 00:30:00"),
         "2024-01-01T00:15:00+05:30": at("2023-12-31 18:45:00"),
         "2023-12-31t23:45:00.1234567-00:30": at("2024-01-01 00:15:00.123456"),
+        "2016-12-31T23:59:60Z": at("2017-01-01"),
+        "1990-12-31T15:59:60.5-08:00": at("1991-01-01 00:00:00.5"),
     }
     bad = ["2025-02-30T10:00:00Z", "2024-05-01T25:61:00Z", "2024-05-01T10:00:00", "2024-05-01", ""]
+    bad += ["2016-12-30T23:59:60Z", "2016-12-31T12:00:60Z", "2016-12-31T23:59:61Z"]
     assert_maps(spark, parse_rfc3339, "string", good | dict.fromkeys([*bad, None]))
 
 
@@ -71,6 +84,7 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     # The broken bodies are made up for the test.
     readable = ["{}", ' {"items": [1]}\n', '{"items": 5}', '{"complete": 1, "flaw": 2}']
     broken = ["", "null", "[{}]", "{} x", "{}{}", "{}}", "{'a': 1}", '{"a": NaN}', '{"a": [1,]}']
+    broken += ['{"items":[{"id":"a"}]},"etag":"x"', "{},{}", '{}],"x":[{}', "{}]}", "{},", '""']
     cases = dict.fromkeys(readable, True) | dict.fromkeys([*broken, None], False)
     assert_maps(spark, lambda body: paging_of(body).isNotNull(), "string", cases)
 

@@ -55,3 +55,12 @@ def test_a_channel_of_4380_videos_is_planned_at_177_units(spark):
         (False, 2, 179),
         (True, 2, 179),
     ]
+
+
+def test_a_cost_beyond_64_bits_makes_its_totals_null(spark):
+    absurd = {"endpoint": "search.list", "quantity": 2**62, "called_at": "2026-01-01 12:00"}
+    calls = costed(spark, [{}, absurd, *[{"run_id": 2, "key_id": 2, "quantity": 2**62}] * 2])
+    usage = values(quota.quota_usage(calls), "api_calls", "quota_used", "quota_left", "alert")
+    assert usage == [(2, None, None, "critical")] * 2
+    days = quota.daily_quota_by_key(calls).where("key_id = 1")
+    assert values(days, "quota_used", "exhausted_at") == [(None, at("2026-01-01 12:00"))]

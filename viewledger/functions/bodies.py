@@ -1,5 +1,7 @@
 """Reading the JSON bodies of API responses."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,21 +12,23 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+# A key that no body can guess, and so cannot imitate the wrapper with.
+_SEAL = f"seal_{token_hex(8)}"
 
 
 def parse_body(body: ColumnOrName, fields: str) -> Column:
     """The given top-level fields; null unless the body is exactly one valid JSON object.
 
-    `from_json` stops reading at the end of the first value, so the body is wrapped in an outer
-    object: text that trails the body then keeps the parser from reaching `complete`.
+    `from_json` stops reading at the end of the first value, so the body is wrapped as the first of
+    two array elements. Any text around the body keeps the sealed element from coming second.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    schema = f"body struct<{fields}>, complete boolean, flaw string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, flaw string"
     sound = F.filter(
         F.array(F.from_json(wrapped, schema, _STRICT_JSON)),
-        lambda parsed: parsed["complete"] & parsed["flaw"].isNull(),
+        lambda parsed: F.get(parsed[_SEAL], 1)[_SEAL] & parsed["flaw"].isNull(),
     )
-    return F.get(sound, 0)["body"]
+    return F.get(F.get(sound, 0)[_SEAL], 0)
 
 
 def items_of(body: ColumnOrName) -> Column:

@@ -44,6 +44,21 @@ def duration_text(seconds: ColumnOrName) -> Column:
     return F.when(seconds >= 0, text)
 
 
+def duration_iso(seconds: ColumnOrName) -> Column:
+    """Seconds as 'P1DT2H3M4S', in the largest units and without zeros; null if negative."""
+    seconds = as_column(seconds)
+
+    def part(within: Column, unit: int, letter: str) -> Column:
+        count = F.call_function("div", within, F.lit(unit))
+        return F.when(count > 0, F.concat(count.cast("string"), F.lit(letter)))
+
+    of_day = seconds % SECONDS_PER_DAY
+    time = [part(of_day, 3600, "H"), part(seconds % 3600, 60, "M"), part(seconds % 60, 1, "S")]
+    days = part(seconds, SECONDS_PER_DAY, "D")
+    spelled = F.concat_ws("", F.lit("P"), days, F.when(of_day > 0, "T"), *time)
+    return F.when(seconds > 0, spelled).when(seconds == 0, "PT0S")
+
+
 def duration_band(
     seconds: ColumnOrName, medium_from: int = MEDIUM_FROM_S, medium_to: int = MEDIUM_TO_S
 ) -> Column:

@@ -14,6 +14,7 @@ _RFC_3339 = (
     r"\A(\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?)"
     r"(?:[Zz]|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z"
 )
+_SECONDS_AT = len("yyyy-MM-ddTHH:mm:s")
 
 
 def time_literal(moment: datetime) -> Column:
@@ -29,10 +30,16 @@ def months_before(moment: datetime, months: int) -> datetime:
 
 
 def parse_rfc3339(text: ColumnOrName) -> Column:
-    """An RFC 3339 time in UTC; null for other text and for impossible dates."""
-    local = F.translate(F.regexp_extract(text, _RFC_3339, 1), "t", "T").try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, _RFC_3339, 2)
-    return F.when(offset == "", local).otherwise(local - offset.cast("interval hour to minute"))
+    """An RFC 3339 time in UTC; null for other text and for impossible dates.
+
+    A leap second, which can only end a month, becomes the second that follows it.
+    """
+    text = as_column(text)
+    second = F.expr("INTERVAL 1 SECOND")
+    after_leap = _in_utc(F.overlay(text, F.lit("59"), _SECONDS_AT)) + second
+    begins_month = after_leap < month_of(after_leap).cast("timestamp_ntz") + second
+    is_leap = F.substring(text, _SECONDS_AT, 2) == "60"
+    return F.when(~is_leap, _in_utc(text)).when(is_leap & begins_month, after_leap)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -69,3 +76,9 @@ def half_year_start(half_year: ColumnOrName) -> Column:
 def half_year_label(half_year: ColumnOrName) -> Column:
     half = (as_column(half_year) % 2 + 1).cast("string")
     return F.concat(year_label(F.shiftright(half_year, 1)), F.lit("-H"), half)
+
+
+def _in_utc(text: Column) -> Column:
+    local = F.translate(F.regexp_extract(text, _RFC_3339, 1), "t", "T").try_cast("timestamp_ntz")
+    offset = F.regexp_extract(text, _RFC_3339, 2)
+    return F.when(offset == "", local).otherwise(local - offset.cast("interval hour to minute"))

@@ -1,5 +1,6 @@
 """What API calls cost, and how close runs and keys come to the daily quota."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.metrics import video_count
-from viewledger.functions.numbers import percent
+from viewledger.functions.numbers import as_double, percent, total
 from viewledger.functions.times import months_before, time_literal
 from viewledger.operators.groups import Groups, lookup
 from viewledger.operators.listings import PAGE_SIZE
@@ -26,11 +27,15 @@ COLLECTION_INTERVAL_MONTHS = 6
 
 
 def costed_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
-    """The ledger, as a table or a stream, with each entry's `cost` and `call_date`."""
+    """The ledger, as a table or a stream, with each entry's `cost` and `call_date`.
+
+    A cost beyond 64 bits is null, and so are the totals that include it. Their alert is critical.
+    """
     if fits_broadcast(prices):
         prices = F.broadcast(prices)
     priced = calls.join(prices, "endpoint", "left")
-    cost = F.coalesce("unit_cost", F.lit(DEFAULT_UNIT_COST)) * F.coalesce("quantity", F.lit(1))
+    unit_cost = F.coalesce("unit_cost", F.lit(DEFAULT_UNIT_COST))
+    cost = F.try_multiply(unit_cost, F.coalesce("quantity", F.lit(1)))
     return priced.select(
         *calls.columns, F.to_date("called_at").alias("call_date"), cost.alias("cost")
     )
@@ -38,9 +43,9 @@ def costed_calls(calls: DataFrame, prices: DataFrame) -> DataFrame:
 
 def usage_figures(quota: int = DAILY_QUOTA) -> list[Column]:
     """Aggregates over distinct costed entries: their number, units used and left, and the alert."""
-    used = F.sum("cost")
+    used = _units_used()
     alert = (
-        F.when(_reaches(used, CRITICAL_PCT, quota), "critical")
+        F.when(used.isNull() | _reaches(used, CRITICAL_PCT, quota), "critical")
         .when(_reaches(used, WARNING_PCT, quota), "warning")
         .otherwise("normal")
     )
@@ -48,7 +53,7 @@ def usage_figures(quota: int = DAILY_QUOTA) -> list[Column]:
         F.count("*").alias("api_calls"),
         used.alias("quota_used"),
         percent(used, F.lit(quota)).alias("quota_pct"),
-        (quota - used).alias("quota_left"),
+        F.try_subtract(F.lit(quota), used).alias("quota_left"),
         alert.alias("alert"),
     ]
 
@@ -71,14 +76,15 @@ def daily_quota_by_key(costed: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame
         F.min(F.when(_reaches(F.col("running_total"), pct, quota), F.col("called_at"))).alias(name)
         for name, pct in levels.items()
     ]
+    unbounded_cost = F.coalesce(as_double("cost"), F.lit(math.inf))
     return (
-        with_running_total(entries, days, order, "cost")
+        with_running_total(entries, days, order, unbounded_cost)
         .groupBy(*days.keys)
         .agg(
             F.count_distinct("run_id").alias("run_count"),
             F.count("*").alias("api_calls"),
-            F.sum("cost").alias("quota_used"),
-            (quota - F.sum("cost")).alias("quota_left"),
+            _units_used().alias("quota_used"),
+            F.try_subtract(F.lit(quota), _units_used()).alias("quota_left"),
             *reached,
         )
     )
@@ -116,5 +122,9 @@ def refresh_plan(
     return lookup(plan, per_key, ["key_id"], "left").select(*plan.columns, "key_due_units")
 
 
+def _units_used() -> Column:
+    return F.when(F.count("cost") == F.count("*"), total("cost"))
+
+
 def _reaches(units: Column, pct: int, quota: int) -> Column:
     return units >= quota * pct / 100

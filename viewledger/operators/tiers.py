@@ -19,9 +19,11 @@ def viral_tiers(videos: DataFrame) -> DataFrame:
     """
     videos = videos.select("video_id", "channel_id", "views")
     members = candidates = videos.drop("video_id")
+    # Whole numbers exceed a ratio exactly if they exceed its floor, which decimals give unrounded.
+    multiple = F.sum(F.col("views").cast("decimal(20,0)")) * VIRAL_FACTOR
+    bar = F.greatest((multiple - multiple % F.count("*")) / F.count("*"), F.lit(0))
     levels = []
     while True:
-        bar = F.greatest(F.avg("views") * VIRAL_FACTOR, F.lit(0))
         level = materialize(
             members.groupBy("channel_id").agg(
                 F.lit(len(levels)).alias("tier"),

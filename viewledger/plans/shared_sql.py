@@ -88,9 +88,12 @@ item_fields AS (
            regexp_extract(duration_iso, '{_ISO_DURATION}', ['w', 'd', 'h', 'm', 's']) AS p
     FROM items WHERE endpoint = 'videos.list'),
 returned AS (
-    SELECT *, try_cast(upper(t.clock) AS TIMESTAMP) - to_minutes(coalesce(
-                  try_cast(t.side || t.h AS INT) * 60 + try_cast(t.side || t.m AS INT), 0))
-              AS published_at,
+    SELECT *, t.clock[18:19] = '60' AS leap,
+           try_cast(upper(if(leap, t.clock[:17] || '59' || t.clock[20:], t.clock)) AS TIMESTAMP)
+               + to_seconds(leap::INT) - to_minutes(coalesce(
+                   try_cast(t.side || t.h AS INT) * 60 + try_cast(t.side || t.m AS INT), 0)) AS utc,
+           if(NOT leap OR date_trunc('second', utc) = date_trunc('month', utc), utc, NULL)
+               AS published_at,
            CASE WHEN video_id IS NULL THEN 'missing_id'
                 WHEN views IS NULL OR likes IS NULL OR comments IS NULL THEN 'bad_counter'
                 WHEN (item ->> '$.snippet.publishedAt') IS NOT NULL AND published_at IS NULL
