@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, settings, values
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings, values
 from viewledger.operators.groups import Groups, lookup
 from viewledger.operators.sequences import (
     exact_medians,
@@ -16,7 +16,7 @@ from viewledger.operators.sequences import (
     with_rank,
     with_running_total,
 )
-from viewledger.sizes import HOT_ROWS_SETTING
+from viewledger.sizes import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING, fits_broadcast
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,34 @@ def test_lookup_equals_a_join(spark, rows, at_any_size, how):
     entries = [(key, len(key)) for key in ["hot", "absent", *[f"k{n}" for n in range(150)]]]
     table = frame(spark, "key string, size int", entries)
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_the_same_copy_stays_whether_or_not_its_group_is_hot(rows, groups):
+    expected = rows.groupBy("key", "amount").agg(F.min("id"))
+    assert_same_rows(groups.distinct(rows, "amount").select("key", "amount", "id"), expected)
+
+
+def test_rows_that_share_a_microsecond_are_cut_by_their_ids(rows):
+    timed = rows.withColumn("time", F.lit("2026-01-01 12:00:00.000123").cast("timestamp_ntz"))
+    number = groups_above("300", timed).slice_number(timed, ["time", "id"])
+    assert max(Counter(values(timed.select("key", number.alias("slice")))).values()) <= 300
+
+
+def test_a_table_that_compresses_well_is_not_taken_for_tiny(spark, tmp_path):
+    spark.range(3_000_000).select(F.lit("same").alias("key")).write.parquet(f"{tmp_path}/a b")
+    copies = spark.read.parquet(f"{tmp_path}/a b")
+    assert not fits_broadcast(copies) and Groups(copies, ["key"]).any_hot
+
+
+def test_a_few_rows_with_much_text_are_not_broadcast(spark):
+    tokens = frame(spark, "token string", [("x" * 2000,), ("y",)])
+    with settings(spark, AS_IF_LARGE | {BROADCAST_ROWS_SETTING: "10"}):
+        assert not fits_broadcast(tokens) and fits_broadcast(tokens.where("token = 'y'"))
+
+
+def test_the_numbers_of_groups_and_slices_follow_the_data(spark):
+    many = spark.range(330_000).select((F.col("id") % 1100).alias("key"), "id")
+    assert many.where(~groups_above("2", many).is_hot).isEmpty()
+    one = many.withColumn("key", F.lit(0))
+    sizes = one.groupBy(groups_above("1", one).slice_number(one, ["id"])).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200

@@ -18,14 +18,21 @@ from viewledger.functions.columns import ColumnOrName, as_column
 from viewledger.sizes import fits_broadcast, hot_rows_limit, is_tiny
 from viewledger.sources.files import materialize
 
-# These two bound all that is collected or broadcast about hot groups. A group that is not
-# among the largest MAX_HOT_GROUPS holds less than a thousandth of its table.
-MAX_HOT_GROUPS = 1024
-MAX_SLICES = 8192
+# What is collected or broadcast about hot groups is kept to about this many groups and slices.
+# Only where that would leave pieces of over _TOLERATED_EXCESS times the limit are there more: one
+# for every so many rows.
+_USUAL_HOT_GROUPS = 1024
+_USUAL_SLICES = 8192
+_TOLERATED_EXCESS = 100
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 32
 _SLICES_PER_HOT_GROUP = 8
 _SEED = 17
+# By default, JSON has times to the millisecond only.
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 class Groups:
@@ -55,15 +62,26 @@ class Groups:
     def distinct(self, rows: DataFrame, *order: ColumnOrName) -> DataFrame:
         """The rows without their copies, which are the rows of a group that are equal in `order`.
 
-        Without hot groups, this shares its shuffle and sort with a following window in the same
-        order. With them, copies are combined in each task first, since they may be what makes a
-        group hot.
+        Should copies differ elsewhere, the one that is lowest column by column stays. Without hot
+        groups, this shares its shuffle and sort with a following window in the same order. With
+        them, copies are combined in each task first, since they may be what makes a group hot.
         """
-        if self.any_hot:
-            return self.reusable(rows.distinct())
-        in_order = Window.partitionBy(*self.keys).orderBy(*order)
+        if not self.any_hot:
+            return self.first_copies(rows, order)
+        lowest = F.min(F.struct(*rows.columns)).alias("lowest")
+        return self.reusable(rows.groupBy(*self.keys, *order).agg(lowest).select("lowest.*"))
+
+    def first_copies(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], **of_previous: Column
+    ) -> DataFrame:
+        """`distinct` by one window over whole groups, which can add values of the previous row."""
+        sorted_by = {*self.keys, *(value for value in order if isinstance(value, str))}
+        others = [name for name in rows.columns if name not in sorted_by]
+        in_order = Window.partitionBy(*self.keys).orderBy(*order, *others)
         same = [F.lag(value).over(in_order).eqNullSafe(as_column(value)) for value in order]
-        return rows.withColumn("_copy", reduce(and_, same)).where(~F.col("_copy")).drop("_copy")
+        added = {name: F.lag(value).over(in_order) for name, value in of_previous.items()}
+        marked = rows.withColumns({**added, "_copy": reduce(and_, same)})
+        return marked.where(~F.col("_copy")).drop("_copy")
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Prepare costly rows for a window, which reads hot groups more than once."""
@@ -86,32 +104,34 @@ class Groups:
         fields = [self._fingerprint, *map(as_column, order)]
         place = F.struct(*[field.alias(f"by{number}") for number, field in enumerate(fields)])
         hot_rows = max(sum(self._hot_sizes.values()), 1)
-        wanted = min(_SLICES_PER_HOT_GROUP * max(hot_rows / self._limit, 1), 0.9 * MAX_SLICES)
+        ideal = _SLICES_PER_HOT_GROUP * max(hot_rows / self._limit, 1)
+        wanted = max(min(ideal, _USUAL_SLICES), ideal / _TOLERATED_EXCESS)
         drawn = (
             rows.where(self.is_hot)
             .select(place.alias("place"))
             .sample(min(wanted / hot_rows, 1.0), _SEED)
-            .limit(MAX_SLICES)
             .agg(F.sort_array(F.collect_set("place")).alias("cuts"))
         )
-        text, count = drawn.select(F.to_json("cuts"), F.size("cuts")).first()
-        cuts = F.from_json(F.lit(text), drawn.schema["cuts"].dataType)
+        text, count = drawn.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
+        cuts = F.from_json(F.lit(text), drawn.schema["cuts"].dataType, _EXACT_TIMES)
         return F.when(self.is_hot, _count_up_to(cuts, count, place)).otherwise(0)
 
     def _estimate_hot_sizes(self, rows: DataFrame) -> dict[int, float]:
         if is_tiny(rows):
             return {}
         fraction = min(_SAMPLED_ROWS_PER_HOT_GROUP / self._limit, 1.0)
-        largest = (
+        hot = (
             rows.select(*self.keys)
             .sample(fraction, _SEED)
             .groupBy(self._fingerprint)
             .agg((F.count("*") / fraction).alias("size"))
             .where(F.col("size") > self._limit)
-            .orderBy(F.desc("size"))
-            .limit(MAX_HOT_GROUPS)
         )
-        return dict(largest.collect())
+        largest = hot.orderBy(F.desc("size")).limit(_USUAL_HOT_GROUPS).collect()
+        tolerated = self._limit * _TOLERATED_EXCESS
+        if len(largest) == _USUAL_HOT_GROUPS and largest[-1]["size"] > tolerated:
+            largest = hot.where(F.col("size") > tolerated).collect()
+        return dict(largest)
 
 
 def lookup(

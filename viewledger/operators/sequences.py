@@ -56,7 +56,7 @@ def distinct_with_neighbours(
     # The copy that is kept is the first, whose previous row is already right. So one pass does
     # both, and Spark prunes the second unless `next` is used.
     values, in_order = F.struct(*columns), Window.partitionBy(*groups.keys).orderBy(*order)
-    preceded = groups.distinct(rows.withColumn("previous", F.lag(values).over(in_order)), *order)
+    preceded = groups.first_copies(rows, order, previous=values)
     return preceded.withColumn("next", F.lead(values).over(in_order))
 
 
@@ -162,7 +162,7 @@ class _Slices:
         return rows.withColumn(_SLICE, self._number)
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Join a table with one row per hot slice: at most MAX_SLICES + MAX_HOT_GROUPS rows."""
+        """Join a table with one row per hot slice, about as large as the cuts in the plan."""
         joined = rows.join(F.broadcast(materialize(per_slice)), self.keys, "left")
         return joined.select(*rows.columns, *per_slice.columns[len(self.keys) :]).drop(_SLICE)
 

@@ -1,6 +1,9 @@
 """How large a DataFrame is, and the settings that say how large is too large."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.sources.files import parquet_row_count
 
 HOT_ROWS_SETTING = "spark.viewledger.hotGroupRows"
 BROADCAST_ROWS_SETTING = "spark.viewledger.broadcastRows"
@@ -9,6 +12,8 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 # Spark gives no scan task less than this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_TEXT_BYTES_PER_ROW = 100
+_MAX_FOOTERS = 64
 
 
 def hot_rows_limit(spark: SparkSession) -> int:
@@ -17,15 +22,27 @@ def hot_rows_limit(spark: SparkSession) -> int:
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    """Whether file sizes alone would let Spark broadcast the rows. This reads no data."""
-    spark = rows.sparkSession
-    return _estimated_bytes(rows) <= spark._jconf.autoBroadcastJoinThreshold()
+    """Whether the files behind the rows are small enough to broadcast. This reads only footers.
+
+    Bytes alone would not do, since millions of copies of a row compress to almost nothing.
+    """
+    spark, size = rows.sparkSession, _estimated_bytes(rows)
+    if size > spark._jconf.autoBroadcastJoinThreshold():
+        return False
+    files = [path for path in rows.inputFiles() if path.endswith(".parquet")]
+    if len(files) > _MAX_FOOTERS:
+        return False
+    return sum(parquet_row_count(spark, path) for path in files) <= _broadcast_rows(spark)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of ids and numbers is small enough to send to every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return is_tiny(table) or table.count() <= int(limit)
+    """Whether a table has few enough rows, and little enough text, to send to every executor."""
+    if is_tiny(table):
+        return True
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    count, *text_bytes = table.agg(F.count("*"), *texts).first()
+    limit = _broadcast_rows(table.sparkSession)
+    return count <= limit and sum(filter(None, text_bytes)) <= limit * _TEXT_BYTES_PER_ROW
 
 
 def spread_for_parsing(texts: DataFrame) -> DataFrame:
@@ -40,6 +57,10 @@ def spread_for_parsing(texts: DataFrame) -> DataFrame:
     return texts
 
 
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate, as `explain("cost")` shows it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

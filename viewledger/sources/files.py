@@ -1,8 +1,12 @@
 """Folders on the cluster's file system, and scratch space that outlives any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Sequence
+from contextlib import closing
+from datetime import UTC, datetime
+from functools import cache, lru_cache
 from secrets import randbits
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +18,7 @@ class Location:
     """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,6 +27,9 @@ class Location:
     def size(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
@@ -35,6 +42,7 @@ class Location:
         self._system.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
+        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path} to {target._path}")
 
@@ -65,6 +73,33 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", randbits(31))
 
 
+def archive(spark: SparkSession, folder: str, parts: Sequence[str] = ("",)) -> None:
+    """Keep a folder, or some of its files, under `superseded` beside it, out of readers' sight."""
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    shelf = f"{parent}/superseded/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    for part in parts:
+        Location(spark, f"{folder}/{part}").move_to(Location(spark, f"{shelf}/{part}"))
+
+
+def parquet_row_count(spark: SparkSession, uri: str) -> int:
+    """The rows of a Parquet file, from its footer and without a Spark job."""
+    path = unquote(uri)
+    return _row_count(spark, path, Location(spark, path).modified_at())
+
+
+@lru_cache(4096)
+def _row_count(spark: SparkSession, path: str, modified_at: int) -> int:
+    location, settings = Location(spark, path), spark._jsc.hadoopConfiguration()
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(settings, location._path)) as file:
+        return file.getRecordCount()
+
+
+@cache
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
