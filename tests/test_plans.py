@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.support import frame
+from viewledger.operators import page_chains
 from viewledger.plans import history, ingestion, reports
 from viewledger.plans.catalog import JOBS
 
@@ -76,3 +78,9 @@ def test_gains_take_one_sort_and_one_window(plan_of):
 def test_filters_do_not_parse_the_json_again(plan_of):
     filters = re.findall(r"Condition : .*", plan_of(ingestion.normalize_videos))
     assert filters and not any("from_json" in condition for condition in filters)
+
+
+def test_page_chains_need_no_python(spark):
+    edges = frame(spark, "run_id bigint, token string, target string, length bigint", [])
+    plan = page_chains._distances(edges, collapse=True)._jdf.queryExecution().analyzed()
+    assert not re.search("Python|Pandas|Arrow", plan.toString())

@@ -3,19 +3,14 @@
 The tokens of a run form a graph: a page is an edge from the token that requested it to the token
 it hands out. A page's number is the shortest distance from the start to its token, plus 1.
 
-A run of ordinary size is searched inside one task. A larger one is first reduced by pointer
-jumping, which collapses a chain of n pages in log n joins, until only the tokens where chains
-meet are left.
+A run of ordinary size is gathered into one row and searched by array functions. A larger one is
+first reduced by pointer jumping, which collapses a chain of n pages in log n joins, until only the
+tokens where chains meet are left.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.bodies import paging_of
@@ -28,8 +23,9 @@ from viewledger.sources.files import materialize
 # Every real token gets a prefix, which leaves the empty text free to name the start.
 _START = ""
 _PREFIX = ">"
-_DISTANCES = "run_id bigint, token string, distance bigint"
-_ROWS_PER_BATCH = 10_000
+# Searching a row takes time with the square of its edges.
+_EDGES_PER_ROW = 512
+_HOPS_PER_STEP = 6
 
 
 def walk_page_chains(responses: DataFrame) -> DataFrame:
@@ -73,7 +69,8 @@ def _pages(responses: DataFrame) -> DataFrame:
 def _distances(edges: DataFrame, collapse: bool) -> DataFrame:
     """The distance of every token that can be reached, the start itself left out."""
     sizes = edges.groupBy("run_id").count()
-    large_runs = sizes.where(F.col("count") > hot_rows_limit(edges.sparkSession))
+    limit = min(_EDGES_PER_ROW, hot_rows_limit(edges.sparkSession))
+    large_runs = sizes.where(F.col("count") > limit)
     if large_runs.isEmpty():
         return _search_each_run(edges)
     small = _search_each_run(lookup(edges, large_runs, ["run_id"], "left_anti"))
@@ -82,37 +79,37 @@ def _distances(edges: DataFrame, collapse: bool) -> DataFrame:
 
 
 def _search_each_run(edges: DataFrame) -> DataFrame:
-    """Search runs that are known to be small, holding one at a time in a task's memory.
+    """Dijkstra's search on runs that are known to be small. Each step settles one token."""
 
-    The functions are nested so that they travel with the task: executors need not import them.
-    """
+    def offer(distance: Column, token: Column) -> Column:
+        return F.struct(distance.alias("distance"), token.alias("token"))
+
+    def state(settled: Column, offers: Column) -> Column:
+        return F.struct(settled.alias("settled"), F.sort_array(offers).alias("offers"))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (edge for batch in batches for edge in batch.to_pylist())
-        found = (
-            {"run_id": run_id, "token": token, "distance": distance}
-            for run_id, run in groupby(rows, itemgetter("run_id"))
-            for token, distance in shortest_paths(run)
+    def settle_nearest(search: Column, _: Column) -> Column:
+        nearest = F.get(search["offers"], 0)
+        settled = F.array_append(search["settled"], nearest)
+        leaving = F.filter(
+            "edges",
+            lambda edge: (edge["token"] == nearest["token"])
+            & ~F.array_contains(settled["token"], edge["target"]),
         )
-        while chunk := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk)
-
-    def shortest_paths(run: Iterable[dict]) -> Iterator[tuple[str, int]]:
-        leaving = defaultdict(list)
-        for edge in run:
-            leaving[edge["token"]].append(edge)
-        settled, queue = set(), [(0, _START)]
-        while queue:
-            distance, token = heapq.heappop(queue)
-            if token in settled:
-                continue
-            settled.add(token)
-            if token != _START:
-                yield token, distance
-            for edge in leaving[token]:
-                heapq.heappush(queue, (distance + edge["length"], edge["target"]))
-
-    return edges.repartition("run_id").sortWithinPartitions("run_id").mapInArrow(search, _DISTANCES)
+        new = F.transform(
+            leaving, lambda edge: offer(nearest["distance"] + edge["length"], edge["target"])
+        )
+        others = F.filter(search["offers"], lambda other: other["token"] != nearest["token"])
+        return F.when(nearest.isNull(), search).otherwise(state(settled, F.concat(others, new)))
+
+    start = F.array(offer(F.lit(0).cast("bigint"), F.lit(_START)))
+    steps = F.sequence(F.lit(0), F.size("edges"))
+    finished = F.aggregate(steps, state(F.slice(start, 1, 0), start), settle_nearest)
+    return (
+        edges.groupBy("run_id")
+        .agg(F.collect_list(F.struct("token", "target", "length")).alias("edges"))
+        .select("run_id", F.inline(finished["settled"]))
+        .where(F.col("token") != _START)
+    )
 
 
 def _search_collapsed(edges: DataFrame) -> DataFrame:
@@ -175,21 +172,30 @@ def _anchor_tokens(edges: DataFrame) -> DataFrame:
 
 
 def _relax(edges: DataFrame) -> DataFrame:
-    """Distances by repeated joins, for runs whose junctions alone are too many for one task."""
+    """Distances by repeated joins, for runs whose junctions alone are too many for one row.
+
+    A step advances several hops and writes only the distances that it improved.
+    """
     token_of_run = ["run_id", "token"]
+
+    def shortest(*tables: DataFrame) -> DataFrame:
+        offers = reduce(DataFrame.unionByName, tables)
+        return offers.groupBy(*token_of_run).agg(F.min("distance").alias("distance"))
+
+    def onward(reached: DataFrame) -> DataFrame:
+        # With a shuffle between it and the aggregate, the join can be split at a hot token.
+        joined = edges.join(reached.hint("rebalance"), token_of_run)
+        offers = joined.selectExpr("run_id", "target AS token", "distance + length AS distance")
+        return shortest(offers)
+
     start = [F.lit(_START).alias("token"), F.lit(0).cast("bigint").alias("distance")]
-    known = frontier = materialize(edges.select("run_id", *start).distinct())
-    while not frontier.isEmpty():
-        offers = lookup(edges, frontier, token_of_run, stored=True).select(
-            "run_id",
-            F.col("target").alias("token"),
-            (F.col("distance") + F.col("length")).alias("offer"),
-        )
-        best = F.least(F.min("distance"), F.min("offer"))
-        merged = materialize(
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*token_of_run)
-            .agg(best.alias("distance"), (~best.eqNullSafe(F.min("distance"))).alias("improved"))
-        )
-        known, frontier = merged.drop("improved"), merged.where("improved").drop("improved")
-    return known.where(F.col("token") != _START)
+    improvements = [materialize(edges.select("run_id", *start).distinct())]
+    while not improvements[-1].isEmpty():
+        hops = [onward(improvements[-1])]
+        while len(hops) < _HOPS_PER_STEP:
+            hops.append(onward(hops[-1]))
+        known = shortest(*improvements).withColumnRenamed("distance", "known")
+        compared = shortest(*hops).join(known, token_of_run, "left")
+        improved = compared.where(F.col("known").isNull() | (F.col("distance") < F.col("known")))
+        improvements.append(materialize(improved.drop("known")))
+    return shortest(*improvements).where(F.col("token") != _START)
