@@ -1,6 +1,6 @@
 """Flagging counters that moved unlike those of other videos of the same age."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.columns import evaluated_once
@@ -10,37 +10,41 @@ from viewledger.operators.growth import consecutive_readings
 from viewledger.schemas import COUNTERS
 from viewledger.sources.files import materialize
 
-# Smaller counters move in steps too coarse to learn a rate from.
-_MIN_TRAINING_COUNT = 100
-# An age band needs this many intervals for a norm of its own.
-_MIN_BAND_SIZE = 30
+# Log elasticities are pooled to this many decimal places before their quartiles are taken.
+_PLACES = 2
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_IN_SIGMAS = 1.349
 # The least spread of log gains assumed, so that very uniform data does not flag trifles.
 _MIN_SPREAD = 0.25
 
 
-def growth_anomalies(history: DataFrame, threshold: float = 4.0) -> DataFrame:
+def growth_anomalies(
+    history: DataFrame,
+    threshold: float = 4.0,
+    half_weight_count: float = 100,
+    prior_weight: float = 10,
+) -> DataFrame:
     """One row per reading and counter whose gain is at least `threshold` deviations from normal.
 
     Normal growth is the median elasticity of each counter in each band of age, and its spread
     comes from the quartiles, so the anomalies themselves do not distort it. `kind` is 'jump' for
     too large a gain, 'stall' for too small a one and 'drop' for a counter that fell.
+
+    Every interval is learned from. Small counters move in coarse steps, so an interval's weight
+    rises from 0 towards 1 with its counter, and is a half at `half_weight_count`. A band's norm is
+    drawn towards that of all ages as if by `prior_weight` more intervals.
     """
     moves = _counter_moves(history)
-    norms = materialize(_norms(moves))
+    norms = _shrunk(_norms(moves, half_weight_count), prior_weight)
     # Ages span fewer than 30 bands, so there are fewer than 100 norms.
-    of_band = F.broadcast(norms.where(F.col("intervals") >= _MIN_BAND_SIZE))
-    of_all = F.broadcast(_overall_norms(norms))
-    with_norms = moves.join(of_band, ["metric", "band"], "left").join(of_all, "metric", "left")
+    with_norms = moves.join(F.broadcast(materialize(norms)), ["metric", "band"])
 
-    norm = F.coalesce("norm", "overall")
-    elasticity = F.coalesce(F.exp(norm["median"]), F.lit(0))
+    elasticity = F.exp("median")
     expected = F.exp(log_count("prev_value")) * F.expm1(elasticity * F.col("length"))
     gain = as_double("value") - F.col("prev_value")
     # Small counts are also subject to chance, whose variance on the log scale is 1 / count.
     chance = 1 / (1 + F.col("expected_gain"))
-    deviation = F.sqrt(F.greatest(norm["spread"], F.lit(_MIN_SPREAD)) ** 2 + chance)
+    deviation = F.sqrt(F.greatest("spread", F.lit(_MIN_SPREAD)) ** 2 + chance)
     score = (_signed_log(gain) - F.log1p("expected_gain")) / deviation
     kind = F.when(F.col("score") > 0, "jump").when(gain < 0, "drop").otherwise("stall")
     return (
@@ -83,31 +87,41 @@ def _counter_moves(history: DataFrame) -> DataFrame:
     return moves.dropna(subset=["prev_value", "value"])
 
 
-def _norms(moves: DataFrame) -> DataFrame:
-    """The median and spread of the log elasticity of growing counters, per metric and band."""
-    before = F.col("prev_value")
-    log_elasticity = F.ln((log_count("value") - log_count(before)) / F.col("length"))
-    quartiles = F.percentile_approx("log_elasticity", [0.25, 0.5, 0.75], 200)
-    norm = F.struct(
-        quartiles[1].alias("median"),
-        ((quartiles[2] - quartiles[0]) / _IQR_IN_SIGMAS).alias("spread"),
-    )
+def _norms(moves: DataFrame, half_weight_count: float) -> DataFrame:
+    """The weighted median and spread of the log elasticity, per metric and band."""
+    size = F.exp(log_count("prev_value"))
+    # A counter that did not rise gained less than one, which is taken as a half.
+    gain = F.greatest(as_double("value") - F.col("prev_value"), F.lit(0.5))
+    level = F.round(F.ln(F.log1p(gain / size) / F.col("length")), _PLACES)
+    band = Window.partitionBy("metric", "band")
+    share_so_far = F.sum("weight").over(band.orderBy("level")) / F.sum("weight").over(band)
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("share_so_far") >= share, F.col("level")))
+
     return (
-        moves.where((before >= _MIN_TRAINING_COUNT) & (F.col("value") > before))
-        .withColumn("log_elasticity", log_elasticity)
+        moves.groupBy("metric", "band", level.alias("level"))
+        .agg(F.sum(size / (size + half_weight_count)).alias("weight"))
+        .withColumn("share_so_far", share_so_far)
         .groupBy("metric", "band")
-        .agg(F.count("*").alias("intervals"), norm.alias("norm"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            quantile(0.5).alias("median"),
+            ((quantile(0.75) - quantile(0.25)) / _IQR_IN_SIGMAS).alias("spread"),
+        )
     )
 
 
-def _overall_norms(norms: DataFrame) -> DataFrame:
-    """Per metric, the weighted mean of its bands' norms, for bands too small to have their own."""
-    weight = F.col("intervals")
-    means = [
-        (F.sum(F.col(f"norm.{part}") * weight) / F.sum(weight)).alias(part)
-        for part in ("median", "spread")
-    ]
-    return norms.groupBy("metric").agg(F.struct(*means).alias("overall"))
+def _shrunk(norms: DataFrame, prior_weight: float) -> DataFrame:
+    """Each band's norm, blended with the weighted mean of all bands of its metric."""
+    weight, metric = F.col("weight"), Window.partitionBy("metric")
+
+    def blended(part: str) -> Column:
+        overall = F.sum(F.col(part) * weight).over(metric) / F.sum(weight).over(metric)
+        return (F.col(part) * weight + overall * prior_weight) / (weight + prior_weight)
+
+    parts = [blended(part).alias(part) for part in ("median", "spread")]
+    return norms.select("metric", "band", *parts)
 
 
 def _signed_log(value: Column) -> Column:

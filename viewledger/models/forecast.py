@@ -1,5 +1,6 @@
 """Forecasting a video's views from its age and its own recent growth."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,20 +8,22 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.times import time_literal
 from viewledger.models.intervals import log_ages, log_count
-from viewledger.models.least_squares import least_squares
+from viewledger.models.least_squares import least_deviations
 from viewledger.operators.groups import lookup
 from viewledger.operators.growth import consecutive_readings
 from viewledger.sources.files import materialize
 
-# Growth outside 0 and this elasticity is a stall, a purge or a revival, and predicts nothing.
-_MAX_ORDINARY_ELASTICITY = 1.5
+# Log errors below this size are noise, which the fit treats as squares.
+_NOISE = 0.005
+# The logarithm of the largest number that a counter can hold.
+_LOG_OF_MOST_VIEWS = 63 * math.log(2)
 
 
 def backtest_forecast(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the readings before `cutoff` and predict those from then on.
 
-    Every reading with one before and one after it is a training example. A video needs two
-    readings before the cutoff to be forecast.
+    Every reading with one before and one after it is a training example, and the fit minimises
+    absolute log errors. A video needs two readings before the cutoff to be forecast.
     """
     is_past = F.col("collected_at") < time_literal(cutoff)
     readings = consecutive_readings(history.where(is_past), carried=["published_at"])
@@ -33,22 +36,27 @@ def backtest_forecast(history: DataFrame, cutoff: datetime) -> DataFrame:
         "ahead": ahead,
         "recent": F.try_divide(log_count("views") - log_count("previous.views"), behind),
     }
+    # This fades for extreme growth, which is a purge or a revival and does not last.
+    ordinariness = 1 / (1 + F.col("recent") ** 2) ** 2
     inputs = {
+        "constant": F.lit(1.0),
         "age": F.col("age"),
         "age_squared": F.col("age") ** 2,
-        "has_recent": F.when(_is_ordinary("recent"), 1.0).otherwise(0.0),
-        "recent": F.when(_is_ordinary("recent"), F.col("recent")).otherwise(0.0),
+        "recent_rise": F.greatest("recent", F.lit(0)) * ordinariness,
+        "recent_fall": F.least("recent", F.lit(0)) * ordinariness,
+        "unusual": 1 - ordinariness,
     }
-    outcome = F.try_divide(log_count("next.views") - log_count("views"), "ahead")
+    # The inputs describe an elasticity, which becomes growth over the interval ahead.
+    terms = {name: value * F.col("ahead") for name, value in inputs.items()}
     examples = past.where(F.col("next").isNotNull()).withColumns(measures)
-    examples = examples.withColumn("outcome", outcome).where(_is_ordinary("outcome"))
-    fit = least_squares(examples, inputs, F.col("outcome"))
+    slopes = least_deviations(examples, terms, log_count("next.views") - log_count("views"), _NOISE)
 
     targets = history.where(~is_past).select(
         "video_id", F.struct("collected_at", "views").alias("next")
     )
     origins = past.where(F.col("next").isNull()).drop("next")
-    elasticity = F.least(F.greatest(fit.predict(inputs), F.lit(0)), F.lit(_MAX_ORDINARY_ELASTICITY))
+    log_views = log_count("views") + sum(terms[name] * slope for name, slope in slopes.items())
+    views = F.expm1(F.least(F.greatest(log_views, F.lit(0)), F.lit(_LOG_OF_MOST_VIEWS)))
     return (
         lookup(targets, origins, ["video_id"], stored=True)
         .distinct()
@@ -58,7 +66,7 @@ def backtest_forecast(history: DataFrame, cutoff: datetime) -> DataFrame:
             "next.collected_at",
             F.col("views").alias("last_views"),
             F.col("next.views").alias("actual_views"),
-            F.expm1(log_count("views") + elasticity * F.col("ahead")).alias("predicted_views"),
+            views.alias("predicted_views"),
         )
     )
 
@@ -74,7 +82,3 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
         error("predicted_views").alias("forecast_error"),
         error("last_views").alias("baseline_error"),
     )
-
-
-def _is_ordinary(elasticity: str) -> Column:
-    return (F.col(elasticity) > 0) & (F.col(elasticity) < _MAX_ORDINARY_ELASTICITY)

@@ -1,4 +1,4 @@
-"""Ordinary least squares from one aggregation over the rows.
+"""Ordinary and reweighted least squares, from one aggregation over the rows per fit.
 
 Spark ML's regression quietly picks one of many solutions when its inputs are collinear, and fails
 on an empty table. Reports need to tell both cases apart from a real fit.
@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.sources.files import materialize
+
 # Inputs count as collinear when their correlation matrix has an eigenvalue this small.
 _COLLINEAR = 1e-11
 
@@ -25,10 +27,6 @@ class LinearFit:
     r_squared: float | None
     unique: bool
 
-    def predict(self, inputs: dict[str, Column]) -> Column:
-        terms = (inputs[name] * slope for name, slope in self.slopes.items())
-        return sum(terms, F.lit(self.intercept))
-
 
 def least_squares(rows: DataFrame, inputs: dict[str, Column], target: Column) -> LinearFit:
     """Fit `target` on a constant and `inputs`, none of which may be null."""
@@ -63,3 +61,23 @@ def least_squares(rows: DataFrame, inputs: dict[str, Column], target: Column) ->
         r_squared=float(weights @ with_target) if varies[-1] else None,
         unique=bool(rank == len(inputs)),
     )
+
+
+def least_deviations(
+    rows: DataFrame, inputs: dict[str, Column], target: Column, smoothing: float, passes: int = 6
+) -> dict[str, float]:
+    """The slopes, without an intercept, that about minimise the absolute errors on all rows.
+
+    Each pass weighs a row by the inverse of its last error, so an outlier pulls no harder than any
+    other row. Errors well below `smoothing` count as squares.
+    """
+    names = [f"x{number}" for number in range(len(inputs))]
+    table = materialize(rows.select(*inputs.values(), target).toDF(*names, "y"))
+    slopes = np.zeros(len(names))
+    for _ in range(passes):
+        error = F.col("y") - sum(F.col(name) * slope for name, slope in zip(names, slopes.tolist()))
+        weighted = table.withColumn("weight", 1 / F.hypot(error, F.lit(smoothing)))
+        sums = [f"coalesce(sum(weight * {a} * {b}), 0)" for a in names for b in [*names, "y"]]
+        system = np.reshape(weighted.selectExpr(*sums).first(), (len(names), -1))
+        slopes = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=_COLLINEAR)[0]
+    return dict(zip(inputs, slopes.tolist()))
