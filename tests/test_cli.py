@@ -6,6 +6,7 @@ from tests.support import (
     frame,
     item,
     playlist_response,
+    video,
     videos_response,
     write_tables,
 )
@@ -51,6 +52,29 @@ def test_failures_give_a_non_zero_status(tmp_path, folders):
     assert main(["top_viewed", "--tables", str(tmp_path / "absent")]) == 1
 
 
+def test_a_refresh_that_refuses_every_run_reports_and_fails(spark, tmp_path, folders, capsys):
+    landing = str(tmp_path / "landing")
+    land_responses(frame(spark, "raw_responses", RESPONSES[1:]), landing)
+    assert main(["refresh_video_store", *folders, "--landing", landing]) == 4
+    assert "channel_not_found" in capsys.readouterr().out
+    assert main(["read_landed_files", *folders, "--landing", landing]) == 0
+    assert "playlistItems.list" in capsys.readouterr().out
+
+
+def test_the_recovery_drill_leaves_the_users_store_alone(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "in",
+        collection_runs=[(1, "c", "2026-01-01", "2026-01-02")],
+        raw_responses=RESPONSES,
+        videos_current=[video("kept", channel_id="other")],
+    )
+    folders = ["--tables", tables, "--store", str(tmp_path / "store")]
+    assert main(["refresh_restart", *folders]) == 0
+    assert not (tmp_path / "store").exists()
+    assert main(["refresh_video_store", *folders, "--output", str(tmp_path / "result")]) == 0
+    assert sorted(pd.read_parquet(tmp_path / "result").video_id) == ["clip", "kept"]
+
+
 def test_an_existing_output_folder_is_never_overwritten(tmp_path, folders):
     assert main(["top_viewed", *folders, "--output", str(tmp_path / "in"), "--format", "csv"]) == 1
     assert (tmp_path / "in" / "collection_runs.parquet").exists()

@@ -41,12 +41,12 @@ def test_other_tools_can_read_the_export(spark, tmp_path):
     export.replace(frame(spark, VIDEO, [video(id_, title=title) for id_, title in titles.items()]))
 
     found = {}
-    (current,) = export.live_versions()
-    for part in Path(current).glob("*.csv"):
+    for part in Path(export.folder).rglob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             found |= {record["video_id"]: record["title"] for record in csv.DictReader(lines)}
     assert found == titles | {"c": ""}
     assert dict(values(export.read(), "video_id", "title")) == titles | {"b": None}
+    assert any("earlier" in part.read_text() for part in tmp_path.glob("superseded/**/*.csv"))
 
 
 def test_backing_up_a_date_again_leaves_other_dates_alone(spark, tmp_path):

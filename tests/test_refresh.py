@@ -1,10 +1,27 @@
+import logging
 from dataclasses import replace
+from datetime import timedelta
+from unittest.mock import patch
 
+import pandas as pd
 import pytest
-
-from tests.support import channel_response, frame, item, playlist_response, values, videos_response
+from pyspark.sql import functions as F
+
+from tests.support import (
+    channel_response,
+    frame,
+    item,
+    playlist_response,
+    response,
+    values,
+    video,
+    videos_response,
+    write_tables,
+)
+from viewledger.drills import late_delivery_drill
 from viewledger.operators.validation import InvalidInput
 from viewledger.refresh import Landed, refresh, refresh_in_stages
+from viewledger.sources.landing import land_responses, read_landing
 from viewledger.sources.store import VideoStore
 
 RUNS = [
@@ -14,6 +31,7 @@ RUNS = [
     (4, "c", "2026-01-07 08:00:00", None),
     (5, "c", "2026-01-08 08:00:00", "2026-01-08 08:01:00"),
     (6, "c", "2026-01-09 08:00:00", "2026-01-09 08:01:00"),
+    (7, "twin", "2026-01-05 08:00:00", "2026-01-05 08:01:00"),
 ]
 
 
@@ -65,7 +83,8 @@ def test_runs_load_in_any_order_and_a_replay_writes_nothing(spark, tmp_path, del
     assert contents(store) == AFTER_THREE_RUNS
 
     files = sorted(tmp_path.rglob("*"))
-    refresh(landed(spark, FIRST + SECOND + OTHER), store)
+    with patch("viewledger.sources.intake.parse_responses", side_effect=AssertionError):
+        refresh(landed(spark, FIRST + SECOND + OTHER), store)
     assert sorted(tmp_path.rglob("*")) == files
 
 
@@ -107,3 +126,123 @@ def test_bad_input_is_refused_before_any_write(spark, tmp_path):
         with pytest.raises(InvalidInput, match=complaint):
             refresh(bad, VideoStore(spark, str(tmp_path)))
     assert not any(tmp_path.iterdir())
+
+
+# Run 1's first attempt, which returned other views, and a page of it with one more video.
+LATE = [
+    videos_response(5, [item("a", "100")]),
+    playlist_response(13, ["new"]),
+    videos_response(14, [item("new", "9")]),
+]
+AFTER_LATE_ROWS = [("a", 7), ("a", 100), ("b", 1), ("new", 9)]
+
+
+def test_late_rows_add_videos_and_displace_records_even_after_a_crash(spark, tmp_path):
+    store = VideoStore(spark, str(tmp_path))
+    refresh(landed(spark, FIRST + run(7, "a")), store)
+    with patch("viewledger.sources.layout.archive", side_effect=OSError), pytest.raises(OSError):
+        refresh(landed(spark, LATE), store)
+    refresh(landed(spark, LATE), store)
+    found = contents(store)
+    for name in ("snapshot", "history", "export", "backups"):
+        assert found[name] == AFTER_LATE_ROWS
+    assert found["log"] == [(1, 3, 3), (7, 1, 0)]
+
+
+def test_the_drill_counts_corrections_and_keeps_a_video_of_two_channels(spark):
+    audit = late_delivery_drill(landed(spark, FIRST), landed(spark, LATE + run(7, "a")))
+    assert sorted(values(audit.drop("channel_id", "collected_at"))) == [
+        (1, 2, 1, 3, 3, 3, 1, 110, 1, 3),
+        (7, 0, 0, 1, 1, 1, 1, 7, 0, 0),
+    ]
+
+
+def test_a_late_ledger_entry_corrects_only_the_log(spark, tmp_path):
+    store, first = VideoStore(spark, str(tmp_path)), landed(spark, FIRST + OTHER)
+    refresh(first, store)
+    files = set(tmp_path.rglob("*"))
+    late = frame(spark, "api_calls", [(2, 3, 1, "videos.list", 40, "2026-01-06")])
+    refresh(replace(first, calls=late), store)
+    assert sorted(values(store.run_log.read(), "run_id", "quota_used")) == [(1, 3), (3, 40)]
+    changed = {path.relative_to(tmp_path).parts[0] for path in files ^ set(tmp_path.rglob("*"))}
+    assert changed == {"intake", "run_log", "run_reports"}
+
+
+def test_a_run_that_a_late_lookup_refutes_is_taken_out_again(spark, tmp_path):
+    opening = [video("old", channel_id="other", collected_at="2025-01-01")]
+    tables = write_tables(tmp_path / "in", videos_current=opening)
+    store = VideoStore(spark, str(tmp_path / "out"), tables)
+    refresh(landed(spark, FIRST + SECOND + OTHER + run(7, "a")), store)
+    not_found = [response(n, "channels.list", {"items": []}, run_id=n) for n in (2, 3, 7)]
+    refresh(landed(spark, not_found), store)
+    found = contents(store)
+    assert found["history"] == found["backups"] == [("a", 1), ("b", 1)]
+    assert found["snapshot"] == found["export"] == [("a", 1), ("b", 1), ("old", 0)]
+    assert found["log"] == [(1, 2, 3)]
+
+
+def test_the_late_rows_of_the_sample_leave_the_same_store(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+
+    def is_late(table, key, time):
+        rows = pd.read_parquet(f"{folder}/{table}.parquet", columns=[key, time])
+        late = rows[key][rows[time].cummax() - rows[time] > timedelta(days=1)].tolist()
+        assert late
+        return F.col(key).isin(late)
+
+    def checksums(*deliveries):
+        store = VideoStore(spark, tables_dir=folder)
+        for delivery in deliveries:
+            refresh(delivery, store)
+        tables = [each.read() for each in (store.export, store.backups, store.run_log)]
+        tables += [store.snapshot.records(), store.history.records(), store.refresh_report()]
+        return [rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first() for rows in tables]
+
+    everything = Landed.read(spark, folder)
+    late_responses = is_late("raw_responses", "response_id", "received_at")
+    early = replace(
+        everything,
+        responses=everything.responses.where(~late_responses),
+        calls=everything.calls.where(~is_late("api_calls", "call_id", "called_at")),
+    )
+    assert checksums(early, everything) == checksums(everything)
+
+
+def test_the_refresh_reports_warns_and_quarantines(spark, tmp_path, caplog):
+    # The cut-off page and the torn line are made up for the test.
+    responses = [*FIRST, *FIRST, response(15, "videos.list", '{"items": [{'), *run(5, "z")[1:]]
+    land_responses(frame(spark, "raw_responses", responses), str(tmp_path / "landing"))
+    (tmp_path / "landing/torn.json").write_text('{"response_id": 9\n')
+    delivery = replace(
+        landed(spark, []),
+        responses=read_landing(spark, str(tmp_path / "landing")),
+        prices=frame(spark, "endpoint_costs", [("videos.list", 2500)]),
+    )
+    store = VideoStore(spark, str(tmp_path / "store"))
+    with caplog.at_level(logging.INFO, "viewledger.refresh"):
+        refresh(delivery, store)
+
+    assert sorted(values(store.refresh_report().drop("channel_id", "collected_at"))) == [
+        (1, "loaded", 2, 1, 1, 2, 59.5, 29.75, 1, 7500, 75, 2500, "warning"),
+        (5, "channel_not_found", 0, 1, 0, 1, 60, 60, 0, 0, 0, 10000, "normal"),
+    ]
+    quarantined = values(store.corrupt_responses.read(), "body")
+    assert sorted(quarantined) == ['{"items": [{', '{"response_id": 9']
+    assert {
+        "loaded 1 runs with 2 videos; refused: {'channel_not_found': 1}",
+        "1 runs did not find their channel",
+        "1 runs reached the quota alert 'warning'",
+    } <= set(caplog.messages)
+
+
+def test_full_records_keep_the_delivered_duration(spark, tmp_path):
+    opening = [video("old", channel_id="other", duration_s=93784, published_at="2020-02-03 04:05")]
+    store = VideoStore(spark, None, write_tables(tmp_path, videos_current=opening))
+    timed = videos_response(5, [item("a") | {"contentDetails": {"duration": "PT90M"}}])
+    refresh(landed(spark, [*run(1, "a"), timed]), store)
+    store.create_views()
+    expected = [("a", "PT90M", "1:30:00"), ("old", "P1DT2H3M4S", "1 day, 2:03:04")]
+    columns = ("video_id", "duration_iso", "duration_text")
+    assert sorted(values(spark.table("video_records"), *columns)) == expected
+    assert sorted(values(store.export.read(), *columns)) == expected
+    assert values(spark.table("history_records"), *columns) == expected[:1]

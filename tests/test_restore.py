@@ -119,3 +119,11 @@ def test_only_the_first_good_record_that_history_lacks_is_added(spark, tmp_path)
     assert restore_csv_backups(spark, tables, store.folder).isEmpty()
     assert sorted(values(store.history.read(), "video_id", "views")) == [("a", 1), ("known", 0)]
     assert sorted(values(store.refused_backups.read(), "reason")) == ["bad_number", "no_content"]
+
+
+def test_a_record_from_year_zero_does_not_stop_the_restore(spark, tmp_path):
+    ancient = "0000-01-01 00:00:00"
+    lines = [HEADER, f"a,t,,1,,,,{TIME}", f"b,t,,x,,,,{ancient}", f"c,t,,1,,,,{ancient}"]
+    tables = write_tables(tmp_path, backup_files=[(1, "c", "snapshot.csv", "\n".join(lines))])
+    restored = values(restore_csv_backups(spark, tables).select("video_id"), "video_id")
+    assert "a" in restored and "b" not in restored

@@ -8,15 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, values, video, write_tables
+from tests.support import assert_same_rows, frame, settings, values, video, write_tables
 from viewledger.operators.audits import compaction_report
 from viewledger.operators.selection import last_per_key
+from viewledger.operators.snapshots import replace_channels
 from viewledger.operators.validation import InvalidInput, checked_extracts, cleaning_report
 from viewledger.plans import accounting, loads, reports, upkeep
 from viewledger.schemas import RUN_LOG, VIDEO
 from viewledger.sources.files import CHECKPOINT_SETTING, scratch_folder
 from viewledger.sources.history import HistoryTable
 from viewledger.sources.sinks import UpsertTable
+from viewledger.sources.snapshot import BUCKETS_SETTING
 from viewledger.sources.store import VideoStore
 
 LOADS = [loads.snapshot_replace, loads.snapshot_upsert, loads.history_append]
@@ -100,17 +102,73 @@ def test_a_compacted_history_can_open_a_new_store(spark, tmp_path):
     assert sorted(values(history.read(), "video_id")) == ["a", "b", "c"]
 
 
+VERSIONS = "key string, version int"
+
+
+def newest_versions(spark, folder, **options) -> UpsertTable:
+    def newest(rows):
+        return last_per_key(rows, ["key"], ["version"])
+
+    return UpsertTable(spark, str(folder), VERSIONS, ["key"], newest, **options)
+
+
 def test_upserts_are_folded_into_the_table(spark, tmp_path):
-    schema = "key string, version int"
-    table = UpsertTable(
-        spark, str(tmp_path), schema, lambda rows: last_per_key(rows, ["key"], ["version"]), 2
-    )
+    table = newest_versions(spark, tmp_path, max_versions=2)
     for change in [("a", 1), ("b", 5), ("a", 3), ("b", 4), ("a", 3), ("c", 1)]:
-        table.upsert(frame(spark, schema, [change]))
+        table.upsert(frame(spark, VERSIONS, [change]))
         assert len(table.live_versions()) <= 2
     assert sorted(values(table.read())) == [("a", 3), ("b", 5), ("c", 1)]
 
 
+def test_fifty_tiny_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = newest_versions(spark, tmp_path)
+    table.upsert(spark.range(100_000).selectExpr("cast(id AS string) AS key", "0 AS version"))
+    (base,) = table.live_versions()
+    for number in range(1, 51):
+        table.upsert(frame(spark, VERSIONS, [(str(number % 7), number)]))
+    assert table.live_versions()[-1] == base and len(table.live_versions()) <= 16
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        totals = table.read().agg(F.count("*"), F.sum("version")).first()
+    assert totals == (100_000, sum(range(44, 51)))
+
+
+def test_loading_one_channel_leaves_the_other_buckets_alone(spark, tmp_path):
+    snapshot = VideoStore(spark, str(tmp_path)).snapshot
+
+    def load(*videos):
+        extracts = frame(spark, VIDEO, videos)
+        snapshot.update(extracts, lambda rows: replace_channels(rows, extracts))
+        return set(snapshot.live_versions())
+
+    before = load(*[video(f"old{number}", channel_id=str(number)) for number in range(200)])
+    after = load(video("new", channel_id="7"))
+    assert len(before) == len(after) == 16 and len(after - before) == 1
+    expected = {f"old{number}" for number in range(200)} ^ {"old7", "new"}
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        assert sorted(values(snapshot.read(), "video_id")) == sorted(expected)
+
+
+def test_a_repair_mends_both_tables_and_a_second_changes_nothing(spark, tmp_path):
+    def at_time(video_id, channel, day, views=1):
+        return video(video_id, channel_id=channel, collected_at=f"2025-01-0{day}", views=views)
+
+    sound, stale = at_time("s", "sound", 1), [at_time(name, "stale", 1) for name in "ab"]
+    tables = write_tables(
+        tmp_path / "in",
+        videos_current=[sound, *stale, at_time("x", "new", 2)],
+        videos_history=[sound, sound, at_time("a", "stale", 2, 5), at_time("c", "stale", 2, 7)],
+    )
+    store = str(tmp_path / "out")
+    assert sorted(values(upkeep.store_repair(spark, tables, store))) == [
+        ("new", "no_history", 1, 0, 0, 0, 1, 1),
+        ("sound", "ok", 0, 0, 0, 0, 1, 1),
+        ("stale", "snapshot_behind", 2, 1, 1, 1, 2, 12),
+    ]
+    files = sorted(tmp_path.rglob("*"))
+    assert set(values(upkeep.store_repair(spark, tables, store), "status_before")) == {"ok"}
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_one_month_of_history_is_read_without_the_others(spark, tmp_path):
     history = HistoryTable(spark, str(tmp_path))
     times = ["2025-01-30", "2025-01-31 23:59:59.999999", "2025-02-01"]

@@ -1,5 +1,6 @@
 """Live tables stay right after every batch, and through a crash between a write and its commit."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, write_tables
+from tests.support import arrow_table, assert_matches_sql, frame, values, video, write_tables
 from viewledger.plans import ingestion_sql, streams, streams_sql
 from viewledger.streaming.catalog import LIVE_TABLES, inbox_of, open_live_table
 from viewledger.streaming.videos import quarantined_items
@@ -68,3 +69,20 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, awkward_dir
     again = streams.stream_quota_alerts(spark, awkward_dir, str(tmp_path))
     assert len(list(tmp_path.glob("live/quota_alerts/checkpoint/commits/[0-9]"))) == 6
     assert_matches_sql(again, streams_sql.STREAM_QUOTA_ALERTS, awkward_dir)
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_streams_hold_no_state_and_need_no_python(spark, awkward_dir, tmp_path, name):
+    stream = open_live_table(spark, name, awkward_dir, str(tmp_path))._stream
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert not re.search("Deduplicate|Aggregate|Python|Pandas|Arrow", plan)
+
+
+def test_superseded_collections_are_not_kept(spark, awkward_dir, tmp_path):
+    live = open_live_table(spark, "channel_totals", awkward_dir, str(tmp_path))
+    for day in [*range(2, 18), 1]:
+        readings = [video(name, views=day, collected_at=f"2025-01-{day:02}") for name in "ab"]
+        live.apply_batch(frame(spark, "videos_history", readings), day)
+    newest = max(tmp_path.glob("live/channel_totals/seen/*"))
+    assert newest.name.endswith("whole") and pq.read_table(newest)["views"].to_pylist() == [17, 17]
+    assert values(live.read(), "video_count", "total_views") == [(2, 34)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.operators.validation import InvalidInput
 from viewledger.plans.catalog import JOBS
+from viewledger.refresh import NothingLoaded
 from viewledger.session import build_session
 from viewledger.sources.csv_files import csv_writer
 from viewledger.sources.store import VideoStore
@@ -19,7 +20,10 @@ logger = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 0, 1 after a failure, or 3 if the input was refused."""
+    """Run one command and return its exit status.
+
+    That is 1 after a failure, 3 if the input was refused, and 4 if a refresh refused every run.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewledger").setLevel(logging.INFO)
@@ -28,6 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except InvalidInput as refusal:
         logger.error("nothing was written: %s", refusal)
         return 3
+    except NothingLoaded as outcome:
+        logger.error("%s", outcome)
+        outcome.report.show(options.show)
+        return 4
     except Exception:
         logger.exception("%s failed", options.name)
         return 1
@@ -83,7 +91,7 @@ def _parser() -> ArgumentParser:
     time, now = datetime.fromisoformat, datetime.now(UTC)
     for name, job in JOBS.items():
         command = add(name, inspect.getdoc(job))
-        command.set_defaults(command=_run_job)
+        command.set_defaults(command=_run_job, must_load=True)
         accepted = inspect.signature(job).parameters
         if "as_of" in accepted:
             command.add_argument("--as-of", type=time, default=now, help="ISO time; default: now")
@@ -92,7 +100,7 @@ def _parser() -> ArgumentParser:
         if "landing_dir" in accepted:
             command.add_argument("--landing", dest="landing_dir", help="folder of JSON lines")
 
-    sql = add("sql", "Query the snapshot, history, run log and published tables.")
+    sql = add("sql", "Query the snapshot, history, run log, report and published tables.")
     sql.add_argument("statement")
     sql.set_defaults(command=_run_sql)
 

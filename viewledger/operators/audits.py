@@ -1,23 +1,21 @@
 """Checks on the stored tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.metrics import video_count
-from viewledger.functions.numbers import total
+from viewledger.functions.numbers import total, total_or_zero
 from viewledger.functions.times import month_label, month_of
 from viewledger.operators.catalogues import latest_collections
 from viewledger.operators.items import DEFAULT_TITLE
-from viewledger.schemas import COLLECTION_KEY, COUNTERS, VIDEO_COLUMNS
+from viewledger.schemas import COLLECTION_KEY, VIDEO_COLUMNS
 
 
 def store_audit(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """Whether each channel's snapshot equals its latest collection in the history."""
-    key = ["channel_id", "video_id"]
-    values = F.struct(*[name for name in VIDEO_COLUMNS if name not in key])
-    pairs = snapshot.select(*key, values.alias("stored")).join(
-        latest_collections(history).select(*key, values.alias("logged")), key, "full"
-    )
+    pairs = _side_by_side(stored=snapshot, logged=latest_collections(history))
     channels = pairs.groupBy("channel_id").agg(
         F.max("stored.collected_at").alias("snapshot_at"),
         F.max("logged.collected_at").alias("history_at"),
@@ -38,19 +36,38 @@ def store_audit(snapshot: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def load_audit(
-    log: DataFrame, history: DataFrame, backups: DataFrame, snapshot: DataFrame
+    log: DataFrame, figures: Sequence[str], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """For each logged run, its totals and the number of rows it left in every table."""
-    totals = [f"total_{counter}" for counter in COUNTERS]
+    """For each logged run, its number of rows in each table and in the log, and log figures."""
     audit = log.groupBy("run_id", *COLLECTION_KEY).agg(
-        F.count("*").alias("log_rows"), *[F.max(name).alias(name) for name in totals]
+        F.count("*").alias("log_rows"), *[F.max(name).alias(name) for name in figures]
     )
-    tables = {"history_rows": history, "backup_rows": backups, "snapshot_rows": snapshot}
     for name, table in tables.items():
         counts = table.groupBy(*COLLECTION_KEY).agg(F.count("*").alias(name))
         audit = audit.join(counts, list(COLLECTION_KEY), "left")
     counted = audit.fillna(0, list(tables))
-    return counted.select("run_id", *COLLECTION_KEY, *tables, "log_rows", *totals)
+    return counted.select("run_id", *COLLECTION_KEY, *tables, "log_rows", *figures)
+
+
+def repair_report(
+    audit: DataFrame, appended: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Per channel of a `store_audit`, the history rows appended and how the snapshot changed."""
+    old, new = F.col("old"), F.col("new")
+    changes = (
+        _side_by_side(old=before, new=after)
+        .groupBy("channel_id")
+        .agg(
+            F.count_if(old.isNull()).alias("videos_added"),
+            F.count_if(new.isNull()).alias("videos_removed"),
+            F.count_if(old != new).alias("videos_updated"),
+            F.count(new).alias("snapshot_rows"),
+            total_or_zero("new.views").alias("total_views"),
+        )
+    )
+    added = appended.groupBy("channel_id").agg(F.count("*").alias("history_added"))
+    statuses = audit.select("channel_id", F.col("status").alias("status_before"))
+    return statuses.join(added, "channel_id", "left").fillna(0).join(changes, "channel_id")
 
 
 def snapshot_quality(videos: DataFrame) -> DataFrame:
@@ -96,3 +113,11 @@ def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
         )
         .withColumn("month", month_label("month"))
     )
+
+
+def _side_by_side(**tables: DataFrame) -> DataFrame:
+    """The videos of two tables, with each table's values under its name, null if it lacks one."""
+    key = ["channel_id", "video_id"]
+    values = F.struct(*[name for name in VIDEO_COLUMNS if name not in key])
+    first, second = (rows.select(*key, values.alias(name)) for name, rows in tables.items())
+    return first.join(second, key, "full")

@@ -13,7 +13,7 @@ from viewledger.operators.growth import consecutive_readings
 from viewledger.operators.rankings import LIST_LENGTH
 from viewledger.operators.selection import numbered_top_k
 from viewledger.operators.sequences import with_neighbours, with_position
-from viewledger.schemas import COLLECTION_KEY, VIDEO_COLUMNS
+from viewledger.schemas import COLLECTION_KEY
 from viewledger.sources.files import materialize
 
 _VIDEO_OF_CHANNEL = ("channel_id", "video_id")
@@ -22,7 +22,7 @@ _VIDEO_OF_CHANNEL = ("channel_id", "video_id")
 def latest_collections(history: DataFrame) -> DataFrame:
     """The distinct rows of each channel's latest collection."""
     latest = history.groupBy("channel_id").agg(F.max("collected_at").alias("collected_at"))
-    return lookup(history, latest, COLLECTION_KEY, "left_semi").select(*VIDEO_COLUMNS).distinct()
+    return lookup(history, latest, COLLECTION_KEY, "left_semi").select(*history.columns).distinct()
 
 
 def snapshot_as_of(history: DataFrame, moment: datetime) -> DataFrame:

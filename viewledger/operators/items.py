@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.bodies import items_of, typed_items
-from viewledger.functions.columns import ColumnOrName, evaluated_once, non_empty
+from viewledger.functions.columns import ColumnOrName, non_empty
 from viewledger.functions.durations import duration_seconds, duration_text
 from viewledger.functions.numbers import parse_integer
 from viewledger.functions.times import parse_rfc3339
@@ -29,44 +29,37 @@ def returned_ids(body: ColumnOrName) -> Column:
     return F.transform(typed_items(body, "id string"), lambda item: non_empty(item["id"]))
 
 
+def page_items(body: ColumnOrName) -> Column:
+    """The items of a detail response, each with its record fields and any `reason` to reject it."""
+    return F.transform(F.transform(typed_items(body, VIDEO_ITEM), _fields), _judged)
+
+
+def rejected_json(body: ColumnOrName, items: ColumnOrName) -> Column:
+    """The JSON of the rejected `page_items`, in their places. Sound pages are not parsed again."""
+
+    def is_rejected(item: Column) -> Column:
+        return item["reason"].isNotNull()
+
+    texts = F.zip_with(items, items_of(body), lambda item, text: F.when(is_rejected(item), text))
+    return F.when(F.exists(items, is_rejected), texts)
+
+
+def item_rows(pages: DataFrame) -> DataFrame:
+    """One row per entry of the pages' `items`, with its entry of `rejected_json` as `item`."""
+    entries = F.arrays_zip("items", F.coalesce("rejected_json", F.array()).alias("item"))
+    placed = pages.select("run_id", "response_id", F.posexplode(entries).alias("item_pos", "entry"))
+    return placed.select("run_id", *ARRIVAL_ORDER, "entry.items.*", "entry.item")
+
+
 def parse_items(responses: DataFrame, keep_rejected_json: bool = False) -> DataFrame:
     """One row per delivered video item, with its record fields and any `reason` to reject it.
 
-    With `keep_rejected_json`, which costs a second pass over the text, `item` holds the JSON of
-    rejected items. Nothing is shuffled, so redelivered responses are still repeated, and a stream
-    is as good an input as a table.
+    With `keep_rejected_json`, `item` holds the JSON of rejected items. Nothing is shuffled, so
+    redelivered responses are still repeated, and a stream is as good an input as a table.
     """
-    counters = {
-        counter: parse_integer(F.coalesce(f"video.statistics.{field}", F.lit("0")))
-        for counter, field in COUNTER_FIELDS.items()
-    }
-    fields = {
-        "video_id": non_empty("video.id"),
-        "title": F.coalesce("video.snippet.title", F.lit(DEFAULT_TITLE)),
-        "dated": F.isnotnull("video.snippet.publishedAt"),
-        "published_at": parse_rfc3339("video.snippet.publishedAt"),
-        **counters,
-        "duration_iso": F.coalesce("video.contentDetails.duration", F.lit(DEFAULT_DURATION)),
-        "thumbnail_url": _best_thumbnail(),
-    }
-    origin = ["run_id", *ARRIVAL_ORDER]
-    return (
-        _video_items(responses, keep_rejected_json)
-        .select(*origin, "item", evaluated_once(**fields))
-        .withColumn("reason", _reject_reason())
-        .select(
-            *origin,
-            "video_id",
-            "title",
-            "published_at",
-            *COUNTERS,
-            "duration_iso",
-            duration_seconds("duration_iso").alias("duration_s"),
-            "thumbnail_url",
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("item")).alias("item"),
-        )
-    )
+    pages = successful(responses, VIDEOS).withColumn("items", page_items("body"))
+    texts = rejected_json("body", "items") if keep_rejected_json else F.lit(None)
+    return item_rows(pages.withColumn("rejected_json", texts.cast("array<string>")))
 
 
 def valid_records(items: DataFrame) -> DataFrame:
@@ -106,25 +99,37 @@ def first_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["run_id", "video_id"], ARRIVAL_ORDER)
 
 
-def _video_items(responses: DataFrame, with_json: bool) -> DataFrame:
-    texts = items_of("body") if with_json else F.array().cast("array<string>")
-    entries = F.arrays_zip(typed_items("body", VIDEO_ITEM).alias("video"), texts.alias("item"))
-    return (
-        successful(responses, VIDEOS)
-        .select("run_id", "response_id", F.posexplode(entries).alias("item_pos", "entry"))
-        .select("*", "entry.*")
+def _fields(video: Column) -> Column:
+    snippet, statistics = video["snippet"], video["statistics"]
+    counters = [
+        parse_integer(F.coalesce(statistics[field], F.lit("0"))).alias(counter)
+        for counter, field in COUNTER_FIELDS.items()
+    ]
+    duration = F.coalesce(video["contentDetails"]["duration"], F.lit(DEFAULT_DURATION))
+    thumbnails = [non_empty(snippet["thumbnails"][size]["url"]) for size in THUMBNAIL_SIZES]
+    fallback = F.format_string(DEFAULT_THUMBNAIL, video["id"])
+    return F.struct(
+        non_empty(video["id"]).alias("video_id"),
+        F.coalesce(snippet["title"], F.lit(DEFAULT_TITLE)).alias("title"),
+        parse_rfc3339(snippet["publishedAt"]).alias("published_at"),
+        *counters,
+        duration.alias("duration_iso"),
+        F.coalesce(*thumbnails, fallback).alias("thumbnail_url"),
+        snippet["publishedAt"].isNotNull().alias("dated"),
     )
 
 
-def _reject_reason() -> Column:
-    views, likes, comments = (F.isnull(counter) for counter in COUNTERS)
-    return (
-        F.when(F.isnull("video_id"), "missing_id")
+def _judged(fields: Column) -> Column:
+    views, likes, comments = (fields[counter].isNull() for counter in COUNTERS)
+    reason = (
+        F.when(fields["video_id"].isNull(), "missing_id")
         .when(views | likes | comments, "bad_counter")
-        .when(F.col("dated") & F.isnull("published_at"), "bad_published_at")
+        .when(fields["dated"] & fields["published_at"].isNull(), "bad_published_at")
+    )
+    leading = ("video_id", "title", "published_at", *COUNTERS, "duration_iso")
+    return F.struct(
+        *[fields[name].alias(name) for name in leading],
+        duration_seconds(fields["duration_iso"]).alias("duration_s"),
+        fields["thumbnail_url"].alias("thumbnail_url"),
+        reason.alias("reason"),
     )
-
-
-def _best_thumbnail() -> Column:
-    offered = [non_empty(f"video.snippet.thumbnails.{size}.url") for size in THUMBNAIL_SIZES]
-    return F.coalesce(*offered, F.format_string(DEFAULT_THUMBNAIL, "video.id"))

@@ -28,9 +28,13 @@ def id_sightings(responses: DataFrame, *endpoints: str) -> DataFrame:
 
 def listed_videos(items: DataFrame, responses: DataFrame) -> DataFrame:
     """The videos of each run: the first valid record of every id that the same run listed."""
-    listed = id_sightings(responses, PLAYLIST_ITEMS).select(*_VIDEO_OF_RUN).distinct()
-    records = first_records(valid_records(items))
-    return records.join(listed, _VIDEO_OF_RUN).select(*records.columns)
+    return first_listed(items, id_sightings(responses, PLAYLIST_ITEMS))
+
+
+def first_listed(items: DataFrame, listed: DataFrame) -> DataFrame:
+    """The first valid record of each run and video that is among `listed`."""
+    records, wanted = first_records(valid_records(items)), listed.select(*_VIDEO_OF_RUN).distinct()
+    return records.join(wanted, _VIDEO_OF_RUN).select(*records.columns)
 
 
 def listing_mismatches(responses: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Accounting for collection runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.metrics import control_totals
 from viewledger.functions.times import seconds_between
-from viewledger.operators.channels import channel_lookups
 from viewledger.operators.listings import listed_counts
-from viewledger.operators.quota import quota_usage
+from viewledger.operators.quota import DAILY_QUOTA, quota_usage
 from viewledger.schemas import COLLECTION_KEY, RUN_LOG, column_types
 
 
@@ -22,13 +21,8 @@ def run_log_entries(runs: DataFrame, readings: DataFrame, costed: DataFrame) ->
     totals = readings.groupBy(*COLLECTION_KEY).agg(
         F.count("*").alias("videos_collected"), *control_totals()
     )
-    return (
-        finished_runs(runs)
-        .join(totals, list(COLLECTION_KEY))
-        .join(quota_usage(costed), "run_id", "left")
-        .fillna(0, ["api_calls", "quota_used", "quota_pct"])
-        .select(*column_types(RUN_LOG))
-    )
+    logged = _with_usage(finished_runs(runs).join(totals, list(COLLECTION_KEY)), costed)
+    return logged.select(*column_types(RUN_LOG))
 
 
 def run_throughput(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -44,28 +38,51 @@ def run_throughput(runs: DataFrame, responses: DataFrame) -> DataFrame:
             "collected_at",
             "elapsed_s",
             listed.alias("ids_listed"),
-            (F.col("elapsed_s") / F.greatest(listed, F.lit(1))).alias("seconds_per_video"),
+            _seconds_per_video(listed).alias("seconds_per_video"),
         )
     )
 
 
-def run_verdicts(runs: DataFrame, responses: DataFrame, videos: DataFrame) -> DataFrame:
-    """Every landed run with the `reason` it cannot be loaded, which is null if it can.
+def judge_runs(
+    runs: DataFrame, findings: DataFrame, videos: DataFrame, costed: DataFrame
+) -> DataFrame:
+    """The runs with their `outcome`, 'loaded' or a reason, and every figure of report and log.
 
-    Loading a run that stopped early or found nothing would erase its channel's snapshot.
+    An unknown run has a null channel. Loading a run that stopped early or found nothing would
+    erase its channel's snapshot.
     """
-    with_videos = videos.select("run_id", F.lit(True).alias("has_videos")).distinct()
-    reason = (
+    totals = videos.groupBy("run_id").agg(F.count("*").alias("videos_collected"), *control_totals())
+    outcome = (
         F.when(F.col("channel_id").isNull(), "unknown_run")
-        .when(F.col("finished_at").isNull(), "unfinished")
         .when(~F.col("found").eqNullSafe(True), "channel_not_found")
-        .when(F.col("has_videos").isNull(), "no_videos")
+        .when(F.col("finished_at").isNull(), "unfinished")
+        .when(F.col("videos_collected").isNull(), "no_videos")
+        .otherwise("loaded")
     )
+    figures = {
+        "videos_loaded": F.when(is_loaded(), F.col("videos_collected")).otherwise(0),
+        "seconds_per_video": _seconds_per_video(F.col("ids_listed")),
+    }
     return (
-        responses.select("run_id")
-        .distinct()
-        .join(runs, "run_id", "left")
-        .join(channel_lookups(responses), "run_id", "left")
-        .join(with_videos, "run_id", "left")
-        .select("run_id", "channel_id", "collected_at", reason.alias("reason"))
+        _with_usage(runs.join(findings, "run_id").join(totals, "run_id", "left"), costed)
+        .withColumn("outcome", outcome)
+        .withColumn("elapsed_s", seconds_between("collected_at", "finished_at"))
+        .withColumns(figures)
     )
+
+
+def is_loaded() -> Column:
+    return F.col("outcome") == "loaded"
+
+
+def _seconds_per_video(listed: Column) -> Column:
+    return F.col("elapsed_s") / F.greatest(listed, F.lit(1))
+
+
+def _with_usage(runs: DataFrame, costed: DataFrame) -> DataFrame:
+    unused = {"api_calls": 0, "quota_used": 0, "quota_pct": 0, "quota_left": DAILY_QUOTA}
+    defaults = {
+        name: F.when(F.isnull("api_calls"), value).otherwise(F.col(name))
+        for name, value in {**unused, "alert": "normal"}.items()
+    }
+    return runs.join(quota_usage(costed), "run_id", "left").withColumns(defaults)

@@ -1,12 +1,14 @@
-"""The two ways in which new rows change the current snapshot."""
+"""The ways in which new rows change the current snapshot, and its records in full."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.durations import duration_iso, duration_text
 from viewledger.operators.groups import lookup
 from viewledger.operators.selection import last_per_key
-from viewledger.schemas import COLLECTION_KEY, VIDEO_COLUMNS
+from viewledger.schemas import COLLECTION_KEY, COUNTERS, STORED_VIDEO, VIDEO_COLUMNS
 from viewledger.sources.files import materialize
+from viewledger.sources.tables import in_schema, schema_of
 
 
 def replace_channels(snapshot: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -27,14 +29,15 @@ def replace_channels(snapshot: DataFrame, extracts: DataFrame) -> DataFrame:
     )
     kept = lookup(snapshot, winners.select("channel_id"), ["channel_id"], "left_anti", stored=True)
     loaded = lookup(extracts, winners, COLLECTION_KEY, "left_semi", stored=True)
-    return kept.select(*VIDEO_COLUMNS).unionByName(loaded.select(*VIDEO_COLUMNS))
+    return kept.unionByName(loaded, allowMissingColumns=True).select(*snapshot.columns)
 
 
 def upsert_videos(snapshot: DataFrame, extracts: DataFrame) -> DataFrame:
     """The snapshot merged video by video with strictly newer rows, and each row's `action`."""
 
     def as_one_column(videos: DataFrame, name: str) -> DataFrame:
-        return videos.select("video_id", F.struct(*VIDEO_COLUMNS).alias(name))
+        alike = in_schema(videos, schema_of(snapshot))
+        return alike.select("video_id", F.struct(*snapshot.columns).alias(name))
 
     latest = last_per_key(extracts.select(*VIDEO_COLUMNS), ["video_id"], ["collected_at"])
     pairs = as_one_column(snapshot, "stored").join(as_one_column(latest, "new"), "video_id", "full")
@@ -45,3 +48,23 @@ def upsert_videos(snapshot: DataFrame, extracts: DataFrame) -> DataFrame:
     )
     winner = F.when(action == "kept", F.col("stored")).otherwise(F.col("new"))
     return pairs.select(winner.alias("video"), action.alias("action")).select("video.*", "action")
+
+
+def full_records(videos: DataFrame) -> DataFrame:
+    """Videos with their date of publication and their length as ISO 8601 and as readable text.
+
+    A delivered `duration_iso` is shown untouched. Without one, it is spelled from the seconds.
+    """
+    return in_schema(videos, STORED_VIDEO).select(
+        "video_id",
+        "channel_id",
+        "title",
+        "published_at",
+        *COUNTERS,
+        F.coalesce("duration_iso", duration_iso("duration_s")).alias("duration_iso"),
+        "duration_s",
+        duration_text("duration_s").alias("duration_text"),
+        "thumbnail_url",
+        "collected_at",
+        F.to_date("published_at").alias("published_date"),
+    )

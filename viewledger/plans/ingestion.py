@@ -13,11 +13,18 @@ from viewledger.sources.tables import read_responses, read_runs
 
 
 def read_landed_files(
-    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Pass the responses through a JSON-lines landing folder and quarantine the corrupt ones."""
-    landing_dir = scratch_folder(spark, "landing")
-    land_responses(read_responses(spark, tables_dir), landing_dir)
+    """Sort the responses of a JSON-lines landing folder by state and quarantine the corrupt ones.
+
+    Without `landing_dir`, the table of responses is landed in a scratch folder first.
+    """
+    if landing_dir is None:
+        landing_dir = scratch_folder(spark, "landing")
+        land_responses(read_responses(spark, tables_dir), landing_dir)
     triaged = materialize(triage_responses(read_landing(spark, landing_dir)))
     corrupt = triaged.where(F.col("state") == "corrupt").withColumnRenamed("corrupt_body", "body")
     VideoStore(spark, store_dir).corrupt_responses.append_new(corrupt)

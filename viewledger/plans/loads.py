@@ -5,15 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.drills import restart_drill
 from viewledger.functions.metrics import control_totals
-from viewledger.operators.audits import load_audit
 from viewledger.operators.snapshots import replace_channels, upsert_videos
 from viewledger.operators.validation import checked_extracts, clean_extracts, cleaning_report
-from viewledger.refresh import Landed, refresh, refresh_in_stages
+from viewledger.refresh import Landed, refresh
 from viewledger.schemas import COLLECTION_KEY, VIDEO_COLUMNS
 from viewledger.sources.files import materialize
 from viewledger.sources.history import collection_dates
-from viewledger.sources.landing import read_landing
 from viewledger.sources.store import VideoStore
 from viewledger.sources.tables import read_as_delivered
 
@@ -25,31 +24,46 @@ def refresh_video_store(
     tables_dir: str,
     store_dir: str | None = None,
     landing_dir: str | None = None,
+    must_load: bool = False,
 ) -> DataFrame:
     """Load all landed runs into snapshot, history, CSV copies and run log; return the snapshot.
 
     Responses come from the JSON lines in `landing_dir` if it is given, else from the tables.
     """
     store = VideoStore(spark, store_dir, tables_dir)
-    refresh(_landed(spark, tables_dir, landing_dir), store)
+    refresh(Landed.read(spark, tables_dir, landing_dir), store, must_load)
     return store.snapshot.read()
 
 
-def refresh_restart(
-    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+def refresh_report(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    landing_dir: str | None = None,
+    must_load: bool = False,
 ) -> DataFrame:
-    """A recovery drill: stop a first refresh halfway, restart and replay it, then audit it."""
-    landed = _landed(spark, tables_dir)
-    store = VideoStore(spark, store_dir)
-    for stage in refresh_in_stages(landed, store):
-        if stage == "history":
-            break
-    for attempt in ("restart", "replay"):
-        logger.info("recovery drill: %s", attempt)
-        refresh(landed, VideoStore(spark, store.folder))
-    return load_audit(
-        store.run_log.read(), store.history.read(), store.backups.read(), store.snapshot.read()
-    )
+    """Refresh, and return each run's outcome, videos, losses, time and quota alert.
+
+    Without a store, this is a dry run on an empty one.
+    """
+    store = VideoStore(spark, store_dir, tables_dir if store_dir else None)
+    refresh(Landed.read(spark, tables_dir, landing_dir), store, must_load)
+    return store.refresh_report()
+
+
+def full_video_records(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, must_load: bool = False
+) -> DataFrame:
+    """Refresh, and return the snapshot as SQL shows it, with lengths and dates spelled out."""
+    store = VideoStore(spark, store_dir, tables_dir)
+    refresh(Landed.read(spark, tables_dir), store, must_load)
+    store.create_record_views()
+    return spark.table("video_records")
+
+
+def refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A drill on a scratch store: stop a refresh halfway, restart and replay it, then audit it."""
+    return restart_drill(Landed.read(spark, tables_dir))
 
 
 def validate_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +79,7 @@ def snapshot_replace(
     """Let each channel's latest supplied extract replace its rows, and return the snapshot."""
     extracts = materialize(_cleaned(spark, tables_dir))
     snapshot = VideoStore(spark, store_dir, tables_dir).snapshot
-    snapshot.replace(replace_channels(snapshot.read(), extracts))
+    snapshot.update(extracts, lambda rows: replace_channels(rows, extracts))
     return snapshot.read()
 
 
@@ -75,7 +89,8 @@ def snapshot_upsert(
     """Merge newer supplied rows into the snapshot, deleting none; return it with each action."""
     extracts = _cleaned(spark, tables_dir)
     snapshot = VideoStore(spark, store_dir, tables_dir).snapshot
-    return snapshot.replace(upsert_videos(snapshot.read(), extracts))
+    written = snapshot.replace(upsert_videos(snapshot.records(), extracts))
+    return written.select(*VIDEO_COLUMNS, "action")
 
 
 def history_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -99,14 +114,6 @@ def history_append(spark: SparkSession, tables_dir: str, store_dir: str | None =
     )
 
 
-def _landed(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> Landed:
-    def table(name: str) -> DataFrame:
-        return read_as_delivered(spark, tables_dir, name)
-
-    responses = read_landing(spark, landing_dir) if landing_dir else table("raw_responses")
-    return Landed(responses, table("collection_runs"), table("api_calls"), table("endpoint_costs"))
-
-
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked_extracts(read_as_delivered(spark, tables_dir, "staged_videos"))
 

@@ -7,6 +7,8 @@ from viewledger.functions.metrics import control_totals, video_count
 from viewledger.functions.numbers import total_or_zero
 from viewledger.operators import audits
 from viewledger.operators.backups import parse_backups, refused_records, restored_videos
+from viewledger.operators.catalogues import latest_collections
+from viewledger.operators.groups import lookup
 from viewledger.schemas import COLLECTION_KEY
 from viewledger.sizes import spread_for_parsing
 from viewledger.sources.files import materialize
@@ -15,11 +17,14 @@ from viewledger.sources.layout import without_hot_copies
 from viewledger.sources.store import VideoStore, read_snapshot
 from viewledger.sources.tables import read_table
 
+# Beyond this many dates, the whole history is searched.
+_DATES_WORTH_LISTING = 10_000
+
 
 def csv_export(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the CSV export of the snapshot, and return it as read back from the files."""
     store = VideoStore(spark, store_dir, tables_dir)
-    return store.export.replace(store.snapshot.read())
+    return store.export.replace(store.snapshot.records()).drop("duration_iso")
 
 
 def csv_backup(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,7 +52,7 @@ def restore_csv_backups(
     files = spread_for_parsing(read_table(spark, tables_dir, "backup_files"))
     records = materialize(parse_backups(files))
     store.refused_backups.append_new(refused_records(records))
-    dates = collection_dates(records)
+    dates = collection_dates(records.where(F.isnull("reason")), _DATES_WORTH_LISTING)
     restored = materialize(store.history.lacking(restored_videos(records), dates))
     store.history.append(restored)
     return restored
@@ -76,6 +81,33 @@ def store_audit(spark: SparkSession, tables_dir: str, store_dir: str | None = No
     return audits.store_audit(store.snapshot.read(), store.history.read())
 
 
+def store_repair(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Complete the history from the snapshot, then update stale channels from the history.
+
+    Raises RuntimeError if the two still disagree afterwards.
+    """
+    store = VideoStore(spark, store_dir, tables_dir)
+    snapshot, history = store.snapshot, store.history
+
+    def faulty(audit: DataFrame) -> DataFrame:
+        return audit.where(F.col("status") != "ok").select("channel_id")
+
+    before = snapshot.records()
+    audit = materialize(audits.store_audit(before, history.read()))
+
+    def of_faulty(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, faulty(audit), ["channel_id"], how, stored=True)
+
+    missing = materialize(history.lacking(of_faulty(before)))
+    if not faulty(audit).isEmpty():
+        history.append(missing)
+        latest = latest_collections(of_faulty(history.records()))
+        snapshot.update(faulty(audit), lambda rows: of_faulty(rows, "anti").unionByName(latest))
+        if not faulty(audits.store_audit(snapshot.read(), history.read())).isEmpty():
+            raise RuntimeError(f"snapshot and history of {store.folder} still disagree")
+    return audits.repair_report(audit, missing, before, snapshot.read())
+
+
 def snapshot_quality(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:

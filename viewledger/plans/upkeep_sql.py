@@ -42,6 +42,24 @@ SELECT channel_id, s.t AS snapshot_at, h.t AS history_at, coalesce(s.n, 0) AS sn
 FROM s FULL JOIN h USING (channel_id) LEFT JOIN differences d USING (channel_id)
 """
 
+STORE_REPAIR = f"""
+WITH missing AS (FROM videos_current ANTI JOIN videos_history USING (video_id, collected_at)),
+repaired AS (
+    SELECT * FROM (FROM videos_history UNION FROM missing)
+    QUALIFY collected_at = max(collected_at) OVER (PARTITION BY channel_id)),
+changes AS (
+    SELECT channel_id, count(*) - count(a.views) AS videos_added,
+           count(*) - count(b.views) AS videos_removed,
+           count(*) FILTER (a.views IS NOT NULL AND b.views IS NOT NULL AND a IS DISTINCT FROM b)
+               AS videos_updated,
+           count(b.views) AS snapshot_rows, coalesce(sum(b.views), 0)::BIGINT AS total_views
+    FROM videos_current a FULL JOIN repaired b USING (channel_id, video_id) GROUP BY 1)
+SELECT channel_id, status AS status_before,
+       (SELECT count(*) FROM missing m WHERE m.channel_id = changes.channel_id) AS history_added,
+       changes.* EXCLUDE (channel_id)
+FROM changes JOIN ({STORE_AUDIT}) USING (channel_id)
+"""
+
 SNAPSHOT_QUALITY = """
 SELECT channel_id, count(*) AS video_count,
        count(*) FILTER (title IS NULL OR replace(title, ' ', '') = '' OR title = 'Sem título')

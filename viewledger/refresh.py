@@ -1,48 +1,78 @@
-"""The refresh: from landed API responses to snapshot, history, CSV copies and run log.
+"""The refresh: from landed API responses to snapshot, history, CSV copies, run log and report.
 
-The writes share no transaction. Instead each can be repeated without effect, and the run log
-comes last. A run without a log row is still pending, so starting a stopped refresh again
-completes it. A run with one is closed, and its responses are not parsed again.
+A refresh first takes the new responses and ledger entries into the store. It then judges every run
+whose evidence differs from what its last report was based on, and makes the tables agree with the
+verdict. So rows may come in any order and over any number of refreshes: a late one can add videos,
+displace a record, correct a log row, or get a run accepted or refused after all.
+
+The writes share no transaction. Instead each can be repeated without effect, and the report comes
+last, so starting a stopped refresh again completes it.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.concurrency import run_together
 from viewledger.operators.groups import lookup
-from viewledger.operators.items import parse_items, rejected_items
+from viewledger.operators.intake import findings_of_runs, videos_of_runs
+from viewledger.operators.items import item_rows, rejected_items
 from viewledger.operators.quota import costed_calls
-from viewledger.operators.reconciliation import listed_videos
-from viewledger.operators.runs import run_log_entries, run_verdicts
+from viewledger.operators.runs import is_loaded, judge_runs
 from viewledger.operators.snapshots import replace_channels
 from viewledger.operators.validation import checked
-from viewledger.schemas import VIDEO_COLUMNS
-from viewledger.sizes import spread_for_parsing
+from viewledger.schemas import COLLECTION_KEY, CORRUPT_RESPONSE, STORED_COLUMNS
 from viewledger.sources.files import materialize
-from viewledger.sources.history import collection_dates
+from viewledger.sources.history import Dates, collection_dates
+from viewledger.sources.landing import read_landing
 from viewledger.sources.store import VideoStore
+from viewledger.sources.tables import in_schema, read_as_delivered
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Landed:
-    """What the collector hands over."""
+    """What the collector hands over. It may repeat or leave out rows of earlier refreshes."""
 
     responses: DataFrame
     runs: DataFrame
     calls: DataFrame
     prices: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> "Landed":
+        """The tables of a folder, with the responses from JSON lines if `landing_dir` is given."""
+        table = partial(read_as_delivered, spark, tables_dir)
+        responses = read_landing(spark, landing_dir) if landing_dir else table("raw_responses")
+        return cls(responses, table("collection_runs"), table("api_calls"), table("endpoint_costs"))
+
+
+class NothingLoaded(RuntimeError):
+    """Every landed run was refused. The refresh is complete, and `report` gives the reasons."""
+
+    def __init__(self, report: DataFrame):
+        super().__init__("every landed run was refused")
+        self.report = report
 
-def refresh(landed: Landed, store: VideoStore) -> None:
-    """Load every pending run into the store. Raises InvalidInput before any write."""
+
+def refresh(landed: Landed, store: VideoStore, must_load: bool = False) -> None:
+    """Bring the store up to date with what has landed. Raises InvalidInput before any write.
+
+    With `must_load`, raises NothingLoaded at the end if none of the landed runs is in the store.
+    """
     for stage in refresh_in_stages(landed, store):
         logger.info("refresh of %s: wrote the %s", store.folder, stage)
+    if must_load:
+        landed_runs = landed.responses.select("run_id").distinct()
+        report = store.refresh_report().join(landed_runs, "run_id", "left_semi")
+        if report.where(is_loaded()).isEmpty():
+            raise NothingLoaded(report)
 
 
 def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
@@ -51,49 +81,141 @@ def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     runs = checked(landed.runs, "collection_runs")
     calls = checked(landed.calls, "api_calls", may_be_empty=True)
     prices = checked(landed.prices, "endpoint_costs", may_be_empty=True)
-    responses = _pending(spread_for_parsing(checked(landed.responses, "raw_responses")), store)
-    if responses is None:
-        return
-
-    items = materialize(parse_items(responses, keep_rejected_json=True).drop("duration_iso"))
-    videos = materialize(listed_videos(items, responses))
-    verdicts = materialize(run_verdicts(runs, responses, videos))
-    loading = verdicts.where(F.col("reason").isNull()).drop("reason")
-    dates = collection_dates(loading)
+    responses = checked(landed.responses, "raw_responses")
 
+    torn = F.isnull("response_id") | F.isnull("run_id") | F.isnull("http_status")
     run_together(
         spark,
-        lambda: store.rejected_items.append_new(rejected_items(items)),
-        lambda: store.refused_runs.append_new(verdicts.where(F.col("reason").isNotNull())),
+        lambda: store.responses.take_in(responses.where(~torn)),
+        lambda: store.calls.append_new(calls),
+        lambda: _quarantine_responses(store, responses.where(torn)),
     )
-    yield "quarantine"
-    if not dates:
-        return
+    yield "intake"
 
-    readings = lookup(videos, loading, ["run_id"], stored=True).select(*VIDEO_COLUMNS)
-    store.history.append_new(readings, dates)
+    pending = materialize(_pending_runs(runs, store))
+    if pending.isEmpty():
+        logger.warning("nothing was loaded: no run has anything new")
+        return
+    parsed, calls = (_of_runs(table.read(), pending) for table in (store.responses, store.calls))
+    videos = materialize(videos_of_runs(parsed))
+    costed = costed_calls(calls, prices)
+    judged = materialize(judge_runs(pending, findings_of_runs(parsed), videos, costed))
+    loaded, refused = judged.where(is_loaded()), judged.where(~is_loaded())
+
+    reopened = judged.where(F.col("reopened") & F.isnotnull("channel_id"))
+    dates = collection_dates(reopened)
+    stamps = reopened.where(is_loaded()).select("run_id", *COLLECTION_KEY)
+    readings = lookup(videos, stamps, ["run_id"], stored=True).select(*STORED_COLUMNS)
+
+    def write_history() -> None:
+        if dates:
+            store.history.set_runs(reopened, readings, dates)
+
+    flawed_pages = parsed.where(F.isnotnull("rejected_json"))
+    run_together(
+        spark,
+        write_history,
+        lambda: _quarantine_responses(store, parsed.where("corrupt")),
+        lambda: store.rejected_items.append_new(rejected_items(item_rows(flawed_pages))),
+        lambda: store.refused_runs.append_new(refused.withColumnRenamed("outcome", "reason")),
+    )
     yield "history"
 
-    def write_snapshot() -> None:
-        written = store.snapshot.replace(replace_channels(store.snapshot.read(), readings))
-        store.export.replace(written)
-
-    run_together(spark, write_snapshot, lambda: store.backups.write(readings, dates))
+    if dates:
+        run_together(
+            spark,
+            lambda: _write_snapshot(store, reopened, readings),
+            lambda: _write_backups(store, reopened, readings, dates),
+        )
     yield "snapshot and CSV copies"
 
-    runs, calls = (
-        lookup(table, loading, ["run_id"], "left_semi", stored=True) for table in (runs, calls)
-    )
-    store.run_log.append_new(run_log_entries(runs, readings, costed_calls(calls, prices)))
+    # A refused run stays in the log only if the history has its videos from somewhere else.
+    collections = store.history.read(dates).select(*COLLECTION_KEY).distinct()
+    gone = reopened.where(~is_loaded()).join(collections, list(COLLECTION_KEY), "left_anti")
+    store.run_log.put(loaded, withdrawn=gone)
     yield "run log"
 
+    run_together(spark, lambda: store.judged_runs.put(judged), lambda: _announce(judged))
+    yield "report"
+
+
+def _pending_runs(runs: DataFrame, store: VideoStore) -> DataFrame:
+    """The landed runs with new evidence. A run is `reopened` unless that is only ledger entries."""
+    facts = [*COLLECTION_KEY, "finished_at"]
+    last_judged = store.judged_runs.read().select("run_id", F.struct("*").alias("last"))
+    booked = store.calls.read().groupBy("run_id").agg(F.count("*").alias("call_rows"))
+    landed = (
+        store.responses.read()
+        .groupBy("run_id")
+        .agg(F.count("*").alias("response_rows"))
+        .join(booked, "run_id", "left")
+        .join(runs, "run_id", "left")
+        .join(last_judged, "run_id", "left")
+        .withColumns({name: F.coalesce(name, f"last.{name}") for name in facts})
+    )
+    differences = [f"{name} IS DISTINCT FROM last.{name}" for name in [*facts, "response_rows"]]
+    return (
+        landed.withColumn("reopened", F.expr(" OR ".join(differences)))
+        .where("reopened OR call_rows IS DISTINCT FROM last.call_rows")
+        .drop("last")
+    )
+
+
+def _of_runs(rows: DataFrame, runs: DataFrame, how: str = "left_semi") -> DataFrame:
+    matching = lookup(rows, runs.select("run_id"), ["run_id"], how, stored=True)
+    return matching.select(*rows.columns)
+
+
+def _quarantine_responses(store: VideoStore, corrupt: DataFrame) -> None:
+    store.corrupt_responses.append_new(in_schema(corrupt, CORRUPT_RESPONSE).distinct())
 
-def _pending(responses: DataFrame, store: VideoStore) -> DataFrame | None:
-    """The responses of the runs that have no log row yet, or None if there are none."""
-    if not store.run_log.exists():
-        return responses
-    landed_runs = responses.select("run_id").distinct()
-    unlogged = materialize(landed_runs.join(store.run_log.read(), "run_id", "left_anti"))
-    if unlogged.isEmpty():
-        return None
-    return lookup(responses, unlogged, ["run_id"], "left_semi", stored=True)
+
+def _write_snapshot(store: VideoStore, reopened: DataFrame, readings: DataFrame) -> None:
+    refused = reopened.where(~is_loaded())
+    channels = reopened.where(is_loaded()).select("channel_id")
+    bereft = _of_runs(store.snapshot.records(), refused).select("channel_id").distinct()
+    if bereft.isEmpty():
+        store.snapshot.update(channels, lambda rows: replace_channels(rows, readings))
+    else:
+        bereft = materialize(bereft)
+        earlier = _rebuilt(store, bereft)
+
+        def change(rows: DataFrame) -> DataFrame:
+            remaining = _of_runs(rows, refused, "left_anti")
+            return replace_channels(replace_channels(remaining, earlier), readings)
+
+        store.snapshot.update(channels.union(bereft), change)
+    store.export.replace(store.snapshot.records())
+
+
+def _rebuilt(store: VideoStore, channels: DataFrame) -> DataFrame:
+    """Some channels' snapshot, from their opening rows and the loaded runs still in the history."""
+    opening, history = (
+        lookup(rows, channels, ["channel_id"], "left_semi", stored=True)
+        for rows in (store.snapshot.opening_records(), store.history.records())
+    )
+    return materialize(replace_channels(opening, history.where(F.isnotnull("run_id"))))
+
+
+def _write_backups(
+    store: VideoStore, reopened: DataFrame, readings: DataFrame, dates: Dates
+) -> None:
+    store.backups.correct(reopened, store.history.read(dates), dates)
+    store.backups.write(readings, dates)
+
+
+def _announce(judged: DataFrame) -> None:
+    runs, alerts, videos = Counter(), Counter(), 0
+    groups = judged.groupBy("outcome", "alert").agg(F.count("*"), F.sum("videos_loaded"))
+    for outcome, alert, count, loaded in groups.collect():
+        runs[outcome] += count
+        alerts[alert] += count
+        videos += loaded
+    refusals = {reason: count for reason, count in sorted(runs.items()) if reason != "loaded"}
+    logger.info("loaded %d runs with %d videos; refused: %s", runs["loaded"], videos, refusals)
+    if runs["channel_not_found"]:
+        logger.warning("%d runs did not find their channel", runs["channel_not_found"])
+    for level in sorted(alerts.keys() - {"normal"}):
+        logger.warning("%d runs reached the quota alert '%s'", alerts[level], level)
+    if not runs["loaded"]:
+        logger.warning("nothing was loaded: all %d pending runs were refused", runs.total())

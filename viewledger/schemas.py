@@ -8,6 +8,8 @@ VIDEO = (
     "views bigint, likes bigint, comments bigint, duration_s bigint, thumbnail_url string, "
     "collected_at timestamp_ntz"
 )
+# The store also keeps the delivered duration and the run of the videos that a refresh loaded.
+STORED_VIDEO = f"{VIDEO}, duration_iso string, run_id bigint"
 
 INPUT_TABLES = {
     "tracked_channels": "channel_id string, key_id bigint, added_at timestamp_ntz",
@@ -34,6 +36,14 @@ RUN_LOG = (
     "api_calls bigint, quota_used bigint, quota_pct double, elapsed_s double, "
     "total_views bigint, total_likes bigint, total_comments bigint"
 )
+RUN_REPORT = (
+    "run_id bigint, channel_id string, collected_at timestamp_ntz, outcome string, "
+    "videos_loaded bigint, items_rejected bigint, corrupt_responses bigint, ids_listed bigint, "
+    "elapsed_s double, seconds_per_video double, api_calls bigint, quota_used bigint, "
+    "quota_pct double, quota_left bigint, alert string"
+)
+# What a run's report was based on. The run is judged again when any of it changes.
+RUN_EVIDENCE = "finished_at timestamp_ntz, response_rows bigint, call_rows bigint"
 REJECTED_ITEM = (
     "run_id bigint, response_id bigint, item_pos int, video_id string, reason string, item string"
 )
@@ -43,6 +53,15 @@ CORRUPT_RESPONSE = (
 REFUSED_RUN = "run_id bigint, channel_id string, collected_at timestamp_ntz, reason string"
 REFUSED_BACKUP = "file_id bigint, record_no int, reason string, text string"
 
+PARSED_RESPONSE = f"""
+    {CORRUPT_RESPONSE}, corrupt boolean, found boolean, listed array<string>,
+    items array<struct<
+        video_id string, title string, published_at timestamp_ntz, views bigint, likes bigint,
+        comments bigint, duration_iso string, duration_s bigint, thumbnail_url string,
+        reason string>>,
+    rejected_json array<string>
+"""
+
 # Counters are declared as text: the API sends them as strings, and some are not numbers.
 CHANNEL_ITEM = """
     snippet struct<title: string>,
@@ -71,6 +90,7 @@ def column_types(schema: str) -> dict[str, str]:
 
 
 VIDEO_COLUMNS = tuple(column_types(VIDEO))
+STORED_COLUMNS = tuple(column_types(STORED_VIDEO))
 COUNTERS = ("views", "likes", "comments")
 # A reading is one video at one time; a collection is all of a channel's readings at one time.
 READING_KEY = ("video_id", "collected_at")

@@ -1,8 +1,5 @@
 """Session settings. The library also works on a session that was built elsewhere."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -28,16 +25,3 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         conf.setIfMissing(name, value)
     conf.setAll(list((settings or {}).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-@contextmanager
-def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Within the block, give these values to the settings that the user has left unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -3,20 +3,27 @@
 Every value survives, except that empty text comes back as null.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.durations import duration_text
-from viewledger.schemas import READING_KEY, VIDEO, VIDEO_COLUMNS
-from viewledger.sources.files import Location, appending
-from viewledger.sources.history import collected_on
-from viewledger.sources.layout import in_ranges, without_hot_copies
-from viewledger.sources.sinks import VersionedTable
-from viewledger.sources.tables import empty_table
-
+from viewledger.functions.columns import non_empty
+from viewledger.operators.groups import lookup
+from viewledger.operators.snapshots import full_records
+from viewledger.schemas import COLLECTION_KEY, VIDEO, VIDEO_COLUMNS
+from viewledger.sources.files import Location, appending, archive
+from viewledger.sources.history import Dates, collected_on
+from viewledger.sources.layout import (
+    CHANNEL_READING_KEY,
+    in_ranges,
+    take_out_unconfirmed,
+    with_file,
+    without_hot_copies,
+)
+from viewledger.sources.tables import empty_table, in_schema
+
+_EXPORTED = f"{VIDEO}, published_date date, duration_text string, duration_iso string"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,57 +40,81 @@ _WRITING = {
 }
 
 
-class CsvExport(VersionedTable):
-    """The snapshot for dashboard tools, with readable dates and lengths."""
+class CsvExport:
+    """The snapshot's full records for dashboard tools, in one folder that holds nothing else.
+
+    An export is written aside and then takes the folder's place, so a failed one leaves the last.
+    That one is kept under `superseded`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, f"{VIDEO}, published_date date, duration_text string")
+        self._spark = spark
+        self.folder = folder
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, videos: DataFrame) -> DataFrame:
         """Make the videos the export, in place of any earlier one, and return them as read back."""
-        readable = rows.select(
-            *VIDEO_COLUMNS,
-            F.to_date("published_at").alias("published_date"),
-            duration_text("duration_s").alias("duration_text"),
-        )
-        return super().replace(readable)
-
-    def _write_files(self, rows: DataFrame, version: str) -> None:
-        csv_writer(rows).csv(version)
+        draft, current = f"{self.folder}-draft-{uuid4().hex}", Location(self._spark, self.folder)
+        csv_writer(in_schema(full_records(videos), _EXPORTED)).csv(draft)
+        if current.exists():
+            archive(self._spark, self.folder)
+        Location(self._spark, draft).move_to(current)
+        return self.read()
 
-    def _read_files(self, versions: list[str], schema: str | None) -> DataFrame:
-        return _csv_reader(self._spark).csv(versions, schema)
+    def read(self) -> DataFrame:
+        if not Location(self._spark, self.folder).exists():
+            return empty_table(self._spark, _EXPORTED)
+        return _csv_reader(self._spark).csv(self.folder, _EXPORTED)
 
 
 class CsvBackups:
     """One folder per date of collection, named `backup=snapshot_yyyyMMdd`.
 
-    A backup only grows: writing a date again adds the readings that its folder lacks, and
-    never puts those that it has at risk.
+    Writing a date again adds the readings that its folder lacks, and never puts those that it has
+    at risk.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
 
-    def write(self, readings: DataFrame, dates: Sequence[date]) -> None:
+    def write(self, readings: DataFrame, dates: Dates) -> None:
         """Back up the distinct readings that were collected on the given dates."""
-        folders = [f"snapshot_{day.isoformat().replace('-', '')}" for day in dates]
-        saved = self.read().where(F.col("backup").isin(folders)).select(*READING_KEY)
-        backup = F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")
-        wanted = without_hot_copies(collected_on(readings, dates))
-        unsaved = wanted.join(saved, list(READING_KEY), "left_anti")
-        rows = in_ranges(unsaved.select(*VIDEO_COLUMNS, backup), "backup")
-        appending(csv_writer(rows)).partitionBy("backup").csv(self.folder)
+        unsaved, saved = without_hot_copies(collected_on(readings, dates)), self._saved_on(dates)
+        if saved is not None:
+            unsaved = unsaved.join(saved, list(CHANNEL_READING_KEY), "left_anti")
+        self._append(unsaved)
+
+    def correct(self, collections: DataFrame, history: DataFrame, dates: Dates) -> None:
+        """Take out the backed-up rows of some collections that the history no longer has."""
+        if (saved := self._saved_on(dates)) is None:
+            return
+        keys = collections.select(*COLLECTION_KEY)
+        theirs = lookup(saved, keys, COLLECTION_KEY, "left_semi", stored=True)
+        texts = ("title", "thumbnail_url")
+        as_saved = history.withColumns({name: non_empty(name) for name in texts})
+        take_out_unconfirmed(self.folder, saved, theirs, as_saved, self._append)
 
     def read(self) -> DataFrame:
-        schema = f"{VIDEO}, backup string"
         if not Location(self._spark, self.folder).exists():
-            return empty_table(self._spark, schema)
+            return empty_table(self._spark, f"{VIDEO}, backup string")
+        return self._read_files([self.folder], f"{VIDEO}, backup string").drop("file")
+
+    def _saved_on(self, dates: Dates) -> DataFrame | None:
+        wanted = {f"backup=snapshot_{str(day).replace('-', '')}" for day in dates}
+        found = wanted.intersection(Location(self._spark, self.folder).child_names())
+        folders = [f"{self.folder}/{name}" for name in sorted(found)]
+        return self._read_files(folders, VIDEO) if folders else None
+
+    def _read_files(self, folders: list[str], schema: str) -> DataFrame:
+        saved = with_file(_csv_reader(self._spark).csv(folders, schema))
         # Ids are never null, so an empty field can only have been an empty id.
-        saved = _csv_reader(self._spark).csv(self.folder, schema)
         return saved.fillna("", ["video_id", "channel_id"])
 
+    def _append(self, readings: DataFrame) -> None:
+        backup = F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")
+        rows = in_ranges(readings.select(*VIDEO_COLUMNS, backup), "backup")
+        appending(csv_writer(rows)).partitionBy("backup").csv(self.folder)
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, **_WRITING)

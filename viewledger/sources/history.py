@@ -1,20 +1,29 @@
 """The history table: one reading of a video's counters per collection, partitioned by month."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.times import month_label, time_literal
-from viewledger.schemas import READING_KEY, VIDEO, VIDEO_COLUMNS
+from viewledger.functions.times import month_label
+from viewledger.operators.groups import lookup
+from viewledger.schemas import READING_KEY, STORED_COLUMNS, STORED_VIDEO, VIDEO_COLUMNS
 from viewledger.sources.files import Location, appending
-from viewledger.sources.layout import in_ranges
-from viewledger.sources.tables import empty_table
+from viewledger.sources.layout import (
+    CHANNEL_READING_KEY,
+    in_ranges,
+    take_out_unconfirmed,
+    with_file,
+)
+from viewledger.sources.tables import empty_table, in_schema
+
+# Dates are also given as ISO text, since data can hold years that Python's dates cannot.
+Dates = Sequence[date | str]
 
 
 class HistoryTable:
-    """Append-only readings, on top of any `opening` rows, which are read where they lie.
+    """Readings, on top of any `opening` rows, which are read where they lie and never change.
 
     Monthly folders serve lookups by time. Files are sorted by video, so Parquet's statistics
     serve lookups by video.
@@ -23,47 +32,70 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, folder: str, opening: DataFrame | None = None):
         self._spark = spark
         self.folder = folder
-        self._opening = empty_table(spark, VIDEO) if opening is None else opening
+        opening = empty_table(spark, STORED_VIDEO) if opening is None else opening
+        self._opening = in_schema(opening, STORED_VIDEO)
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those collected on the given dates without reading other months."""
+        return self.records(dates).select(*VIDEO_COLUMNS)
+
+    def records(self, dates: Dates | None = None) -> DataFrame:
+        """Like `read`, with all stored columns."""
         rows = self._opening
         if Location(self._spark, self.folder).exists():
-            written = self._spark.read.schema(f"{VIDEO}, month string").parquet(self.folder)
-            if dates is not None:
-                written = written.where(F.col("month").isin({d.isoformat()[:7] for d in dates}))
-            rows = rows.unionByName(written.drop("month"))
+            rows = rows.unionByName(self._written(dates))
         return rows if dates is None else collected_on(rows, dates)
 
-    def lacking(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
-        """The rows whose video and time are not stored yet. Their `dates` narrow the search."""
-        stored = self.read(dates).select(*READING_KEY)
+    def lacking(
+        self, rows: DataFrame, dates: Dates | None = None, keys: Sequence[str] = READING_KEY
+    ) -> DataFrame:
+        """The rows whose keys are not stored yet. Their `dates` narrow the search."""
+        stored = self.read(dates).select(*keys)
         # Most loads bring dates that are new, and then their rows need not be shuffled here.
-        if not stored.isEmpty():
-            rows = rows.join(stored.distinct(), list(READING_KEY), "left_anti")
-        return rows.select(*VIDEO_COLUMNS)
+        if stored.isEmpty():
+            return rows
+        return rows.join(stored.distinct(), list(keys), "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Append each distinct row."""
-        labelled = rows.select(*VIDEO_COLUMNS, month_label("collected_at").alias("month"))
+        labelled = in_schema(rows, STORED_VIDEO).withColumn("month", month_label("collected_at"))
         appending(in_ranges(labelled, "month").write).partitionBy("month").parquet(self.folder)
 
-    def append_new(self, rows: DataFrame, dates: Sequence[date]) -> None:
+    def append_new(self, rows: DataFrame, dates: Dates) -> None:
         """Append what is `lacking`, so that late and replayed rows land exactly once."""
         self.append(self.lacking(rows, dates))
 
+    def set_runs(self, runs: DataFrame, readings: DataFrame, dates: Dates) -> None:
+        """Make `readings` all that the given runs, of these dates, have put into the history."""
+        if Location(self._spark, self.folder).exists():
+            written = with_file(self._written(dates))
+            recent = collected_on(written, dates)
+            theirs = lookup(recent, runs.select("run_id"), ["run_id"], "left_semi", stored=True)
+            take_out_unconfirmed(self.folder, written, theirs, readings, self.append)
+        self.append(self.lacking(readings, dates, CHANNEL_READING_KEY))
+
+    def _written(self, dates: Dates | None) -> DataFrame:
+        rows = self._spark.read.schema(f"{STORED_VIDEO}, month string").parquet(self.folder)
+        if dates is not None:
+            rows = rows.where(F.col("month").isin({str(day)[:-3] for day in dates}))
+        return rows.select(*STORED_COLUMNS)
+
 
-def collection_dates(rows: DataFrame) -> list[date]:
-    """The dates on which the rows were collected. The calendar bounds this list."""
-    days = rows.select(F.to_date("collected_at")).distinct().dropna()
-    return sorted(day for (day,) in days.collect())
+def collection_dates(rows: DataFrame, limit: int | None = None) -> list[str] | None:
+    """The dates on which the rows were collected, in order, or None if there are over `limit`."""
+    days = rows.select(F.to_date("collected_at").alias("day")).distinct().dropna()
+    days = days if limit is None else days.limit(limit + 1)
+    found = sorted(days.select(F.unix_date("day"), F.col("day").cast("string")).collect())
+    return None if limit is not None and len(found) > limit else [text for _, text in found]
 
 
-def collected_on(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+def collected_on(rows: DataFrame, dates: Dates) -> DataFrame:
     if not dates:
         return rows.where(F.lit(False))
+    days = ", ".join(f"DATE '{day}'" for day in dates)
     # The range is implied by the dates, but only a range reaches the Parquet reader.
-    start = time_literal(datetime.combine(min(dates), time.min))
-    end = time_literal(datetime.combine(max(dates), time.max))
-    collected_at = F.col("collected_at")
-    return rows.where(collected_at.between(start, end) & F.to_date(collected_at).isin(*dates))
+    return rows.where(
+        f"""collected_at >= cast(array_min(array({days})) AS timestamp_ntz)
+        AND collected_at < cast(array_max(array({days})) + 1 AS timestamp_ntz)
+        AND to_date(collected_at) IN ({days})"""
+    )

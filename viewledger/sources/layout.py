@@ -1,9 +1,16 @@
-"""Arranging readings for a partitioned write."""
+"""Arranging readings for a partitioned write, and correcting the files afterwards."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.operators.groups import Groups
 from viewledger.schemas import READING_KEY
+from viewledger.sources.files import archive
+
+# Two channels can list one video in the same second, and each keeps its reading.
+CHANNEL_READING_KEY = (*READING_KEY, "channel_id")
 
 
 def in_ranges(readings: DataFrame, partition: str) -> DataFrame:
@@ -13,10 +20,40 @@ def in_ranges(readings: DataFrame, partition: str) -> DataFrame:
     file covers its own range of videos. The same shuffle and sort serve to drop the copies.
     """
     order = [partition, *READING_KEY]
-    ranges = readings.repartitionByRange(*order).dropDuplicates([*order, "channel_id"])
+    ranges = readings.repartitionByRange(*order).dropDuplicates([partition, *CHANNEL_READING_KEY])
     return ranges.sortWithinPartitions(*order)
 
 
 def without_hot_copies(readings: DataFrame) -> DataFrame:
     """The readings, deduplicated ahead of other shuffles if one has too many copies for a task."""
     return readings.distinct() if Groups(readings, READING_KEY).any_hot else readings
+
+
+def with_file(stored: DataFrame) -> DataFrame:
+    """Rows that were read from a partitioned folder, with their `file` within that folder."""
+    return stored.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+
+
+def take_out_unconfirmed(
+    folder: str,
+    stored: DataFrame,
+    doubtful: DataFrame,
+    confirmed: DataFrame,
+    append: Callable[[DataFrame], None],
+) -> None:
+    """Take the `doubtful` rows that equal no `confirmed` row out of a folder of readings.
+
+    `stored` holds the whole partitions of the doubtful rows, both `with_file`. Only the files with
+    such a row are touched: their other rows are appended anew, and then they are archived. If that
+    is cut short, some rows show twice until the call is repeated.
+    """
+    key = list(CHANNEL_READING_KEY)
+    whole_row = F.struct(*[name for name in stored.columns if name != "file"]).alias("row")
+    wrong = doubtful.select(whole_row, "file").join(confirmed.select(whole_row), "row", "left_anti")
+    files = [file for (file,) in wrong.select("file").distinct().collect()]
+    if not files:
+        return
+    affected = F.col("file").isin(files)
+    settled = stored.where(~affected).select(*key).union(wrong.select("row.*").select(*key))
+    append(stored.where(affected).join(settled, key, "left_anti"))
+    archive(stored.sparkSession, folder, files)

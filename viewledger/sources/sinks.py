@@ -4,20 +4,25 @@ Each table assumes one writer at a time, and none ever deletes or overwrites a f
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.operators.groups import lookup
+from viewledger.operators.selection import last_per_key
 from viewledger.schemas import column_types
+from viewledger.sizes import is_tiny
 from viewledger.sources.files import Location, appending, materialize
-from viewledger.sources.tables import empty_table, schema_of
+from viewledger.sources.tables import empty_table, in_schema, schema_of
 
 logger = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
-_WHOLE = "whole"
-_CHANGES = "changes"
+# A version holds the whole table, the changes of one write, or all changes since the last whole.
+_WHOLE, CHANGES, _GATHERED = "whole", "changes", "gathered"
+# Up to this many keys are sought by a filter, with which Parquet skips the files that lack them.
+_KEYS_IN_A_FILTER = 1000
 
 
 class AppendOnlyTable:
@@ -70,54 +75,64 @@ class VersionedTable:
         self._opening = opening
 
     def read(self) -> DataFrame:
-        if versions := self.live_versions():
-            return self._read_files(versions, self._schema)
-        if self._opening is not None:
-            return self._opening
-        if self._schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return empty_table(self._spark, self._schema)
+        return self._read_versions(self.live_versions())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as written, extra columns included."""
-        return self._read_files([self._commit(rows, _WHOLE)], schema_of(rows))
+        version = self._commit(_WHOLE, rows.write.parquet)
+        return self._spark.read.schema(schema_of(rows)).parquet(version)
 
     def live_versions(self) -> list[str]:
         """The folders that make up the table now, newest first. Older ones may be expired."""
-        live = []
+        return list(self._back_to_whole())
+
+    def next_number(self) -> int:
+        """The number of the next version, above all that were ever begun."""
+        names = self._version_names()
+        return int(names[-1].split("-")[0]) + 1 if names else 1
+
+    def _back_to_whole(self) -> Iterator[str]:
+        needed = (_WHOLE, CHANGES, _GATHERED)
         for name in reversed(self._version_names()):
-            if Location(self._spark, f"{self.folder}/{name}/{_COMMITTED}").exists():
-                live.append(f"{self.folder}/{name}")
+            version = f"{self.folder}/{name}"
+            if name.endswith(needed) and Location(self._spark, f"{version}/{_COMMITTED}").exists():
+                yield version
                 if name.endswith(_WHOLE):
-                    break
-        return live
+                    return
+                if name.endswith(_GATHERED):
+                    needed = (_WHOLE,)
 
     def _version_names(self) -> list[str]:
         children = Location(self._spark, self.folder).child_names()
-        return [name for name in children if name.endswith((_WHOLE, _CHANGES))]
+        return [name for name in children if name.endswith((_WHOLE, CHANGES, _GATHERED))]
 
-    def _commit(self, rows: DataFrame, kind: str) -> str:
-        names = self._version_names()
-        number = int(names[-1].split("-")[0]) + 1 if names else 1
-        version = f"{self.folder}/{number:010d}-{kind}"
-        self._write_files(rows, version)
+    def _commit(self, kind: str, write: Callable[[str], None]) -> str:
+        version = f"{self.folder}/{self.next_number():010d}-{kind}"
+        write(version)
         Location(self._spark, f"{version}/{_COMMITTED}").create_file()
         logger.info("committed %s", version)
         return version
 
-    def _write_files(self, rows: DataFrame, version: str) -> None:
-        rows.write.parquet(version)
-
-    def _read_files(self, versions: list[str], schema: str | None) -> DataFrame:
-        return self._spark.read.load(versions, "parquet", schema)
+    def _read_versions(self, versions: list[str]) -> DataFrame:
+        if versions:
+            return self._spark.read.load(versions, "parquet", self._schema)
+        if self._opening is not None:
+            return self._opening
+        if self._schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        return empty_table(self._spark, self._schema)
 
 
 class UpsertTable(VersionedTable):
     """A keyed table whose upserts cost as much as the changed rows, not as much as the table.
 
-    Changes are written beside the table, applied on reading, and folded into it every
-    `fold_every` upserts. `merge` reduces any rows of the table to one per key; it must not
-    depend on their order or on repeats, which is what makes a replayed upsert harmless.
+    Changes are written beside the table and applied on reading, to the changed keys only. Beyond
+    `max_versions` they are gathered into one version, or folded into the table if they have
+    reached `fold_share` of its size.
+
+    `merge` reduces any rows of the table to those that count, looking only at rows with equal,
+    non-null `keys`. It must not depend on their order or on repeats, which is what makes a
+    replayed upsert harmless.
     """
 
     def __init__(
@@ -125,19 +140,98 @@ class UpsertTable(VersionedTable):
         spark: SparkSession,
         folder: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 16,
+        max_versions: int = 16,
+        fold_share: float = 0.25,
     ):
         super().__init__(spark, folder, schema)
+        self._keys = list(keys)
         self._merge = merge
-        self._fold_every = fold_every
+        self._max_versions = max_versions
+        self._fold_share = fold_share
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Apply rows that hold each key at most once."""
-        self._commit(changes, _CHANGES)
-        if len(self.live_versions()) > self._fold_every:
-            self.replace(self.read())
-
-    def _read_files(self, versions: list[str], schema: str | None) -> DataFrame:
-        rows = super()._read_files(versions, schema)
+    def read(self) -> DataFrame:
+        versions = self.live_versions()
+        if len(versions) < 2:
+            return self._read_versions(versions)
+        changes, base = self._read_versions(versions[:-1]), self._read_versions(versions[-1:])
+        if is_tiny(base):
+            return self._merge(self._read_versions(versions))
+        changed = materialize(changes.select(*self._keys).distinct())
+        untouched, touched = (
+            lookup(base, changed, self._keys, how, stored=True)
+            for how in ("left_anti", "left_semi")
+        )
+        return self._merge(changes.unionByName(touched)).unionByName(untouched)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The table's rows that share their first key with any of the given rows."""
+        versions, key = self.live_versions(), self._keys[0]
+        rows, keys = self._read_versions(versions), wanted.select(key).distinct()
+        values = [value for (value,) in keys.limit(_KEYS_IN_A_FILTER + 1).collect()]
+        if len(values) <= _KEYS_IN_A_FILTER:
+            rows = rows.where(F.col(key).isin(values))
+        else:
+            rows = lookup(rows, keys, [key], "left_semi").select(*rows.columns)
         return self._merge(rows) if len(versions) > 1 else rows
+
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Apply rows that are merged among themselves, and return them as written."""
+        earlier = self.live_versions()
+        version = self._write_sorted(CHANGES if earlier else _WHOLE, changes)
+        if len(earlier) >= self._max_versions:
+            self._compact([version, *earlier[:-1]], earlier[-1])
+        return self._read_versions([version])
+
+    def _compact(self, changes: list[str], base: str) -> None:
+        changed_bytes = sum(Location(self._spark, version).size() for version in changes)
+        if changed_bytes >= self._fold_share * Location(self._spark, base).size():
+            kind, rows = _WHOLE, self._read_versions([*changes, base])
+        else:
+            kind, rows = _GATHERED, self._read_versions(changes)
+        # The hash lets a range end inside a key that has too many rows for one task.
+        ranges = self._merge(rows).repartitionByRange(*self._keys, F.xxhash64(*rows.columns))
+        self._write_sorted(kind, ranges)
+
+    def _write_sorted(self, kind: str, rows: DataFrame) -> str:
+        return self._commit(kind, rows.sortWithinPartitions(*self._keys).write.parquet)
+
+
+class RevisedTable:
+    """One row per key, which a later write may correct or withdraw. Every write is an append."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self.folder = folder
+        self._keys = list(keys)
+        self._schema = schema
+        self._revisions = UpsertTable(
+            spark,
+            folder,
+            f"{schema}, withdrawn boolean, revision bigint",
+            keys,
+            lambda rows: last_per_key(rows, keys, ["revision"]),
+        )
+
+    def exists(self) -> bool:
+        return bool(self._revisions.live_versions())
+
+    def read(self) -> DataFrame:
+        return self._revisions.read().where(~F.col("withdrawn")).drop("withdrawn", "revision")
+
+    def put(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """In one step, set the rows of some keys and withdraw those of other keys."""
+        changes = in_schema(rows, self._schema).withColumn("withdrawn", F.lit(False))
+        if withdrawn is not None and self.exists():
+            gone = withdrawn.select(*self._keys, F.lit(True).alias("withdrawn"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        revision = F.lit(self._revisions.next_number()).cast("bigint")
+        self._revisions.upsert(changes.withColumn("revision", revision))
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the rows of the keys that have none."""
+        if self.exists():
+            rows = materialize(rows.join(self.read(), self._keys, "left_anti"))
+            if rows.isEmpty():
+                return
+        self.put(rows)

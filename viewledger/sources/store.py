@@ -5,10 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger import schemas
+from viewledger.operators.snapshots import full_records
 from viewledger.sources.csv_files import CsvBackups, CsvExport
 from viewledger.sources.files import Location, scratch_folder
 from viewledger.sources.history import HistoryTable
-from viewledger.sources.sinks import AppendOnlyTable, VersionedTable
+from viewledger.sources.intake import ResponseIntake
+from viewledger.sources.sinks import AppendOnlyTable, RevisedTable, VersionedTable
+from viewledger.sources.snapshot import SnapshotTable
 from viewledger.sources.tables import has_table, read_table
 
 
@@ -31,7 +34,13 @@ class VideoStore:
 
         self.export = CsvExport(spark, f"{folder}/csv_export")
         self.backups = CsvBackups(spark, f"{folder}/csv_backups")
-        self.run_log = AppendOnlyTable(spark, f"{folder}/run_log", schemas.RUN_LOG, ["run_id"])
+        self.run_log = RevisedTable(spark, f"{folder}/run_log", schemas.RUN_LOG, ["run_id"])
+        judged = f"{schemas.RUN_REPORT}, {schemas.RUN_EVIDENCE}"
+        self.judged_runs = RevisedTable(spark, f"{folder}/run_reports", judged, ["run_id"])
+        self.responses = ResponseIntake(spark, f"{folder}/intake/responses")
+        self.calls = AppendOnlyTable(
+            spark, f"{folder}/intake/calls", schemas.INPUT_TABLES["api_calls"], ["call_id"]
+        )
         self.corrupt_responses = quarantine(
             "responses", schemas.CORRUPT_RESPONSE, "response_id", "body"
         )
@@ -40,14 +49,17 @@ class VideoStore:
         self.refused_backups = quarantine("backups", schemas.REFUSED_BACKUP, "file_id", "record_no")
 
     @cached_property
-    def snapshot(self) -> VersionedTable:
-        opening = self._opening("videos_current")
-        return VersionedTable(self.spark, f"{self.folder}/snapshot", schemas.VIDEO, opening)
+    def snapshot(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/snapshot", self._opening("videos_current"))
 
     @cached_property
     def history(self) -> HistoryTable:
         return HistoryTable(self.spark, f"{self.folder}/history", self._opening("videos_history"))
 
+    def refresh_report(self) -> DataFrame:
+        """How every run that a refresh has seen fared when it was last judged."""
+        return self.judged_runs.read().select(*schemas.column_types(schemas.RUN_REPORT))
+
     def published(self, name: str) -> VersionedTable:
         """A result table for dashboards."""
         return VersionedTable(self.spark, f"{self.folder}/published/{name}")
@@ -58,18 +70,25 @@ class VideoStore:
         written.createOrReplaceTempView(name)
         return written
 
+    def create_record_views(self) -> None:
+        """Offer the full records of the snapshot and of the history to SQL."""
+        full_records(self.snapshot.records()).createOrReplaceTempView("video_records")
+        full_records(self.history.records()).createOrReplaceTempView("history_records")
+
     def create_views(self) -> None:
-        """Offer the snapshot, the history, the run log and every published table to SQL."""
-        tables = {
-            "videos_current": self.snapshot,
-            "videos_history": self.history,
-            "run_log": self.run_log,
+        """Offer snapshot, history, their full records, log, report and published tables to SQL."""
+        self.create_record_views()
+        views = {
+            "videos_current": self.snapshot.read(),
+            "videos_history": self.history.read(),
+            "run_log": self.run_log.read(),
+            "refresh_report": self.refresh_report(),
         }
         for name in Location(self.spark, f"{self.folder}/published").child_names():
             if self.published(name).live_versions():
-                tables[name] = self.published(name)
-        for name, table in tables.items():
-            table.read().createOrReplaceTempView(name)
+                views[name] = self.published(name).read()
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
 
     def _opening(self, table: str) -> DataFrame | None:
         if self._tables_dir is None:

@@ -44,6 +44,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def in_schema(rows: DataFrame, schema: str) -> DataFrame:
+    """The schema's columns of the rows, null where the rows lack one."""
+    present, types = set(rows.columns), column_types(schema)
+    return rows.selectExpr(
+        *[name if name in present else f"cast(NULL AS {types[name]}) AS {name}" for name in types]
+    )
+
+
 def schema_of(rows: DataFrame) -> str:
     """The schema of a flat DataFrame, in the notation of `viewledger.schemas`."""
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

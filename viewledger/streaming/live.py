@@ -1,27 +1,20 @@
-"""Running a stream into a written table."""
+"""Running a stream into a written table.
 
-from collections.abc import Callable, Iterator, Sequence
+Streams keep no state of their own. What they must remember is in Parquet tables, of which a batch
+reads the keys that it touches.
+"""
+
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.selection import last_per_key
 from viewledger.schemas import INPUT_TABLES
-from viewledger.session import session_defaults
 from viewledger.sources.files import Location
-from viewledger.sources.sinks import UpsertTable
-from viewledger.sources.tables import schema_of
+from viewledger.sources.sinks import RevisedTable, UpsertTable
+from viewledger.sources.tables import empty_table, schema_of
 
-# State grows with the input, so it is kept on disk and not on the executors' heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+Transformation = Callable[[DataFrame], DataFrame]
 
 
 def read_stream(
@@ -40,22 +33,6 @@ def read_stream(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder)
 
 
-def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once, however late its copies come. Rows equal in `keys` must be equal throughout.
-
-    The price is one state entry per distinct row. Unlike its batch form, Spark's streaming
-    deduplication sends every copy to the task that owns the key, so copies are first combined
-    where they are read.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(combine, stream.schema).dropDuplicates(list(keys))
-
-
 class LiveTable:
     """A stream, what to do with each of its batches, and how to read the result.
 
@@ -77,9 +54,8 @@ class LiveTable:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
-        writer = self._stream.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        with session_defaults(self._stream.sparkSession, _STATE_DEFAULTS):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = self._stream.writeStream.foreachBatch(self.apply_batch)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last time, then stop."""
@@ -87,30 +63,37 @@ class LiveTable:
 
 
 def merged_table(
-    rows: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, folder: str, keys: Sequence[str], merge: Transformation
 ) -> LiveTable:
-    """Keep `merge` of all rows of a stream. The table is the only state."""
-    table = UpsertTable(rows.sparkSession, f"{folder}/table", schema_of(rows), merge)
-    return LiveTable(rows, folder, lambda batch, _: table.upsert(merge(batch)), table.read)
+    """Keep `merge` of all rows of a stream."""
+    table = UpsertTable(rows.sparkSession, f"{folder}/table", schema_of(rows), keys, merge)
 
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        table.upsert(merge(batch))
 
-def aggregate_table(
-    aggregate: DataFrame, folder: str, keys: Sequence[str], newest_by: Sequence[str] = ()
-) -> LiveTable:
-    """Keep the rows of a streaming aggregation, writing only those that a batch changed.
+    return LiveTable(rows, folder, apply_batch, table.read)
 
-    The aggregation is grouped by `keys` and `newest_by`. Of the rows with the same `keys`, the
-    table keeps the one that is highest in `newest_by`.
-    """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, keys, [*newest_by, "batch_id"])
+def summary_table(
+    rows: DataFrame,
+    folder: str,
+    unit: str,
+    keys: Sequence[str],
+    summarise: Transformation,
+    merge: Transformation = DataFrame.distinct,
+) -> LiveTable:
+    """Keep a summary, with one row per `keys`, of the stream's rows that count under `merge`.
 
-    schema = f"{schema_of(aggregate)}, batch_id bigint"
-    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", schema, newest)
+    Those rows are kept in `seen`, ordered by `unit`, such as a day or a run. No summary row may
+    span two units. A batch summarises the units that it touches anew, so late and repeated rows
+    need no watermark, and units that are over cost nothing but storage.
+    """
+    spark, schema = rows.sparkSession, schema_of(rows)
+    seen = UpsertTable(spark, f"{folder}/seen", schema, [unit], merge)
+    summary_schema = schema_of(summarise(empty_table(spark, schema)))
+    summary = RevisedTable(spark, f"{folder}/table", summary_schema, keys)
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        table.upsert(newest(stamped) if newest_by else stamped)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        summary.put(summarise(seen.read_keys(seen.upsert(merge(batch)))))
 
-    return LiveTable(aggregate, folder, apply_batch, lambda: table.read().drop("batch_id"))
+    return LiveTable(rows, folder, apply_batch, summary.read)

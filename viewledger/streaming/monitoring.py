@@ -10,58 +10,55 @@ from viewledger.functions.numbers import percent
 from viewledger.operators.quota import costed_calls, usage_figures
 from viewledger.operators.reconciliation import id_sightings
 from viewledger.operators.responses import HTTP_OK, HTTP_QUOTA_EXCEEDED, PLAYLIST_ITEMS, VIDEOS
-from viewledger.streaming.live import LiveTable, aggregate_table, without_copies
+from viewledger.streaming.live import LiveTable, summary_table
 
 
 def quota_alerts(calls: DataFrame, folder: str, prices: DataFrame) -> LiveTable:
     """Each API key's usage and alert level per UTC day."""
     day = ["key_id", "call_date"]
-    entries = costed_calls(calls, prices).select("call_id", *day, "cost")
-    usage = without_copies(entries, ["call_id"]).groupBy(*day).agg(*usage_figures())
-    return aggregate_table(usage.drop("quota_left"), folder, day)
+
+    def usage(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*day).agg(*usage_figures()).drop("quota_left")
+
+    costed = costed_calls(calls, prices).select("call_id", *day, "cost")
+    return summary_table(costed, folder, "call_date", day, usage)
 
 
 def run_progress(responses: DataFrame, folder: str) -> LiveTable:
-    """How many of each run's listed ids have their details, whichever of the two comes first.
+    """How many of each run's listed ids have their details, whichever of the two comes first."""
 
-    An id is counted once for its side and once for either side. The ids on both sides then
-    follow by inclusion and exclusion, without a join between streams.
-    """
-    own_side = F.when(F.col("listed"), "listed").otherwise("returned")
-    ids = id_sightings(responses, PLAYLIST_ITEMS, VIDEOS).select(
-        "run_id", "video_id", F.explode(F.array(own_side, F.lit("either"))).alias("side")
-    )
-    distinct_ids = without_copies(ids, ids.columns)
-    listed, returned, either = (
-        F.count_if(F.col("side") == side) for side in ("listed", "returned", "either")
-    )
-    fetched = listed + returned - either
-    progress = distinct_ids.groupBy("run_id").agg(
-        listed.alias("listed"),
-        fetched.alias("fetched"),
-        (listed - fetched).alias("pending"),
-        (returned - fetched).alias("unlisted"),
-        percent(fetched, listed).alias("progress_pct"),
-    )
-    return aggregate_table(progress, folder, ["run_id"])
+    def progress(sightings: DataFrame) -> DataFrame:
+        ids = sightings.groupBy("run_id", "video_id").agg(
+            F.bool_or("listed").alias("listed"), F.count("*").alias("sides")
+        )
+        listed, fetched = F.count_if("listed"), F.count_if(F.col("sides") == 2)
+        return ids.groupBy("run_id").agg(
+            listed.alias("listed"),
+            fetched.alias("fetched"),
+            (listed - fetched).alias("pending"),
+            (F.count("*") - listed).alias("unlisted"),
+            percent(fetched, listed).alias("progress_pct"),
+        )
+
+    sightings = id_sightings(responses, PLAYLIST_ITEMS, VIDEOS).drop("response_id", "item_pos")
+    return summary_table(sightings, folder, "run_id", ["run_id"], progress)
 
 
 def error_windows(
     responses: DataFrame, folder: str, length: str = "1 hour", slide: str = "15 minutes"
 ) -> LiveTable:
     """Responses, failures and quota refusals per endpoint over a sliding window."""
-    status = F.col("http_status")
-    failures = F.count_if(status != HTTP_OK)
-    outcomes = responses.select("response_id", "endpoint", "http_status", "received_at")
-    windows = (
-        without_copies(outcomes, ["response_id"])
-        .withColumn("window_start", F.window("received_at", length, slide)["start"])
-        .groupBy("window_start", "endpoint")
-        .agg(
+    window, status = ["window_start", "endpoint"], F.col("http_status")
+
+    def rates(outcomes: DataFrame) -> DataFrame:
+        failures = F.count_if(status != HTTP_OK)
+        return outcomes.groupBy(*window).agg(
             F.count("*").alias("responses"),
             failures.alias("failures"),
             F.count_if(status == HTTP_QUOTA_EXCEEDED).alias("quota_refusals"),
             percent(failures, F.count("*")).alias("failure_pct"),
         )
-    )
-    return aggregate_table(windows, folder, ["window_start", "endpoint"])
+
+    placed = responses.withColumn("window_start", F.window("received_at", length, slide)["start"])
+    outcomes = placed.select(F.to_date("window_start").alias("day"), *window, "response_id", status)
+    return summary_table(outcomes, folder, "day", window, rates)

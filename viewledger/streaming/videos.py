@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from viewledger.functions.metrics import counter_totals, mean_engagement, video_count
 from viewledger.functions.numbers import highest_first
 from viewledger.operators import items
+from viewledger.operators.catalogues import latest_collections
 from viewledger.operators.groups import lookup
 from viewledger.operators.growth import gained, views_per_day
 from viewledger.operators.selection import last_per_key, numbered_top_k
 from viewledger.schemas import COLLECTION_KEY, COUNTERS, READING_KEY, REJECTED_ITEM, VIDEO_COLUMNS
 from viewledger.sources.sinks import UpsertTable
 from viewledger.sources.tables import schema_of
-from viewledger.streaming.live import LiveTable, aggregate_table, merged_table, without_copies
+from viewledger.streaming.live import LiveTable, merged_table, summary_table
 
 
 def ingested_videos(responses: DataFrame, folder: str, runs: DataFrame) -> LiveTable:
@@ -28,7 +29,8 @@ def ingested_videos(responses: DataFrame, folder: str, runs: DataFrame) -> LiveT
     spark = responses.sparkSession
     parsed = items.parse_items(responses, keep_rejected_json=True).drop("duration_iso")
     schema = schema_of(items.valid_records(parsed))
-    records = UpsertTable(spark, f"{folder}/table", schema, items.first_records)
+    keys = ["run_id", "video_id"]
+    records = UpsertTable(spark, f"{folder}/table", schema, keys, items.first_records)
     quarantine = quarantined_items(spark, folder)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -49,14 +51,15 @@ def ingested_videos(responses: DataFrame, folder: str, runs: DataFrame) -> LiveT
 
 def quarantined_items(spark: SparkSession, folder: str) -> UpsertTable:
     """The items that `ingested_videos` rejected, with their reasons and their JSON."""
-    return UpsertTable(spark, f"{folder}/quarantine", REJECTED_ITEM, lambda rows: rows.distinct())
+    keys = ["response_id"]
+    return UpsertTable(spark, f"{folder}/quarantine", REJECTED_ITEM, keys, DataFrame.distinct)
 
 
 def current_videos(staged: DataFrame, folder: str) -> LiveTable:
     """Each video's row with the latest collection time, and among those the first delivered."""
     rows = staged.where(F.col("video_id").isNotNull()).fillna({"views": 0})
-    order = ["collected_at", highest_first("row_id")]
-    return merged_table(rows, folder, lambda known: last_per_key(known, ["video_id"], order))
+    keys, order = ["video_id"], ["collected_at", highest_first("row_id")]
+    return merged_table(rows, folder, keys, lambda known: last_per_key(known, keys, order))
 
 
 def latest_view_gains(history: DataFrame, folder: str) -> LiveTable:
@@ -65,17 +68,22 @@ def latest_view_gains(history: DataFrame, folder: str) -> LiveTable:
     A row holds both readings, which is all it takes to place a late one.
     """
     unknown = F.lit(None).cast("struct<collected_at: timestamp_ntz, views: bigint>")
-    return merged_table(_gain_rows(history.withColumn("previous", unknown)), folder, _latest_gain)
+    rows = _gain_rows(history.withColumn("previous", unknown))
+    return merged_table(rows, folder, ["video_id"], _latest_gain)
 
 
 def channel_totals(history: DataFrame, folder: str) -> LiveTable:
-    """The totals of each channel's latest collection, which may arrive over many batches."""
-    totals = (
-        without_copies(history.select("channel_id", *READING_KEY, *COUNTERS), READING_KEY)
-        .groupBy(*COLLECTION_KEY)
-        .agg(video_count(), *counter_totals(), mean_engagement())
-    )
-    return aggregate_table(totals, folder, ["channel_id"], newest_by=["collected_at"])
+    """The totals of each channel's latest collection, which may arrive over many batches.
+
+    The readings of a superseded collection are dropped when the table is next compacted.
+    """
+
+    def totals(readings: DataFrame) -> DataFrame:
+        figures = [video_count(), *counter_totals(), mean_engagement()]
+        return readings.groupBy(*COLLECTION_KEY).agg(*figures)
+
+    readings = history.select("channel_id", *READING_KEY, *COUNTERS)
+    return summary_table(readings, folder, "channel_id", ["channel_id"], totals, latest_collections)
 
 
 def _gain_rows(readings: DataFrame) -> DataFrame:
