@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, edited, prose, row, shingle_set, with_extras
 from tests.support import assert_same_rows, frame, read_rows, values
@@ -81,6 +82,16 @@ def test_the_join_equals_comparing_all_pairs(spark, percent, width, task_shingle
     assert_same_rows(linked, all_pairs_join(rows, percent, width))
 
 
+def test_a_huge_group_of_pages_from_one_template_is_not_compared_pair_by_pair(spark):
+    # The first template's pages are similar to each other. The second is too short for that.
+    template = F.when(F.col("id") < 60_000, prose(40, 1)).otherwise(prose(8, 2))
+    text = F.concat_ws(" ", template, F.col("id").cast("string"))
+    pages = spark.range(61_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    linked = link_near_duplicates(pages).groupBy("n_links")
+    counted = linked.agg(F.count("*"), F.count_distinct("component_id"), F.min("component_id"))
+    assert_same_rows(counted, [(59_999, 60_000, 1, 0), (0, 1_000, 1_000, 60_000)])
+
+
 def test_the_job(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = [(each["doc_id"], each["text"]) for each in read_rows(folder, "documents")]

@@ -6,8 +6,11 @@ copies share most of their tokens but only a few leaders, so a set is sent a few
 token. A leader's group is cut into tiles of bounded size, which `set_skipping` searches.
 
 Pairs never become rows. A tile returns a spanning forest of its links and a count per set, and each
-pair is counted under the lowest leader at which it meets. Equal sets are joined as one. The time,
-though not the memory of a task, grows with the square of a group of different near copies.
+pair is counted under the lowest leader at which it meets.
+
+Equal sets are joined as one. So are twins: equally large sets that differ only in shingles found
+nowhere else, like pages from one template, for they overlap every other set alike. The time, though
+not the memory of a task, grows with the square of a group of near copies that are no twins.
 """
 
 import math
@@ -50,19 +53,18 @@ def link_near_duplicates(
     """
     threshold = Threshold(min_percent)
     members = materialize(set_summaries(documents, shingle_words))
-    copies = materialize(
-        members.where("n_shingles > 0")
-        .groupBy("set_key")
-        .agg(F.min("doc_id"), F.count("*"), F.max("n_shingles"))
-        .toDF("set_key", "first_id", "copies", "size")
-    )
-    weight = copies.agg(F.sum(F.col("size") + _SET_OVERHEAD)).first()[0] or 0
+    filled = members.where(F.col("n_shingles") > 0)
+    weight = filled.agg(F.sum(F.col("n_shingles") + _SET_OVERHEAD)).first()[0] or 0
     cores = documents.sparkSession.sparkContext.defaultParallelism
     chunks = max(math.ceil(weight / task_shingles), cores)
     sets = materialize(joinable_sets(documents, shingle_words, threshold, chunks))
-    forests = materialize(_search_tiles(_tiles(sets, threshold, task_shingles), threshold))
+    twins = materialize(_one_per_twin_key(sets))
+    forests = materialize(_search_tiles(_tiles(twins, threshold, task_shingles), threshold))
 
-    classes = copies.join(_linked_sets(sets, forests), "set_key", "left").select(
+    copies = filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    classes = copies.join(_linked_sets(sets, twins, forests, threshold), "set_key", "left").select(
         "set_key",
         F.coalesce("component_id", "first_id").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
@@ -89,6 +91,15 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
+def _one_per_twin_key(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("twin_key", "size").agg(
+        F.min("set_id").alias("set_id"),
+        F.sum("copies").alias("copies"),
+        F.min("first_id").alias("first_id"),
+        F.first("tokens").alias("tokens"),
+    )
+
+
 def _leaders(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The leaders under which each set probes, and whether it is also `indexed` there."""
     shared = F.size("tokens").cast("bigint")
@@ -185,15 +196,27 @@ def _search_tile(table: pa.Table, threshold: Threshold) -> Columns:
     return {"set_id": ids[linked], "root": roots[linked], "links": links[linked]}
 
 
-def _linked_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """`set_key`, `component_id` and `links` of the sets that are linked with another set."""
+def _linked_sets(
+    sets: DataFrame, twins: DataFrame, forests: DataFrame, threshold: Threshold
+) -> DataFrame:
+    """`set_key`, `component_id` and `links` of at least the sets that are linked with another.
+
+    Twins need not be similar to each other. Then only a common partner puts them together.
+    """
     components = connected_components(forests.select("set_id", "root")).toDF("set_id", "component")
+    mutual = threshold.is_met(F.size("tokens").cast("bigint"), F.col("size"), F.col("size"))
+    alike = F.when(mutual, F.col("copies")).alias("alike")
     linked = materialize(
-        forests.groupBy("set_id")
-        .agg(F.sum("links").alias("links"))
-        .join(sets.select("set_id", "set_key", "first_id"), "set_id")
+        twins.select("twin_key", "set_id", "first_id", alike)
+        .join(forests.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        .where(F.isnotnull("alike") | F.isnotnull("links"))
         .join(components, "set_id", "left")
-        .selectExpr("set_key", "first_id", "links", "coalesce(component, set_id) AS component")
+        .withColumn("component", F.coalesce("component", "set_id"))
     )
     names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    return linked.join(names, "component").select("set_key", "component_id", "links")
+    links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("alike") - F.col("copies"), F.lit(0))
+    return (
+        linked.join(names, "component")
+        .join(sets.select("twin_key", "set_key", "copies"), "twin_key")
+        .select("set_key", "component_id", links.alias("links"))
+    )

@@ -45,13 +45,14 @@ def joinable_sets(documents: DataFrame, width: int, threshold: Threshold, chunks
     """The different sets that share enough shingles with the rest of the corpus to have a partner.
 
     Each has a unique `set_id`, its `set_key` and `size`, the number of its `copies` and their
-    `first_id`, and as `tokens` those of its shingles that another set may have, rarest first.
+    `first_id`, and as `tokens` those of its shingles that another set may have, rarest first. Sets
+    with equal sizes and tokens have the same `twin_key`.
     """
     requests = Output("bucket bigint, chunk bigint, marks binary, counts binary")
     replies = Output("chunk bigint, bucket bigint, classes binary")
     sets = Output(
         "set_id bigint, set_key binary, size bigint, copies bigint, first_id bigint, "
-        "tokens array<bigint>"
+        "tokens array<bigint>, twin_key binary"
     )
 
     def count_chunk(chunk: pa.Table) -> pa.Table:
@@ -143,9 +144,11 @@ def _order_chunk(chunk: pa.Table, answers: pa.Table, width: int, threshold: Thre
     shared = tokens.where(classes > 0)
     shares_enough = threshold.in_probe_prefix(shared.lengths, sets.lengths)
     rows = np.flatnonzero(shares_enough & (sets.lengths > 0))
+    sizes, ordered = sets.lengths[rows], shared.take(rows).sorted()
     return {
         "set_id": chunk["chunk"][0].as_py() << 32 | rows,
-        "size": sets.lengths[rows],
-        "tokens": shared.take(rows).sorted().to_lists(),
+        "size": sizes,
+        "tokens": ordered.to_lists(),
+        "twin_key": list(map(xxhash.xxh3_128_digest, ordered, sizes.tolist())),
         **{name: chunk[name].take(rows) for name in ("set_key", "copies", "first_id")},
     }
