@@ -67,7 +67,7 @@ def test_base_counts_match_a_plain_count(spark):
 def test_further_counts(spark):
     counted = with_statistics(documents(spark, [row(1, "Éa 12 x x\n\n-- x"), row(2, "x")]))
     further = [name for name in COUNTS if name not in BASE]
-    assert values(counted, *further) == [(2, 5, 1, 2, 4, 1, 2), (1, 1, 0, 0, 1, 0, 0)]
+    assert values(counted, *further) == [(2, 5, 1, 2, 2, 4, 1, 2), (1, 1, 0, 0, 0, 1, 0, 0)]
 
 
 def test_covering_recovers_hidden_rules_from_noisy_labels():

@@ -20,6 +20,7 @@ COUNTS = {
     "n_letters": "letters",
     "n_capitals": "upper-case letters",
     "n_digits": "digits and other numerals",
+    "n_punctuation": "code points in words that are neither letters nor numerals",
     "n_distinct_words": "different words",
     "n_echo_words": "words that equal the word before",
     "n_letterless_words": "words without a letter",
@@ -32,7 +33,8 @@ _RATIOS = {
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "lines_per_word": ("n_lines", "n_words"),
-    "letter_share": ("n_letters", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
+    "punctuation_per_word": ("n_punctuation", "n_words"),
     "capital_share": ("n_capitals", "n_letters"),
     "digit_share": ("n_digits", "word_chars"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
@@ -72,6 +74,7 @@ def _count(texts: Ragged) -> Columns:
         "n_letters": texts.sums(letters),
         "n_capitals": texts.sums(flags & UPPER > 0),
         "n_digits": texts.sums(flags & NUMBER > 0),
+        "n_punctuation": texts.sums(in_word & leading & (flags & (LETTER | NUMBER) == 0)),
         "n_distinct_words": words.as_sets().lengths,
         "n_echo_words": words.sums(np.diff(own_words, prepend=~own_words[:1]) == 0),
         "n_letterless_words": words.sums(~word_spans.contain(letters)),
