@@ -88,6 +88,26 @@ def test_listing_mismatches(run):
     )
 
 
+def test_page_links(run):
+    pages = [
+        playlist_response(1, [], "second"),
+        playlist_response(2, [], "lost", page_token="second"),
+        playlist_response(3, [], "", page_token="after the lost one"),
+        response(4, "playlistItems.list", '{"nextPageToken": "sec', page_token="second"),
+        playlist_response(5, [], "second", run_id=2),
+    ]
+    assert_same_rows(
+        run(ingestion.page_chain_walk, raw_responses=pages * 2).drop("run_id"),
+        [
+            (1, 1, "next"),
+            (2, 2, "broken"),
+            (3, None, "end"),
+            (4, 2, "unreadable"),
+            (5, 1, "broken"),
+        ],
+    )
+
+
 def test_store_audit(run):
     def stored(channel, time=JANUARY, **fields):
         return video(channel, channel_id=channel, collected_at=time, **fields)

@@ -140,7 +140,7 @@ def viral_outliers(
 def rankings_by_channel(
     videos: DataFrame, k: int = LIST_LENGTH, min_views: int = RANKING_MIN_VIEWS
 ) -> DataFrame:
-    """Every channel's top lists by views, likes, comments and engagement, from one scan."""
+    """Every channel's top lists by views, likes, comments and engagement."""
 
     def entry(metric: str, value: Column, counter: Column) -> Column:
         return F.struct(
@@ -151,11 +151,14 @@ def rankings_by_channel(
 
     entries = [entry(counter, as_double(counter), F.col(counter)) for counter in COUNTERS]
     entries.append(entry("engagement", engagement_rate(), F.lit(None)))
-    candidates = videos.select(
-        "channel_id", "video_id", "title", "views", F.inline(F.array(*entries))
-    ).where((F.col("metric") != "engagement") | (F.col("views") > min_views))
+    key = ["channel_id", "video_id"]
+    candidates = videos.select(*key, "views", F.inline(F.array(*entries))).where(
+        (F.col("metric") != "engagement") | (F.col("views") > min_views)
+    )
     # The counter itself comes first because a double cannot tell the largest counters apart.
     order = [F.desc_nulls_last("counter"), *best_first("metric_value")]
-    return numbered_top_k(candidates, order, k, ["channel_id", "metric"]).select(
+    ranked = numbered_top_k(candidates, order, k, ["channel_id", "metric"])
+    # Titles are fetched afterwards, or each would go through the sort four times.
+    return ranked.join(videos.select(*key, "title"), key).select(
         "channel_id", "metric", "position", "video_id", "title", "metric_value"
     )
