@@ -7,6 +7,7 @@ learn, `labels.parquet` (doc_id, quality, toxic).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.llm.fingerprints import with_fingerprints
 from viewledger.llm.jaccard_join import link_near_duplicates
 from viewledger.llm.licenses import with_licenses
 from viewledger.llm.mixing import allot_words, cyclic_weights
@@ -50,6 +51,11 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     return train_toxicity(read_as_delivered(spark, tables_dir, "documents"), labels)
 
 
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's 128-byte fingerprint, to store and compare with those of later crawls."""
+    return with_fingerprints(read_documents(spark, tables_dir)).select("doc_id", "fingerprint")
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that each document mentions, where, and how closely it follows their wording."""
     scanned = with_licenses(read_documents(spark, tables_dir))
