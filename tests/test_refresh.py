@@ -157,7 +157,7 @@ def test_the_drill_counts_corrections_and_keeps_a_video_of_two_channels(spark):
     ]
 
 
-def test_a_late_ledger_entry_corrects_only_the_log(spark, tmp_path):
+def test_late_ledger_entries_and_refused_runs_rewrite_no_videos(spark, tmp_path):
     store, first = VideoStore(spark, str(tmp_path)), landed(spark, FIRST + OTHER)
     refresh(first, store)
     files = set(tmp_path.rglob("*"))
@@ -167,6 +167,9 @@ def test_a_late_ledger_entry_corrects_only_the_log(spark, tmp_path):
     changed = {path.relative_to(tmp_path).parts[0] for path in files ^ set(tmp_path.rglob("*"))}
     assert changed == {"intake", "run_log", "run_reports"}
 
+    refresh(landed(spark, run(4, "unfinished")), store)
+    assert not (tmp_path / "superseded").exists()
+
 
 def test_a_run_that_a_late_lookup_refutes_is_taken_out_again(spark, tmp_path):
     opening = [video("old", channel_id="other", collected_at="2025-01-01")]

@@ -185,7 +185,7 @@ def _write_snapshot(store: VideoStore, reopened: DataFrame, readings: DataFrame)
             return replace_channels(replace_channels(remaining, earlier), readings)
 
         store.snapshot.update(channels.union(bereft), change)
-    store.export.replace(store.snapshot.records())
+    store.export.mirror(store.snapshot)
 
 
 def _rebuilt(store: VideoStore, channels: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from viewledger.sources.layout import (
     with_file,
     without_hot_copies,
 )
+from viewledger.sources.snapshot import SnapshotTable
 from viewledger.sources.tables import empty_table, in_schema
 
 _EXPORTED = f"{VIDEO}, published_date date, duration_text string, duration_iso string"
@@ -60,6 +61,13 @@ class CsvExport:
         Location(self._spark, draft).move_to(current)
         return self.read()
 
+    def mirror(self, snapshot: SnapshotTable) -> None:
+        """Export the snapshot, unless it has not been written since it was last mirrored."""
+        marker = Location(self._spark, f"{self.folder}/_BEFORE_VERSION_{snapshot.next_number()}")
+        if not marker.exists():
+            self.replace(snapshot.records())
+            marker.create_file()
+
     def read(self) -> DataFrame:
         if not Location(self._spark, self.folder).exists():
             return empty_table(self._spark, _EXPORTED)
