@@ -70,6 +70,12 @@ def test_further_counts(spark):
     assert values(counted, *further) == [(2, 5, 1, 2, 2, 4, 1, 2), (1, 1, 0, 0, 0, 1, 0, 0)]
 
 
+def test_the_share_of_different_words_does_not_fall_with_length(spark):
+    counted = with_statistics(documents(spark, [row(n, prose(n, 1)) for n in (500, 50_000)]))
+    short, long = (each.n_distinct_words / each.n_words for each in counted.collect())
+    assert long == pytest.approx(short, abs=0.05)
+
+
 def test_covering_recovers_hidden_rules_from_noisy_labels():
     draw = np.random.default_rng(0)
     seen, unseen = ({name: draw.random(4000) for name in "abcd"} for _ in range(2))

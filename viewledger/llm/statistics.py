@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.batches import Columns, computed_columns, utf8
 from viewledger.llm.characters import LETTER, NUMBER, UPPER, byte_flags, starts_character
-from viewledger.llm.ragged import Ragged
+from viewledger.llm.ragged import Ragged, ranges
 from viewledger.llm.words import SHINGLE_WORDS, Spans, is_word_byte, scramble, window_hashes
 
 COUNTS = {
@@ -21,7 +21,7 @@ COUNTS = {
     "n_capitals": "upper-case letters",
     "n_digits": "digits and other numerals",
     "n_punctuation": "code points in words that are neither letters nor numerals",
-    "n_distinct_words": "different words",
+    "n_distinct_words": "different words, counted anew every 100 words",
     "n_echo_words": "words that equal the word before",
     "n_letterless_words": "words without a letter",
 }
@@ -41,6 +41,8 @@ _RATIOS = {
     "echo_word_share": ("n_echo_words", "n_words"),
     "letterless_word_share": ("n_letterless_words", "n_words"),
 }
+# Over a whole text, the share of different words would fall with its length.
+_STRETCH_WORDS = 100
 _IS_SYMBOL = bytes(value in b"#*$%&|<>" for value in range(256))
 
 
@@ -75,7 +77,7 @@ def _count(texts: Ragged) -> Columns:
         "n_capitals": texts.sums(flags & UPPER > 0),
         "n_digits": texts.sums(flags & NUMBER > 0),
         "n_punctuation": texts.sums(in_word & leading & (flags & (LETTER | NUMBER) == 0)),
-        "n_distinct_words": words.as_sets().lengths,
+        "n_distinct_words": _distinct_per_stretch(words),
         "n_echo_words": words.sums(np.diff(own_words, prepend=~own_words[:1]) == 0),
         "n_letterless_words": words.sums(~word_spans.contain(letters)),
     }
@@ -86,6 +88,14 @@ def _within_text(hashes: Ragged) -> pd.Index:
     return pd.Index(scramble(hashes.values, hashes.row_of_value))
 
 
+def _distinct_per_stretch(words: Ragged) -> np.ndarray:
+    stretches = -(-words.lengths // _STRETCH_WORDS)
+    numbers = ranges(np.zeros_like(stretches), stretches)
+    starts = np.repeat(words.offsets[:-1], stretches) + numbers * _STRETCH_WORDS
+    counts = Ragged(words.values, np.append(starts, len(words.values))).as_sets().lengths
+    return Ragged.from_lengths(counts, stretches).sums(counts)
+
+
 def _in_repeated_window(words: Ragged) -> np.ndarray:
     windows = window_hashes(words, SHINGLE_WORDS)
     repeated = np.flatnonzero(_within_text(windows).duplicated(keep=False))
