@@ -22,7 +22,7 @@ from viewledger.llm.characters import character_offsets
 from viewledger.llm.crf import NO_FEATURE, Tagger, Terms, train_tagger
 from viewledger.llm.labels import binary_labels, labelled_sample
 from viewledger.llm.ragged import Ragged
-from viewledger.llm.words import Spans, scramble, split_terms
+from viewledger.llm.words import Spans, split_terms
 from viewledger.sources.files import materialize
 
 TOXIC_FROM = 0.3
@@ -32,6 +32,8 @@ _COLUMNS = "score double, spans array<struct<start int, end int, probability dou
 _CUE_LIFT = 150
 _CUE_PASSES = 3
 _EXPLAINING_TERMS = 2
+# Words come in bursts, by topic and language, so one document says no more than this many uses.
+_USES_PER_DOCUMENT = 4
 # The curve's intercept and its slopes for evidence and length before any document is seen.
 _PRIOR_CURVE = np.array([-3.0, 4.0, 0.0])
 _CURVE_PRECISION = np.array([0.3, 0.3, 3.0])
@@ -128,33 +130,52 @@ def _inside_passages(terms: Spans, passages: list[list[dict] | None]) -> np.ndar
 def _with_cues(terms: Terms, toxic: np.ndarray) -> np.ndarray:
     """Which terms stand in a toxic document and have a cue among their features.
 
-    A term counts once per pair of neighbours, so that copies and repeated lines add no evidence.
     Each pass looks only at the toxic documents that earlier cues left unexplained, among which
     rarer cues stand out.
     """
     numbers, lengths = terms.numbers.values, terms.numbers.lengths
-    in_toxic = np.repeat(toxic, lengths)
-    contexts = scramble(numbers.view(np.uint64), np.roll(numbers, 1))
-    contexts = scramble(contexts, np.roll(numbers, -1))
-    fresh = ~pd.Index(contexts ^ in_toxic).duplicated()
-    places, features = pd.factorize(terms.features.ravel())
-
-    def uses(among: np.ndarray) -> np.ndarray:
-        per_term = np.bincount(numbers[among], minlength=len(terms.features))
-        return np.bincount(places, np.repeat(per_term, terms.features.shape[1]))
-
-    clean, tagged = fresh & ~in_toxic, np.zeros_like(in_toxic)
+    in_toxic, fresh = np.repeat(toxic, lengths), _in_new_context(terms, toxic)
+    clean = np.bincount(numbers[fresh & ~in_toxic], minlength=len(terms.features))
+    tagged = np.zeros_like(in_toxic)
     for _ in range(_CUE_PASSES):
         unexplained = toxic & (terms.numbers.sums(tagged) < _EXPLAINING_TERMS)
-        suspect = fresh & np.repeat(unexplained, lengths)
-        if not (suspect.any() and clean.any()):
+        suspect = terms.numbers.where(fresh & np.repeat(unexplained, lengths))
+        if not (len(suspect.values) and clean.any()):
             break
-        evidence = _cue_evidence(uses(suspect), uses(clean), suspect.sum() / clean.sum())
-        is_cue = (evidence > np.log(len(features))) & (features != NO_FEATURE)
-        tagged |= in_toxic & is_cue[places].reshape(terms.features.shape).any(axis=1)[numbers]
+        has_cue = np.any([_are_cues(kind, suspect, clean) for kind in terms.features.T], axis=0)
+        tagged |= in_toxic & has_cue[numbers]
     return tagged
 
 
+def _in_new_context(terms: Terms, toxic: np.ndarray) -> np.ndarray:
+    """One use of each term per label and pair of neighbours, so that copies add no evidence."""
+    numbers = terms.numbers.values
+    contexts = np.repeat(toxic.astype(np.int64), terms.numbers.lengths)
+    for shift in (-1, 0, 1):
+        contexts *= len(terms.features) | 1
+        contexts += np.roll(numbers, shift)
+    fresh = np.zeros(len(numbers), bool)
+    fresh[np.unique(contexts, return_index=True)[1]] = True
+    return fresh
+
+
+def _are_cues(features: np.ndarray, suspect: Ragged, clean: np.ndarray) -> np.ndarray:
+    """For one feature of each term, whether it is a cue.
+
+    Its evidence must come from several documents and outweigh the number of terms tried.
+    """
+    places, different = pd.factorize(features)
+    pairs = suspect.row_of_value * len(different) + places[suspect.values]
+    pairs, uses = np.unique(pairs, return_counts=True)
+    documents, counted = (
+        np.bincount(pairs % len(different), np.minimum(uses, most), len(different))
+        for most in (1, _USES_PER_DOCUMENT)
+    )
+    evidence = _cue_evidence(counted, np.bincount(places, clean), len(suspect.values) / clean.sum())
+    is_cue = (evidence > np.log(len(features))) & (documents > 1) & (different != NO_FEATURE)
+    return is_cue[places]
+
+
 def _cue_evidence(suspect: np.ndarray, clean: np.ndarray, usual_odds: float) -> np.ndarray:
     """The log likelihood ratio of a cue against a neutral word, given where a feature was used."""
     per_use = np.log((1 + _CUE_LIFT * usual_odds) / (1 + usual_odds))
