@@ -42,6 +42,15 @@ class Terms:
         stems[spans.lengths[example, None] <= _STEM_BYTES] = NO_FEATURE
         return cls(spans.hashes.with_values(numbers), np.column_stack([hashes, stems]))
 
+    def followed_by(self, other: "Terms") -> "Terms":
+        """The texts of both, under one numbering."""
+        numbers = pd.Index(self.features[:, 0]).get_indexer(other.features[:, 0])
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.features) + np.arange(len(new))
+        renumbered = other.numbers.with_values(numbers[other.numbers.values])
+        features = np.concatenate([self.features, other.features[new]])
+        return Terms(Ragged.stack([self.numbers, renumbered]), features)
+
 
 @dataclass(frozen=True, eq=False)
 class Tagger:
@@ -53,9 +62,11 @@ class Tagger:
     def marginals(self, terms: Terms) -> Ragged:
         """The probability that each term is tagged, given its whole text."""
         scores = self.bias + np.append(self.weights, 0)[_places(self.features, terms)].sum(axis=1)
-        chains = terms.numbers.with_values(scores[terms.numbers.values])
-        tagged, _ = forward_backward(chains, self.coupling)
-        return terms.numbers.with_values(tagged)
+        tagged = [
+            forward_backward(part.with_values(scores[part.values]), self.coupling)[0]
+            for part in terms.numbers.slices(_TERMS_PER_STEP)
+        ]
+        return terms.numbers.with_values(np.concatenate(tagged))
 
 
 def forward_backward(scores: Ragged, coupling: float) -> tuple[np.ndarray, np.ndarray]:

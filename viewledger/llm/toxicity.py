@@ -10,14 +10,15 @@ the document labels, turns it into a probability.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.batches import Columns, computed_columns, utf8
+from viewledger.llm.batches import SLICE_BYTES, Columns, computed_columns, utf8
 from viewledger.llm.characters import character_offsets
 from viewledger.llm.crf import NO_FEATURE, Tagger, Terms, train_tagger
 from viewledger.llm.labels import binary_labels, labelled_sample
@@ -98,21 +99,26 @@ def _assessment(model: ToxicityModel) -> dict[str, Column]:
 
 
 def _collect_within(sample: DataFrame, byte_limits: list[int]) -> pa.Table:
-    """The first rows of each label whose texts together fit that label's limit."""
-    limit = F.get(F.lit(byte_limits), "label")
-    sized = sample.withColumn("text", utf8("text")).withColumn("bytes", F.octet_length("text"))
-    sized = materialize(sized.where(F.col("bytes") <= limit))
-    running = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    fitting = sized.select("doc_id", (running <= limit).alias("fits")).where("fits")
-    return sized.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("draw")
+    """The rows, in the order drawn, that still fit their label's limit when their turn comes."""
+    stored = materialize(sample.withColumn("text", utf8("text")))
+    room, too_long = list(byte_limits), []
+    sizes = stored.select("draw", "doc_id", "label", F.octet_length("text"))
+    for _, doc_id, label, size in sorted(sizes.collect()):
+        if size <= room[label]:
+            room[label] -= size
+        else:
+            too_long.append(doc_id)
+    if too_long:
+        stored = stored.where(f"doc_id NOT IN ({', '.join(map(str, too_long))})")
+    return stored.toArrow().sort_by("draw")
 
 
 def _labelled_terms(table: pa.Table, toxic: np.ndarray) -> tuple[Terms, np.ndarray]:
-    spans = split_terms(Ragged.from_binary(table["text"]))
-    terms = Terms.of(spans)
+    texts = Ragged.from_binary(table["text"])
+    parts = (Terms.of(split_terms(part)) for part in texts.slices(SLICE_BYTES))
+    terms = reduce(Terms.followed_by, parts)
     if "spans" in table.column_names:
-        return terms, _inside_passages(spans, table["spans"].to_pylist())
-    del spans
+        return terms, _inside_passages(split_terms(texts), table["spans"].to_pylist())
     return terms, _with_cues(terms, toxic)
 
 
