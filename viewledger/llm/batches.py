@@ -57,7 +57,10 @@ def computed_columns(
 
     def evaluate(rows: pa.Array) -> pa.Array:
         parts = Ragged.from_binary(rows).slices(slice_bytes)
-        return pa.concat_arrays([output.batch(**compute(part)).to_struct_array() for part in parts])
+        results = [output.batch(**compute(part)).to_struct_array() for part in parts]
+        # Workers are reused, and Arrow would hold on to the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     result = F.arrow_udf(evaluate, output.schema)(source)
     return {name: result[name] for name in output.schema.names}
