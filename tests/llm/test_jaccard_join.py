@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.llm.support import ODD_ROWS, documents, edited, prose, row, shingle_set, with_extras
 from tests.support import assert_same_rows, frame, read_rows, values
 from viewledger.llm import jobs
@@ -92,10 +93,16 @@ def test_a_huge_group_of_pages_from_one_template_is_not_compared_pair_by_pair(sp
     assert_same_rows(counted, [(59_999, 60_000, 1, 0), (0, 1_000, 1_000, 60_000)])
 
 
-def test_the_job(spark, data_dir):
+def test_the_job_when_every_step_is_recomputed_in_other_batches(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = [(each["doc_id"], each["text"]) for each in read_rows(folder, "documents")]
-    assert_same_rows(jobs.near_duplicates(spark, folder), all_pairs_join(rows))
+    recomputing = {
+        "spark.sql.exchange.reuse": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with support.settings(spark, recomputing):
+        assert_same_rows(jobs.near_duplicates(spark, folder), all_pairs_join(rows))
 
 
 def test_one_row_of_each_group_stays(spark):

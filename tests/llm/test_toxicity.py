@@ -89,6 +89,18 @@ def test_without_examples_nothing_is_toxic(spark, odd_documents, no_documents):
     assert keep_harmless(odd_documents, model).count() == len(ODD_ROWS)
 
 
+def test_a_text_beyond_the_byte_limit_is_not_trained_on_but_is_scored(spark):
+    rows = [row(n, prose(80, n) if n % 8 else insulting(n)) for n in range(160)]
+    labels = frame(spark, LABELS, [(n, None, int(n % 8 == 0)) for n in range(-8, 160)])
+    huge = documents(spark, [row(-8, f"{prose(20_000, 1)} {insulting(1)}")])
+    with_it, without = (
+        train_toxicity(table, labels, max_bytes=200_000)
+        for table in (documents(spark, rows).union(huge).repartition(3), documents(spark, rows))
+    )
+    assert with_it.curve.tolist() == without.curve.tolist()
+    assert keep_harmless(huge, with_it).isEmpty()
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     truth = {each["doc_id"]: each["toxic"] for each in read_rows(folder, "labels")}
