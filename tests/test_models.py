@@ -190,3 +190,14 @@ def test_exactly_the_planted_anomalies_are_flagged(spark):
     assert sorted(values(flagged, "video_id", "metric", "kind", "collected_at")) == [
         (video_id, "views", kind, at("2024-05-01")) for video_id, (kind, _) in planted.items()
     ]
+
+
+def test_small_counters_have_norms_of_their_own(spark):
+    # Comments triple everywhere but on one video, and no count reaches 100.
+    rows = [
+        video(str(number), published_at="2023-12-01", collected_at=time, comments=count)
+        for number in range(200)
+        for time, count in [("2024-01-01", 30), ("2024-06-01", 90 if number else 30)]
+    ]
+    flagged = growth_anomalies(frame(spark, VIDEO, rows))
+    assert values(flagged, "video_id", "metric", "kind") == [("0", "comments", "stall")]
