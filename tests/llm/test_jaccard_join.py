@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.llm.support import ODD_ROWS, documents, edited, prose, row, shingle_set, with_extras
 from tests.support import assert_same_rows, frame, read_rows, values
-from viewledger.llm import jobs
+from viewledger.llm import jaccard_join, jobs
 from viewledger.llm.components import connected_components
 from viewledger.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from viewledger.llm.ragged import Ragged
@@ -93,6 +93,39 @@ def test_a_huge_group_of_pages_from_one_template_is_not_compared_pair_by_pair(sp
     assert_same_rows(counted, [(59_999, 60_000, 1, 0), (0, 1_000, 1_000, 60_000)])
 
 
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """For each join, how many sets were sent to tiles, repeats counted."""
+    counts, search = [], jaccard_join._search_tiles
+
+    def counting(tiles, threshold):
+        counts.append(tiles.count())
+        return search(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_search_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_families_lose_no_link_to_their_fringe_or_to_each_other(spark, count_links):
+    draw, stream = random.Random(5), prose(200, 5).split()
+    # The first two originals are just similar enough for some of their copies to be linked.
+    originals = [" ".join(stream[:120]), " ".join(stream[12:132]), prose(90, 6)]
+    texts = [edited(text, draw.randint(0, 6), draw) for text in originals for _ in range(350)]
+    draw.shuffle(texts)
+    rows = [row(n, text) for n, text in enumerate(texts)]
+    linked = link_near_duplicates(documents(spark, rows), 75, 5, 20_000, count_links)
+    assert_same_rows(linked, [each[: len(linked.columns)] for each in all_pairs_join(rows)])
+
+
+def test_a_large_group_of_edited_copies_is_not_compared_pair_by_pair(spark, seats):
+    draw, original = random.Random(7), prose(200, 7)
+    rows = [row(n, edited(original, 2, draw)) for n in range(5_000)]
+    linked = link_near_duplicates(documents(spark, rows), task_shingles=50_000)
+    assert_same_rows(linked.groupBy("component_id", "n_links").count(), [(0, 4_999, 5_000)])
+    assert seats == [0]
+
+
 def test_the_job_when_every_step_is_recomputed_in_other_batches(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = [(each["doc_id"], each["text"]) for each in read_rows(folder, "documents")]

@@ -9,8 +9,9 @@ Pairs never become rows. A tile returns a spanning forest of its links and a cou
 pair is counted under the lowest leader at which it meets.
 
 Equal sets are joined as one. So are twins: equally large sets that differ only in shingles found
-nowhere else, like pages from one template, for they overlap every other set alike. The time, though
-not the memory of a task, grows with the square of a group of near copies that are no twins.
+nowhere else, like pages from one template, for they overlap every other set alike. Within a large
+group of other near copies, `families` proves most links from one comparison per set, and tiles are
+made only for the pairs that it leaves open.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.batches import Columns, Output
 from viewledger.llm.components import connected_components
+from viewledger.llm.families import find_families
 from viewledger.llm.ragged import Ragged
 from viewledger.llm.set_skipping import Threshold, Tile
 from viewledger.llm.shingle_sets import joinable_sets, set_summaries
@@ -37,6 +39,7 @@ def link_near_duplicates(
     min_percent: int = 75,
     shingle_words: int = SHINGLE_WORDS,
     task_shingles: int = 500_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` of every row, and no other column.
 
@@ -49,7 +52,8 @@ def link_near_duplicates(
     row with a null id is linked as usual, and a component without any id is null.
 
     No link is missed, and shingles are compared by 56-bit hashes. `task_shingles` is about how many
-    of them a task holds at a time; it does not affect the result.
+    of them a task holds at a time; it does not affect the result. Without `count_links` there is no
+    `n_links`, and the same components are found with less work in large groups of near copies.
     """
     threshold = Threshold(min_percent)
     members = materialize(set_summaries(documents, shingle_words))
@@ -59,7 +63,10 @@ def link_near_duplicates(
     chunks = max(math.ceil(weight / task_shingles), cores)
     sets = materialize(joinable_sets(documents, shingle_words, threshold, chunks))
     twins = materialize(_one_per_twin_key(sets))
-    forests = materialize(_search_tiles(_tiles(twins, threshold, task_shingles), threshold))
+    leaders = _leaders(twins, threshold)
+    families = find_families(twins, leaders, threshold, mutual=count_links)
+    searched = _search_tiles(_tiles(twins, leaders, families, task_shingles), threshold)
+    forests = materialize(searched.union(families))
 
     copies = filled.groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
@@ -69,12 +76,13 @@ def link_near_duplicates(
         F.coalesce("component_id", "first_id").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    return members.join(materialize(classes.where("n_links > 0")), "set_key", "left").select(
+    linked = members.join(materialize(classes.where("n_links > 0")), "set_key", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
@@ -84,7 +92,7 @@ def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
     they stay. An id stands for one document: of rows that repeat it, the one with the lowest text
     stays. Rows without an id cannot be told apart, so they all stay.
     """
-    linked = link_near_duplicates(documents, **options)
+    linked = link_near_duplicates(documents, count_links=False, **options)
     firsts = linked.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     lowest = F.min_by(F.struct("*"), F.struct("text")).alias("row")
     kept = documents.groupBy("doc_id").agg(lowest).join(firsts, "doc_id", "left_semi")
@@ -115,52 +123,83 @@ def _leaders(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return materialize(led.groupBy("leader", "set_id").agg(F.bool_or("indexed").alias("indexed")))
 
 
-def _tiles(sets: DataFrame, threshold: Threshold, task_shingles: int) -> DataFrame:
+def _tiles(
+    sets: DataFrame, leaders: DataFrame, families: DataFrame, task_shingles: int
+) -> DataFrame:
     """Every set in each tile that needs it.
 
     A group is a grid of index blocks by probe blocks. A set probes in one column of the grid and,
-    if it is indexed, can be found in one row, so any probing and indexed set share one tile.
+    if it is indexed, can be found in one row, so any probing and indexed set share one tile. The
+    group's main family has the last rows and columns to itself, and where those cross is no tile.
     """
-    leaders = _leaders(sets, threshold)
-    weight = F.col("size") + _SET_OVERHEAD
-    grids = (
-        leaders.join(sets.select("set_id", "size"), "set_id")
-        .groupBy("leader")
-        .agg(
-            F.least(F.ceil(F.sum(weight) / task_shingles), F.count("*")).alias("columns"),
-            F.least(
-                F.ceil(F.sum(F.when(F.col("indexed"), weight)) / task_shingles),
-                F.count_if("indexed"),
-            ).alias("rows"),
-        )
+    guests = leaders.join(families.select("set_id", "family"), "set_id", "left")
+    grids = materialize(_grids(guests.join(sets.select("set_id", "size"), "set_id"), task_shingles))
+    inner = F.col("family") == F.col("main_family")
+
+    def own_and_met(blocks: str) -> tuple[Column, Column]:
+        """A set's own row or column, and those in which it has to meet other sets."""
+        outer_blocks, inner_blocks = F.col(f"outer_{blocks}"), F.col(f"inner_{blocks}")
+        draw = F.xxhash64("set_id")
+        own = F.when(inner, outer_blocks + F.pmod(draw, inner_blocks))
+        count = F.when(inner, outer_blocks).otherwise(outer_blocks + inner_blocks)
+        met = F.array_remove(F.sequence(F.lit(0), count), count)
+        return own.otherwise(F.pmod(draw, outer_blocks)), met
+
+    (row, rows), (column, columns) = own_and_met("rows"), own_and_met("columns")
+    placed = guests.join(grids, "leader").withColumns(
+        {"row": F.when(F.col("indexed"), row), "column": column}
     )
-    rows, columns = F.col("rows"), F.col("columns")
-    row, column = F.pmod(F.xxhash64("set_id"), rows), F.pmod(F.xxhash64("set_id"), columns)
-    in_column = F.sequence(column, rows * columns - 1, columns)
-    in_row = F.sequence(row * columns, (row + 1) * columns - 1)
-    tiles = F.when(F.col("indexed"), F.array_union(in_column, in_row)).otherwise(in_column)
 
-    def seat(tile: Column) -> Column:
+    def seat(tile_row: Column, tile_column: Column) -> Column:
         return F.struct(
             "leader",
-            tile.alias("tile"),
-            (tile % columns == column).alias("probing"),
-            (F.col("indexed") & (tile - tile % columns == row * columns)).alias("indexed"),
+            (F.shiftleft(tile_row, 32) + tile_column).alias("tile"),
+            (tile_column == F.col("column")).alias("probing"),
+            tile_row.eqNullSafe(F.col("row")).alias("indexed"),
         )
 
-    routes = (
-        leaders.join(materialize(grids), "leader")
-        .groupBy("set_id")
-        .agg(
-            F.flatten(F.collect_list(F.transform(tiles, seat))).alias("seats"),
-            F.collect_list("leader").alias("probes_under"),
-            F.collect_list(F.when(F.col("indexed"), F.col("leader"))).alias("indexed_under"),
-        )
+    in_column = F.transform(rows, lambda each: seat(each, F.col("column")))
+    in_row = F.transform(columns, lambda each: seat(F.col("row"), each))
+    elsewhere = F.filter(in_row, lambda each: ~each["probing"])
+    seats = F.when(F.col("indexed"), F.concat(in_column, elsewhere)).otherwise(in_column)
+    routes = placed.groupBy("set_id").agg(
+        F.coalesce(F.max("family"), "set_id").alias("family"),
+        F.flatten(F.collect_list(seats)).alias("seats"),
+        F.collect_list("leader").alias("probes_under"),
+        F.collect_list(F.when(F.col("indexed"), F.col("leader"))).alias("indexed_under"),
     )
-    carried = ["set_id", "size", "copies", "tokens", "probes_under", "indexed_under"]
+    carried = ["set_id", "size", "copies", "family", "tokens", "probes_under", "indexed_under"]
     return sets.join(routes, "set_id").select(*carried, F.inline("seats"))
 
 
+def _grids(guests: DataFrame, task_shingles: int) -> DataFrame:
+    """Each leader's heaviest family, and the rows and columns for it (inner) and for the rest."""
+    weight, indexed = F.col("size") + _SET_OVERHEAD, F.col("indexed").cast("int")
+    loads = {
+        "columns_weight": weight,
+        "columns_sets": F.lit(1),
+        "rows_weight": weight * indexed,
+        "rows_sets": indexed,
+    }
+    main = F.max(F.when(F.isnotnull("family"), F.struct(*loads, "family"))).alias("main")
+    groups = (
+        guests.groupBy("leader", "family")
+        .agg(*[F.sum(load).alias(name) for name, load in loads.items()])
+        .groupBy("leader")
+        .agg(main, *[F.sum(name).alias(name) for name in loads])
+    )
+    inner = {name: F.coalesce(f"main.{name}", F.lit(0)) for name in loads}
+    outer = {name: F.col(name) - inner[name] for name in loads}
+    counts = [
+        F.least(F.ceil(load[f"{blocks}_weight"] / task_shingles), load[f"{blocks}_sets"])
+        for load in (inner, outer)
+        for blocks in ("rows", "columns")
+    ]
+    return groups.select("leader", "main.family", *counts).toDF(
+        "leader", "main_family", "inner_rows", "inner_columns", "outer_rows", "outer_columns"
+    )
+
+
 def _search_tiles(tiles: DataFrame, threshold: Threshold) -> DataFrame:
     output = Output("set_id bigint, root bigint, links bigint")
 
@@ -173,9 +212,8 @@ def _search_tiles(tiles: DataFrame, threshold: Threshold) -> DataFrame:
 def _search_tile(table: pa.Table, threshold: Threshold) -> Columns:
     """For each linked set, the lowest set that it reaches here and the partner rows it gains."""
     table = table.sort_by([("size", "ascending"), ("set_id", "ascending")])
-    ids, sizes, copies, probing, indexed = (
-        table[name].to_numpy() for name in ("set_id", "size", "copies", "probing", "indexed")
-    )
+    names = ("set_id", "size", "copies", "family", "probing", "indexed")
+    ids, sizes, copies, families, probing, indexed = (table[name].to_numpy() for name in names)
     leader = table["leader"][0].as_py()
     probed_before, indexed_before = (
         under.where(under.values < leader)
@@ -184,6 +222,7 @@ def _search_tile(table: pa.Table, threshold: Threshold) -> Columns:
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     tile = Tile(Ragged.from_lists(table["tokens"]), sizes, indexed, threshold)
     for row, found in tile.answers(probing):
+        found = found[families[found] != families[row]]
         if (roots[found] != roots[row]).any():
             reached = np.append(roots[found], roots[row])
             roots[np.isin(roots, reached)] = reached.min()

@@ -30,8 +30,12 @@ class Threshold:
         if not isinstance(self.percent, int) or not 0 < self.percent <= 100:
             raise ValueError("the threshold must be a whole percentage from 1 to 100")
 
+    def margin(self, overlap, size, other_size):
+        """By how many hundredths of a token an overlap exceeds its share of the union."""
+        return 100 * overlap - self.percent * (size + other_size - overlap)
+
     def is_met(self, overlap, size, other_size):
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return self.margin(overlap, size, other_size) >= 0
 
     def in_probe_prefix(self, remaining, size):
         """Whether this token can be the first that a set shares with a similar one."""
