@@ -29,7 +29,10 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact or near copies, once. Rows without an id go."""
+    """Keep the smallest id of each group of exact or near copies, once.
+
+    Rows without an id stay, and so do null and blank texts, which are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
