@@ -16,6 +16,9 @@ import numpy as np
 
 from viewledger.llm.ragged import Ragged, ranges
 
+# Sets that only probe are in no list. Looking through them for followers pays after a long search.
+_UNLISTED_PER_CANDIDATE = 4
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -68,22 +71,24 @@ class Tile:
         for row in np.flatnonzero(probing)[::-1]:
             if not waiting[row]:
                 continue
-            found = self._search(row)
+            waiting[row] = False
+            candidates = self._index.candidates(self._sets[row], self._sizes[row])
+            found = self._similar(row, candidates[candidates < row])
             yield row, found
             followers = found[waiting[found]]
+            unlisted = np.flatnonzero(waiting & ~self._indexed)
+            if len(unlisted) <= _UNLISTED_PER_CANDIDATE * len(candidates):
+                followers = np.append(followers, self._similar(row, unlisted))
             if len(followers):
                 waiting[followers] = False
                 yield from self._derive(row, followers)
 
-    def _search(self, row: int) -> np.ndarray:
-        candidates = self._index.candidates(self._sets[row], self._sizes[row])
-        candidates = candidates[candidates < row]
-        if not len(candidates):
-            return candidates
-        theirs = self._sets.take(candidates)
+    def _similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        if not len(others):
+            return others
+        theirs = self._sets.take(others)
         overlaps = theirs.sums(self._members(row)[theirs.values])
-        similar = self._threshold.is_met(overlaps, self._sizes[row], self._sizes[candidates])
-        return candidates[similar]
+        return others[self._threshold.is_met(overlaps, self._sizes[row], self._sizes[others])]
 
     def _derive(self, answered: int, followers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         base, in_base = self._sets[answered], self._members(answered)
