@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, edited, jaccard, plan_of, prose, shingle_set, with_extras
 from tests.support import frame, values
-from viewledger.llm.fingerprints import MinHash, as_hex, with_fingerprints
+from viewledger.llm.fingerprints import MinHash, as_hex, compare_revisions, with_fingerprints
 
 
 def estimates(spark, pairs, minhash=MinHash()) -> np.ndarray:
-    table = frame(spark, "a string, b string", pairs)
-    similarity = minhash.similarity(minhash.fingerprint("a"), minhash.fingerprint("b"))
-    return np.array(values(table.select(similarity.alias("near")), "near"))
+    table = with_extras(frame(spark, "text string, edited_text string", pairs), "near_edited")
+    return np.array(values(compare_revisions(table, minhash), "near_edited"))
 
 
 @pytest.mark.parametrize("minhash", [MinHash(), MinHash(1024, 1), MinHash(256, 16)], ids=str)

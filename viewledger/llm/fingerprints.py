@@ -80,6 +80,19 @@ def with_fingerprints(documents: DataFrame, minhash: MinHash = MinHash()) -> Dat
     return documents.withColumn("fingerprint", minhash.fingerprint("text"))
 
 
+def compare_revisions(revisions: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Estimate how much of each row's `text` its `edited_text` keeps, without a shuffle.
+
+    Adds `fingerprint`, `edited_fingerprint` and their similarity `near_edited`, in place of any
+    columns of these names. Null and blank texts are equal to each other and unlike all others.
+    """
+    edited = minhash.fingerprint("edited_text")
+    both = revisions.withColumns(
+        {"fingerprint": minhash.fingerprint("text"), "edited_fingerprint": edited}
+    )
+    return both.withColumn("near_edited", minhash.similarity("fingerprint", "edited_fingerprint"))
+
+
 def as_hex(fingerprint: ColumnOrName) -> Column:
     """A fingerprint as lower-case hexadecimal digits."""
     digits = F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0"))
