@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import string
 
 import numpy as np
 import pytest
@@ -17,7 +18,12 @@ from viewledger.llm import jobs
 from viewledger.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from viewledger.llm.token_counts import count_tokens, with_token_counts
 from viewledger.llm.tree_encoding import decode_ids, encode_texts, with_decoded, with_token_ids
-from viewledger.llm.vocabulary import read_rank_file, read_tokenizer_json, tokenizer_file
+from viewledger.llm.vocabulary import (
+    Vocabulary,
+    read_rank_file,
+    read_tokenizer_json,
+    tokenizer_file,
+)
 
 FRAGMENTS = [*" \n\t'stdmaS1.=é漢🙂² 　\x1c\x85", "re", "ll", "ve", "<|endoftext|>", "<|end"]
 TEXTS = st.lists(
@@ -85,6 +91,20 @@ def test_hard_texts(ranks, merges, library_count):
     assert [bytes(each).decode() for each in decode_ids(encoded, ranks)] == texts
 
 
+def test_a_long_unbroken_text_is_merged_in_short_sequences(merges, library_count, monkeypatch):
+    longest, merge = [], Vocabulary.merge
+
+    def recording(vocabulary, pieces):
+        longest.append(pieces.lengths.max(initial=0))
+        return merge(vocabulary, pieces)
+
+    monkeypatch.setattr(Vocabulary, "merge", recording)
+    unbroken = "".join(random.Random(2).choices(string.ascii_lowercase, k=500_000))
+    texts = ["short words", f"before {unbroken} after", unbroken[:129]]
+    assert count_tokens(batch(texts), merges).tolist() == list(map(library_count, texts))
+    assert max(longest) <= 128
+
+
 def test_counting_odd_rows(odd_documents, no_documents, merges, library_count):
     result = with_token_counts(with_extras(odd_documents, "n_tokens", "other"), merges)
     texts = [text or "" for _, text, *_ in ODD_ROWS]

@@ -102,6 +102,12 @@ class Ragged:
         """Concatenate consecutive rows. `groups` holds offsets that count rows."""
         return Ragged(self.values, self.offsets[groups])
 
+    def halved(self) -> "Ragged":
+        """Each row as two, of which the second is the longer if they differ."""
+        cuts = np.repeat(self.offsets, 2)[:-1]
+        cuts[1::2] += self.lengths // 2
+        return Ragged(self.values, cuts)
+
     def distinct(self) -> tuple["Ragged", np.ndarray]:
         """The different rows, and for each row its place among them."""
         encoded = self.to_binary().dictionary_encode()

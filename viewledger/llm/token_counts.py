@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from viewledger.llm.batches import Columns, computed_columns, utf8
 from viewledger.llm.pretokens import split_pretokens
 from viewledger.llm.ragged import Ragged
+from viewledger.llm.tree_encoding import join_halves
 from viewledger.llm.vocabulary import Vocabulary
 
 # Equal pre-tokens of a slice are merged once, so large slices save work.
 _SLICE_BYTES = 4 << 20
+_LONGEST_SEQUENCE = 128
 
 
 def with_token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -32,12 +34,29 @@ def count_tokens(texts: Ragged, vocabulary: Vocabulary) -> np.ndarray:
     stretches = Ragged(texts.values, np.unique(np.concatenate([texts.offsets, starts, ends])))
     pieces, first_pieces = split_pretokens(stretches)
     different, places = pieces.distinct()
-    per_piece = vocabulary.merge(different).lengths[places]
+    per_piece = _merged(different, vocabulary).lengths[places]
     per_stretch = Ragged(per_piece, first_pieces).sums(per_piece)
     per_stretch[np.searchsorted(stretches.offsets, starts)] = 1
     return Ragged(per_stretch, np.searchsorted(stretches.offsets, texts.offsets)).sums(per_stretch)
 
 
+def _merged(pieces: Ragged, vocabulary: Vocabulary) -> Ragged:
+    """The symbols that survive in each piece.
+
+    Every step passes over a whole sequence, so its cost grows with the square of its length. Long
+    ones are therefore merged in halves, and then again around the seam, which gives the same ids.
+    """
+    is_long = pieces.lengths > _LONGEST_SEQUENCE
+    if not is_long.any():
+        return vocabulary.merge(pieces)
+    if is_long.all():
+        different, places = pieces.distinct()
+        return join_halves(_merged(different.halved(), vocabulary), vocabulary).take(places)
+    kinds = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+    merged = Ragged.stack([_merged(pieces.take(rows), vocabulary) for rows in kinds])
+    return merged.take(np.argsort(np.concatenate(kinds)))
+
+
 def _count(texts: Ragged, vocabulary: Vocabulary) -> Columns:
     return {"n_bytes": texts.lengths, "n_tokens": count_tokens(texts, vocabulary)}
 

@@ -75,13 +75,10 @@ def _encode(nodes: Ragged, vocabulary: Vocabulary) -> Ragged:
     if nodes.lengths.max(initial=0) <= 1:
         return nodes.with_values(vocabulary.byte_ids[nodes.values])
     different, places = nodes.distinct()
-    cuts = np.repeat(different.offsets, 2)[:-1]
-    cuts[1::2] += different.lengths // 2
-    halves = _encode(Ragged(different.values, cuts), vocabulary)
-    return _join(halves, vocabulary).take(places)
+    return join_halves(_encode(different.halved(), vocabulary), vocabulary).take(places)
 
 
-def _join(halves: Ragged, vocabulary: Vocabulary) -> Ragged:
+def join_halves(halves: Ragged, vocabulary: Vocabulary) -> Ragged:
     """Join the encodings in rows 0 and 1, 2 and 3, and so on."""
     tokens = halves.values
     begin, seam, end = halves.offsets[:-1:2], halves.offsets[1::2], halves.offsets[2::2]

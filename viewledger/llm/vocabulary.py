@@ -14,6 +14,8 @@ from viewledger.llm.ragged import Ragged, offsets_of
 TOKEN_ID = np.dtype("<u4")
 
 _NO_MERGE = np.iinfo(np.int32).max
+# The arrays of a step take some 50 times the size of their sequences.
+_MERGE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +39,9 @@ class Vocabulary:
         In each step every sequence merges its own lowest-ranked pair, and those without a pair
         leave the arrays. A sequence takes one step for each different merge in it.
         """
+        return Ragged.stack([self._merge_together(part) for part in pieces.slices(_MERGE_BYTES)])
+
+    def _merge_together(self, pieces: Ragged) -> Ragged:
         symbols, lengths = self.byte_ids[pieces.values], pieces.lengths
         rows = np.arange(len(pieces))
         ranks, changed = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
