@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.llm.support import ODD_ROWS, documents, edited, prose, row, shingle_set, with_extras
 from tests.support import assert_same_rows, frame, read_rows, values
-from viewledger.llm import jaccard_join, jobs
+from viewledger.llm import frequencies, jaccard_join, jobs
 from viewledger.llm.components import connected_components
 from viewledger.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from viewledger.llm.ragged import Ragged
@@ -83,6 +83,13 @@ def test_the_join_equals_comparing_all_pairs(spark, percent, width, task_shingle
     assert_same_rows(linked, all_pairs_join(rows, percent, width))
 
 
+def test_the_join_is_the_same_when_counts_travel_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(frequencies, "FAN_OUT", 6)
+    rows = [*crowded_corpus(), *ODD_ROWS]
+    linked = link_near_duplicates(documents(spark, rows), task_shingles=5000)
+    assert_same_rows(linked, all_pairs_join(rows))
+
+
 def test_a_huge_group_of_pages_from_one_template_is_not_compared_pair_by_pair(spark):
     # The first template's pages are similar to each other. The second is too short for that.
     template = F.when(F.col("id") < 60_000, prose(40, 1)).otherwise(prose(8, 2))

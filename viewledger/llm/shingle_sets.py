@@ -5,34 +5,34 @@ largest step of a similarity join, so it is done on packed arrays instead of a r
 
 1. The different sets are dealt by hash into chunks of bounded size. They travel as text, which is
    smaller than their hashes.
-2. Each chunk counts its own shingles and sends a 32-bit mark and a count for each to the bucket
-   that owns that range of hashes. A shingle in a third of all sets costs one entry per chunk.
-3. Each bucket adds up the counts and replies with one byte per entry, its frequency class.
+2. Each chunk counts its own shingles and learns their frequency classes through `frequencies`.
+3. Each chunk leaves out the shingles found nowhere else and orders the rest by class.
 
-Marks that collide make a shingle look more frequent, to every chunk alike. That affects only the
-order, and any one order gives the same join.
+A class may be too high, for every chunk alike. That affects only the order, and any one order gives
+the same join.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.batches import SLICE_BYTES, Columns, Output, computed_columns, utf8
+from viewledger.llm.frequencies import (
+    HASH_BITS,
+    REQUEST_COLUMNS,
+    Route,
+    read_classes,
+    replies_by_sender,
+)
 from viewledger.llm.ragged import Ragged
 from viewledger.llm.set_skipping import Threshold
 from viewledger.llm.words import shingles
 
-# A token is a shingle's hash below its frequency class, so that plain order is rarest first.
-_HASH_BITS = 56
-_CLASSES_PER_DOUBLING = 3
-_TOP_CLASS = 127
-
 
 def set_summaries(documents: DataFrame, width: int) -> DataFrame:
     """`doc_id`, `n_shingles` and `set_key`, a 128-bit digest of the set, for every row."""
@@ -48,31 +48,26 @@ def joinable_sets(documents: DataFrame, width: int, threshold: Threshold, chunks
     `first_id`, and as `tokens` those of its shingles that another set may have, rarest first. Sets
     with equal sizes and tokens have the same `twin_key`.
     """
-    requests = Output("bucket bigint, chunk bigint, marks binary, counts binary")
-    replies = Output("chunk bigint, bucket bigint, classes binary")
+    route, requests = Route.shortest(chunks), Output(REQUEST_COLUMNS)
     sets = Output(
         "set_id bigint, set_key binary, size bigint, copies bigint, first_id bigint, "
         "tokens array<bigint>, twin_key binary"
     )
 
     def count_chunk(chunk: pa.Table) -> pa.Table:
-        return requests.table(**_count_chunk(chunk, width, buckets=chunks))
-
-    def classify_bucket(bucket: pa.Table) -> pa.Table:
-        return replies.table(**_classify_bucket(bucket))
+        return requests.table(**_count_chunk(chunk, width, route))
 
     def order_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return sets.table(**_order_chunk(chunk, answers, width, threshold))
 
     texts = _chunked_texts(documents, width, chunks).groupBy("chunk")
-    counted = texts.applyInArrow(count_chunk, requests.schema)
-    classified = counted.groupBy("bucket").applyInArrow(classify_bucket, replies.schema)
-    return texts.cogroup(classified.groupBy("chunk")).applyInArrow(order_chunk, sets.schema)
+    replies = replies_by_sender(texts.applyInArrow(count_chunk, requests.schema), route)
+    return texts.cogroup(replies).applyInArrow(order_chunk, sets.schema)
 
 
 def _sets(texts: Ragged, width: int) -> Ragged:
     hashed = (shingles(part, width) for part in texts.slices(SLICE_BYTES))
-    shortened = (each.with_values(each.values >> (64 - _HASH_BITS)) for each in hashed)
+    shortened = (each.with_values(each.values >> (64 - HASH_BITS)) for each in hashed)
     return Ragged.stack([each.as_sets() for each in shortened])
 
 
@@ -111,36 +106,18 @@ def _chunked_texts(documents: DataFrame, width: int, chunks: int) -> DataFrame:
     )
 
 
-def _count_chunk(chunk: pa.Table, width: int, buckets: int) -> Columns:
+def _count_chunk(chunk: pa.Table, width: int, route: Route) -> Columns:
     sets = _sets(Ragged.from_binary(chunk["text"]), width)
-    hashes, counts = np.unique(sets.values, return_counts=True)
-    top_bits = hashes >> (_HASH_BITS - 32)
-    owners, lengths = np.unique((top_bits * np.uint64(buckets)) >> 32, return_counts=True)
-    return {
-        "bucket": owners,
-        "chunk": np.full(len(owners), chunk["chunk"][0].as_py()),
-        "marks": Ragged.from_lengths(hashes.astype(np.uint32), lengths).to_binary(),
-        "counts": Ragged.from_lengths(counts.astype(np.uint32), lengths).to_binary(),
-    }
-
-
-def _classify_bucket(bucket: pa.Table) -> Columns:
-    """Class 0 is for shingles in one set only."""
-    marks = Ragged.from_binary(bucket["marks"], np.uint32)
-    places, _ = pd.factorize(marks.values)
-    totals = np.bincount(places, Ragged.from_binary(bucket["counts"], np.uint32).values)
-    classes = np.minimum(_CLASSES_PER_DOUBLING * np.log2(totals), _TOP_CLASS).astype(np.uint8)
-    answer = marks.with_values(classes[places]).to_binary()
-    return {"chunk": bucket["chunk"], "bucket": bucket["bucket"], "classes": answer}
+    return route.requests(chunk["chunk"][0].as_py(), *np.unique(sets.values, return_counts=True))
 
 
 def _order_chunk(chunk: pa.Table, answers: pa.Table, width: int, threshold: Threshold) -> Columns:
     # Sorting makes the ids independent of the order in which rows arrive, also in a retried task.
     chunk = chunk.sort_by("set_key")
     sets = _sets(Ragged.from_binary(chunk["text"]), width)
-    _, places = np.unique(sets.values, return_inverse=True)
-    classes = Ragged.from_binary(answers.sort_by("bucket")["classes"]).values[places]
-    tokens = sets.with_values(sets.values.view(np.int64) | classes.astype(np.int64) << _HASH_BITS)
+    classes = read_classes(sets.values, answers)
+    # A token is a shingle's hash below its frequency class, so that plain order is rarest first.
+    tokens = sets.with_values(sets.values.view(np.int64) | classes.astype(np.int64) << HASH_BITS)
     shared = tokens.where(classes > 0)
     shares_enough = threshold.in_probe_prefix(shared.lengths, sets.lengths)
     rows = np.flatnonzero(shares_enough & (sets.lengths > 0))
