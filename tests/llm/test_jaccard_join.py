@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from viewledger.llm.components import connected_components
 from viewledger.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from viewledger.llm.ragged import Ragged
 from viewledger.llm.set_skipping import Threshold, Tile
+from viewledger.llm.shingle_sets import combine_copies
 
 
 def similar(first: set, second: set, percent: int) -> bool:
@@ -83,11 +85,23 @@ def test_the_join_equals_comparing_all_pairs(spark, percent, width, task_shingle
     assert_same_rows(linked, all_pairs_join(rows, percent, width))
 
 
-def test_the_join_is_the_same_when_counts_travel_through_relays(spark, monkeypatch):
+def test_the_join_is_the_same_with_relays_and_many_batches_per_task(spark, monkeypatch):
     monkeypatch.setattr(frequencies, "FAN_OUT", 6)
     rows = [*crowded_corpus(), *ODD_ROWS]
-    linked = link_near_duplicates(documents(spark, rows), task_shingles=5000)
-    assert_same_rows(linked, all_pairs_join(rows))
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        linked = link_near_duplicates(documents(spark, rows).coalesce(2), task_shingles=5000)
+        assert_same_rows(linked, all_pairs_join(rows))
+
+
+def test_a_task_shuffles_the_text_of_a_much_copied_set_once():
+    copied, own = prose(50, 1).encode(), [prose(50, 2 + n).encode() for n in range(3)]
+    batches = [
+        pa.record_batch({"doc_id": [n, 10 + n, 20 + n], "text": [copied, copied, text]})
+        for n, text in enumerate(own)
+    ]
+    combined = pa.concat_tables(map(pa.table, combine_copies(iter(batches), 5))).sort_by("first_id")
+    assert combined["copies"].to_pylist() == [2, 2, 2, 1, 1, 1]
+    assert combined["text"].to_pylist() == [copied, None, None, *own]
 
 
 def test_a_huge_group_of_pages_from_one_template_is_not_compared_pair_by_pair(spark):

@@ -14,6 +14,7 @@ the same join.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,26 @@ def joinable_sets(documents: DataFrame, width: int, threshold: Threshold, chunks
     return texts.cogroup(replies).applyInArrow(order_chunk, sets.schema)
 
 
+def combine_copies(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    """`set_key`, `copies`, `first_id` and one `text` of each different set in each batch.
+
+    All copies of a set are bound for one task. So once a set has come twice in a batch, later
+    batches give only its figures, with a null text.
+    """
+    sent = set()
+    for batch in batches:
+        parts = Ragged.from_binary(batch["text"]).slices(SLICE_BYTES)
+        keys = [key for part in parts for key in _summaries(part, width)["set_key"]]
+        rows = pa.table({"key": keys, "id": batch["doc_id"], "row": np.arange(len(keys))})
+        figures = [("row", "count"), ("id", "min"), ("row", "min")]
+        sets = rows.group_by("key", use_threads=False).aggregate(figures)
+        different, copies = sets["key"].to_pylist(), sets["row_count"].to_numpy()
+        known = np.array([key in sent for key in different], bool)
+        sent.update(compress(different, copies > 1))
+        texts = batch["text"].take(pa.array(sets["row_min"].to_numpy(), mask=known))
+        yield {"set_key": sets["key"], "copies": copies, "first_id": sets["id_min"], "text": texts}
+
+
 def _sets(texts: Ragged, width: int) -> Ragged:
     hashed = (shingles(part, width) for part in texts.slices(SLICE_BYTES))
     shortened = (each.with_values(each.values >> (64 - HASH_BITS)) for each in hashed)
@@ -77,20 +98,11 @@ def _summaries(texts: Ragged, width: int) -> Columns:
 
 
 def _chunked_texts(documents: DataFrame, width: int, chunks: int) -> DataFrame:
-    """One text for each set. Copies are combined in every batch before they are shuffled."""
+    """One text for each set. Copies are combined before they are shuffled."""
     output = Output("set_key binary, copies bigint, first_id bigint, text binary")
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = Ragged.from_binary(batch["text"]).slices(SLICE_BYTES)
-            keys = [key for part in parts for key in _summaries(part, width)["set_key"]]
-            rows = pa.table({"key": keys, "id": batch["doc_id"], "row": np.arange(len(keys))})
-            figures = [("row", "count"), ("id", "min"), ("row", "min")]
-            sets = rows.group_by("key", use_threads=False).aggregate(figures)
-            texts = batch["text"].take(sets["row_min"])
-            yield output.batch(
-                set_key=sets["key"], copies=sets["row_count"], first_id=sets["id_min"], text=texts
-            )
+        return (output.batch(**columns) for columns in combine_copies(batches, width))
 
     return (
         documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
@@ -101,7 +113,7 @@ def _chunked_texts(documents: DataFrame, width: int, chunks: int) -> DataFrame:
         .agg(
             F.sum("copies").alias("copies"),
             F.min("first_id").alias("first_id"),
-            F.first("text").alias("text"),
+            F.first("text", ignorenulls=True).alias("text"),
         )
     )
 
