@@ -167,9 +167,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, {each for each in table.collect() if each.doc_id != 7})
 
 
-def test_components_of_a_long_shuffled_path_and_a_hub(spark):
+@pytest.mark.parametrize("task_links", [1, 7, 500_000])
+def test_components_of_a_long_shuffled_path_and_a_hub(spark, task_links):
     path = random.Random(1).sample(range(40), 40)
     edges = [*zip(path, path[1:]), *((900, leaf) for leaf in range(100, 400)), (500, 500)]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges))
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), task_links)
     expected = {node: 0 for node in range(1, 40)} | {node: 100 for node in [*range(101, 400), 900]}
     assert sorted(values(found)) == sorted(expected.items())

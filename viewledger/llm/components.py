@@ -1,26 +1,62 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.llm.batches import Columns, Output
 from viewledger.sources.files import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_links: int = 500_000) -> DataFrame:
     """`node` and `component`, its smallest reachable node, for every node that is not that one.
 
-    `edges` has two non-null columns of nodes. The number of links never grows, and the number of
-    steps is logarithmic in practice. Each step is written out, so a lost executor costs one step
-    at most. Hubs are reduced by partial aggregation, and since both sides of each join are stored
-    tables, adaptive execution can split them there.
+    `edges` is a stored table with two non-null columns of integer nodes. Tasks first turn the links
+    that they read into stars, `task_links` at a time, so the steps only have to join those stars.
+    The number of links never grows, and the number of steps is logarithmic in practice. Each step
+    is written out, so a lost executor costs one step at most. Hubs are reduced by partial
+    aggregation, and since both sides of each join are stored tables, adaptive execution can split
+    them there.
     """
-    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("child", "parent")
-    links = _stored(ends)
+    links = materialize(_contracted(edges, task_links))
     while not _are_stars(links):
         links = _stored(_large_star(_stored(_small_star(links))))
     return links.toDF("node", "component")
 
 
+def _contracted(edges: DataFrame, task_links: int) -> DataFrame:
+    output = Output("child bigint, parent bigint")
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+            while held.shape[1] > task_links:
+                yield output.batch(**_stars(held[:, :task_links]))
+                held = held[:, task_links:]
+        yield output.batch(**_stars(held))
+
+    tasks = max(math.ceil(edges.count() / task_links), 1)
+    return edges.coalesce(tasks).mapInArrow(contract, output.schema)
+
+
+def _stars(ends: np.ndarray) -> Columns:
+    """Link each node in two rows of ends to the lowest that it reaches, by hooking and jumping."""
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots, pairs = np.arange(len(nodes)), places.reshape(ends.shape)
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+    moved = nodes[roots] != nodes
+    return {"child": nodes[moved], "parent": nodes[roots[moved]]}
+
+
 def _stored(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.col("child") != F.col("parent")).distinct())
 

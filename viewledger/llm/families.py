@@ -21,17 +21,19 @@ _VOTERS = 50
 
 
 def find_families(
-    sets: DataFrame, groups: DataFrame, threshold: Threshold, mutual: bool
+    sets: DataFrame, groups: DataFrame, threshold: Threshold, mutual: bool, tile_weight: int
 ) -> DataFrame:
     """`set_id`, `family` and `links` of the sets that belong to a family.
 
-    `groups` has the leaders under which the sets meet. A family is named by one of its sets and is
-    connected by links. With `mutual`, every two of its sets are similar, and `links` is the number
-    of rows in the others. Without, families are larger and `links` is a lower bound.
+    `groups` has the leaders under which the sets meet, and each set's `weight`. A family is named
+    by one of its sets and is connected by links. With `mutual`, every two of its sets are similar,
+    and `links` is the number of rows in the others. Without, families are larger and `links` is a
+    lower bound. While no crowd outweighs a tile, searching is cheaper and there are no families.
     """
-    headcounts = groups.where("indexed").groupBy("leader").agg(F.count("*").alias("crowd"))
+    figures = F.count("*").alias("crowd"), F.sum("weight").alias("load")
+    headcounts = groups.where("indexed").groupBy("leader").agg(*figures)
     crowds = materialize(headcounts.where(F.col("crowd") >= _LEAST_CROWD))
-    if crowds.isEmpty():
+    if crowds.where(F.col("load") > tile_weight).count() == 0:
         return sets.selectExpr("set_id", "set_id AS family", "copies AS links").limit(0)
 
     margins = materialize(_margins(_at_home(sets, groups.join(crowds, "leader")), threshold))

@@ -64,7 +64,7 @@ def link_near_duplicates(
     sets = materialize(joinable_sets(documents, shingle_words, threshold, chunks))
     twins = materialize(_one_per_twin_key(sets))
     leaders = _leaders(twins, threshold)
-    families = find_families(twins, leaders, threshold, mutual=count_links)
+    families = find_families(twins, leaders, threshold, count_links, task_shingles)
     searched = _search_tiles(_tiles(twins, leaders, families, task_shingles), threshold)
     forests = materialize(searched.union(families))
 
@@ -109,18 +109,19 @@ def _one_per_twin_key(sets: DataFrame) -> DataFrame:
 
 
 def _leaders(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The leaders under which each set probes, and whether it is also `indexed` there."""
+    """The leaders under which each set probes, whether it is `indexed` there, and its `weight`."""
     shared = F.size("tokens").cast("bigint")
     prefix_length = shared - F.expr(f"(size * {threshold.percent} + 99) div 100") + 1
     prefix = F.posexplode(F.slice("tokens", 1, prefix_length.cast("int"))).alias("place", "token")
     indexed = threshold.in_index_prefix(F.col("shared") - F.col("place"), F.col("size"))
     entries = sets.select("set_id", "size", shared.alias("shared"), prefix).select(
-        "token", "set_id", indexed.alias("indexed")
+        "token", "set_id", indexed.alias("indexed"), (F.col("size") + _SET_OVERHEAD).alias("weight")
     )
     useful = (F.count("*") > 1) & F.bool_or("indexed")
     lists = entries.groupBy("token").agg(F.min("set_id").alias("leader"), useful.alias("useful"))
     led = entries.join(materialize(lists.where("useful").drop("useful")), "token")
-    return materialize(led.groupBy("leader", "set_id").agg(F.bool_or("indexed").alias("indexed")))
+    guests = led.groupBy("leader", "set_id", "weight")
+    return materialize(guests.agg(F.bool_or("indexed").alias("indexed")))
 
 
 def _tiles(
@@ -133,7 +134,7 @@ def _tiles(
     group's main family has the last rows and columns to itself, and where those cross is no tile.
     """
     guests = leaders.join(families.select("set_id", "family"), "set_id", "left")
-    grids = materialize(_grids(guests.join(sets.select("set_id", "size"), "set_id"), task_shingles))
+    grids = materialize(_grids(guests, task_shingles))
     inner = F.col("family") == F.col("main_family")
 
     def own_and_met(blocks: str) -> tuple[Column, Column]:
@@ -174,7 +175,7 @@ def _tiles(
 
 def _grids(guests: DataFrame, task_shingles: int) -> DataFrame:
     """Each leader's heaviest family, and the rows and columns for it (inner) and for the rest."""
-    weight, indexed = F.col("size") + _SET_OVERHEAD, F.col("indexed").cast("int")
+    weight, indexed = F.col("weight"), F.col("indexed").cast("int")
     loads = {
         "columns_weight": weight,
         "columns_sets": F.lit(1),

@@ -24,18 +24,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limits: Sequence[in
     """The `binary_labels` of at most `limits[label]` documents per label, with `text` and `draw`.
 
     Those with the lowest `draw`, a hash of the id between 0 and 1, are chosen, so the sample does
-    not depend on partitioning. Only ids are shuffled before the choice is made.
+    not depend on partitioning. Texts are shuffled only if a labelled id has several rows, of which
+    the highest text counts.
     """
-    present = labels.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = labels.join(documents.groupBy("doc_id").agg(F.count("*").alias("rows")), "doc_id")
     drawn = materialize(present.withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5))
-    counts = dict(drawn.groupBy("label").count().collect())
+    per_label = [F.count_if(F.col("label") == label) for label in range(len(limits))]
+    repeated, *counts = drawn.agg(F.count_if(F.col("rows") > 1), *per_label).first()
 
     def lowest(label: int, limit: int) -> DataFrame:
         # Thinning first keeps the rows that meet in the final sort near the limit.
-        ample = (2 * limit + 100) / counts.get(label, 1)
+        ample = (2 * limit + 100) / max(counts[label], 1)
         thinned = drawn.where((F.col("label") == label) & (F.col("draw") <= ample))
-        return thinned.orderBy("draw", "doc_id").limit(limit)
+        return thinned.drop("rows").orderBy("draw", "doc_id").limit(limit)
 
     chosen = reduce(DataFrame.unionByName, [lowest(*each) for each in enumerate(limits)])
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
+    return texts.groupBy(*chosen.columns).agg(F.max("text").alias("text")) if repeated else texts

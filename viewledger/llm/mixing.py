@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.groups import Groups, lookup
 from viewledger.operators.sequences import with_position
+from viewledger.sizes import fits_broadcast
 from viewledger.sources.files import materialize
 
 # Adds `weight` to a table with one row per `source`.
@@ -41,10 +42,9 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
         raise ValueError("the cycle needs weights, and they cannot be negative")
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = with_position(sources, Groups(sources, []), ["source_key"], "position")
         turn = ((F.col("position") - 1) % len(cycle)).cast("int")
         weight = F.get(F.lit([float(each) for each in cycle]), turn)
-        return materialize(ranked.withColumn("weight", weight).drop("position"))
+        return materialize(_numbered(sources).withColumn("weight", weight).drop("position"))
 
     return weigh
 
@@ -93,6 +93,13 @@ def mix_documents(
     return copies.select(row.alias("row")).select("row.*")
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add each source's `position`. A list that fits every executor can be sorted by one."""
+    if fits_broadcast(sources):
+        return sources.withColumn("position", F.row_number().over(Window.orderBy("source_key")))
+    return with_position(sources, Groups(sources, []), ["source_key"], "position")
+
+
 def _measures(seed: int) -> list[Column]:
     source, text = F.col("source").cast("string"), F.col("text").cast("string")
     size = F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
@@ -148,28 +155,21 @@ def _with_targets(sources: DataFrame, total: int, max_epochs: int) -> DataFrame:
 def _cuts(sized: DataFrame, rests: DataFrame, range_bits: int) -> DataFrame:
     """Where the running total of each source's words, in key order, reaches its `rest`.
 
-    Keys are uniform, so their top bits cut every source into even ranges without sampling.
+    Keys are uniform, so their top bits cut every source into even ranges without sampling. The
+    prefix sums over the ranges show which one holds the cut, and only its rows are shuffled.
     """
     place = ["source_key", "range"]
-    keyed = (
-        sized.withColumn("range", F.shiftright("key", 64 - range_bits))
-        .groupBy(*place, "key")
-        .agg(F.sum("size").alias("words"), F.count("*").alias("copies"))
-    )
-
-    def words_before(group: list[str], order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy(*group).orderBy(order)) - F.col("words")
-
-    range_starts = (
-        keyed.groupBy(*place)
-        .agg(F.sum("words").alias("words"))
-        .select(*place, words_before(["source_key"], "range").alias("range_start"))
-        .join(rests, "source_key")
-    )
-    remaining = F.col("rest") - F.col("range_start") - words_before(place, "key")
-    return (
-        keyed.join(range_starts, place)
-        .withColumn("remaining", remaining)
-        .where(F.col("remaining").between(1, F.col("words")))
-        .selectExpr("source_key", "key AS cut_key", "remaining div copies AS cut_words")
-    )
+    ranged = sized.withColumn("range", F.shiftright("key", 64 - range_bits))
+    words = F.sum("size").alias("words")
+
+    def where_rest_ends(parts: DataFrame, order: str) -> DataFrame:
+        """Each source's part that holds the cut, with the `rest` that is left for it."""
+        through = F.sum("words").over(Window.partitionBy("source_key").orderBy(order))
+        reduced = parts.withColumn("rest", F.col("rest") - through + F.col("words"))
+        return reduced.where(F.col("rest").between(1, F.col("words")))
+
+    ranges = where_rest_ends(ranged.groupBy(*place).agg(words).join(rests, "source_key"), "range")
+    inside = lookup(ranged, materialize(ranges.drop("words")), place, stored=True)
+    keys = inside.groupBy("source_key", "rest", "key").agg(words, F.count("*").alias("copies"))
+    cuts = where_rest_ends(keys, "key")
+    return cuts.selectExpr("source_key", "key AS cut_key", "rest div copies AS cut_words")
