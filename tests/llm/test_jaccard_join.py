@@ -139,6 +139,20 @@ def test_families_lose_no_link_to_their_fringe_or_to_each_other(spark, count_lin
     assert_same_rows(linked, [each[: len(linked.columns)] for each in all_pairs_join(rows)])
 
 
+@pytest.mark.parametrize("task_shingles", [20_000, 500_000], ids=["above_a_tile", "within_a_tile"])
+def test_an_original_that_alone_links_its_copies_is_dropped_like_them(spark, task_shingles):
+    draw, original = random.Random(8), prose(200, 8)
+    rows = [row(9_000, original)]
+    for n in range(300):
+        words = original.split()
+        for start in range(5, 200, 50):
+            words[start + draw.randrange(40)] = f"x{n}"
+        rows.append(row(n, " ".join(words)))
+    assert {component for _, _, component, _ in all_pairs_join(rows)} == {0}
+    kept = drop_near_duplicates(documents(spark, rows), task_shingles=task_shingles)
+    assert values(kept, "doc_id") == [0]
+
+
 def test_a_large_group_of_edited_copies_is_not_compared_pair_by_pair(spark, seats):
     draw, original = random.Random(7), prose(200, 7)
     rows = [row(n, edited(original, 2, draw)) for n in range(5_000)]

@@ -27,8 +27,9 @@ def find_families(
 
     `groups` has the leaders under which the sets meet, and each set's `weight`. A family is named
     by one of its sets and is connected by links. With `mutual`, every two of its sets are similar,
-    and `links` is the number of rows in the others. Without, families are larger and `links` is a
-    lower bound. While no crowd outweighs a tile, searching is cheaper and there are no families.
+    and `links` is the number of rows in the others. Without, families are larger and `links` is 1,
+    which marks every member as linked, also a single central set whose links all go to the fringe.
+    While no crowd outweighs a tile, searching is cheaper and there are no families.
     """
     figures = F.count("*").alias("crowd"), F.sum("weight").alias("load")
     headcounts = groups.where("indexed").groupBy("leader").agg(*figures)
@@ -42,7 +43,7 @@ def find_families(
     figures = F.min("set_id"), F.sum("copies"), F.max("margin")
     cores = materialize(cores.agg(*figures).toDF("leader", "family", "core_rows", "best"))
     belongs = central if mutual else F.col("margin") + F.col("best") >= 0
-    links = F.when(central, F.col("core_rows") - F.col("copies")).otherwise(1)
+    links = F.col("core_rows") - F.col("copies") if mutual else F.lit(1)
     members = margins.join(cores, "leader").where(belongs)
     return materialize(members.select("set_id", "family", links.alias("links")))
 
