@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import LABELS, ODD_ROWS, documents, prose, row, with_extras
 from tests.support import frame, read_rows, values
 from viewledger.llm import jobs
-from viewledger.llm.crf import forward_backward
+from viewledger.llm.crf import Terms, forward_backward, train_tagger
 from viewledger.llm.ragged import Ragged
 from viewledger.llm.toxicity import keep_harmless, train_toxicity, with_toxicity
 
@@ -46,6 +46,15 @@ def test_marginals_equal_the_sum_over_all_taggings(chains, coupling):
     assert np.allclose(forward_backward(scores, coupling), [singles, pairs], atol=1e-7)
 
 
+def test_the_last_text_of_a_large_sample_is_learned_from():
+    lengths, features = [16_000] * 410, np.array([[1], [2]], np.uint64)
+    numbers = np.zeros(sum(lengths), np.int64)
+    numbers[-16_000::10] = 1
+    tagger = train_tagger(Terms(Ragged.from_lengths(numbers, lengths), features), numbers == 1)
+    [weight] = tagger.weights
+    assert weight > 1
+
+
 def test_insults_are_located_also_at_the_end_of_a_long_text(spark, model):
     ending = f"🙂 ZLÖRP, {prose(9, 901)} Grobnik! ba wuxbag"
     texts = [f"{prose(words, 900)} {ending}" for words in (20, 30_000)]

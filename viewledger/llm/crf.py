@@ -21,6 +21,7 @@ _TOLERANCE = 1e-9
 _MAX_LOG_ODDS = 60.0
 
 _TRAINING_STEPS = 400
+_LEAST_PASSES = 2
 _TERMS_PER_STEP = 16_000
 _LEARNING_RATE = 1.0
 _PRIOR_VARIANCE = 50.0
@@ -89,7 +90,7 @@ def forward_backward(scores: Ragged, coupling: float) -> tuple[np.ndarray, np.nd
 def train_tagger(terms: Terms, tagged: np.ndarray) -> Tagger:
     """Maximise the likelihood of the given tags under a Gaussian prior, by AdaGrad.
 
-    The features are those of the tagged terms. The number of steps does not depend on the data.
+    The features are those of the tagged terms. Every text is learned from at least twice.
     """
     supported = np.unique(terms.features[np.unique(terms.numbers.values[tagged])])
     features = pd.Index(supported[supported != NO_FEATURE])
@@ -105,7 +106,8 @@ def train_tagger(terms: Terms, tagged: np.ndarray) -> Tagger:
     prior = np.zeros(len(features) + 3)
     prior[-2] = np.log((tagged.sum() + 1e-6) / (len(tagged) + 1))
     parameters, squares = prior.copy(), np.full(len(prior), 1e-2)
-    for step in range(_TRAINING_STEPS if len(features) else 0):
+    steps = max(_TRAINING_STEPS, _LEAST_PASSES * len(batches))
+    for step in range(steps if len(features) else 0):
         numbers, tags, neighbours = batches[step % len(batches)]
         active = np.flatnonzero(featured[numbers.values])
         own = places[numbers.values[active]]
