@@ -56,6 +56,26 @@ def test_all_notices_of_a_long_text_are_found_with_their_offsets(spark):
     assert found.license == "MIT"
 
 
+def test_short_notices_are_found_with_words_inserted_on_either_side_of_the_name(spark):
+    notices = {
+        "Released under the terms of the MIT License": "MIT",
+        "Released under the very liberal terms and conditions of the MIT License": "MIT",
+        "Licensed under the Apache Software Foundation's open source License, Version 2.0": (
+            "Apache-2.0"
+        ),
+    }
+    texts = [f"{prose(30, 1)} {notice}. {prose(30, 2)}" for notice in notices]
+    for (notice, name), found in zip(notices.items(), scan(spark, texts)):
+        assert (found.license, found.coverage) == (name, 1)
+        assert [found.text[each.start : each.end] for each in found.matches] == [notice]
+
+
+def test_a_notice_borrows_no_words_from_its_neighbour(spark):
+    notices = ["Licensed under the BSD 2-Clause License", "under CC BY 4.0"]
+    [found] = scan(spark, [", pictures ".join(notices)])
+    assert [found.text[each.start : each.end] for each in found.matches] == notices
+
+
 def test_scattered_words_and_other_names_are_no_match(spark):
     scattered = f" {prose(10, 1)} ".join("Released under the MIT License".split())
     other_name = "Released under the Acme License."

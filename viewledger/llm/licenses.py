@@ -8,6 +8,7 @@ that align is the coverage. Case, punctuation, comment marks and line breaks do
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from viewledger.llm import patience
 from viewledger.llm.batches import Columns, computed_columns, utf8
 from viewledger.llm.characters import character_offsets
 from viewledger.llm.license_templates import TEMPLATES, Template
+from viewledger.llm.patience import Pair
 from viewledger.llm.ragged import Ragged
 from viewledger.llm.words import Spans, split_terms
 
@@ -28,17 +30,21 @@ _COLUMNS = (
 
 
 def with_licenses(
-    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
+    documents: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = 0.8,
+    insertions: int = 8,
 ) -> DataFrame:
     """Add to every row the licenses that its text mentions, without a shuffle.
 
     `matches` lists them in text order, with code point offsets from 0 and exclusive ends. A match
-    may be stretched by inserted words up to a third of its template's length. Where matches
-    overlap, the one with the most aligned words net of missing and inserted ones wins, and on a
-    tie the earlier template. `license`, `category` and `coverage` are those of the best match by
-    the same rule, or null, null and 0 without a match, as for null and empty texts.
+    may hold as many inserted words as aligned ones, and in any case `insertions` if key words vouch
+    for it; words that are scattered more widely are no match. Where matches overlap, the one with
+    the most aligned words net of missing and inserted ones wins, and on a tie the earlier template.
+    `license`, `category` and `coverage` are those of the best match by the same rule, or null, null
+    and 0 without a match, as for null and empty texts.
     """
-    scanner = _Scanner(templates, min_coverage)
+    scanner = _Scanner(templates, min_coverage, insertions)
     return documents.withColumns(computed_columns(utf8("text"), scanner.scan, _COLUMNS))
 
 
@@ -55,34 +61,84 @@ class _Match(NamedTuple):
 class _Pattern:
     """A template as word numbers, with the seed words of which every match must contain one."""
 
-    def __init__(self, words: np.ndarray, keys: np.ndarray, sizes: np.ndarray, min_coverage: float):
+    def __init__(
+        self,
+        words: np.ndarray,
+        keys: np.ndarray,
+        sizes: np.ndarray,
+        min_coverage: float,
+        insertions: int,
+    ):
         self.words, self.keys = words.tolist(), set(keys.tolist())
         if not self.words or not self.keys <= set(self.words):
             raise ValueError("a template needs words, and its key words must be among them")
         self.needed = math.ceil(round(min_coverage * len(words), 9))
-        self.is_own = np.isin(np.arange(len(sizes)), words)
+        self.uses = np.bincount(words, minlength=len(sizes))
+        self.is_own = self.uses > 0
+        self.insertions = insertions if self.keys else 0
+        # No match has more inserted words than this, so the widest window cuts none off.
+        self.slack = max(len(words), self.insertions)
 
         # Long words are rare. A match has every key word and cannot lack more than the spare ones.
         choices, count = (keys, 1) if len(keys) else (words, len(words) - self.needed + 1)
         self.seeds = choices[np.argsort(-sizes[choices], kind="stable")[:count]]
         self.before, self.after = np.zeros((2, len(sizes)), np.int64)
-        slack = len(words) // 3
-        np.maximum.at(self.before, words, np.arange(len(words)) + slack)
-        np.maximum.at(self.after, words, len(words) - np.arange(len(words)) + slack)
+        np.maximum.at(self.before, words, np.arange(len(words)))
+        np.maximum.at(self.after, words, len(words) - np.arange(len(words)))
 
     def windows(self, words: Ragged, known: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Row, seed, start and end of the stretches that have enough of the template's words."""
         hits = known[self.is_own[words.values[known]]]
         seeds = hits[np.isin(words.values[hits], self.seeds)]
         rows = np.searchsorted(words.offsets, seeds, "right") - 1
-        starts = np.maximum(seeds - self.before[words.values[seeds]], words.offsets[rows])
-        ends = np.minimum(seeds + self.after[words.values[seeds]], words.offsets[rows + 1])
+        before, after = self.before[words.values[seeds]], self.after[words.values[seeds]]
+        starts = np.maximum(seeds - before - self.slack, words.offsets[rows])
+        ends = np.minimum(seeds + after + self.slack, words.offsets[rows + 1])
         enough = np.searchsorted(hits, ends) - np.searchsorted(hits, starts) >= self.needed
         return zip(*(column[enough].tolist() for column in (rows, seeds, starts, ends)))
 
+    def alignments(self, text: np.ndarray, seed: int, start: int, end: int) -> Iterator[list[Pair]]:
+        """The matches across a seed, in windows that widen unless they hold a verbatim copy.
+
+        Narrow windows come first because they keep out the words of neighbouring notices.
+        """
+        left, right = seed - int(self.before[text[seed]]), seed + int(self.after[text[seed]])
+        slack, tried = 0, None
+        while tried != (start, end):
+            low, high = tried = max(left - slack, start), min(right + slack, end)
+            slack += max(len(self.words) // 3, 1)
+            if not self._has_enough(text[low:high]):
+                continue
+            pairs = patience.align(text[low:high].tolist(), self.words)
+            for run in self._runs([(low + here, there) for here, there in pairs]):
+                if run[0][0] <= seed <= run[-1][0]:
+                    yield run
+                    if len(run) == len(self.words) and not _inserted(run):
+                        return
+
+    def _has_enough(self, window: np.ndarray) -> bool:
+        """Whether enough words could align, none of them more often than the template has it."""
+        uses = np.bincount(window[window >= 0], minlength=len(self.uses))
+        return np.minimum(uses, self.uses).sum() >= self.needed and uses[list(self.keys)].all()
+
+    def _runs(self, pairs: list[Pair]) -> Iterator[list[Pair]]:
+        """The parts of an alignment that are matches, with and without stray words at its ends."""
+        gaps = [at for at in range(1, len(pairs)) if pairs[at][0] > pairs[at - 1][0] + 1]
+        for first, stop in combinations([0, *gaps, len(pairs)], 2):
+            if stop - first >= self.needed:
+                run = pairs[first:stop]
+                close = _inserted(run) <= max(len(run), self.insertions)
+                if close and self.keys <= {self.words[there] for _, there in run}:
+                    yield run
+
+    def match(self, number: int, pairs: list[Pair]) -> _Match:
+        missing = len(self.words) - len(pairs)
+        penalty = missing + _inserted(pairs) - len(pairs)
+        return _Match(penalty, number, pairs[0][0], pairs[-1][0], len(pairs) / len(self.words))
+
 
 class _Scanner:
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
+    def __init__(self, templates: Sequence[Template], min_coverage: float, insertions: int):
         if not 0 < min_coverage <= 1:
             raise ValueError("min_coverage must be above 0 and at most 1")
         self._templates = list(templates)
@@ -91,7 +147,7 @@ class _Scanner:
         hashes, first = np.unique(terms.hashes.values, return_index=True)
         self._vocabulary = pd.Index(hashes)
         self._patterns = [
-            _Pattern(words, key_words, terms.lengths[first], min_coverage)
+            _Pattern(words, key_words, terms.lengths[first], min_coverage, insertions)
             for words, key_words in zip(self._numbered(terms), self._numbered(keys))
         ]
 
@@ -124,16 +180,10 @@ class _Scanner:
             for row, seed, start, end in pattern.windows(words, known):
                 if seed < matched_until:
                     continue
-                start = max(start, matched_until)
-                pairs = patience.align(words.values[start:end].tolist(), pattern.words)
-                aligned = {pattern.words[there] for _, there in pairs}
-                if len(pairs) >= pattern.needed and pattern.keys <= aligned:
-                    first, last = start + pairs[0][0], start + pairs[-1][0]
-                    missing = len(pattern.words) - len(pairs)
-                    inserted = last + 1 - first - len(pairs)
-                    penalty = missing + inserted - len(pairs)
-                    yield row, _Match(penalty, number, first, last, len(pairs) / len(pattern.words))
-                    matched_until = last + 1
+                runs = pattern.alignments(words.values, seed, max(start, matched_until), end)
+                if matches := {pattern.match(number, run) for run in runs}:
+                    yield from ((row, match) for match in matches)
+                    matched_until = min(matches).last + 1
 
     def _describe(self, matches: list[_Match], terms: Spans, row: int) -> list[dict]:
         text, origin = terms.texts[row], terms.texts.offsets[row]
@@ -152,6 +202,10 @@ class _Scanner:
         ]
 
 
+def _inserted(pairs: list[Pair]) -> int:
+    return pairs[-1][0] + 1 - pairs[0][0] - len(pairs)
+
+
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     """From best to worst, the matches that overlap no better one that was kept."""
     kept, claimed = [], set()
