@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -48,6 +49,55 @@ def test_a_reworded_license_in_comments_is_partly_covered(spark):
     assert found.license == "MIT" and 0.9 < found.coverage < 1
 
 
+def test_coverage_and_offsets_refer_to_the_whole_license(spark):
+    grant = (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies"
+    )
+    warranty = (
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS"
+    )
+    liability = (
+        "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+        "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+        "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING "
+        "OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"
+    )
+    copies = [". ".join([grant, warranty, liability][:parts]) for parts in (1, 2, 3)]
+    sizes = [len(re.findall(r"\w+", copy)) for copy in copies]
+    texts = [f"All rights reserved. {copy}. {prose(200, 1)}" for copy in copies]
+    for copy, size, found in zip(copies, sizes, scan(spark, texts)):
+        assert (found.license, found.coverage) == ("ISC", size / sizes[-1])
+        assert [found.text[each.start : each.end] for each in found.matches[1:]] == [copy]
+
+
+@pytest.mark.parametrize(
+    "name, ending",
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+    ],
+)
+def test_a_copy_without_its_disclaimer_is_told_from_a_whole_one_after_it(spark, name, ending):
+    whole = " ".join(next(each.text for each in TEMPLATES if each.license == name).split())
+    opening = re.split(r"\w+ SOFTWARE IS PROVIDED", whole)[0]
+    [found] = scan(spark, [f"{opening} {whole}"])
+    first, second = found.matches
+    assert first.license == second.license == name
+    assert first.coverage < 0.6 and second.coverage == 1
+    assert found.text[: second.end].endswith(ending)
+
+
+def test_a_notice_after_an_opening_is_not_taken_for_its_disclaimer(spark):
+    opening = next(each.opening for each in TEMPLATES if each.license == "BSD-3-Clause")
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    [found] = scan(spark, [opening + notice])
+    assert [each.license for each in found.matches] == ["BSD-3-Clause", "GPL-3.0"]
+
+
 def test_all_notices_of_a_long_text_are_found_with_their_offsets(spark):
     notices = ["All rights reserved"] * 3 + ["Released under the MIT License"] * 2
     text = f"{prose(50_000, 1)} 🙂 " + ".\n".join(notices)

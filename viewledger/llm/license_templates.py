@@ -6,12 +6,16 @@ PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
 
 
 class Template(NamedTuple):
-    """One wording of a license. A match must include all `key_words`, such as name and version."""
+    """One wording of a license. A match must include all `key_words`, such as name and version.
+
+    If `text` has an `opening` that identifies the license, copies are also found by that alone.
+    """
 
     license: str
     category: str
     text: str
     key_words: str = ""
+    opening: str = ""
 
 
 _MIT = """
@@ -22,11 +26,26 @@ sublicense, and/or sell copies of the Software, and to permit persons to whom th
 furnished to do so, subject to the following conditions: The above copyright notice and this
 permission notice shall be included in all copies or substantial portions of the Software.
 """
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
 in all copies.
 """
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
 _BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the
@@ -38,6 +57,16 @@ _BSD_THIRD_CLAUSE = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
 """
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _APACHE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -73,13 +102,18 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
 )
 
+
+def _with_disclaimer(name: str, opening: str, disclaimer: str, key_words: str = "") -> Template:
+    return Template(name, PERMISSIVE, opening + disclaimer, key_words, opening)
+
+
 TEMPLATES = (
-    Template("MIT", PERMISSIVE, _MIT),
+    _with_disclaimer("MIT", _MIT, _MIT_DISCLAIMER),
     Template("MIT", PERMISSIVE, "Released under the MIT License.", "MIT"),
-    Template("ISC", PERMISSIVE, _ISC),
-    Template("BSD-2-Clause", PERMISSIVE, _BSD),
+    _with_disclaimer("ISC", _ISC, _ISC_DISCLAIMER),
+    _with_disclaimer("BSD-2-Clause", _BSD, _BSD_DISCLAIMER),
     Template("BSD-2-Clause", PERMISSIVE, "Licensed under the BSD 2-Clause License.", "BSD 2"),
-    Template("BSD-3-Clause", PERMISSIVE, _BSD + _BSD_THIRD_CLAUSE, "endorse"),
+    _with_disclaimer("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE, _BSD_DISCLAIMER, "endorse"),
     Template("BSD-3-Clause", PERMISSIVE, "Licensed under the BSD 3-Clause License.", "BSD 3"),
     Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache"),
     Template(

@@ -27,6 +27,8 @@ _COLUMNS = (
     "license string, category string, coverage double, "
     "matches array<struct<license string, category string, coverage double, start int, end int>>"
 )
+# Fewer aligned words after an opening are chance: many sentences begin with "The software is".
+_LEAST_CONTINUATION = 4
 
 
 def with_licenses(
@@ -43,6 +45,9 @@ def with_licenses(
     the most aligned words net of missing and inserted ones wins, and on a tie the earlier template.
     `license`, `category` and `coverage` are those of the best match by the same rule, or null, null
     and 0 without a match, as for null and empty texts.
+
+    A match has `min_coverage` of a template's text or of its opening. `coverage` always refers to
+    the whole text, so it can be lower than that for a copy that lacks the rest.
     """
     scanner = _Scanner(templates, min_coverage, insertions)
     return documents.withColumns(computed_columns(utf8("text"), scanner.scan, _COLUMNS))
@@ -59,32 +64,39 @@ class _Match(NamedTuple):
 
 
 class _Pattern:
-    """A template as word numbers, with the seed words of which every match must contain one."""
+    """A template as word numbers, with the seed words of which every match must contain one.
+
+    A match needs enough of the `opening`, which may be all words, and can stop anywhere after it.
+    """
 
     def __init__(
         self,
         words: np.ndarray,
+        opening: np.ndarray,
         keys: np.ndarray,
         sizes: np.ndarray,
         min_coverage: float,
         insertions: int,
     ):
         self.words, self.keys = words.tolist(), set(keys.tolist())
+        self.opening = opening.tolist()
         if not self.words or not self.keys <= set(self.words):
             raise ValueError("a template needs words, and its key words must be among them")
-        self.needed = math.ceil(round(min_coverage * len(words), 9))
-        self.uses = np.bincount(words, minlength=len(sizes))
+        if self.words[: len(opening)] != self.opening or not self.keys <= set(self.opening):
+            raise ValueError("an opening must begin its template and hold the key words")
+        self.needed = math.ceil(round(min_coverage * len(opening), 9))
+        self.uses = np.bincount(opening, minlength=len(sizes))
         self.is_own = self.uses > 0
         self.insertions = insertions if self.keys else 0
         # No match has more inserted words than this, so the widest window cuts none off.
         self.slack = max(len(words), self.insertions)
 
         # Long words are rare. A match has every key word and cannot lack more than the spare ones.
-        choices, count = (keys, 1) if len(keys) else (words, len(words) - self.needed + 1)
+        choices, count = (keys, 1) if len(keys) else (opening, len(opening) - self.needed + 1)
         self.seeds = choices[np.argsort(-sizes[choices], kind="stable")[:count]]
         self.before, self.after = np.zeros((2, len(sizes)), np.int64)
-        np.maximum.at(self.before, words, np.arange(len(words)))
-        np.maximum.at(self.after, words, len(words) - np.arange(len(words)))
+        np.maximum.at(self.before, opening, np.arange(len(opening)))
+        np.maximum.at(self.after, opening, len(words) - np.arange(len(opening)))
 
     def windows(self, words: Ragged, known: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Row, seed, start and end of the stretches that have enough of the template's words."""
@@ -102,11 +114,9 @@ class _Pattern:
 
         Narrow windows come first because they keep out the words of neighbouring notices.
         """
-        left, right = seed - int(self.before[text[seed]]), seed + int(self.after[text[seed]])
-        slack, tried = 0, None
-        while tried != (start, end):
-            low, high = tried = max(left - slack, start), min(right + slack, end)
-            slack += max(len(self.words) // 3, 1)
+        if not self._has_enough(text[start:end]):
+            return
+        for low, high in self._widening(text[seed], seed, start, end):
             if not self._has_enough(text[low:high]):
                 continue
             pairs = patience.align(text[low:high].tolist(), self.words)
@@ -116,6 +126,16 @@ class _Pattern:
                     if len(run) == len(self.words) and not _inserted(run):
                         return
 
+    def _widening(self, word: int, seed: int, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """Windows from one that just fits the opening up to the whole stretch."""
+        rest = len(self.words) - len(self.opening)
+        left, right = seed - int(self.before[word]), seed + int(self.after[word]) - rest
+        slack, window = 0, None
+        while window != (start, end):
+            window = max(left - slack, start), min(right + slack, end)
+            yield window
+            slack += max(len(self.opening) // 3, slack // 2, 1)
+
     def _has_enough(self, window: np.ndarray) -> bool:
         """Whether enough words could align, none of them more often than the template has it."""
         uses = np.bincount(window[window >= 0], minlength=len(self.uses))
@@ -124,15 +144,17 @@ class _Pattern:
     def _runs(self, pairs: list[Pair]) -> Iterator[list[Pair]]:
         """The parts of an alignment that are matches, with and without stray words at its ends."""
         gaps = [at for at in range(1, len(pairs)) if pairs[at][0] > pairs[at - 1][0] + 1]
-        for first, stop in combinations([0, *gaps, len(pairs)], 2):
-            if stop - first >= self.needed:
+        opened = sum(there < len(self.opening) for _, there in pairs)
+        for first, stop in combinations(sorted({0, *gaps, opened, len(pairs)}), 2):
+            by_chance = opened < stop < opened + _LEAST_CONTINUATION
+            if min(stop, opened) - first >= self.needed and not by_chance:
                 run = pairs[first:stop]
                 close = _inserted(run) <= max(len(run), self.insertions)
                 if close and self.keys <= {self.words[there] for _, there in run}:
                     yield run
 
     def match(self, number: int, pairs: list[Pair]) -> _Match:
-        missing = len(self.words) - len(pairs)
+        missing = max(len(self.opening), pairs[-1][1] + 1) - len(pairs)
         penalty = missing + _inserted(pairs) - len(pairs)
         return _Match(penalty, number, pairs[0][0], pairs[-1][0], len(pairs) / len(self.words))
 
@@ -144,11 +166,15 @@ class _Scanner:
         self._templates = list(templates)
         terms = split_terms(Ragged.from_bytes([each.text.encode() for each in templates]))
         keys = split_terms(Ragged.from_bytes([each.key_words.encode() for each in templates]))
+        openings = split_terms(Ragged.from_bytes([each.opening.encode() for each in templates]))
         hashes, first = np.unique(terms.hashes.values, return_index=True)
         self._vocabulary = pd.Index(hashes)
+        wordings = zip(*map(self._numbered, (terms, openings, keys)))
+        sizes = terms.lengths[first]
         self._patterns = [
-            _Pattern(words, key_words, terms.lengths[first], min_coverage, insertions)
-            for words, key_words in zip(self._numbered(terms), self._numbered(keys))
+            (number, _Pattern(words, part, key_words, sizes, min_coverage, insertions))
+            for number, (words, opening, key_words) in enumerate(wordings)
+            for part in ([words, opening] if len(opening) else [words])
         ]
 
     def scan(self, texts: Ragged) -> Columns:
@@ -173,7 +199,7 @@ class _Scanner:
     def _matches(self, words: Ragged) -> Iterator[tuple[int, _Match]]:
         known = np.flatnonzero(words.values >= 0)
         occurrences = np.bincount(words.values[known], minlength=len(self._vocabulary))
-        for number, pattern in enumerate(self._patterns):
+        for number, pattern in self._patterns:
             if not occurrences[pattern.seeds].any():
                 continue
             matched_until = 0
