@@ -10,7 +10,7 @@ from viewledger.refresh import Landed, refresh, refresh_in_stages
 from viewledger.schemas import COUNTERS, VIDEO_COLUMNS
 from viewledger.sources.files import materialize
 from viewledger.sources.history import collection_dates
-from viewledger.sources.layout import CHANNEL_READING_KEY
+from viewledger.sources.layout import CHANNEL_READING_KEY, with_digest
 from viewledger.sources.store import VideoStore
 
 logger = logging.getLogger(__name__)
@@ -34,17 +34,21 @@ def late_delivery_drill(first: Landed, second: Landed, opening_dir: str | None =
     store = VideoStore(first.responses.sparkSession, tables_dir=opening_dir)
     landed_runs = first.responses.select("run_id").union(second.responses.select("run_id"))
     runs = first.runs.unionByName(second.runs).join(landed_runs.distinct(), "run_id")
-    dates = collection_dates(runs)
+    dates, key = collection_dates(runs), list(CHANNEL_READING_KEY)
 
-    def readings(name: str) -> DataFrame:
-        whole_row = F.struct(*VIDEO_COLUMNS).alias(name)
-        return store.history.read(dates).select(*CHANNEL_READING_KEY, whole_row)
+    def readings() -> DataFrame:
+        return with_digest(store.history.read(dates), VIDEO_COLUMNS).select(*key, "digest")
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        # Dropping copies by key lets the join use the same shuffle.
+        distinct = rows.groupBy(*key).agg(F.collect_set("digest").alias("digests"))
+        return distinct.select(*key, F.explode("digests").alias(name))
 
     if not first.responses.isEmpty():
         refresh(first, store)
-    before = materialize(readings("before"))
+    before = materialize(readings())
     refresh(second, store)
-    both = before.distinct().join(readings("after").distinct(), list(CHANNEL_READING_KEY))
+    both = versions(before, "before").join(versions(readings(), "after"), key)
     corrected = both.where(F.col("before") != F.col("after"))
     figures = ["total_views", "api_calls", "quota_used"]
     return _audit(store, figures, rows_before=before, rows_corrected=corrected)

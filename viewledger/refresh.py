@@ -27,6 +27,7 @@ from viewledger.operators.runs import is_loaded, judge_runs
 from viewledger.operators.snapshots import replace_channels
 from viewledger.operators.validation import checked
 from viewledger.schemas import COLLECTION_KEY, CORRUPT_RESPONSE, STORED_COLUMNS
+from viewledger.sizes import fits_broadcast
 from viewledger.sources.files import materialize
 from viewledger.sources.history import Dates, collection_dates
 from viewledger.sources.landing import read_landing
@@ -106,6 +107,9 @@ def refresh_in_stages(landed: Landed, store: VideoStore) -> Iterator[str]:
     dates = collection_dates(reopened)
     stamps = reopened.where(is_loaded()).select("run_id", *COLLECTION_KEY)
     readings = lookup(videos, stamps, ["run_id"], stored=True).select(*STORED_COLUMNS)
+    if not fits_broadcast(stamps):
+        # Otherwise every write below would shuffle the videos to their runs again.
+        readings = materialize(readings)
 
     def write_history() -> None:
         if dates:

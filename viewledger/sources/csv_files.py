@@ -5,7 +5,7 @@ Every value survives, except that empty text comes back as null.
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.columns import non_empty
@@ -18,6 +18,7 @@ from viewledger.sources.layout import (
     CHANNEL_READING_KEY,
     in_ranges,
     take_out_unconfirmed,
+    with_digest,
     with_file,
     without_hot_copies,
 )
@@ -87,20 +88,19 @@ class CsvBackups:
 
     def write(self, readings: DataFrame, dates: Dates) -> None:
         """Back up the distinct readings that were collected on the given dates."""
-        unsaved, saved = without_hot_copies(collected_on(readings, dates)), self._saved_on(dates)
-        if saved is not None:
-            unsaved = unsaved.join(saved, list(CHANNEL_READING_KEY), "left_anti")
-        self._append(unsaved)
+        rows = without_hot_copies(collected_on(readings, dates)).select(*VIDEO_COLUMNS)
+        self._append(in_ranges(rows, _backup(), self._saved_on(dates)))
 
     def correct(self, collections: DataFrame, history: DataFrame, dates: Dates) -> None:
         """Take out the backed-up rows of some collections that the history no longer has."""
         if (saved := self._saved_on(dates)) is None:
             return
         keys = collections.select(*COLLECTION_KEY)
-        theirs = lookup(saved, keys, COLLECTION_KEY, "left_semi", stored=True)
+        theirs = lookup(with_digest(saved, VIDEO_COLUMNS), keys, COLLECTION_KEY, stored=True)
         texts = ("title", "thumbnail_url")
         as_saved = history.withColumns({name: non_empty(name) for name in texts})
-        take_out_unconfirmed(self.folder, saved, theirs, as_saved, self._append)
+        confirmed = with_digest(as_saved, VIDEO_COLUMNS)
+        take_out_unconfirmed(self.folder, saved, theirs, confirmed, _backup(), self._append)
 
     def read(self) -> DataFrame:
         if not Location(self._spark, self.folder).exists():
@@ -118,10 +118,8 @@ class CsvBackups:
         # Ids are never null, so an empty field can only have been an empty id.
         return saved.fillna("", ["video_id", "channel_id"])
 
-    def _append(self, readings: DataFrame) -> None:
-        backup = F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")
-        rows = in_ranges(readings.select(*VIDEO_COLUMNS, backup), "backup")
-        appending(csv_writer(rows)).partitionBy("backup").csv(self.folder)
+    def _append(self, arranged: DataFrame) -> None:
+        appending(csv_writer(arranged)).partitionBy("backup").csv(self.folder)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -130,3 +128,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+
+
+def _backup() -> Column:
+    return F.date_format(F.to_date("collected_at"), "'snapshot_'yyyyMMdd").alias("backup")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.times import month_label
@@ -14,7 +14,9 @@ from viewledger.sources.layout import (
     CHANNEL_READING_KEY,
     in_ranges,
     take_out_unconfirmed,
+    with_digest,
     with_file,
+    without_hot_copies,
 )
 from viewledger.sources.tables import empty_table, in_schema
 
@@ -58,8 +60,7 @@ class HistoryTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append each distinct row."""
-        labelled = in_schema(rows, STORED_VIDEO).withColumn("month", month_label("collected_at"))
-        appending(in_ranges(labelled, "month").write).partitionBy("month").parquet(self.folder)
+        self._write(in_ranges(in_schema(rows, STORED_VIDEO), _month()))
 
     def append_new(self, rows: DataFrame, dates: Dates) -> None:
         """Append what is `lacking`, so that late and replayed rows land exactly once."""
@@ -67,12 +68,19 @@ class HistoryTable:
 
     def set_runs(self, runs: DataFrame, readings: DataFrame, dates: Dates) -> None:
         """Make `readings` all that the given runs, of these dates, have put into the history."""
+        readings = in_schema(readings, STORED_VIDEO)
         if Location(self._spark, self.folder).exists():
             written = with_file(self._written(dates))
-            recent = collected_on(written, dates)
-            theirs = lookup(recent, runs.select("run_id"), ["run_id"], "left_semi", stored=True)
-            take_out_unconfirmed(self.folder, written, theirs, readings, self.append)
-        self.append(self.lacking(readings, dates, CHANNEL_READING_KEY))
+            recent = with_digest(collected_on(written, dates), STORED_COLUMNS)
+            theirs = lookup(recent, runs.select("run_id"), ["run_id"], stored=True)
+            confirmed = with_digest(readings, STORED_COLUMNS)
+            take_out_unconfirmed(self.folder, written, theirs, confirmed, _month(), self._write)
+        stored = self.read(dates).select(*CHANNEL_READING_KEY)
+        known = None if stored.isEmpty() else without_hot_copies(stored)
+        self._write(in_ranges(readings, _month(), known))
+
+    def _write(self, arranged: DataFrame) -> None:
+        appending(arranged.write).partitionBy("month").parquet(self.folder)
 
     def _written(self, dates: Dates | None) -> DataFrame:
         rows = self._spark.read.schema(f"{STORED_VIDEO}, month string").parquet(self.folder)
@@ -99,3 +107,7 @@ def collected_on(rows: DataFrame, dates: Dates) -> DataFrame:
         AND collected_at < cast(array_max(array({days})) + 1 AS timestamp_ntz)
         AND to_date(collected_at) IN ({days})"""
     )
+
+
+def _month() -> Column:
+    return month_label("collected_at").alias("month")

@@ -1,27 +1,37 @@
 """Arranging readings for a partitioned write, and correcting the files afterwards."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.groups import Groups
+from viewledger.operators.selection import last_per_key
 from viewledger.schemas import READING_KEY
-from viewledger.sources.files import archive
+from viewledger.sizes import fits_broadcast
+from viewledger.sources.files import archive, materialize
 
 # Two channels can list one video in the same second, and each keeps its reading.
 CHANNEL_READING_KEY = (*READING_KEY, "channel_id")
+_DIGEST_BYTES = 16
 
 
-def in_ranges(readings: DataFrame, partition: str) -> DataFrame:
-    """The distinct readings, sorted by a partition column and video, in ranges of equal size.
+def in_ranges(readings: DataFrame, partition: Column, known: DataFrame | None = None) -> DataFrame:
+    """The distinct readings, sorted by an added partition column and video, in equal ranges.
 
     A small partition ends up in one or two files, a large one is split over many tasks, and each
-    file covers its own range of videos. The same shuffle and sort serve to drop the copies.
+    file covers its own range of videos. The same shuffle and sort serve to drop the copies, and
+    the readings whose key is among the `known` rows. Of those, only the keys are shuffled.
     """
-    order = [partition, *READING_KEY]
-    ranges = readings.repartitionByRange(*order).dropDuplicates([partition, *CHANNEL_READING_KEY])
-    return ranges.sortWithinPartitions(*order)
+    rows = readings.select("*", partition)
+    label = rows.columns[-1]
+    order, key = [label, *READING_KEY], [label, *CHANNEL_READING_KEY]
+    if known is None:
+        return rows.repartitionByRange(*order).dropDuplicates(key).sortWithinPartitions(*order)
+    keys = known.select(*CHANNEL_READING_KEY, partition, F.lit(True).alias("known")).dropna()
+    both = rows.withColumn("known", F.lit(False)).unionByName(keys, allowMissingColumns=True)
+    picked = last_per_key(both.repartitionByRange(*order), key, ["known"])
+    return picked.where(~F.col("known")).drop("known").sortWithinPartitions(*order)
 
 
 def without_hot_copies(readings: DataFrame) -> DataFrame:
@@ -34,26 +44,54 @@ def with_file(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
 
 
+def with_digest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with a `digest` of some columns, to compare them without shuffling their texts.
+
+    It is 128 bits of SHA-256. Each value enters with its length, so null differs from empty text,
+    and no text can pass for part of its neighbour.
+    """
+    texts = [F.col(name).cast("string") for name in columns]
+    sized = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
+    whole = F.concat(*[F.coalesce(each, F.lit("-")) for each in sized])
+    return rows.withColumn("digest", F.substring(F.unhex(F.sha2(whole, 256)), 1, _DIGEST_BYTES))
+
+
 def take_out_unconfirmed(
     folder: str,
     stored: DataFrame,
     doubtful: DataFrame,
     confirmed: DataFrame,
-    append: Callable[[DataFrame], None],
+    partition: Column,
+    write: Callable[[DataFrame], None],
 ) -> None:
     """Take the `doubtful` rows that equal no `confirmed` row out of a folder of readings.
 
-    `stored` holds the whole partitions of the doubtful rows, both `with_file`. Only the files with
-    such a row are touched: their other rows are appended anew, and then they are archived. If that
-    is cut short, some rows show twice until the call is repeated.
+    Both come `with_digest`. `stored` holds the whole partitions of the doubtful rows, both
+    `with_file`. Only the files with such a row are touched: `write` appends their other rows anew,
+    and then they are archived. If that is cut short, some rows show twice until the call is
+    repeated.
     """
     key = list(CHANNEL_READING_KEY)
-    whole_row = F.struct(*[name for name in stored.columns if name != "file"]).alias("row")
-    wrong = doubtful.select(whole_row, "file").join(confirmed.select(whole_row), "row", "left_anti")
+    # Spark would move an anti join ahead of the digest, and shuffle the whole rows for it.
+    digests = confirmed.select("digest").distinct().withColumn("confirmed", F.lit(True))
+    compared = doubtful.join(digests, "digest", "left")
+    wrong = materialize(compared.where(F.isnull("confirmed")).select(*key, "file"))
     files = [file for (file,) in wrong.select("file").distinct().collect()]
     if not files:
         return
     affected = F.col("file").isin(files)
-    settled = stored.where(~affected).select(*key).union(wrong.select("row.*").select(*key))
-    append(stored.where(affected).join(settled, key, "left_anti"))
+    rows, wrong_keys = stored.where(affected).drop("file"), wrong.select(*key)
+    if fits_broadcast(wrong_keys) and not _may_have_copies(stored, affected):
+        # The rows are distinct and in ranges already, so each task rewrites the files it reads.
+        kept = rows.join(F.broadcast(wrong_keys), key, "left_anti").select(*rows.columns, partition)
+        write(kept.sortWithinPartitions(kept.columns[-1], *READING_KEY))
+    else:
+        write(in_ranges(rows, partition, stored.where(~affected).select(*key).union(wrong_keys)))
     archive(stored.sparkSession, folder, files)
+
+
+def _may_have_copies(stored: DataFrame, chosen: Column) -> bool:
+    """False only if no `chosen` row shares its key with another stored row."""
+    repeated = (F.bool_or(chosen) & (F.count("*") > 1)).alias("repeated")
+    keys = stored.groupBy(F.xxhash64(*CHANNEL_READING_KEY)).agg(repeated)
+    return not keys.where("repeated").isEmpty()
